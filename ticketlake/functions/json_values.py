@@ -5,18 +5,9 @@ from pyspark.sql import functions as F
 
 # A string in either kind of quotes, as its opening quote and the rest. The closing quote is
 # optional and nothing backtracks, so matching is linear on truncated text too.
-_QUOTED = r"""(")((?:[^"\\]++|\\.)*+"?)|(')((?:[^'\\]++|\\.)*+'?)"""
+_QUOTED = r"""(["'])((?<=")(?:[^"\\]++|\\.)*+"?|(?:[^'\\]++|\\.)*+'?)"""
 _STRING_MARK = "s"
 
-# The kind of a value by the first character of its marked text.
-_KIND_BY_INITIAL = {
-    _STRING_MARK: "string",
-    "t": "boolean",
-    "f": "boolean",
-    "[": "array",
-    "{": "object",
-}
-
 
 def if_integer(variant: Column, kind: str = "bigint") -> Column:
     """The value if it was written as a JSON integer that fits ``kind``, otherwise null."""
@@ -28,35 +19,43 @@ def if_string(variant: Column) -> Column:
     return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
 
 
-def field_kinds(text: Column) -> Column:
-    """The top-level fields of a JSON object as an array of ``(field_name, value_kind)``.
+def object_fields(text: Column) -> Column:
+    """The top-level fields of a JSON object, for ``field_name`` and ``value_kind``; else null.
 
     Read as a map of text, ``7`` and ``"7"`` look alike. So every string is given a leading mark
     before parsing, and the first character of each value then tells its kind. Of a repeated name
-    the last counts. The result is null unless the text is an object.
+    only the last is kept.
     """
-    marked = F.regexp_replace(text, _QUOTED, f"$1$3{_STRING_MARK}$2$4")
-    last_first = F.reverse(F.map_entries(F.from_json(marked, "map<string, string>")))
+    marked = F.regexp_replace(text, _QUOTED, f"$1{_STRING_MARK}$2")
+    parsed = F.from_json(marked, "map<string, string>")
+    # Binding the map to a lambda argument makes Spark parse the text only once.
+    return F.transform(F.array(parsed), _last_of_each_name)[0]
+
+
+def field_name(field: Column) -> Column:
+    """The name of one of the ``object_fields``."""
+    return F.substr(field["key"], F.lit(len(_STRING_MARK) + 1))
 
-    def describe(entries: Column) -> Column:
-        return F.transform(
-            F.array_distinct(entries["key"]),
-            lambda name: F.struct(
-                F.substr(name, F.lit(2)).alias("field_name"),
-                _kind(_first_value(entries, name)).alias("value_kind"),
-            ),
-        )
 
-    # Binding the entries to a lambda argument makes Spark parse the text only once.
-    return F.transform(F.array(last_first), describe)[0]
+def value_kind(field: Column) -> Column:
+    """The kind of value in one of the ``object_fields``. An integer may have any size."""
+    value = field["value"]
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(_STRING_MARK), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.rlike(r"\A-?\d+\z"), "integer")
+        .otherwise("decimal")
+    )
 
 
-def _first_value(entries: Column, name: Column) -> Column:
-    return F.element_at(entries, F.array_position(entries["key"], name).cast("int"))["value"]
+def _last_of_each_name(fields: Column) -> Column:
+    names, entries = F.map_keys(fields), F.map_entries(fields)
 
+    def is_last(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
 
-def _kind(value: Column) -> Column:
-    kinds = F.create_map(*(F.lit(part) for pair in _KIND_BY_INITIAL.items() for part in pair))
-    number = F.when(value.rlike(r"\A-?\d+\z"), "integer").otherwise("decimal")
-    named = F.try_element_at(kinds, F.left(value, F.lit(1)))
-    return F.coalesce(named, F.when(value.isNull(), "null"), number)
+    all_differ = F.size(F.array_distinct(names)) == F.size(names)
+    return F.when(all_differ, entries).otherwise(F.filter(entries, is_last))

@@ -23,11 +23,15 @@ def team_shares(lake: DataFrame, min_tickets: int = 5) -> DataFrame:
     )
 
 
-def segment_clients(lake: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
-    """Add to ``team_shares`` the ``segment`` that k-means puts the client in."""
+def segment_clients(lake: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
+    """Add to ``team_shares`` the ``segment`` that k-means puts the client in.
+
+    One start of k-means can settle on a poor grouping, so the tightest of several is taken.
+    """
     shares = materialize(team_shares(lake))
     if shares.isEmpty():
         return shares.withColumn("segment", F.lit(0))
     points = shares.withColumn("features", array_to_vector(F.array(*TEAMS)))
-    model = KMeans(k=segments, seed=seed, predictionCol="segment").fit(points)
+    fits = (KMeans(k=segments, seed=n, predictionCol="segment").fit(points) for n in range(starts))
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
     return model.transform(points).drop("features")

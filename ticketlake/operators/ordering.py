@@ -123,7 +123,7 @@ class Ordering:
         """Add one column per measure, under the keyword's name."""
         if not self.cuts:
             return self._within(rows, self.by, measures)
-        sliced = rows.withColumn("_slice", self._slice_number(rows))
+        sliced = self._with_slice(rows)
         own = self._within(sliced, [*self.by, "_slice"], measures)
         carries = self._carries(sliced, measures)
         joined = own.join(F.broadcast(carries), self._slice_key() == F.col("_slice_key"), "left")
@@ -158,18 +158,17 @@ class Ordering:
     def _slice_key(self) -> Column:
         return F.struct(*self.by, "_slice")
 
-    def _slice_number(self, rows: DataFrame) -> Column:
-        """How many cuts lie at or before the row, by binary search; 0 in an uncut group."""
-        position = _position(self.by, self.order)
-        kind = ArrayType(rows.select(position).schema[0].dataType)
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add the number of cuts at or before each row of a cut group, found by binary search."""
+        placed = rows.withColumn("_position", F.when(self._is_cut(), _position(self.by, self.order)))
+        kind = ArrayType(placed.schema["_position"].dataType)
         cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(self.cuts)}]"), kind, _EXACT_TIMES))
-        steps = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(cuts, passed + step - 1) <= position
-            return F.when(reached, passed + step).otherwise(passed)
-
-        return F.when(self._is_cut(), F.aggregate(F.lit(steps), F.lit(0), advance)).otherwise(0)
+        placed, passed = placed.withColumn("_slice", F.lit(0)), F.col("_slice")
+        for power in reversed(range(len(self.cuts).bit_length())):
+            further = passed + 2**power
+            reached = F.col("_position") >= F.get(cuts, further - 1)
+            placed = placed.withColumn("_slice", F.when(reached, further).otherwise(passed))
+        return placed.drop("_position")
 
 
 def _position(by: Sequence[str], order: Sequence[str]) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.functions.json_values import field_kinds
+from ticketlake.functions.json_values import field_name, object_fields, value_kind
 from ticketlake.functions.text import is_blank, standard_label, tidy
 from ticketlake.functions.tickets import created_at, field_rules
 from ticketlake.model import PRIORITIES, TEAM_BY_TYPE, TICKET_FIELDS, TICKET_TYPES
@@ -65,10 +65,10 @@ def payload_fields(messages: DataFrame) -> DataFrame:
         for name, declared in TICKET_FIELDS.items()
         for kind in (_JSON_KINDS[declared], "null")
     ]
-    fields = F.inline(field_kinds(F.col("msg_value").cast("string")))
+    field = F.col("field")
     return (
-        messages.select("feed_id", "msg_time", fields)
-        .groupBy("field_name", "value_kind")
+        messages.withColumn("field", F.explode(object_fields(F.col("msg_value").cast("string"))))
+        .groupBy(field_name(field).alias("field_name"), value_kind(field).alias("value_kind"))
         .agg(
             F.count("*").alias("messages"),
             F.count_distinct("feed_id").alias("feed_count"),

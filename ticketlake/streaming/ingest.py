@@ -51,10 +51,9 @@ def start_deduplicating_ingest(
     Differing versions of a ticket all stay, and so do messages without a ticket id.
     """
     own_position = [F.when(F.col("ticket_id").isNull(), F.col(name)) for name in POSITION]
-    firsts = first_copies(
-        decode(messages).select(*POSITION, *TICKET_FIELDS),
-        fingerprint("feed_id", *TICKET_FIELDS, *own_position),
-    )
+    identity = fingerprint("feed_id", *TICKET_FIELDS, *own_position).alias("identity")
+    tickets = decode(messages).select(*POSITION, *TICKET_FIELDS, identity)
+    firsts = first_copies(tickets, "identity").drop("identity")
     return append_to_folder(route_and_stamp(firsts), lake, checkpoint, trigger)
 
 

@@ -200,7 +200,7 @@ class LiveAudits(LiveTable):
     def aggregate(self, stream: DataFrame) -> DataFrame:
         outcomes = stream.select("delivery_id", "feed_id", "sent_at", "outcome", "answered_at")
         return to_documents(
-            first_copies(outcomes, F.col("delivery_id"))
+            first_copies(outcomes, "delivery_id")
             .groupBy("feed_id")
             .agg(
                 *outcome_counts(),

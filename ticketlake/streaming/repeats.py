@@ -1,19 +1,24 @@
 """Dropping repeated rows from a stream."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-def first_copies(rows: DataFrame, identity: Column) -> DataFrame:
-    """Keep one row per ``identity``, across micro-batches and restarts.
 
-    There is no watermark, so a copy is recognised however late it comes, and the state grows by
-    two identities per kept row. Streaming deduplication combines nothing before its shuffle. So
-    copies are first dropped per input partition, and a flood of them can't pile up in one task.
+def first_copies(rows: DataFrame, identity: str) -> DataFrame:
+    """Keep one row per value of the column ``identity``, across micro-batches and restarts.
+
+    There is no watermark, so a copy is recognised however late it comes. The state therefore
+    grows by one identity per kept row, and belongs on disk (see ``session.STATE_ON_DISK``).
+
+    Streaming deduplication combines nothing before its shuffle. So copies are first dropped
+    within each Arrow batch, and a flood of them can't pile up in one task.
     """
-    return (
-        rows.withColumns({"_identity": identity, "_salt": F.spark_partition_id()})
-        .dropDuplicates(["_identity", "_salt"])
-        .dropDuplicates(["_identity"])
-        .drop("_identity", "_salt")
-    )
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[identity]), batch[identity]))
+
+    return rows.mapInArrow(drop_nearby_copies, rows.schema).dropDuplicates([identity])

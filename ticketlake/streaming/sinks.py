@@ -5,10 +5,9 @@ as ``"10 seconds"``, or None to process what is there and stop.
 """
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ticketlake.sources.files import Location
@@ -19,14 +18,6 @@ CONTINUOUSLY = "0 seconds"
 
 _PAIRING_FILE = "_PAIRING"
 
-# Spark's default state store keeps all state on the heap; this one keeps it on disk.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class CheckpointMismatch(RuntimeError):
     """An output and a checkpoint don't come from the same stream."""
@@ -40,7 +31,7 @@ def append_to_folder(
     written = _last_number(output / "_spark_metadata")
     _pair(output, written, Location(rows.sparkSession, checkpoint))
     writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
-    return start(rows.sparkSession, writer, checkpoint, trigger)
+    return _start(writer, checkpoint, trigger)
 
 
 def write_batches(
@@ -63,7 +54,7 @@ def write_batches(
             batch_rows.write.save(format="noop", mode="append")
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(write_once)
-    return start(spark, writer, checkpoint, trigger)
+    return _start(writer, checkpoint, trigger)
 
 
 def keep_current(
@@ -73,13 +64,9 @@ def keep_current(
     return write_batches(aggregate, table, table.upsert, checkpoint, trigger, "update")
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str | None
-) -> StreamingQuery:
-    """Start a query. Its state is kept on disk, unless the session has chosen otherwise."""
+def _start(writer: DataStreamWriter, checkpoint: str, trigger: str | None) -> StreamingQuery:
     timing = {"processingTime": trigger} if trigger else {"availableNow": True}
-    with _defaults(spark, _STATE_ON_DISK):
-        return writer.trigger(**timing).option("checkpointLocation", checkpoint).start()
+    return writer.trigger(**timing).option("checkpointLocation", checkpoint).start()
 
 
 def _pair(output: Location, written: int, checkpoint: Location) -> None:
@@ -106,16 +93,3 @@ def _last_number(log: Location) -> int:
     """The last batch in one of Spark's logs, -1 if there is none."""
     stems = (name.removesuffix(".compact") for name in log.names())
     return max((int(stem) for stem in stems if stem.isdigit()), default=-1)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
