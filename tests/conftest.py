@@ -5,7 +5,7 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import session_settings, write_tables
-from ticketlake.operators.skew import SLICE_ROWS_SETTING
+from ticketlake.operators.skew import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
 from ticketlake.session import build_session
 
 
@@ -45,7 +45,7 @@ def awkward(tmp_path_factory) -> str:
 @pytest.fixture
 def tiny_slices(spark):
     """Treat groups of a few rows as hot, so that small inputs take the paths meant for skew."""
-    with session_settings(spark, {SLICE_ROWS_SETTING: "5"}):
+    with session_settings(spark, {TASK_ROWS_SETTING: "5", BROADCAST_BYTES_SETTING: "0"}):
         yield
 
 

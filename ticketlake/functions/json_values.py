@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 _QUOTED = r"""(["'])((?<=")(?:[^"\\]++|\\.)*+"?|(?:[^'\\]++|\\.)*+'?)"""
 _STRING_MARK = "s"
 
+# A well-formed string that isn't a name; any other string; and the digits of a number.
+_OUTLINE = "|".join(
+    (
+        r"""(")(?>[^\x00-\x1f"\\]+|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+(")(?!\s*:)""",
+        r"""("(?>[^"\\]+|\\.)*+"?|'(?>[^'\\]+|\\.)*+'?)""",
+        r"(?<=[1-9])\d+",
+    )
+)
+
 
 def if_integer(variant: Column, kind: str = "bigint") -> Column:
     """The value if it was written as a JSON integer that fits ``kind``, otherwise null."""
@@ -19,6 +28,14 @@ def if_string(variant: Column) -> Column:
     return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
 
 
+def outline(text: Column) -> Column:
+    """JSON text with its string values emptied and its numbers cut short.
+
+    Names, value kinds and syntax errors all stay, so many messages share one outline.
+    """
+    return F.regexp_replace(text, _OUTLINE, "$1$2$3")
+
+
 def object_fields(text: Column) -> Column:
     """The top-level fields of a JSON object, for ``field_name`` and ``value_kind``; else null.
 

@@ -1,13 +1,16 @@
 """Tidying and splitting of labels and free text."""
 
+import unicodedata
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text that has none of these characters is already in the Unicode form of that name.
-_MAY_CHANGE = {"NFC": r"[^\x00-\u02ff]", "NFD": r"[^\x00-\u00bf]"}
+# Spark has no function for Unicode forms, but it ships ICU for its collations.
+_NORMALIZER = "com.ibm.icu.text.Normalizer"
+
+# What counts as a space in free text, besides the space itself.
+_OTHER_SPACES = "\t\r\n\N{NO-BREAK SPACE}"
 
 
 def is_blank(text: Column) -> Column:
@@ -15,24 +18,17 @@ def is_blank(text: Column) -> Column:
     return F.trim(text) == ""
 
 
-def normalize(text: Column, form: str) -> Column:
-    """The text in Unicode form ``NFC`` or ``NFD``.
-
-    Spark has no such function, so this is an Arrow-batched UDF. Only values that the form can
-    change are handed to Python.
-    """
-
-    @F.pandas_udf("string")
-    def normalize_unicode(values: pd.Series) -> pd.Series:
-        return values.str.normalize(form)
-
-    return F.coalesce(normalize_unicode(F.when(text.rlike(_MAY_CHANGE[form]), text)), text)
+def composed(text: Column) -> Column:
+    """The text in Unicode form NFC."""
+    return _normalized(text, "compose")
 
 
 def tidy(text: Column) -> Column:
     """Composed text with single spaces between words and none around; null if nothing is left."""
-    spaced = F.regexp_replace(normalize(text, "NFC"), r"[ \t\r\n\u00a0]+", " ")
-    return F.nullif(F.trim(spaced), F.lit(""))
+    text = composed(text)
+    for space in _OTHER_SPACES:
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.nullif(F.trim(F.regexp_replace(text, "  +", " ")), F.lit(""))
 
 
 def standard_label(text: Column, labels: Sequence[str]) -> Column:
@@ -41,16 +37,21 @@ def standard_label(text: Column, labels: Sequence[str]) -> Column:
     def bare(decomposed: Column) -> Column:
         return F.lower(F.regexp_replace(decomposed, r"\p{M}", ""))
 
-    decomposed_labels = pd.Series(labels).str.normalize("NFD")
     spellings = F.map_from_arrays(
-        F.array(*(bare(F.lit(label)) for label in decomposed_labels)), F.lit(list(labels))
+        F.array(*(bare(F.lit(unicodedata.normalize("NFD", label))) for label in labels)),
+        F.lit(list(labels)),
     )
-    exact = text.isin(*labels)
-    loose = bare(normalize(F.when(~exact, F.trim(text)), "NFD"))
-    return F.when(exact, text).otherwise(F.try_element_at(spellings, loose))
+    spelled = F.try_element_at(spellings, bare(_normalized(F.trim(text), "decompose")))
+    return F.when(text.isin(*labels), text).otherwise(spelled)
 
 
 def words(text: Column, min_length: int = 1) -> Column:
     """The lower-cased runs of letters in the text, in order; none for null."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
     return F.regexp_extract_all(lowered, F.lit(rf"\p{{L}}{{{min_length},}}"), 0)
+
+
+def _normalized(text: Column, method: str) -> Column:
+    compatibility_form = F.lit(False)
+    call = F.java_method(F.lit(_NORMALIZER), F.lit(method), text, compatibility_form)
+    return F.when(text.isNotNull(), call)

@@ -51,6 +51,11 @@ def epoch_micros(time: Column) -> Column:
     return micros_between(time_literal(_EPOCH), time)
 
 
+def from_epoch_micros(micros: Column) -> Column:
+    """Undo ``epoch_micros``."""
+    return add_micros(time_literal(_EPOCH), micros)
+
+
 def add_micros(time: Column, micros: Column | int) -> Column:
     """``time`` moved by a number of microseconds."""
     return F.timestamp_add("MICROSECOND", F.lit(micros), time)
@@ -63,7 +68,7 @@ def hour_start(time: Column) -> Column:
 
 def as_utc(instant: Column) -> Column:
     """The UTC time of a zoned ``timestamp``."""
-    return add_micros(time_literal(_EPOCH), F.unix_micros(instant))
+    return from_epoch_micros(F.unix_micros(instant))
 
 
 def utc_now() -> Column:

@@ -18,11 +18,14 @@ def split_name(label: Column) -> Column:
 
 
 def request_terms() -> Column:
-    """The distinct words of the whole request, so that a pasted log weighs no more than a line."""
-    return F.array_distinct(words(F.col("request")))
+    """The words of the whole request."""
+    return words(F.col("request"))
 
 
 def with_features(tickets: DataFrame, terms: Column, size: int) -> DataFrame:
-    """Add ``features``: the terms hashed into ``size`` slots, which bounds the model's size."""
+    """Add ``features``: the terms hashed into ``size`` slots, which bounds the model's size.
+
+    A term counts once, so that a pasted log weighs no more than a line.
+    """
     hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=size, binary=True)
     return hashing.transform(tickets.withColumn("_terms", terms)).drop("_terms")

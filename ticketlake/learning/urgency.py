@@ -35,7 +35,12 @@ class UrgencyScorer:
         priors = tickets.sparkSession.range(2, numPartitions=1).toDF("label")
         smoothed = examples.unionByName(priors, allowMissingColumns=True)
         regression = LogisticRegression(maxIter=20, regParam=0.001, standardization=False)
-        return cls(regression.fit(_with_features(smoothed)))
+        # Fitting reads its input twice, and splitting the text is most of the work.
+        points = _with_features(smoothed).select("label", "features").persist()
+        try:
+            return cls(regression.fit(points))
+        finally:
+            points.unpersist()
 
     @classmethod
     def load(cls, path: str) -> "UrgencyScorer":

@@ -13,7 +13,7 @@ from ticketlake.sources.stored import AppendTable
 _SCHEMA = (
     f"{POSITION_SCHEMA}, {TICKET_SCHEMA}, support_team string, last_processed_at timestamp_ntz"
 )
-_TICKET = ["feed_id", "ticket_id"]
+_TICKET = ["ticket_id", "feed_id"]
 
 
 class WorkingLake:

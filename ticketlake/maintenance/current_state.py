@@ -9,7 +9,7 @@ from ticketlake.operators.selection import last_by
 from ticketlake.sources.stored import KeyedTable
 
 _SCHEMA = f"feed_id bigint, {TICKET_SCHEMA}, version_at timestamp_ntz, action string"
-_KEYS = ["feed_id", "ticket_id"]
+_KEYS = ["ticket_id", "feed_id"]
 _VERSION = [*(name for name in TICKET_FIELDS if name not in _KEYS), "version_at"]
 
 
@@ -27,11 +27,12 @@ class CurrentTickets:
     def merge(self, outbox: DataFrame) -> None:
         """Apply each ticket's last outbox entry, unless the table's version is as new.
 
-        Only the tickets that have an entry are written.
+        Only the tickets that have an entry are written, and none that it was applied to before.
         """
         changes = _newest(shape_tickets(outbox), "queued_at", "entry_id")
         offered = changes.select(*_KEYS, F.struct(*_VERSION).alias("offered"))
-        stored = self.read().select(*_KEYS, F.struct(*_VERSION).alias("stored"))
+        stored = self.read().select(*_KEYS, F.struct(*_VERSION).alias("stored"), "action")
+        was_applied = F.col("action").isin("inserted", "updated") & F.equal_null("offered", "stored")
         action = (
             F.when(F.col("stored").isNull(), "inserted")
             .when(F.col("offered.version_at") > F.col("stored.version_at"), "updated")
@@ -40,6 +41,7 @@ class CurrentTickets:
         winner = F.when(action == "stale", F.col("stored")).otherwise(F.col("offered"))
         self._table.upsert(
             offered.join(stored, _KEYS, "left")
+            .where(~was_applied)
             .select(*_KEYS, winner.alias("winner"), action.alias("action"))
             .select(*_KEYS, "winner.*", "action")
         )

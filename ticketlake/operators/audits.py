@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.functions.json_values import if_integer, if_string
+from ticketlake.functions.json_values import if_string
 from ticketlake.functions.times import iso_text, time_of_day
 from ticketlake.functions.verdict import AVAILABLE, UNREADABLE
 from ticketlake.model import AUDIT_EVERY, COUNTERS
@@ -17,12 +17,13 @@ from ticketlake.operators.deliveries import (
 from ticketlake.operators.ordering import Ordering, previous, running_count, running_min
 from ticketlake.operators.selection import last_by
 from ticketlake.operators.skew import lookup
+from ticketlake.sources.scratch import materialize
 
 SAVE_ORDER = ("saved_at", "save_id")
 
 _ENVELOPE_SCHEMA = (
-    "audit struct<last_update variant, metrics struct<sent_attempts variant, confirmed variant, "
-    "errors variant, start_time variant>>, whole boolean"
+    "audit struct<last_update variant, metrics struct<sent_attempts bigint, confirmed bigint, "
+    "errors bigint, start_time variant>>, whole boolean"
 )
 
 
@@ -41,8 +42,7 @@ def from_documents(documents: DataFrame) -> DataFrame:
 def parse_bodies(saves: DataFrame) -> DataFrame:
     """Replace each save's raw ``body`` by its fields, null where absent or of another kind.
 
-    ``is_object`` tells whether the body is a JSON object at all, and ``readable`` whether it has
-    what the monitor needs.
+    ``is_object`` tells whether the body is a JSON object at all.
     """
     # Spark would ignore text after the object. Inside an envelope, such text is an error.
     envelope = F.concat(F.lit('{"audit":'), "body", F.lit(',"whole":true}'))
@@ -51,15 +51,11 @@ def parse_bodies(saves: DataFrame) -> DataFrame:
     fields = {
         "is_object": audit.isNotNull(),
         "last_update": if_string(audit["last_update"]),
-        **{name: if_integer(audit["metrics"][name]) for name in COUNTERS},
+        **{name: audit["metrics"][name] for name in COUNTERS},
         "start_time": if_string(audit["metrics"]["start_time"]),
     }
-    return (
-        saves.select("*", F.inline(F.array(parsed)))
-        .withColumns(fields)
-        .withColumn("readable", is_readable())
-        .drop("body", "audit", "whole")
-    )
+    opened = saves.select("*", F.inline(F.array(parsed)))
+    return opened.withColumns(fields).drop("body", "audit", "whole")
 
 
 def is_readable() -> Column:
@@ -86,21 +82,16 @@ def latest_audits(saves: DataFrame) -> DataFrame:
 
 def latest_readable(feeds: DataFrame, saves: DataFrame) -> DataFrame:
     """Each feed's newest readable save, and how many unreadable ones came after it."""
-    parsed = parse_bodies(saves).select("feed_id", *SAVE_ORDER, "confirmed", "readable")
-    newest = last_by(parsed.where("readable"), ["feed_id"], SAVE_ORDER)
-    marks = newest.select("feed_id", F.struct(*SAVE_ORDER).alias("newest"))
-    skipped = (
-        lookup(parsed.where("not readable"), marks, ["feed_id"], "save_id", like=saves)
-        .where(F.col("newest").isNull() | (F.struct(*SAVE_ORDER) > F.col("newest")))
-        .groupBy("feed_id")
-        .agg(F.count("*").alias("skipped_saves"))
-    )
-    return (
-        feeds.join(newest, "feed_id", "left")
-        .join(skipped, "feed_id", "left")
-        .select("feed_id", "save_id", "saved_at", "confirmed", "skipped_saves")
-        .fillna(0, ["confirmed", "skipped_saves"])
+    newest = last_by(_readable_counts(saves), ["feed_id"], SAVE_ORDER)
+    others = saves.select("feed_id", F.struct(*SAVE_ORDER).alias("other"))
+    is_skipped = F.col("save_id").isNull() | (F.col("other") > F.struct(*SAVE_ORDER))
+    found = (
+        lookup(others, newest, ["feed_id"], "other")
+        .groupBy("feed_id", "save_id", "saved_at", "confirmed")
+        .agg(F.count_if(is_skipped).alias("skipped_saves"))
     )
+    listed = feeds.select("feed_id").join(found, "feed_id", "left")
+    return listed.fillna(0, ["confirmed", "skipped_saves"])
 
 
 def as_restored(audits: DataFrame) -> DataFrame:
@@ -128,19 +119,22 @@ def add_counters(saved: DataFrame, added: DataFrame, clock: Column, how: str) ->
 
 def resume(saves: DataFrame, deliveries: DataFrame, clock: Column) -> DataFrame:
     """Each feed's saved counters plus the deliveries logged after the save."""
-    saved = as_restored(latest_audits(saves))
-    logged = attempts(deliveries, "feed_id", "sent_at", "outcome", "answered_at")
-    logged = lookup(
-        logged, saved.select("feed_id", "saved_at"), ["feed_id"], "delivery_id", like=deliveries
-    )
+    saved = materialize(as_restored(latest_audits(saves)))
+    logged = lookup(deliveries, saved.select("feed_id", "saved_at"), ["feed_id"], "delivery_id")
 
     def unsaved(time: str) -> Column:
         return F.col("saved_at").isNull() | (F.col(time) > F.col("saved_at"))
 
-    added = logged.groupBy("feed_id").agg(
-        F.count_if(unsaved("sent_at")).alias("sent_attempts"),
-        F.count_if(is_confirmed() & unsaved("answered_at")).alias("confirmed"),
-        F.count_if(is_error() & unsaved("answered_at")).alias("errors"),
+    counts_as = {
+        "sent_attempts": unsaved("sent_at"),
+        "confirmed": is_confirmed() & unsaved("answered_at"),
+        "errors": is_error() & unsaved("answered_at"),
+    }
+    recent = logged.where(unsaved("sent_at") | unsaved("answered_at")).withColumns(counts_as)
+    added = (
+        attempts(recent, "feed_id", *COUNTERS)
+        .groupBy("feed_id")
+        .agg(*(F.count_if(name).alias(name) for name in COUNTERS))
     )
     return add_counters(saved, added, clock, "full")
 
@@ -189,13 +183,12 @@ def drift(saves: DataFrame, deliveries: DataFrame) -> DataFrame:
         return events.unionByName(probes.withColumn("is_save", F.lit(True)), True)
 
     ordering = Ordering.fit(timeline(saves, deliveries), ["feed_id"], ["at", "is_save", "id"])
-    readable = parse_bodies(saves).where("readable")
-    audited = readable.select("feed_id", *SAVE_ORDER, F.col("confirmed").alias("audited"))
+    audited = _readable_counts(saves).withColumnRenamed("confirmed", "audited")
     counted = ordering.scan(
         timeline(audited, confirmations(deliveries)), logged=running_count(~F.col("is_save"))
     )
     drifts = counted.where("is_save").withColumn("drift", F.col("logged") - F.col("audited"))
-    return ordering.scan(drifts, before=previous("drift")).select(
+    return ordering.scan_once(drifts, before=previous("drift")).select(
         F.col("id").alias("save_id"),
         "feed_id",
         "audited",
@@ -207,13 +200,12 @@ def drift(saves: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def counter_resets(saves: DataFrame) -> DataFrame:
     """Count the falls of each feed's confirmed counter, and add back what they lost."""
-    readable = parse_bodies(saves).where("readable").select("feed_id", *SAVE_ORDER, "confirmed")
     ordering = Ordering.fit(saves, ["feed_id"], SAVE_ORDER)
     is_reset = F.col("confirmed") < F.col("before.confirmed")
     latest = F.max_by("confirmed", F.struct(*SAVE_ORDER))
     lost = F.zeroifnull(F.sum(F.when(is_reset, F.col("before.confirmed"))))
     return (
-        ordering.scan(readable, before=previous("confirmed"))
+        ordering.scan_once(_readable_counts(saves), before=previous("confirmed"))
         .groupBy("feed_id")
         .agg(
             F.count("*").alias("saves"),
@@ -223,3 +215,7 @@ def counter_resets(saves: DataFrame) -> DataFrame:
             (latest + lost).alias("corrected_confirmed"),
         )
     )
+
+
+def _readable_counts(saves: DataFrame) -> DataFrame:
+    return parse_bodies(saves).where(is_readable()).select("feed_id", *SAVE_ORDER, "confirmed")

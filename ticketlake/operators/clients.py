@@ -9,7 +9,7 @@ from ticketlake.operators.components import connected_components
 from ticketlake.operators.ordering import Ordering
 from ticketlake.operators.selection import most_frequent
 from ticketlake.operators.series import percentile, rank_values, with_chain_head, with_gap
-from ticketlake.operators.skew import lookup
+from ticketlake.operators.skew import lookup, salted_join
 from ticketlake.operators.tickets import dated_tickets
 from ticketlake.sources.scratch import materialize
 
@@ -46,7 +46,7 @@ def profiles(lake: DataFrame) -> DataFrame:
 
 def follow_ups(lake: DataFrame, within_us: int = DAY) -> DataFrame:
     """Tickets that closely follow one of the same feed, client and type."""
-    subject = ["feed_id", "client_id", "type"]
+    subject = ["client_id", "feed_id", "type"]
     ordering = Ordering.fit(lake.select("*", created_at()), subject, ["created_at", "ticket_id"])
     tickets = dated_tickets(lake, *subject, priority_level().alias("level")).dropna(subset=subject)
     return (
@@ -75,7 +75,7 @@ def incidents(
     outage = F.when(is_critical(), F.col("type")).alias("outage")
     tickets = dated_tickets(lake, "feed_id", "client_id", outage)
     like = lake.select("*", created_at())
-    by_client = Ordering.fit(like, ["feed_id", "client_id"], _CREATION_ORDER)
+    by_client = Ordering.fit(like, ["client_id", "feed_id"], _CREATION_ORDER)
     thread = F.nvl2("client_id", "head", "row_id").alias("thread")
     threaded = materialize(
         with_chain_head(tickets, by_client, follow_up_us, "row_id").select(
@@ -98,6 +98,6 @@ def incidents(
         F.count("*").alias("incident_size"),
         F.min("created_at").alias("opened_at"),
     )
-    return lookup(members, summaries, ["group"], "ticket_id").select(
+    return salted_join(members, summaries, ["group"], "ticket_id").select(
         "ticket_id", "feed_id", "incident_id", "incident_size", "opened_at"
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.operators.skew import lookup
+from ticketlake.operators.skew import salted_join
 from ticketlake.sources.scratch import materialize
 
 
@@ -27,14 +27,14 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link on to its own lowest neighbour."""
     onward = _lowest_neighbours(links).withColumnRenamed("node", "lower")
-    return lookup(links, onward, ["lower"], spread_by="node").select(
+    return salted_join(links, onward, ["lower"], spread_by="node").select(
         "node", F.col("lower").alias("via"), F.coalesce("lowest", "lower").alias("lower")
     )
 
 
 def _small_star(links: DataFrame, like: DataFrame) -> DataFrame:
     """Link each node and all its lower neighbours to the lowest of them."""
-    joined = lookup(links, _lowest_neighbours(links), ["node"], spread_by="via", like=like)
+    joined = salted_join(links, _lowest_neighbours(links), ["node"], spread_by="via", like=like)
     node = F.when(F.col("lower") == F.col("lowest"), F.col("node")).otherwise(F.col("lower"))
     return joined.select(node.alias("node"), F.col("lowest").alias("lower")).distinct()
 

@@ -13,6 +13,7 @@ from ticketlake.operators.ordering import (
 )
 from ticketlake.operators.selection import last_by, most_frequent
 from ticketlake.operators.series import interval_steps, percentile, rank_values, sweep
+from ticketlake.operators.skew import lookup
 
 SEND_ORDER = ("sent_at", "delivery_id")
 
@@ -154,7 +155,7 @@ def to_resend(deliveries: DataFrame, runs: DataFrame, lake: DataFrame) -> DataFr
     unconfirmed = deliveries.where(~is_confirmed() & F.col("ticket_id").isNotNull())
     tried = attempts(unconfirmed, *ticket, "run_id", "sent_at", "outcome", "error_kind")
     candidates = last_by(
-        tried.join(open_runs, "run_id", "left"),
+        lookup(tried, open_runs, ["run_id"], "delivery_id", like=unconfirmed),
         ticket,
         SEND_ORDER,
         F.count("*").alias("attempts"),

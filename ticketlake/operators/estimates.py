@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions.tickets import latency_us, support_team
 from ticketlake.operators.deliveries import attempts, is_confirmed
 from ticketlake.operators.messages import has_key
+from ticketlake.operators.skew import salted_join
 
 DAILY_SKETCH_SCHEMA = "day date, row_count bigint, tickets binary, clients binary"
 TICKET_DIGEST_SCHEMA = "digest bigint"
@@ -94,7 +95,8 @@ def surely_missing(deliveries: DataFrame, digests: DataFrame) -> DataFrame:
     equals a stored ticket's: less than once in ten million, even for a trillion tickets.
     """
     confirmed = deliveries.where(is_confirmed() & F.col("ticket_id").isNotNull())
-    absent = confirmed.select("*", _digest()).join(digests, "digest", "left_anti")
+    wanted = confirmed.select("*", _digest())
+    absent = salted_join(wanted, digests, ["digest"], "delivery_id", "left_anti")
     return attempts(absent, "feed_id", "ticket_id", "sent_at")
 
 

@@ -11,44 +11,47 @@ from ticketlake.model import PARTITION, TICKET_FIELDS
 from ticketlake.operators.messages import decode
 from ticketlake.operators.ordering import Ordering, previous, running_count
 from ticketlake.operators.series import interval_steps, sweep
-from ticketlake.operators.skew import lookup
+from ticketlake.operators.skew import lookup, salted_join
 from ticketlake.operators.topics import lowest_offsets
 from ticketlake.sources.scratch import materialize
 
 
-def file_conditions(files: DataFrame) -> DataFrame:
-    """Add each file's ``condition``: ``sound``, ``damaged``, ``orphan`` or ``open``.
+def faulty_files(files: DataFrame) -> DataFrame:
+    """The files to clean up, each with its ``fault``: ``damaged`` or ``orphan``.
 
     An uncommitted file is an orphan once a newer file of its feed has been committed. Until then
     its batch may still be in progress.
     """
-    committed = F.col("is_committed")
-    newest = files.where(committed).groupBy("feed_id").agg(F.max("written_at").alias("newest"))
-    condition = (
-        F.when(committed & F.col("is_readable"), "sound")
-        .when(committed, "damaged")
-        .when(F.col("written_at") < F.col("newest"), "orphan")
-        .otherwise("open")
+    committed = files.where("is_committed")
+    newest = committed.groupBy("feed_id").agg(F.max("written_at").alias("newest"))
+    orphans = (
+        lookup(files.where(~F.col("is_committed")), newest, ["feed_id"], "file_id")
+        .where(F.col("written_at") < F.col("newest"))
+        .select(*files.columns, F.lit("orphan").alias("fault"))
     )
-    dated = lookup(files, newest, ["feed_id"], "file_id")
-    return dated.withColumn("condition", condition).drop("newest")
+    damaged = committed.where(~F.col("is_readable")).withColumn("fault", F.lit("damaged"))
+    return orphans.unionByName(damaged)
 
 
-def health(conditions: DataFrame) -> DataFrame:
-    """Sum up ``file_conditions`` per feed."""
-    committed, orphan = F.col("is_committed"), F.col("condition") == "orphan"
-
-    def total_bytes(chosen: Column) -> Column:
-        return F.sum(F.when(chosen, F.col("size_bytes")).otherwise(0))
-
-    return conditions.groupBy("feed_id").agg(
+def health(files: DataFrame, faulty: DataFrame) -> DataFrame:
+    """Sum up each feed's files, given the ``faulty_files`` among them."""
+    committed, orphan = F.col("is_committed"), F.col("fault") == "orphan"
+    totals = files.groupBy("feed_id").agg(
         F.count_if(committed).alias("committed_files"),
-        total_bytes(committed).alias("committed_bytes"),
-        F.try_divide(total_bytes(committed), F.count_if(committed)).alias("mean_file_bytes"),
-        F.count_if(F.col("condition") == "damaged").alias("damaged_files"),
+        F.sum(F.when(committed, F.col("size_bytes")).otherwise(0)).alias("committed_bytes"),
+        F.avg(F.when(committed, F.col("size_bytes"))).alias("mean_file_bytes"),
+        F.count_if(~committed).alias("uncommitted"),
+    )
+    faults = faulty.groupBy("feed_id").agg(
+        F.count_if(~orphan).alias("damaged_files"),
         F.count_if(orphan).alias("orphan_files"),
-        total_bytes(orphan).alias("orphan_bytes"),
-        F.count_if(F.col("condition") == "open").alias("open_files"),
+        F.sum(F.when(orphan, F.col("size_bytes"))).alias("orphan_bytes"),
+    )
+    return (
+        totals.join(faults, "feed_id", "left")
+        .fillna(0, faults.columns)
+        .withColumn("open_files", F.col("uncommitted") - F.col("orphan_files"))
+        .drop("uncommitted")
     )
 
 
@@ -95,9 +98,10 @@ def coverage(files: DataFrame) -> DataFrame:
         sweep(interval_steps(ranges, "from_offset", "until_offset"), ordering)
         .withColumn("finding", finding("level_before"))
         .where(~F.col("finding").eqNullSafe(finding("level")))
+        .select(*PARTITION, "at", "finding")
     )
     return (
-        ordering.scan(borders, before=previous("at"))
+        ordering.scan_once(borders, before=previous("at"))
         .select(
             *PARTITION,
             F.col("before.at").alias("from_offset"),
@@ -122,8 +126,9 @@ def content_differences(files: DataFrame, lake: DataFrame, messages: DataFrame)
     checked = checked.where(F.col("from_offset") >= F.col("lowest_offset")).drop("lowest_offset")
 
     held = lake.groupBy("file_id", content).agg(F.count("*").alias("stored"))
+    held = salted_join(held, checked, ["file_id"], "content", "inner", like=lake)
     paired = (
-        _count_in_ranges(checked.join(held, "file_id"), sent, [*PARTITION, "content"])
+        _count_in_ranges(held, sent, ["content", *PARTITION])
         .groupBy("file_id")
         .agg(F.sum("stored").alias("stored"), F.sum(F.least("stored", "messages")).alias("paired"))
     )

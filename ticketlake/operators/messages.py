@@ -46,15 +46,11 @@ def decode(messages: DataFrame, *fields: str) -> DataFrame:
     schema = ", ".join([*(f"{name} {TICKET_FIELDS[name]}" for name in fields), f"{_FLAWED} string"])
     text = F.col("msg_value").cast("string")
     parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": _FLAWED})
-
-    def ticket(values: Column) -> Column:
-        columns = {name: values[name] for name in fields}
-        if "client_id" in columns:
-            columns["client_id"] = _last_client_id(values, text)
-        return F.struct(*(column.alias(name) for name, column in columns.items()))
-
     # Filters can't be pushed through a generator, so they never cause a second parse.
-    return messages.select("*", F.inline(F.transform(F.array(parsed), ticket)))
+    tickets = messages.select("*", F.inline(F.array(parsed)))
+    if "client_id" in fields:
+        tickets = tickets.withColumn("client_id", _last_client_id(text))
+    return tickets.drop(_FLAWED)
 
 
 def route_and_stamp(
@@ -66,12 +62,12 @@ def route_and_stamp(
     )
 
 
-def _last_client_id(values: Column, text: Column) -> Column:
+def _last_client_id(text: Column) -> Column:
     """The last client id in the message, if that is an integer.
 
     Where the name is repeated, ``from_json`` keeps the last value that fits the type instead.
     That can only differ in a flawed message, so only those are read again.
     """
-    settled = values[_FLAWED].isNull() | values["client_id"].isNull()
+    settled = F.col(_FLAWED).isNull() | F.col("client_id").isNull()
     last = F.from_json(text, "client_id variant")["client_id"]
-    return F.when(settled, values["client_id"]).otherwise(if_integer(last, "int"))
+    return F.when(settled, F.col("client_id")).otherwise(if_integer(last, "int"))

@@ -5,6 +5,7 @@ slices of consecutive rows. Each slice runs through a window of its own, and wha
 the other slices is added from a table with one row per slice.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from ticketlake.operators.skew import key_hash, sample_slices
+from ticketlake.operators.skew import SLICES_PER_TASK, key_hash, sample_tasks, shuffle_partitions
+from ticketlake.sources.scratch import materialize
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
@@ -22,7 +24,12 @@ _EVERYWHERE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 @dataclass(frozen=True)
 class Measure:
-    """An order-dependent value, described so that it can be computed slice by slice."""
+    """An order-dependent value, described so that it can be computed slice by slice.
+
+    ``within_slice`` is a row's value as if its slice were the whole group. ``summarize_slice``
+    reduces a slice to one value, given each row's position in the order. ``across_slices`` turns
+    those summaries into what a slice lacks, and ``combine`` adds that to the row's value.
+    """
 
     within_slice: Callable[[WindowSpec], Column]
     summarize_slice: Callable[[Column], Column]
@@ -52,11 +59,14 @@ def running_min(value: Column | str) -> Measure:
 
 def previous(*columns: str) -> Measure:
     """A struct of the previous row's columns, null for the first row of a group."""
-    row = F.struct(*columns)
+
+    def last_row(position: Column) -> Column:
+        return F.struct(*(F.max_by(name, position).alias(name) for name in columns))
+
     return Measure(
-        within_slice=lambda window: F.lag(row).over(window),
-        summarize_slice=lambda position: F.max_by(row, position),
-        across_slices=lambda last_row, window: F.lag(last_row).over(window),
+        within_slice=lambda window: F.lag(F.struct(*columns)).over(window),
+        summarize_slice=last_row,
+        across_slices=lambda row, window: F.lag(row).over(window),
         combine=F.coalesce,
     )
 
@@ -90,8 +100,9 @@ def _running(
 class Ordering:
     """Groups of rows in ascending order, with the points at which large groups are cut.
 
-    ``order`` must not tie within a group. There are at most a few cuts per shuffle partition,
-    however large the table is, which bounds what is collected and broadcast here.
+    ``order`` must not tie within a group, and ``by`` sorts fastest with its most varied column
+    first. There are at most a few cuts per shuffle partition, however large the table is, which
+    bounds what is collected and broadcast here.
     """
 
     by: Sequence[str]
@@ -107,13 +118,16 @@ class Ordering:
         something that is cheap to read, such as the table before repeats are removed.
         """
         # Without keys the whole table is one group, which is cut whatever its size.
-        sample = sample_slices(like.select(*by, *order), None if by else 1)
+        sample = sample_tasks(like.select(*by, *order), None if by else 1)
         if sample is None:
             return cls(by, order)
-        place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        group = Window.partitionBy(key_hash(by))
+        is_hot = F.count("*").over(group) >= sample.per_task
+        place = F.row_number().over(group.orderBy(*order))
+        per_slice = math.ceil(sample.per_task / SLICES_PER_TASK)
         cuts = (
-            sample.rows.withColumn("_place", place)
-            .where(F.col("_place") % sample.per_slice == 0)
+            sample.rows.withColumn("_is_cut", is_hot & (place % per_slice == 0))
+            .where("_is_cut")
             .select(key_hash(by), F.to_json(_position(by, order), _EXACT_TIMES))
             .collect()
         )
@@ -124,14 +138,18 @@ class Ordering:
         if not self.cuts:
             return self._within(rows, self.by, measures)
         sliced = self._with_slice(rows)
-        own = self._within(sliced, [*self.by, "_slice"], measures)
+        own = self._within(self._deal_out(sliced), [*self.by, "_slice", "_task"], measures)
         carries = self._carries(sliced, measures)
         joined = own.join(F.broadcast(carries), self._slice_key() == F.col("_slice_key"), "left")
         combined = {
             name: measure.combine(F.col(name), F.col("_carried")[name])
             for name, measure in measures.items()
         }
-        return joined.withColumns(combined).drop("_slice", "_slice_key", "_carried")
+        return joined.withColumns(combined).drop("_slice", "_task", "_slice_key", "_carried")
+
+    def scan_once(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+        """``scan`` for rows that are costly to compute, since cut groups are read twice."""
+        return self.scan(materialize(rows) if self.cuts else rows, **measures)
 
     def _within(
         self, rows: DataFrame, by: Sequence[str], measures: dict[str, Measure]
@@ -139,11 +157,18 @@ class Ordering:
         window = Window.partitionBy(*by).orderBy(*self.order)
         return rows.withColumns({name: m.within_slice(window) for name, m in measures.items()})
 
+    def _deal_out(self, sliced: DataFrame) -> DataFrame:
+        """Give the slices to the tasks in turn; hashing them would put several on one."""
+        tasks = shuffle_partitions(sliced)
+        turn = F.when(self._is_cut(), F.col("_slice")).otherwise(key_hash(self.by))
+        dealt = sliced.withColumn("_task", F.pmod(turn, F.lit(tasks)).cast("int"))
+        return dealt.repartitionById(tasks, "_task")
+
     def _carries(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        position = F.struct(*self.order)
+        position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
         summaries = (
             sliced.where(self._is_cut())
-            .groupBy(*self.by, "_slice")
+            .groupBy("_slice", *self.by)
             .agg(*(m.summarize_slice(position).alias(name) for name, m in measures.items()))
         )
         window = Window.partitionBy(*self.by).orderBy("_slice")
@@ -160,10 +185,12 @@ class Ordering:
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Add the number of cuts at or before each row of a cut group, found by binary search."""
-        placed = rows.withColumn("_position", F.when(self._is_cut(), _position(self.by, self.order)))
-        kind = ArrayType(placed.schema["_position"].dataType)
-        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(self.cuts)}]"), kind, _EXACT_TIMES))
-        placed, passed = placed.withColumn("_slice", F.lit(0)), F.col("_slice")
+        position = F.when(self._is_cut(), _position(self.by, self.order))
+        kind = rows.select(position).schema[0].dataType.toNullable()
+        listed = F.lit(f"[{','.join(self.cuts)}]")
+        cuts = F.sort_array(F.from_json(listed, ArrayType(kind), _EXACT_TIMES))
+        placed = rows.withColumns({"_position": position.cast(kind), "_slice": F.lit(0)})
+        passed = F.col("_slice")
         for power in reversed(range(len(self.cuts).bit_length())):
             further = passed + 2**power
             reached = F.col("_position") >= F.get(cuts, further - 1)

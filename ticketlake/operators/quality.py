@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.functions.json_values import field_name, object_fields, value_kind
+from ticketlake.functions.json_values import field_name, object_fields, outline, value_kind
 from ticketlake.functions.text import is_blank, standard_label, tidy
 from ticketlake.functions.tickets import created_at, field_rules
 from ticketlake.model import PRIORITIES, TEAM_BY_TYPE, TICKET_FIELDS, TICKET_TYPES
@@ -65,15 +65,21 @@ def payload_fields(messages: DataFrame) -> DataFrame:
         for name, declared in TICKET_FIELDS.items()
         for kind in (_JSON_KINDS[declared], "null")
     ]
+    shape = outline(F.col("msg_value").cast("string")).alias("outline")
+    outlines = messages.groupBy("feed_id", shape).agg(
+        F.count("*").alias("messages"),
+        F.min("msg_time").alias("first_seen"),
+        F.max("msg_time").alias("last_seen"),
+    )
     field = F.col("field")
     return (
-        messages.withColumn("field", F.explode(object_fields(F.col("msg_value").cast("string"))))
+        outlines.withColumn("field", F.explode(object_fields(F.col("outline"))))
         .groupBy(field_name(field).alias("field_name"), value_kind(field).alias("value_kind"))
         .agg(
-            F.count("*").alias("messages"),
+            F.sum("messages").alias("messages"),
             F.count_distinct("feed_id").alias("feed_count"),
-            F.min("msg_time").alias("first_seen"),
-            F.max("msg_time").alias("last_seen"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
         .withColumn("expected", F.concat_ws(" ", "value_kind", "field_name").isin(expected))
     )

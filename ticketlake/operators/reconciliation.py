@@ -13,7 +13,7 @@ from ticketlake.operators.deliveries import attempts, confirmations, is_confirme
 from ticketlake.operators.messages import decode
 from ticketlake.operators.ordering import Ordering, previous, running_max, running_sum
 from ticketlake.operators.series import sweep
-from ticketlake.operators.skew import lookup
+from ticketlake.operators.skew import lookup, salted_join
 from ticketlake.operators.topics import lowest_offsets
 
 _TICKET = ("feed_id", "ticket_id")
@@ -82,7 +82,7 @@ def history(saves: DataFrame, lake: DataFrame, audit_every: int = AUDIT_EVERY) -
     counted = ordering.scan(timeline(audits, arrivals), stored=running_sum(F.zeroifnull("arrived")))
     judged = with_verdict(counted.where(F.col("save_id").isNotNull()), audit_every)
     changed = ~F.col("status").eqNullSafe(F.col("before.status"))
-    return ordering.scan(judged, before=previous("status")).select(
+    return ordering.scan_once(judged, before=previous("status")).select(
         "save_id",
         "feed_id",
         "saved_at",
@@ -169,7 +169,7 @@ def broken_acknowledgements(deliveries: DataFrame, messages: DataFrame) -> DataF
     placed = confirmed.where(has_position).select("delivery_id", "ticket_id", *POSITION)
     held = decode(messages, "ticket_id").select(*POSITION, F.struct("ticket_id").alias("held"))
     intact = F.col("held").eqNullSafe(F.struct("ticket_id"))
-    broken = placed.join(held, list(POSITION), "left").where(~intact).distinct()
+    broken = salted_join(placed, held, POSITION, "delivery_id").where(~intact).distinct()
     finding = (
         F.when(F.col("held").isNotNull(), "different")
         .when(F.col("lowest_offset") < F.col("msg_offset"), "lost")
@@ -201,10 +201,10 @@ def episodes(deliveries: DataFrame, lake: DataFrame, threshold: int = 10) -> Dat
     """The stretches of time in which a feed's lag was above ``threshold``."""
     ordering = Ordering.fit(_lag_steps(deliveries, lake), ["feed_id"], ["at"])
     behind, was_behind = F.col("level") > threshold, F.col("level_before") > threshold
-    changes = sweep(_lag_steps(confirmations(deliveries), lake), ordering)
+    changes = sweep(_lag_steps(confirmations(deliveries), lake), ordering).drop("since")
     started_at = running_max(F.when(~was_behind, F.col("at")))
     return (
-        ordering.scan(changes.where(behind | was_behind), started_at=started_at)
+        ordering.scan_once(changes.where(behind | was_behind), started_at=started_at)
         .groupBy("feed_id", "started_at")
         .agg(
             F.min(F.when(~behind, F.col("at"))).alias("ended_at"),

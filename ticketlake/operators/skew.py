@@ -2,29 +2,41 @@
 
 One feed, partition or client may hold a large share of a table. A small sample shows which keys
 do. The sample only decides how work is divided; it never changes a result.
+
+Wherever a function takes ``like``, that is a table with about the same keys as ``rows`` which is
+cheaper to scan, such as the input before its repeats are removed.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The session setting for the fewest rows that are worth a task of their own.
-SLICE_ROWS_SETTING = "spark.ticketlake.minSliceRows"
-_DEFAULT_SLICE_ROWS = 100_000
+from ticketlake.sources.scratch import materialize
+
+# Session settings: the rows that one task may always be given, and the most bytes to broadcast.
+TASK_ROWS_SETTING = "spark.ticketlake.minTaskRows"
+BROADCAST_BYTES_SETTING = "spark.ticketlake.maxBroadcastBytes"
+_DEFAULTS = {TASK_ROWS_SETTING: 200_000, BROADCAST_BYTES_SETTING: 32 * 1024 * 1024}
 
-_SAMPLES_PER_SLICE = 50
-_SLICES_PER_PARTITION = 4
-_STREAM_SALTS = 32
+# A hot key is split into pieces this many times smaller than a task, which evens out the load.
+SLICES_PER_TASK = 4
+_SAMPLES_PER_TASK = 400
+# What a field takes in a broadcast table, not counting its text.
+_FIELD_BYTES = 16
 
 
 class Sample(NamedTuple):
-    """A sample of a table, in which ``per_slice`` rows stand for one of its ``slices`` parts."""
+    """A sample of a table that fills ``tasks`` tasks, each standing for ``per_task`` of its rows.
+
+    A key with that many sample rows is hot.
+    """
 
     rows: DataFrame
-    slices: int
-    per_slice: int
+    tasks: int
+    per_task: int
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -32,20 +44,23 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
 
 
-def sample_slices(rows: DataFrame, min_slice_rows: int | None = None) -> Sample | None:
-    """Sample ``rows``, or give None if they are too few to be worth splitting.
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    The sample's size follows from ``spark.sql.shuffle.partitions``, not from the table's.
+
+def sample_tasks(rows: DataFrame, min_task_rows: int | None = None) -> Sample | None:
+    """Sample ``rows``, or give None if one task can take them all.
+
+    The sample's size follows from the number of shuffle partitions, not from the table's size.
     """
-    conf = rows.sparkSession.conf
-    min_slice_rows = min_slice_rows or int(conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
-    most_slices = _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
     total = rows.count()
-    slices = min(total // min_slice_rows, most_slices)
-    if slices < 2:
+    needed = math.ceil(total / (min_task_rows or _setting(rows, TASK_ROWS_SETTING)))
+    tasks = min(needed, shuffle_partitions(rows))
+    if tasks < 2:
         return None
-    per_slice = min(_SAMPLES_PER_SLICE, total // slices)
-    return Sample(rows.sample(slices * per_slice / total, seed=1), slices, per_slice)
+    per_task = min(_SAMPLES_PER_TASK, total // tasks)
+    return Sample(rows.sample(tasks * per_task / total, seed=1), tasks, per_task)
 
 
 def lookup(
@@ -56,27 +71,69 @@ def lookup(
     how: str = "left",
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per key, salting the keys that are hot.
+    """Join ``rows`` to a flat ``table`` with one row per key, which is often small.
 
-    Neither side is assumed to be small. Adaptive execution can't split a skewed join whose other
-    side is a fresh aggregate, which is the usual case here. The rows of a hot key are spread by
-    the column ``spread_by``, and only that key's table row is copied. Hot keys are sought in
-    ``like``, if that is cheaper to scan than ``rows``.
+    The table is measured, and broadcast only if it is within the limit. Otherwise this is a
+    ``salted_join``. A stream can't be sampled, so its hot keys are salted only if it has a ``like``.
     """
-    salts = _salts_per_key(rows if like is None else like, on)
-    if salts is None:
+    sample = _sample_keys(rows, like, on)
+    if sample is not None or rows.isStreaming:
+        table = materialize(table)
+        if _bytes_in_memory(table) <= _setting(rows, BROADCAST_BYTES_SETTING):
+            return rows.join(F.broadcast(table), list(on), how)
+    return _join(rows, table, on, spread_by, how, sample)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` of any size with one row per key, splitting the hot keys.
+
+    Adaptive execution can't split a skewed join that lies next to an aggregate, which is the
+    usual case here. The rows of a hot key are spread by the column ``spread_by`` and by the task
+    that read them, so that even copies part. Only that key's table row is copied.
+    """
+    return _join(rows, table, on, spread_by, how, _sample_keys(rows, like, on))
+
+
+def _sample_keys(rows: DataFrame, like: DataFrame | None, keys: Sequence[str]) -> Sample | None:
+    source = rows if like is None else like
+    return None if source.isStreaming else sample_tasks(source.select(*keys))
+
+
+def _join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str,
+    sample: Sample | None,
+) -> DataFrame:
+    hot = _hot_keys(sample, on) if sample else []
+    if not hot:
         return rows.join(table, list(on), how)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    salts = F.when(key_hash(on).isin(hot), SLICES_PER_TASK * sample.tasks).otherwise(1)
+    spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by, F.spark_partition_id()), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    if rows.isStreaming:
-        return F.lit(_STREAM_SALTS)
-    sample = sample_slices(rows.select(*keys))
-    if sample is None:
-        return None
+def _hot_keys(sample: Sample, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys that fill a task each, so there are at most as many as tasks."""
     counts = sample.rows.groupBy(key_hash(keys).alias("key")).count()
-    hot = [row.key for row in counts.where(F.col("count") >= sample.per_slice).collect()]
-    return F.when(key_hash(keys).isin(hot), sample.slices).otherwise(1) if hot else None
+    return [row.key for row in counts.where(F.col("count") >= sample.per_task).collect()]
+
+
+def _bytes_in_memory(table: DataFrame) -> int:
+    texts = [F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary")]
+    row_bytes = sum(map(F.zeroifnull, texts), F.lit(_FIELD_BYTES * len(table.columns)))
+    return table.select(F.zeroifnull(F.sum(row_bytes))).first()[0]
+
+
+def _setting(rows: DataFrame, name: str) -> int:
+    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))

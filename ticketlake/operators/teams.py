@@ -6,13 +6,14 @@ The windows here run over counts per team and day or hour, whose number the cale
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlake.functions.text import normalize, words
+from ticketlake.functions.text import composed, words
 from ticketlake.functions.tickets import critical_count, support_team
 from ticketlake.functions.times import DAY, hour_start, micros_between
 from ticketlake.model import PRIORITIES
 from ticketlake.operators.messages import decode
 from ticketlake.operators.selection import top_per_group
 from ticketlake.operators.tickets import dated_tickets, first_tickets
+from ticketlake.sources.scratch import materialize
 
 _WEEK_DAYS = 7
 _DAY_HOURS = 24
@@ -97,7 +98,7 @@ def spikes(lake: DataFrame, min_tickets: int = 5, factor: int = 3) -> DataFrame:
 
     The first week has no full baseline and is never flagged.
     """
-    hours = _hourly_counts(lake)
+    hours = materialize(_hourly_counts(lake))
     week_before = (
         Window.partitionBy("support_team", F.hour("hour_start"))
         .orderBy(F.unix_date(F.col("hour_start").cast("date")))
@@ -106,7 +107,7 @@ def spikes(lake: DataFrame, min_tickets: int = 5, factor: int = 3) -> DataFrame:
     # Empty hours have no row. Being zeros, they would come last in this descending list.
     busiest_first = F.sort_array(F.collect_list("tickets").over(week_before), asc=False)
     baseline = F.zeroifnull(F.get(busiest_first, _WEEK_DAYS // 2))
-    age = micros_between(F.min("hour_start").over(Window.partitionBy()), F.col("hour_start"))
+    age = micros_between(hours.select(F.min("hour_start")).scalar(), F.col("hour_start"))
     return (
         hours.withColumns({"baseline": baseline, "age": age})
         .where(F.col("age") >= _WEEK_DAYS * DAY)
@@ -134,9 +135,9 @@ def top_clients(lake: DataFrame, places: int = 10) -> DataFrame:
 
 def typical_terms(lake: DataFrame, places: int = 20, min_length: int = 3) -> DataFrame:
     """Each team's commonest words, among those of which it gets over half the tickets."""
-    terms = F.array_distinct(words(normalize(F.col("request"), "NFC"), min_length))
+    terms = F.array_distinct(words(F.col("request"), min_length))
     counts = (
-        first_tickets(lake, support_team(), "request")
+        first_tickets(lake, support_team(), composed(F.col("request")).alias("request"))
         .select("support_team", F.explode(terms).alias("term"))
         .groupBy("support_team", "term")
         .agg(F.count("*").alias("tickets"))

@@ -26,10 +26,13 @@ def committed_offsets(files: DataFrame) -> DataFrame:
     )
 
 
-def with_backlog_flag(messages: DataFrame, committed: DataFrame) -> DataFrame:
+def with_backlog_flag(
+    messages: DataFrame, committed: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
     """Add ``committed_offset`` and ``is_waiting``: whether the message is yet to be ingested."""
     waiting = F.coalesce(F.col("msg_offset") >= F.col("committed_offset"), F.lit(True))
-    return lookup(messages, committed, PARTITION, "msg_offset").withColumn("is_waiting", waiting)
+    placed = lookup(messages, committed, PARTITION, "msg_offset", like=like)
+    return placed.withColumn("is_waiting", waiting)
 
 
 def backlog(messages: DataFrame, files: DataFrame) -> DataFrame:
@@ -106,7 +109,7 @@ def partition_loads(messages: DataFrame) -> DataFrame:
 
 def disordered_keys(messages: DataFrame) -> DataFrame:
     """Keys that are spread over partitions, or whose messages overtook each other in one."""
-    ordering = Ordering.fit(messages, [*PARTITION, "msg_key"], ["msg_offset"])
+    ordering = Ordering.fit(messages, ["msg_key", *PARTITION], ["msg_offset"])
     keyed = messages.where(has_key()).select(*POSITION, "msg_key", "msg_time")
     return (
         ordering.scan(keyed, before=previous("msg_time"))

@@ -64,6 +64,7 @@ def ingest_catch_up(spark: SparkSession, tables: str, data_dir: str | None = Non
         settings.lake_path,
         settings.checkpoint_path,
         f"{settings.data_dir}/positions",
+        like=read_table(spark, tables, "topic_messages"),
     )
     return read_lake(spark, settings.lake_path).select(*_ROUTED)
 

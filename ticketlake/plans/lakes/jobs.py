@@ -19,11 +19,11 @@ from ticketlake.sources.tables import SCHEMAS, read_table, read_tables
 
 def lake_file_health(spark: SparkSession, tables: str, data_dir: str | None = None) -> DataFrame:
     """Sum up each lake's files, and write the list of the orphaned and damaged ones."""
-    files = lake_files.file_conditions(read_table(spark, tables, "lake_files"))
+    files = read_table(spark, tables, "lake_files")
     path = f"{data_folder(spark, data_dir)}/files_to_clean_up"
-    to_clean_up = SnapshotTable(spark, path, f"{SCHEMAS['lake_files']}, condition string")
-    to_clean_up.replace(files.where(F.col("condition").isin("orphan", "damaged")))
-    return lake_files.health(files)
+    faulty = SnapshotTable(spark, path, f"{SCHEMAS['lake_files']}, fault string")
+    faulty.replace(lake_files.faulty_files(files))
+    return lake_files.health(files, faulty.read())
 
 
 def checkpoint_coverage(spark: SparkSession, tables: str) -> DataFrame:

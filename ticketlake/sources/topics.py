@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.times import as_utc, utc_now
 from ticketlake.model import MESSAGE_SCHEMA, PARTITION, POSITION, SINGLE_FEED_ID
-from ticketlake.operators.ordering import Ordering, running_count
+from ticketlake.operators.ordering import Ordering, running_sum
 from ticketlake.operators.skew import lookup
 from ticketlake.settings import Settings
 from ticketlake.sources.stored import AppendTable
@@ -35,8 +35,11 @@ CONSUMER_OPTIONS = {
 class Topic(Protocol):
     """What the publisher and the ingest need from a topic."""
 
-    def send(self, messages: DataFrame, batch: int) -> DataFrame:
-        """Write encoded outbox entries, and return a receipt for each with its position."""
+    def send(self, messages: DataFrame, batch: int, like: DataFrame) -> DataFrame:
+        """Write encoded outbox entries, and return a receipt for each with its position.
+
+        ``like`` resembles the messages but is cheap to scan, for finding their hot keys.
+        """
 
     def receipts_after(self, batch: int) -> dict[int, DataFrame]:
         """The receipts of the later batches that the topic is known to hold."""
@@ -65,15 +68,18 @@ class FolderTopic:
         self._log = AppendTable(spark, path, f"{MESSAGE_SCHEMA}, entry_id bigint, ticket_id string")
         self._partitions = partitions
 
-    def send(self, messages: DataFrame, batch: int) -> DataFrame:
+    def send(self, messages: DataFrame, batch: int, like: DataFrame) -> DataFrame:
         """Append to the partition of each key in queue order. Keyless messages are spread out."""
-        key = F.coalesce("msg_key", F.col("entry_id").cast("string").cast("binary"))
-        placed = messages.withColumn("partition_no", F.pmod(F.hash(key), F.lit(self._partitions)))
-        numbered = Ordering.fit(placed, PARTITION, _QUEUE_ORDER).scan(placed, place=running_count())
-        ends = self._log.read().groupBy(*PARTITION).agg(F.max("msg_offset").alias("last_offset"))
-        offset = F.coalesce("last_offset", F.lit(-1)) + F.col("place")
-        appended = lookup(numbered, ends, PARTITION, "entry_id", like=placed)
-        self._log.append(appended.withColumns({"msg_offset": offset, "msg_time": utc_now()}), batch)
+        # What a partition already holds is one row without a queue time, so it is counted first.
+        held = self._log.read().groupBy(*PARTITION).count()
+        queued = self._place(messages).withColumn("count", F.lit(1))
+        numbered = Ordering.fit(self._place(like), PARTITION, _QUEUE_ORDER).scan(
+            queued.unionByName(held, allowMissingColumns=True), end=running_sum("count")
+        )
+        sent = numbered.where(F.col("entry_id").isNotNull()).withColumns(
+            {"msg_offset": F.col("end") - 1, "msg_time": utc_now()}
+        )
+        self._log.append(sent, batch)
         return self._receipts(batch)
 
     def receipts_after(self, batch: int) -> dict[int, DataFrame]:
@@ -87,6 +93,10 @@ class FolderTopic:
         """Stream the folder, at most ``limit`` files at a time."""
         return self._log.read_stream(maxFilesPerTrigger=limit).drop("entry_id", "ticket_id")
 
+    def _place(self, messages: DataFrame) -> DataFrame:
+        spread = F.nvl2("msg_key", F.hash("msg_key"), F.hash("entry_id"))
+        return messages.withColumn("partition_no", F.pmod(spread, F.lit(self._partitions)))
+
     def _receipts(self, batch: int) -> DataFrame:
         return self._log.read([batch]).select(*_RECEIPT)
 
@@ -107,13 +117,13 @@ class KafkaTopic:
         self._name = name
         self._feeds = feeds
 
-    def send(self, messages: DataFrame, batch: int) -> DataFrame:
+    def send(self, messages: DataFrame, batch: int, like: DataFrame) -> DataFrame:
         """Send each key's messages from one task, in queue order."""
         if self._feeds is None:
             addressed = messages.withColumn("topic", F.lit(self._name))
         else:
             topics = self._feeds.select("feed_id", "topic")
-            addressed = lookup(messages, topics, ["feed_id"], "entry_id")
+            addressed = lookup(messages, topics, ["feed_id"], "entry_id", like=like)
         feed = F.col("feed_id").cast("string").cast("binary")
         header = F.struct(F.lit("feed_id").alias("key"), feed.alias("value"))
         keyless = F.when(F.col("msg_key").isNull(), F.col("entry_id"))

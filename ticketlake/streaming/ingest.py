@@ -1,8 +1,8 @@
 """From a stream of messages to a lake of routed, stamped tickets."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +13,7 @@ from ticketlake.model import (
     PARTITION,
     POSITION,
     TEAM_BY_TYPE,
+    TEAMS,
     TICKET_FIELDS,
 )
 from ticketlake.operators.messages import LAKE_COLUMNS, decode, route_and_stamp
@@ -87,36 +88,42 @@ def read_screened(spark: SparkSession, path: str) -> DataFrame:
 def start_fanout(
     messages: DataFrame, path: str, checkpoint: str, trigger: str | None = None
 ) -> StreamingQuery:
-    """Write each ticket to the folder of its team's queue, and critical ones to the urgent one."""
-    team_only = F.array("support_team")
-    queues = F.when(is_critical(), F.array_append(team_only, URGENT_QUEUE)).otherwise(team_only)
-    queued = (
-        route_and_stamp(decode(messages))
-        .select(*LAKE_COLUMNS, F.explode(queues).alias("queue"))
-        # Not every file system takes accents in a folder's name.
-        .withColumn("queue", F.url_encode("queue"))
+    """Write each ticket to its team's queue, and critical ones to the urgent queue as well.
+
+    A queue is a folder with the team's short name, since not every file system takes accents.
+    """
+    own_queue = F.element_at(_text_map(TEAMS.values(), TEAMS), F.col("support_team"))
+    queues = F.when(is_critical(), F.array(own_queue, F.lit(URGENT_QUEUE)))
+    queued = route_and_stamp(decode(messages)).select(
+        *LAKE_COLUMNS, F.explode(queues.otherwise(F.array(own_queue))).alias("folder")
     )
-    return append_to_folder(queued, path, checkpoint, trigger, "queue")
+    return append_to_folder(queued, path, checkpoint, trigger, "folder")
 
 
 def read_queues(spark: SparkSession, path: str) -> DataFrame:
-    """All queues together. A filter on ``queue`` reads only that folder."""
-    queued = read_lake(spark, path, f"{LAKE_SCHEMA}, queue string")
-    return queued.withColumn("queue", F.url_decode("queue"))
+    """All queues together, each named as its team. A filter on ``queue`` reads only its folder."""
+    team = F.try_element_at(_text_map(TEAMS, TEAMS.values()), "folder")
+    queued = read_lake(spark, path, f"{LAKE_SCHEMA}, folder string")
+    return queued.withColumn("queue", F.coalesce(team, "folder")).drop("folder")
 
 
 def catch_up(
-    messages: DataFrame, files: DataFrame, lake: str, checkpoint: str, positions: str
+    messages: DataFrame,
+    files: DataFrame,
+    lake: str,
+    checkpoint: str,
+    positions: str,
+    like: DataFrame | None = None,
 ) -> None:
     """Take over from earlier ingests: add the messages beyond their committed ``files``.
 
     The offsets reached are saved at ``positions``, and a later run starts from them even if it is
-    given another lake and checkpoint.
+    given another lake and checkpoint. ``like`` is the topic as a table, to find hot partitions in.
     """
     spark = messages.sparkSession
     saved = SnapshotTable(spark, positions, _POSITIONS_SCHEMA)
     start = _furthest(committed_offsets(files), saved.read())
-    backlog = with_backlog_flag(messages, start).where("is_waiting")
+    backlog = with_backlog_flag(messages, start, like).where("is_waiting")
     start_ingest(backlog, lake, checkpoint).awaitTermination()
     reached = (F.col("msg_offset") + 1).alias("committed_offset")
     saved.replace(_furthest(start, read_lake(spark, lake).select(*PARTITION, reached)))
@@ -125,3 +132,7 @@ def catch_up(
 def _furthest(offsets: DataFrame, others: DataFrame) -> DataFrame:
     highest = F.max("committed_offset").alias("committed_offset")
     return offsets.unionByName(others).groupBy(*PARTITION).agg(highest)
+
+
+def _text_map(keys: Iterable[str], values: Iterable[str]) -> Column:
+    return F.map_from_arrays(F.lit(list(keys)), F.lit(list(values)))

@@ -5,22 +5,21 @@ confirmation of a ticket with every copy of it. Instead, both streams go into on
 sightings, and each micro-batch looks again at the tickets and the span of time that it touches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticketlake.functions.times import HOUR, epoch_micros, micros_between
+from ticketlake.functions.times import HOUR, epoch_micros, from_epoch_micros
 from ticketlake.operators.deliveries import is_confirmed
-from ticketlake.operators.ordering import Ordering, running_min
+from ticketlake.operators.ordering import Ordering, previous, running_max
 from ticketlake.sources.stored import AppendTable, KeyedTable
 from ticketlake.streaming.sinks import write_batches
 
-_TICKET = ["feed_id", "ticket_id"]
+_TICKET = ["ticket_id", "feed_id"]
 
-# A sighting without a delivery id is a stored row. Its ``age`` falls as its time rises.
-_SIGHTING_SCHEMA = (
-    "feed_id bigint, ticket_id string, at timestamp_ntz, age bigint, delivery_id bigint"
-)
+# A sighting without a delivery id is a stored row. Its ``age`` is its time in microseconds,
+# negated so that later ones sort first, and its ``serial`` tells it from copies in its batch.
+_SIGHTING_SCHEMA = "feed_id bigint, ticket_id string, age bigint, delivery_id bigint, serial bigint"
 _MATCH_SCHEMA = (
     "delivery_id bigint, feed_id bigint, ticket_id string, sent_at timestamp_ntz, "
     "stored_at timestamp_ntz"
@@ -40,15 +39,9 @@ class DeliveryMatches:
         self, deliveries: DataFrame, lake: DataFrame, trigger: str | None = None
     ) -> StreamingQuery:
         """Start or resume matching. Either side may arrive first, and any time later."""
-        sent = deliveries.where(is_confirmed()).select(
-            *_TICKET, F.col("sent_at").alias("at"), "delivery_id"
-        )
-        stored = lake.select(*_TICKET, F.col("last_processed_at").alias("at"))
-        sightings = (
-            sent.unionByName(stored, allowMissingColumns=True)
-            .where(F.col("ticket_id").isNotNull())
-            .withColumn("age", -epoch_micros(F.col("at")))
-        )
+        sent = deliveries.where(is_confirmed()).select(*_TICKET, _age("sent_at"), "delivery_id")
+        stored = lake.select(*_TICKET, _age("last_processed_at"))
+        sightings = sent.unionByName(stored, allowMissingColumns=True).dropna(subset="ticket_id")
         return write_batches(sightings, self.table, self._take, self.checkpoint, trigger, "append")
 
     def read(self) -> DataFrame:
@@ -56,7 +49,7 @@ class DeliveryMatches:
         return self.table.read().withColumn("overdue", F.col("stored_at").isNull())
 
     def _take(self, arrived: DataFrame, batch: int) -> None:
-        self._sightings.append(arrived, batch)
+        self._sightings.append(arrived.withColumn("serial", F.monotonically_increasing_id()), batch)
         new = self._sightings.read([batch])
         newest, oldest = new.select(F.zeroifnull(F.min("age")), F.zeroifnull(F.max("age"))).first()
         affected = F.col("age").between(newest, oldest + self._deadline_us)
@@ -70,10 +63,21 @@ class DeliveryMatches:
     def _match(self, timeline: DataFrame) -> DataFrame:
         """Walk back in time through each ticket's sightings, carrying the next storage time."""
         is_stored_row = F.col("delivery_id").isNull()
-        walked = Ordering.fit(timeline, _TICKET, ["age", "delivery_id"]).scan(
-            timeline.distinct(), next_stored=running_min(F.when(is_stored_row, F.col("at")))
+        walked = Ordering.fit(timeline, _TICKET, ["age", "delivery_id", "serial"]).scan(
+            timeline,
+            stored_age=running_max(F.when(is_stored_row, F.col("age"))),
+            before=previous("delivery_id"),
         )
-        in_time = micros_between(F.col("at"), F.col("next_stored")) <= self._deadline_us
-        return walked.where(~is_stored_row).withColumns(
-            {"sent_at": F.col("at"), "stored_at": F.when(in_time, F.col("next_stored"))}
+        is_copy = F.col("delivery_id").eqNullSafe(F.col("before.delivery_id"))
+        in_time = F.col("age") - F.col("stored_age") <= self._deadline_us
+        return walked.where(~is_stored_row & ~is_copy).withColumns(
+            {"sent_at": _time("age"), "stored_at": F.when(in_time, _time("stored_age"))}
         )
+
+
+def _age(time: str) -> Column:
+    return (-epoch_micros(F.col(time))).alias("age")
+
+
+def _time(age: str) -> Column:
+    return from_epoch_micros(-F.col(age))

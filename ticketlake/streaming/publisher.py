@@ -78,7 +78,7 @@ class Publisher:
             if should_stop():
                 break
             waiting = entries.distinct().join(confirmed, "entry_id", "left_anti")
-            self._send(encode(shape_tickets(waiting)))
+            self._send(encode(shape_tickets(waiting)), like=encode(shape_tickets(entries)))
         sums = self.audits.read().select(*(F.zeroifnull(F.sum(name)) for name in COUNTERS))
         totals = Totals(*sums.first())
         _log.info("attempts: %d, confirmed: %d, errors: %d", *totals)
@@ -92,10 +92,10 @@ class Publisher:
             self._record(receipts, batch, "confirmed")
         self._update_audits()
 
-    def _send(self, messages: DataFrame) -> None:
+    def _send(self, messages: DataFrame, like: DataFrame) -> None:
         batch = self._next_batch()
         try:
-            receipts = self.topic.send(messages, batch)
+            receipts = self.topic.send(messages, batch, like)
         except (Py4JJavaError, PySparkException, OSError) as error:
             self._record(without_position(messages), batch, "error", type(error).__name__)
             self._update_audits()
