@@ -42,6 +42,11 @@ def awkward(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def tiny_slices(spark):
     """Treat groups of a few rows as hot, so that small inputs take the paths meant for skew."""

@@ -20,5 +20,11 @@ def test_on_awkward_tables_with_hot_keys_split(spark, awkward, name):
     assert_matches_sql(JOBS[name](spark, awkward), awkward, name)
 
 
-def test_only_estimates_and_models_go_without_sql():
-    assert all(name.startswith(("approx_", "learned_")) for name in JOBS.keys() - STATED)
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_tables(spark, empty, name):
+    assert JOBS[name](spark, empty).collect() == []
+
+
+def test_only_estimates_models_and_repairs_go_without_sql():
+    unstated = JOBS.keys() - STATED - {"quarantine_repair"}
+    assert all(name.startswith(("approx_", "learned_")) for name in unstated)

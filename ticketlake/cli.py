@@ -5,7 +5,7 @@ import inspect
 import logging
 import signal
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -13,18 +13,19 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketlake.maintenance.export import export_tables
 from ticketlake.model import AUDIT_EVERY, MESSAGE_SCHEMA
 from ticketlake.operators.audits import as_restored
-from ticketlake.plans.catalog import all_jobs
+from ticketlake.plans.catalog import all_jobs, jobs_of, subjects
 from ticketlake.session import build_session
 from ticketlake.settings import REPORT_SECONDS, Settings
 from ticketlake.sources.audits import read_audits
-from ticketlake.sources.tables import SCHEMAS, stream_parquet
+from ticketlake.sources.tables import SCHEMAS, read_table, stream_parquet, stream_table
 from ticketlake.sources.topics import Topic, open_topic
 from ticketlake.streaming import ingest, live
 from ticketlake.streaming.chain import run_chain
 from ticketlake.streaming.control import run_until
-from ticketlake.streaming.monitor import reconcile_paths, report_table, start_polling
+from ticketlake.streaming.monitor import Monitor, reconcile_paths
 from ticketlake.streaming.publisher import Publisher
 from ticketlake.streaming.sinks import CONTINUOUSLY
 
@@ -51,8 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     _log.setLevel(logging.INFO)
     if args.command == "jobs":
-        for name, job in all_jobs().items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        _list_jobs()
         return 0
     spark = build_session(f"ticketlake {args.command}")
     try:
@@ -63,13 +63,24 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _list_jobs() -> None:
+    for subject in subjects():
+        print(subject)
+        for name, job in jobs_of(subject).items():
+            print(f"  {name:28}{_summary(job)}")
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     publisher = Publisher(spark, _settings(args), _topic(spark, args))
     if args.carry_on_from:
         publisher.adopt(as_restored(read_audits(spark, args.carry_on_from)))
     with _stop_signal() as stop:
-        totals = publisher.publish(_outbox(spark, args), args.batches, stop.is_set)
-    print(*(f"{name}={count}" for name, count in totals._asdict().items()))
+        if args.follow:
+            outbox = stream_parquet(spark, args.outbox, SCHEMAS["outbox_tickets"])
+            run_until(publisher.start(outbox, args.follow), stop)
+        else:
+            publisher.publish(_outbox(spark, args), args.batches, stop.is_set)
+    print(*(f"{name}={count}" for name, count in publisher.totals()._asdict().items()))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,15 +99,24 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
-    _show(_report(spark, args), args)
+    _show(reconcile_paths(spark, *_sides(spark, args), args.audit_every), args)
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
-    path = f"{args.data_dir}/reports"
-    make_report, show = partial(_report, spark, args), partial(_show, args=args)
+    def monitor(name: str) -> Monitor:
+        path, show = f"{args.data_dir}/monitor/{name}", partial(_show, args=args)
+        return Monitor(spark, path, args.every, args.audit_every, show)
+
     with _stop_signal() as stop:
-        reports = report_table(spark, path)
-        run_until(start_polling(make_report, reports, f"{path}_checkpoint", args.every, show), stop)
+        if args.tables:
+            feeds = read_table(spark, args.tables, "feeds")
+            streams = (stream_table(spark, args.tables, n) for n in ("audit_saves", "lake_rows"))
+            query = monitor("tables").follow_tables(feeds, *streams)
+        elif args.incremental:
+            query = monitor("incremental").follow_lake(*_sides(spark, args))
+        else:
+            query = monitor("full").poll(*_sides(spark, args))
+        run_until(query, stop)
 
 
 def _chain(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -104,10 +124,13 @@ def _chain(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(run_chain(_settings(args), *inputs), args)
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    export_tables(spark, _settings(args), _topic(spark, args), args.tables, _feeds(spark, args))
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = all_jobs()[args.job]
-    writes = "data_dir" in inspect.signature(job).parameters
-    result = job(spark, args.tables, **({"data_dir": args.data_dir} if writes else {}))
+    result = job(spark, args.tables, **{name: getattr(args, name) for name in _options(job)})
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -136,10 +159,20 @@ def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _topic(spark, args).read_stream(args.limit)
 
 
-def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _sides(spark: SparkSession, args: argparse.Namespace) -> tuple[str, str, DataFrame | None]:
+    """The audit, the lake and the feeds to reconcile."""
     settings = Settings(args.data_dir)
-    audit, lake = args.audit or settings.audit_path, args.lake or settings.lake_path
-    return reconcile_paths(spark, audit, lake, _feeds(spark, args), args.audit_every)
+    return args.audit or settings.audit_path, args.lake or settings.lake_path, _feeds(spark, args)
+
+
+def _summary(job: Callable) -> str:
+    return inspect.getdoc(job).splitlines()[0]
+
+
+def _options(job: Callable) -> dict[str, object]:
+    """The job's optional parameters with their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    return {each.name: each.default for each in parameters if each.default is not each.empty}
 
 
 def _show(result: DataFrame, args: argparse.Namespace) -> None:
@@ -196,6 +229,7 @@ def _parser() -> argparse.ArgumentParser:
     publish = command("publish", _publish, "send the outbox to the topic", topic)
     publish.add_argument("outbox", help="Parquet table of waiting tickets")
     publish.add_argument("--batches", type=int, default=1, help="the audit is saved after each")
+    publish.add_argument("--follow", metavar="TRIGGER", help="keep going, e.g. every '30 seconds'")
     publish.add_argument("--carry-on-from", metavar="AUDIT", help="an earlier publisher's audit")
 
     lake = command("ingest", _ingest, "stream the topic into the lake", stream)
@@ -209,14 +243,25 @@ def _parser() -> argparse.ArgumentParser:
     command("reconcile", _reconcile, "compare the audit with the lake once", sides)
     monitor = command("monitor", _monitor, "keep comparing the audit with the lake", sides)
     monitor.add_argument("--every", type=float, default=REPORT_SECONDS, metavar="SECONDS")
+    source = monitor.add_mutually_exclusive_group()
+    source.add_argument("--incremental", action="store_true", help="read only new lake files")
+    source.add_argument("--tables", help="follow the collected tables in this folder instead")
 
     chain = command("chain", _chain, "publish, ingest and reconcile in one go", topic, shown)
     chain.add_argument("outbox", help="Parquet table of waiting tickets")
 
+    export = command("export", _export, "write the deployment as tables for the jobs", topic)
+    export.add_argument("tables", help="folder for the new tables")
+
     command("jobs", None, "list the jobs")
-    run = command("run", _run, "run one job on a folder of tables", shown)
-    run.add_argument("job", choices=all_jobs(), metavar="job")
-    run.add_argument("tables", help="folder with the input tables")
-    run.add_argument("--data-dir", help="where the job writes and resumes; by default a new folder")
-    run.add_argument("--save", metavar="PATH", help="write the result as Parquet, not print it")
+    run = command("run", _run, "run one job on a folder of tables")
+    jobs = run.add_subparsers(dest="job", required=True, metavar="job")
+    for name, job in all_jobs().items():
+        one = jobs.add_parser(name, description=inspect.getdoc(job), parents=[shown])
+        one.add_argument("tables", help="folder with the input tables")
+        one.add_argument("--save", metavar="PATH", help="write the result as Parquet, not print it")
+        for option, default in _options(job).items():
+            kind, usual = (str, "a new folder") if default is None else (type(default), default)
+            flag = f"--{option.replace('_', '-')}"
+            one.add_argument(flag, type=kind, default=default, help=f"default: {usual}")
     return parser

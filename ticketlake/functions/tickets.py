@@ -58,7 +58,7 @@ def latency_us() -> Column:
 
 
 def fingerprint(*values: Column | str) -> Column:
-    """A 32-byte digest of the values, to compare rows without moving their text around.
+    """A 16-byte digest of the values, to compare rows without moving their text around.
 
     Each value is prefixed with its length, so null, empty and shifted text all differ.
     """
@@ -66,7 +66,7 @@ def fingerprint(*values: Column | str) -> Column:
     for value in values:
         text = (F.col(value) if isinstance(value, str) else value).cast("string")
         parts += [F.coalesce(F.octet_length(text), F.lit(-1)).cast("string"), text]
-    return F.unhex(F.sha2(F.concat_ws(":", *parts), 256))
+    return F.unhex(F.sha2(F.concat_ws(":", *parts), 256).substr(1, 32))
 
 
 def field_rules() -> dict[str, Column]:

@@ -14,9 +14,10 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+EPOCH = "1970-01-01T00:00:00"
+
 _ISO_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 _ISO_LENGTH = len("YYYY-MM-DDTHH:MM:SS.ffffff")
-_EPOCH = "1970-01-01T00:00:00"
 
 
 def time_literal(text: str) -> Column:
@@ -48,12 +49,12 @@ def micros_between(start: Column, end: Column) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since the start of 1970."""
-    return micros_between(time_literal(_EPOCH), time)
+    return micros_between(time_literal(EPOCH), time)
 
 
 def from_epoch_micros(micros: Column) -> Column:
     """Undo ``epoch_micros``."""
-    return add_micros(time_literal(_EPOCH), micros)
+    return add_micros(time_literal(EPOCH), micros)
 
 
 def add_micros(time: Column, micros: Column | int) -> Column:

@@ -29,3 +29,10 @@ def with_features(tickets: DataFrame, terms: Column, size: int) -> DataFrame:
     """
     hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=size, binary=True)
     return hashing.transform(tickets.withColumn("_terms", terms)).drop("_terms")
+
+
+def training_examples(tickets: DataFrame, label: Column, classes: int, size: int) -> DataFrame:
+    """The ``train`` split, plus one empty example of each class so that none is ever unseen."""
+    examples = tickets.where(F.col("split") == "train").select(label.alias("label"), "features")
+    labels = tickets.sparkSession.range(classes, numPartitions=1).toDF("label")
+    return examples.unionByName(with_features(labels, F.array().cast("array<string>"), size))

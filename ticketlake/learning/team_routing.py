@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.tickets import support_team
-from ticketlake.learning.features import request_terms, split_name, with_features
+from ticketlake.learning.features import request_terms, split_name, training_examples, with_features
 from ticketlake.model import TEAMS, TICKET_TYPES
 from ticketlake.operators.tickets import first_tickets
 
@@ -14,10 +14,16 @@ _FEATURES = 2**15
 _TEAM_NAMES = list(TEAMS.values())
 
 
+def featurize(tickets: DataFrame) -> DataFrame:
+    """Add the ``features`` that a ``TeamRouter`` reads, to a table or a stream of tickets."""
+    return with_features(tickets, request_terms(), _FEATURES)
+
+
 def labelled_tickets(lake: DataFrame) -> DataFrame:
-    """Each ticket's request, its ``known_team`` if its type is a known one, and its ``split``."""
+    """Each ticket's features, its ``known_team`` if its type is a known one, and its ``split``."""
     known_team = F.when(F.col("type").isin(*TICKET_TYPES), support_team()).alias("known_team")
-    return first_tickets(lake, "request", known_team).select("*", split_name(F.col("known_team")))
+    tickets = featurize(first_tickets(lake, "request", known_team))
+    return tickets.select("ticket_id", split_name(F.col("known_team")), "known_team", "features")
 
 
 class TeamRouter:
@@ -30,11 +36,8 @@ class TeamRouter:
     def train(cls, tickets: DataFrame) -> "TeamRouter":
         """Learn from the ``train`` split of ``labelled_tickets``."""
         label = F.array_position(F.lit(_TEAM_NAMES), F.col("known_team")) - 1
-        examples = tickets.where(F.col("split") == "train").select("request", label.alias("label"))
-        # Add-one smoothing of the priors, so that a team without examples keeps its place.
-        priors = tickets.sparkSession.range(len(_TEAM_NAMES), numPartitions=1).toDF("label")
-        smoothed = examples.unionByName(priors, allowMissingColumns=True)
-        return cls(NaiveBayes(smoothing=0.1).fit(with_features(smoothed, request_terms(), _FEATURES)))
+        examples = training_examples(tickets, label, len(_TEAM_NAMES), _FEATURES)
+        return cls(NaiveBayes(smoothing=0.1).fit(examples))
 
     @classmethod
     def load(cls, path: str) -> "TeamRouter":
@@ -44,10 +47,9 @@ class TeamRouter:
         self._model.save(path)
 
     def predict(self, tickets: DataFrame) -> DataFrame:
-        """Add ``predicted_team`` and its probability, ``confidence``."""
-        scored = self._model.transform(with_features(tickets, request_terms(), _FEATURES))
-        return scored.select(
-            *tickets.columns,
+        """Replace the features by ``predicted_team`` and its probability, ``confidence``."""
+        return self._model.transform(tickets).select(
+            *tickets.drop("features").columns,
             F.get(F.lit(_TEAM_NAMES), F.col("prediction").cast("int")).alias("predicted_team"),
             F.array_max(vector_to_array("probability")).alias("confidence"),
         )

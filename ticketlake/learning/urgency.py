@@ -5,19 +5,25 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.learning.features import request_terms, split_name, with_features
+from ticketlake.learning.features import request_terms, split_name, training_examples, with_features
 from ticketlake.model import PRIORITIES, URGENT_PRIORITIES
 from ticketlake.operators.tickets import first_tickets
 
 _FEATURES = 2**14
 
 
+def featurize(tickets: DataFrame) -> DataFrame:
+    """Add the ``features`` that an ``UrgencyScorer`` reads, to a table or a stream of tickets."""
+    type_term = F.concat(F.lit("type="), F.coalesce("type", F.lit("")))
+    return with_features(tickets, F.array_append(request_terms(), type_term), _FEATURES)
+
+
 def labelled_tickets(lake: DataFrame) -> DataFrame:
-    """Each ticket's request and type, ``is_urgent`` if its priority is known, and its ``split``."""
+    """Each ticket's features, ``is_urgent`` if its priority is a known one, and its ``split``."""
     priority = F.col("priority")
     is_urgent = F.when(priority.isin(*PRIORITIES), priority.isin(*URGENT_PRIORITIES))
-    tickets = first_tickets(lake, "request", "type", is_urgent.alias("is_urgent"))
-    return tickets.select("*", split_name(F.col("is_urgent")))
+    tickets = featurize(first_tickets(lake, "request", "type", is_urgent.alias("is_urgent")))
+    return tickets.select("ticket_id", split_name(F.col("is_urgent")), "is_urgent", "features")
 
 
 class UrgencyScorer:
@@ -29,18 +35,9 @@ class UrgencyScorer:
     @classmethod
     def train(cls, tickets: DataFrame) -> "UrgencyScorer":
         """Learn from the ``train`` split of ``labelled_tickets``."""
-        label = F.col("is_urgent").cast("bigint").alias("label")
-        examples = tickets.where(F.col("split") == "train").select("request", "type", label)
-        # Add-one smoothing of the base rate, so that neither outcome is ever unseen.
-        priors = tickets.sparkSession.range(2, numPartitions=1).toDF("label")
-        smoothed = examples.unionByName(priors, allowMissingColumns=True)
+        examples = training_examples(tickets, F.col("is_urgent").cast("bigint"), 2, _FEATURES)
         regression = LogisticRegression(maxIter=20, regParam=0.001, standardization=False)
-        # Fitting reads its input twice, and splitting the text is most of the work.
-        points = _with_features(smoothed).select("label", "features").persist()
-        try:
-            return cls(regression.fit(points))
-        finally:
-            points.unpersist()
+        return cls(regression.fit(examples))
 
     @classmethod
     def load(cls, path: str) -> "UrgencyScorer":
@@ -50,11 +47,6 @@ class UrgencyScorer:
         self._model.save(path)
 
     def predict(self, tickets: DataFrame) -> DataFrame:
-        """Add ``score``, the estimated probability of being urgent."""
-        scored = self._model.transform(_with_features(tickets))
-        return scored.select(*tickets.columns, vector_to_array("probability")[1].alias("score"))
-
-
-def _with_features(tickets: DataFrame) -> DataFrame:
-    type_term = F.concat(F.lit("type="), F.coalesce("type", F.lit("")))
-    return with_features(tickets, F.array_append(request_terms(), type_term), _FEATURES)
+        """Replace the features by ``score``, the estimated probability of being urgent."""
+        score = vector_to_array("probability")[1].alias("score")
+        return self._model.transform(tickets).select(*tickets.drop("features").columns, score)

@@ -62,7 +62,7 @@ def progress(deliveries: DataFrame) -> DataFrame:
     overall = Ordering.fit(deliveries, [], SEND_ORDER)
     by_feed = Ordering.fit(deliveries, ["feed_id"], SEND_ORDER)
     totals = overall.scan(sends, total_sent=sent, total_confirmed=confirmed)
-    return by_feed.scan(totals, feed_sent=sent, feed_confirmed=confirmed).select(
+    return by_feed.scan(totals, sends, feed_sent=sent, feed_confirmed=confirmed).select(
         "delivery_id", "feed_id", "feed_sent", "feed_confirmed", "total_sent", "total_confirmed"
     )
 
@@ -113,9 +113,10 @@ def daily_health(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def outages(deliveries: DataFrame, min_errors: int = 3) -> DataFrame:
+def outages(deliveries: DataFrame, min_errors: int) -> DataFrame:
     """Streaks of at least ``min_errors`` failed sends in a feed. Pending sends don't count."""
-    answered = deliveries.where(is_confirmed() | is_error())
+    failed_ticket = F.when(is_error(), F.col("ticket_id"))
+    answered = deliveries.where(is_confirmed() | is_error()).withColumn("ticket_id", failed_ticket)
     scanned = Ordering.fit(deliveries, ["feed_id"], SEND_ORDER).scan(
         attempts(answered, "feed_id", "ticket_id", "sent_at", "outcome"),
         successes=running_count(is_confirmed()),
@@ -130,7 +131,7 @@ def outages(deliveries: DataFrame, min_errors: int = 3) -> DataFrame:
         .agg(
             first_error["delivery_id"].alias("first_delivery_id"),
             F.count_if(is_error()).alias("errors"),
-            F.count_distinct(F.when(is_error(), F.col("ticket_id"))).alias("tickets"),
+            F.count_distinct("ticket_id").alias("tickets"),
             first_error["sent_at"].alias("started_at"),
             F.max(F.when(is_error(), F.col("sent_at"))).alias("last_error_at"),
             F.max(F.when(is_confirmed(), F.col("sent_at"))).alias("recovered_at"),

@@ -122,11 +122,12 @@ def content_differences(files: DataFrame, lake: DataFrame, messages: DataFrame)
     content = fingerprint(*TICKET_FIELDS).alias("content")
     sent = materialize(decode(messages).select(*PARTITION, "msg_offset", content))
     ranges = _committed_ranges(files)
-    checked = lookup(ranges, lowest_offsets(sent), PARTITION, "file_id", "inner", like=files)
-    checked = checked.where(F.col("from_offset") >= F.col("lowest_offset")).drop("lowest_offset")
+    placed = lookup(ranges, lowest_offsets(sent), PARTITION, "file_id", "inner", like=files)
+    is_retained = F.col("from_offset") >= F.col("lowest_offset")
+    checked = materialize(placed.where(is_retained).drop("lowest_offset"))
 
     held = lake.groupBy("file_id", content).agg(F.count("*").alias("stored"))
-    held = salted_join(held, checked, ["file_id"], "content", "inner", like=lake)
+    held = materialize(salted_join(held, checked, ["file_id"], "content", "inner", like=lake))
     paired = (
         _count_in_ranges(held, sent, ["content", *PARTITION])
         .groupBy("file_id")

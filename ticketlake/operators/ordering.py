@@ -133,13 +133,20 @@ class Ordering:
         )
         return cls(by, order, sorted({key for key, _ in cuts}), [text for _, text in cuts])
 
-    def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure, under the keyword's name."""
+    def scan(
+        self, rows: DataFrame, plain_rows: DataFrame | None = None, /, **measures: Measure
+    ) -> DataFrame:
+        """Add one column per measure, under the keyword's name.
+
+        Cut groups are read a second time to sum up their slices. That reads ``plain_rows`` if
+        given: exactly the same rows, before costly columns that the measures don't use were added.
+        """
         if not self.cuts:
             return self._within(rows, self.by, measures)
         sliced = self._with_slice(rows)
         own = self._within(self._deal_out(sliced), [*self.by, "_slice", "_task"], measures)
-        carries = self._carries(sliced, measures)
+        summed = sliced if plain_rows is None else self._with_slice(plain_rows)
+        carries = self._carries(summed, measures)
         joined = own.join(F.broadcast(carries), self._slice_key() == F.col("_slice_key"), "left")
         combined = {
             name: measure.combine(F.col(name), F.col("_carried")[name])

@@ -197,7 +197,7 @@ def hourly_lag(deliveries: DataFrame, lake: DataFrame) -> DataFrame:
     return by_hour.scan(hours, lag=running_sum(F.col("confirmed") - F.col("stored")))
 
 
-def episodes(deliveries: DataFrame, lake: DataFrame, threshold: int = 10) -> DataFrame:
+def episodes(deliveries: DataFrame, lake: DataFrame, threshold: int) -> DataFrame:
     """The stretches of time in which a feed's lag was above ``threshold``."""
     ordering = Ordering.fit(_lag_steps(deliveries, lake), ["feed_id"], ["at"])
     behind, was_behind = F.col("level") > threshold, F.col("level_before") > threshold

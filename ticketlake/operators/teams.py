@@ -93,7 +93,7 @@ def weekly_profile(lake: DataFrame) -> DataFrame:
     )
 
 
-def spikes(lake: DataFrame, min_tickets: int = 5, factor: int = 3) -> DataFrame:
+def spikes(lake: DataFrame, min_tickets: int, factor: float) -> DataFrame:
     """Hours with over ``factor`` times the team's median for that hour in the week before.
 
     The first week has no full baseline and is never flagged.
@@ -116,7 +116,7 @@ def spikes(lake: DataFrame, min_tickets: int = 5, factor: int = 3) -> DataFrame:
     )
 
 
-def top_clients(lake: DataFrame, places: int = 10) -> DataFrame:
+def top_clients(lake: DataFrame, places: int) -> DataFrame:
     """The clients who send each team the most tickets."""
     counts = (
         first_tickets(lake, support_team(), "client_id", "priority")
@@ -133,7 +133,7 @@ def top_clients(lake: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def typical_terms(lake: DataFrame, places: int = 20, min_length: int = 3) -> DataFrame:
+def typical_terms(lake: DataFrame, places: int, min_length: int = 3) -> DataFrame:
     """Each team's commonest words, among those of which it gets over half the tickets."""
     terms = F.array_distinct(words(F.col("request"), min_length))
     counts = (

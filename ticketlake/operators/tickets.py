@@ -35,3 +35,23 @@ def deduplicate(lake: DataFrame) -> DataFrame:
     rows, named = lake.select(*columns), F.col("ticket_id").isNotNull()
     firsts = first_by(rows.where(named), ["ticket_id"], STORE_ORDER, F.count("*").alias("copies"))
     return rows.where(~named).withColumn("copies", F.lit(1).cast("bigint")).unionByName(firsts)
+
+
+def conflicts(lake: DataFrame) -> DataFrame:
+    """The ticket ids whose stored copies disagree, with the names of the ``differing`` columns.
+
+    Only a 64-bit hash of each value is shuffled, never the request itself.
+    """
+    compared = [name for name in ("feed_id", *TICKET_FIELDS) if name != "ticket_id"]
+    differing = [F.when(F.min(F.xxhash64(c)) != F.max(F.xxhash64(c)), c) for c in compared]
+    return (
+        lake.dropna(subset="ticket_id")
+        .groupBy("ticket_id")
+        .agg(
+            F.count("*").alias("copies"),
+            F.concat_ws(",", *differing).alias("differing"),
+            F.min("last_processed_at").alias("first_stored_at"),
+            F.max("last_processed_at").alias("last_stored_at"),
+        )
+        .where(F.col("differing") != "")
+    )

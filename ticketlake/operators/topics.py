@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlake.functions.times import DAY, HOUR, MINUTE, micros_between
-from ticketlake.model import PARTITION, POSITION
+from ticketlake.functions.tickets import fingerprint
+from ticketlake.functions.times import DAY, HOUR, MINUTE, SECOND, micros_between
+from ticketlake.model import PARTITION, POSITION, TICKET_FIELDS
 from ticketlake.operators.messages import decode, has_key, message_key
 from ticketlake.operators.ordering import Ordering, previous, running_max
 from ticketlake.operators.selection import most_frequent
@@ -52,6 +53,77 @@ def backlog(messages: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def expiring_backlog(
+    feeds: DataFrame, messages: DataFrame, files: DataFrame, warn_days: int
+) -> DataFrame:
+    """Partitions whose messages have expired unread, or will within ``warn_days``.
+
+    Ages are counted from the newest message of all feeds. A feed without a retention is safe.
+    """
+    newest = messages.select(F.max("msg_time")).scalar()
+    by_age = (
+        with_backlog_flag(messages.select(*POSITION, "msg_time"), committed_offsets(files))
+        .withColumn("age_days", F.extract(F.lit("DAY"), newest - F.col("msg_time")))
+        .groupBy(*PARTITION, "age_days")
+        .agg(
+            F.min(F.col("msg_offset") - F.col("committed_offset")).alias("skipped"),
+            F.count_if("is_waiting").alias("waiting"),
+            F.min(F.when(F.col("is_waiting"), F.col("msg_time"))).alias("oldest"),
+        )
+    )
+    is_expiring = F.col("age_days") + warn_days >= F.col("retention_days")
+    return (
+        by_age.join(feeds.select("feed_id", "retention_days").dropna(), "feed_id")
+        .groupBy(*PARTITION, "retention_days")
+        .agg(
+            F.greatest(F.min("skipped"), F.lit(0)).alias("expired_unread"),
+            F.sum("waiting").alias("waiting"),
+            F.sum(F.when(is_expiring, F.col("waiting")).otherwise(0)).alias("expiring"),
+            F.min("oldest").alias("oldest_waiting"),
+        )
+        .where((F.col("expired_unread") > 0) | (F.col("expiring") > 0))
+    )
+
+
+def stalls(
+    feeds: DataFrame,
+    messages: DataFrame,
+    files: DataFrame,
+    grace_us: int = 30 * MINUTE,
+    min_messages: int = 3,
+) -> DataFrame:
+    """Stretches in which messages were sent to a feed but its ingest committed no file.
+
+    A stall outlasts two of the feed's triggers plus ``grace_us``. One that hasn't ended lasts
+    until the newest message of all feeds. Both sides are first reduced to one row per minute,
+    so the calendar bounds the window; a message in the minute of a commit counts as served.
+    """
+    commits = files.where("is_committed").select("feed_id", "written_at")
+    minutes = (
+        messages.select("feed_id", "msg_time")
+        .unionByName(commits, allowMissingColumns=True)
+        .groupBy("feed_id", F.window(F.coalesce("msg_time", "written_at"), "1 minute"))
+        .agg(
+            F.count("msg_time").alias("messages"),
+            F.min("msg_time").alias("sent_at"),
+            F.min("written_at").alias("committed_at"),
+        )
+    )
+    from_then_on = Window.partitionBy("feed_id").orderBy(F.desc("window.start"))
+    until = F.coalesce("resumed_at", messages.select(F.max("msg_time")).scalar())
+    allowed_us = F.zeroifnull("trigger_seconds").cast("bigint") * (2 * SECOND) + grace_us
+    return (
+        minutes.withColumn("resumed_at", F.min("committed_at").over(from_then_on))
+        .where(F.col("committed_at").isNull())
+        .groupBy("feed_id", "resumed_at")
+        .agg(F.min("sent_at").alias("waiting_since"), F.sum("messages").alias("messages"))
+        .withColumn("stalled_us", micros_between(F.col("waiting_since"), until))
+        .join(feeds, "feed_id")
+        .where((F.col("stalled_us") > allowed_us) & (F.col("messages") >= min_messages))
+        .select("feed_id", "waiting_since", "resumed_at", "stalled_us", "messages")
+    )
+
+
 def gaps(messages: DataFrame) -> DataFrame:
     """The ranges of absent offsets between a partition's messages."""
     neighbours = Ordering.fit(messages, PARTITION, ["msg_offset"]).scan(
@@ -143,5 +215,29 @@ def key_agreement(messages: DataFrame) -> DataFrame:
     )
 
 
+def redeliveries(messages: DataFrame) -> DataFrame:
+    """How many of each feed's identified tickets arrive more than once, and how far apart."""
+    copies = F.col("copies")
+    return (
+        decode(messages)
+        .dropna(subset="ticket_id")
+        .groupBy("feed_id", fingerprint(*TICKET_FIELDS))
+        .agg(
+            F.count("*").alias("copies"),
+            (F.min("partition_no") != F.max("partition_no")).alias("is_scattered"),
+            micros_between(F.min("msg_time"), F.max("msg_time")).alias("spread_us"),
+        )
+        .groupBy("feed_id")
+        .agg(
+            F.count("*").alias("tickets"),
+            F.count_if(copies > 1).alias("redelivered"),
+            F.count_if("is_scattered").alias("across_partitions"),
+            F.sum(copies - 1).alias("surplus_messages"),
+            F.max(copies).alias("most_copies"),
+            F.max("spread_us").alias("longest_spread_us"),
+        )
+    )
+
+
 def _value_bytes() -> Column:
     return F.zeroifnull(F.octet_length("msg_value"))

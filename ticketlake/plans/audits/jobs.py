@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.model import COUNTERS
+from ticketlake.model import AUDIT_EVERY, COUNTERS
 from ticketlake.operators import audits
 from ticketlake.operators.deliveries import feed_counters
 from ticketlake.plans.defaults import RESTART_CLOCK, data_folder, deployment
@@ -24,9 +24,12 @@ def resume_counters(spark: SparkSession, tables: str, clock: str = RESTART_CLOCK
     return audits.resume(*read_tables(spark, tables, "audit_saves", "deliveries"), F.lit(clock))
 
 
-def audit_snapshots(spark: SparkSession, tables: str, data_dir: str | None = None) -> DataFrame:
+def audit_snapshots(
+    spark: SparkSession, tables: str, data_dir: str | None = None, audit_every: int = AUDIT_EVERY
+) -> DataFrame:
     """Write the audit history that the delivery log implies."""
-    snapshots = audits.snapshots(*read_tables(spark, tables, "deliveries", "publisher_runs"))
+    deliveries, runs = read_tables(spark, tables, "deliveries", "publisher_runs")
+    snapshots = audits.snapshots(deliveries, runs, audit_every)
     path = f"{data_folder(spark, data_dir)}/audit_history"
     return write_snapshots(snapshots, path).drop("start_time")
 

@@ -2,25 +2,37 @@
 
 import importlib
 import inspect
+import pkgutil
 import re
 from collections.abc import Callable
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql import DataFrame
 
-_PLANS = Path(__file__).parent
+from ticketlake import plans
+
+_VIEWS = "views"
+
+
+def subjects() -> list[str]:
+    """The subjects by which the jobs are grouped."""
+    return [module.name for module in pkgutil.iter_modules(plans.__path__) if module.ispkg]
+
+
+def jobs_of(subject: str) -> dict[str, Callable[..., DataFrame]]:
+    """One subject's jobs by name."""
+    module = importlib.import_module(f"{plans.__name__}.{subject}.jobs")
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__
+        if not name.startswith("_")
+    }
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name, subject by subject."""
-    jobs = {}
-    for path in sorted(_PLANS.glob("*/jobs.py")):
-        module = importlib.import_module(f"{__package__}.{path.parent.name}.jobs")
-        for name, member in vars(module).items():
-            is_own = inspect.isfunction(member) and member.__module__ == module.__name__
-            if is_own and not name.startswith("_"):
-                jobs[name] = member
-    return jobs
+    """Every job by name."""
+    return {name: job for subject in subjects() for name, job in jobs_of(subject).items()}
 
 
 def expected_sql(name: str) -> str | None:
@@ -29,15 +41,25 @@ def expected_sql(name: str) -> str | None:
     Columns that a job leaves open, such as clock times, are left out. The statement may use the
     views in ``views/``, which are put in front of it as needed.
     """
-    path = next(_PLANS.glob(f"*/{name}.sql"), None)
-    return _with_views(path) if path else None
+    for subject in subjects():
+        if sql := _statements(subject).get(name):
+            return _with_views(sql, _statements(_VIEWS))
+    return None
+
+
+def _statements(folder: str) -> dict[str, str]:
+    files = sorted((resources.files(plans) / folder).iterdir(), key=lambda file: file.name)
+    return {
+        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
+        for file in files
+        if file.name.endswith(".sql")
+    }
 
 
-def _with_views(path: Path) -> str:
-    sql = path.read_text(encoding="utf-8")
-    views = [
-        f"{view.stem} AS (\n{_with_views(view)})"
-        for view in sorted((_PLANS / "views").glob("*.sql"))
-        if view != path and re.search(rf"\b{view.stem}\b", sql)
+def _with_views(sql: str, views: dict[str, str]) -> str:
+    used = [
+        f"{name} AS (\n{_with_views(view, views)})"
+        for name, view in views.items()
+        if re.search(rf"\b{name}\b", sql)
     ]
-    return f"WITH {', '.join(views)}\nSELECT * FROM (\n{sql})\n" if views else sql
+    return f"WITH {', '.join(used)}\nSELECT * FROM (\n{sql})\n" if used else sql

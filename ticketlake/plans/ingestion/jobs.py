@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.model import MESSAGE_SCHEMA, POSITION, TICKET_FIELDS
+from ticketlake.maintenance.repair import RecoveredTickets
+from ticketlake.model import POSITION, TICKET_FIELDS
 from ticketlake.operators.messages import decode
 from ticketlake.plans.defaults import data_folder, deployment
-from ticketlake.sources.instalments import instalments
+from ticketlake.settings import Settings
+from ticketlake.sources.instalments import stream_instalments
 from ticketlake.sources.lake import read_lake
-from ticketlake.sources.stored import AppendTable
 from ticketlake.sources.tables import read_table, stream_table
 from ticketlake.streaming import ingest
 from ticketlake.streaming.control import await_batch, stop_cleanly
@@ -39,19 +40,18 @@ def ingest_stop_and_resume(
     The ingest is stopped after the older half of the topic and resumed when the rest has arrived.
     A last start finds nothing new.
     """
-    settings = deployment(spark, data_dir)
+    settings = Settings(f"{data_folder(spark, data_dir)}/restarted")
     lake, checkpoint = settings.lake_path, settings.checkpoint_path
-    topic = AppendTable(spark, settings.topic_path, MESSAGE_SCHEMA)
-    older, newer = instalments(read_table(spark, tables, "topic_messages"), "msg_time")
+    older_half, whole_topic = stream_instalments(
+        spark, tables, "topic_messages", "msg_time", f"{settings.data_dir}/halfway"
+    )
 
-    topic.append(older, batch=0)
-    running = ingest.start_ingest(topic.read_stream(), lake, checkpoint, CONTINUOUSLY)
+    running = ingest.start_ingest(older_half, lake, checkpoint, CONTINUOUSLY)
     await_batch(running)
     stop_cleanly(running)
 
-    topic.append(newer, batch=1)
-    ingest.start_ingest(topic.read_stream(), lake, checkpoint).awaitTermination()
-    ingest.start_ingest(topic.read_stream(), lake, checkpoint).awaitTermination()
+    ingest.start_ingest(whole_topic, lake, checkpoint).awaitTermination()
+    ingest.start_ingest(whole_topic, lake, checkpoint).awaitTermination()
     return read_lake(spark, lake).select(*_ROUTED, "last_processed_at")
 
 
@@ -73,14 +73,19 @@ def ingest_with_quarantine(
     spark: SparkSession, tables: str, data_dir: str | None = None
 ) -> DataFrame:
     """Ingest valid tickets, and set bad messages aside with their reason and raw bytes."""
-    path = f"{data_folder(spark, data_dir)}/screened"
-    messages = stream_table(spark, tables, "topic_messages")
-    ingest.start_screening_ingest(messages, path, f"{path}_checkpoint").awaitTermination()
+    screened = _screen(spark, tables, data_folder(spark, data_dir))
     raw_bytes = F.octet_length("msg_value").alias("raw_bytes")
-    screened = ingest.read_screened(spark, path)
     return screened.select(*POSITION, "destination", "reason", "ticket_id", raw_bytes)
 
 
+def quarantine_repair(spark: SparkSession, tables: str, data_dir: str | None = None) -> DataFrame:
+    """Bring the quarantine up to date, and recover the tickets in it that can be mended."""
+    folder = data_folder(spark, data_dir)
+    recovered = RecoveredTickets(spark, f"{folder}/recovered")
+    recovered.take_from(_screen(spark, tables, folder).where(F.col("destination") == "quarantine"))
+    return recovered.read().drop("last_processed_at")
+
+
 def stream_drop_redelivered(
     spark: SparkSession, tables: str, data_dir: str | None = None
 ) -> DataFrame:
@@ -97,3 +102,11 @@ def stream_team_fanout(spark: SparkSession, tables: str, data_dir: str | None =
     messages = stream_table(spark, tables, "topic_messages")
     ingest.start_fanout(messages, path, f"{path}_checkpoint").awaitTermination()
     return ingest.read_queues(spark, path).select("queue", *POSITION, "ticket_id", "priority")
+
+
+def _screen(spark: SparkSession, tables: str, folder: str) -> DataFrame:
+    """Run the screening ingest to the topic's end, and read its lake and quarantine together."""
+    path = f"{folder}/screened"
+    messages = stream_table(spark, tables, "topic_messages")
+    ingest.start_screening_ingest(messages, path, f"{path}_checkpoint").awaitTermination()
+    return ingest.read_screened(spark, path)

@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlake.model import DELIVERY_SCHEMA
 from ticketlake.plans.defaults import data_folder
-from ticketlake.sources.instalments import instalments
-from ticketlake.sources.stored import AppendTable
+from ticketlake.sources.instalments import stream_instalments
 from ticketlake.sources.tables import read_table, stream_table
 from ticketlake.streaming import live
 from ticketlake.streaming.matching import DeliveryMatches
@@ -69,9 +67,7 @@ def stream_audit_counters(
 ) -> DataFrame:
     """Keep the audits current from the delivery log, replayed with a restart halfway through."""
     path = f"{data_folder(spark, data_dir)}/live_audits"
-    arrived = AppendTable(spark, f"{path}/deliveries", DELIVERY_SCHEMA)
     audits = live.LiveAudits(spark, path)
-    for batch, half in enumerate(instalments(read_table(spark, tables, "deliveries"), "sent_at")):
-        arrived.append(half, batch)
-        audits.start(arrived.read_stream()).awaitTermination()
+    for deliveries in stream_instalments(spark, tables, "deliveries", "sent_at", f"{path}/halfway"):
+        audits.start(deliveries).awaitTermination()
     return audits.read()

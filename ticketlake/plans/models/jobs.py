@@ -17,8 +17,7 @@ def learned_team_routing(
     tickets = materialize(team_routing.labelled_tickets(read_table(spark, tables, "lake_rows")))
     router = team_routing.TeamRouter.train(tickets)
     router.save(_new_model_path(spark, data_dir, "team_router"))
-    routed = router.predict(tickets)
-    return routed.select("ticket_id", "split", "known_team", "predicted_team", "confidence")
+    return router.predict(tickets)
 
 
 def learned_urgency_score(
@@ -28,7 +27,7 @@ def learned_urgency_score(
     tickets = materialize(urgency.labelled_tickets(read_table(spark, tables, "lake_rows")))
     scorer = urgency.UrgencyScorer.train(tickets)
     scorer.save(_new_model_path(spark, data_dir, "urgency_scorer"))
-    return scorer.predict(tickets).select("ticket_id", "split", "is_urgent", "score")
+    return scorer.predict(tickets)
 
 
 def learned_volume_forecast(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,8 +9,7 @@ from ticketlake.operators.audits import as_restored, latest_audits
 from ticketlake.operators.messages import decode
 from ticketlake.plans.defaults import RESTART_CLOCK, deployment
 from ticketlake.settings import Settings
-from ticketlake.sources.tables import read_table, read_tables
-from ticketlake.sources.topics import FolderTopic
+from ticketlake.sources.tables import read_table, read_tables, stream_table
 from ticketlake.streaming.chain import run_chain
 from ticketlake.streaming.publisher import Publisher
 
@@ -19,9 +18,9 @@ def publish_tickets(
     spark: SparkSession, tables: str, data_dir: str | None = None, topic: str = Settings.topic
 ) -> DataFrame:
     """Publish the outbox, and show the topic's messages with what they decode to."""
-    settings = deployment(spark, data_dir, topic)
-    Publisher(spark, settings).publish(read_table(spark, tables, "outbox_tickets"))
-    return decode(FolderTopic(spark, settings.topic_path).read()).select(
+    publisher = Publisher(spark, deployment(spark, data_dir, topic))
+    publisher.publish(read_table(spark, tables, "outbox_tickets"))
+    return decode(publisher.topic.read()).select(
         "feed_id",
         "partition_no",
         F.col("msg_key").cast("string"),
@@ -46,14 +45,16 @@ def publish_restart_with_audit(
     stopped.publish(outbox, batches=2, should_stop=lambda: bool(stopped.deliveries.batches()))
     restarted = Publisher(spark, settings, clock=clock)
     restarted.publish(outbox)
+    return _audits_and_topic_counts(restarted)
 
-    messages = FolderTopic(spark, settings.topic_path).read()
-    published = messages.groupBy("feed_id").agg(F.count("*").alias("published"))
-    return (
-        restarted.audits.read()
-        .join(published, "feed_id")
-        .select("feed_id", *COUNTERS, "published", "start_time", "last_update")
-    )
+
+def publish_continuously(
+    spark: SparkSession, tables: str, data_dir: str | None = None, topic: str = Settings.topic
+) -> DataFrame:
+    """Follow the outbox as a stream, publishing only the files that are new since the last run."""
+    publisher = Publisher(spark, deployment(spark, data_dir, topic))
+    publisher.start(stream_table(spark, tables, "outbox_tickets")).awaitTermination()
+    return _audits_and_topic_counts(publisher)
 
 
 def publish_ingest_reconcile(
@@ -79,9 +80,9 @@ def delivery_health_daily(spark: SparkSession, tables: str) -> DataFrame:
     return deliveries.daily_health(read_table(spark, tables, "deliveries"))
 
 
-def delivery_outages(spark: SparkSession, tables: str) -> DataFrame:
+def delivery_outages(spark: SparkSession, tables: str, min_errors: int = 3) -> DataFrame:
     """Broker outages, seen as streaks of failed sends, and when sending worked again."""
-    return deliveries.outages(read_table(spark, tables, "deliveries"))
+    return deliveries.outages(read_table(spark, tables, "deliveries"), min_errors)
 
 
 def resend_worklist(spark: SparkSession, tables: str) -> DataFrame:
@@ -93,3 +94,10 @@ def resend_worklist(spark: SparkSession, tables: str) -> DataFrame:
 def publisher_availability(spark: SparkSession, tables: str) -> DataFrame:
     """Each publisher's uptime and downtime, and the time in which its runs overlapped."""
     return deliveries.availability(read_table(spark, tables, "publisher_runs"))
+
+
+def _audits_and_topic_counts(publisher: Publisher) -> DataFrame:
+    """The audit of each feed that has messages in the topic, beside the number ``published``."""
+    published = publisher.topic.read().groupBy("feed_id").agg(F.count("*").alias("published"))
+    audits = publisher.audits.read().join(published, "feed_id")
+    return audits.select("feed_id", *COUNTERS, "published", "start_time", "last_update")

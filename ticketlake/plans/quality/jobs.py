@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.operators import quality
+from ticketlake.operators.tickets import conflicts
 from ticketlake.plans.defaults import data_folder
 from ticketlake.sources.stored import SnapshotTable
 from ticketlake.sources.tables import read_table
@@ -34,3 +35,8 @@ def payload_schema_drift(spark: SparkSession, tables: str) -> DataFrame:
 def unknown_type_report(spark: SparkSession, tables: str) -> DataFrame:
     """The unrecognised types that fall to the default team, and what they probably meant."""
     return quality.unknown_types(read_table(spark, tables, "lake_rows"))
+
+
+def ticket_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    """The tickets stored in differing versions, of which deduplication would keep only one."""
+    return conflicts(read_table(spark, tables, "lake_rows"))

@@ -2,39 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketlake.model import AUDIT_EVERY
 from ticketlake.operators import reconciliation
 from ticketlake.operators.audits import latest_audits
 from ticketlake.plans.defaults import data_folder
 from ticketlake.sources.tables import read_table, read_tables, stream_table
 from ticketlake.streaming.control import await_batch, stop_cleanly
-from ticketlake.streaming.monitor import report_table, start_monitor
+from ticketlake.streaming.monitor import Monitor
 
 
-def reconcile_report(spark: SparkSession, tables: str) -> DataFrame:
+def reconcile_report(spark: SparkSession, tables: str, audit_every: int = AUDIT_EVERY) -> DataFrame:
     """Each feed's audited confirmations against its stored rows, with the lag and a verdict."""
     feeds, saves, files, lake = read_tables(
         spark, tables, "feeds", "audit_saves", "lake_files", "lake_rows"
     )
     lakes = reconciliation.lake_counts(files, lake)
-    return reconciliation.report(feeds, latest_audits(saves), lakes)
+    return reconciliation.report(feeds, latest_audits(saves), lakes, audit_every)
 
 
 def reconcile_continuously(
     spark: SparkSession, tables: str, data_dir: str | None = None
 ) -> DataFrame:
     """Run the periodic monitor until it has reported on everything that has arrived."""
-    path = f"{data_folder(spark, data_dir)}/stream_reports"
-    reports = report_table(spark, path)
-    monitor = start_monitor(
+    monitor = Monitor(spark, f"{data_folder(spark, data_dir)}/monitor/tables")
+    running = monitor.follow_tables(
         read_table(spark, tables, "feeds"),
         stream_table(spark, tables, "audit_saves"),
         stream_table(spark, tables, "lake_rows"),
-        reports,
-        f"{path}_checkpoint",
     )
-    await_batch(monitor)
-    stop_cleanly(monitor)
-    return reports.read_last().drop("audit_time", "lake_state")
+    await_batch(running)
+    stop_cleanly(running)
+    return monitor.reports.read_last().drop("audit_time", "lake_state")
 
 
 def verdict_history(spark: SparkSession, tables: str) -> DataFrame:
@@ -69,6 +67,7 @@ def lag_hourly(spark: SparkSession, tables: str) -> DataFrame:
     return reconciliation.hourly_lag(*read_tables(spark, tables, "deliveries", "lake_rows"))
 
 
-def lag_episodes(spark: SparkSession, tables: str) -> DataFrame:
+def lag_episodes(spark: SparkSession, tables: str, threshold: int = 10) -> DataFrame:
     """The periods in which a lake was clearly behind, with their peak and their end."""
-    return reconciliation.episodes(*read_tables(spark, tables, "deliveries", "lake_rows"))
+    deliveries, lake = read_tables(spark, tables, "deliveries", "lake_rows")
+    return reconciliation.episodes(deliveries, lake, threshold)

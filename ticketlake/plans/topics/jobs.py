@@ -11,6 +11,17 @@ def consumer_lag(spark: SparkSession, tables: str) -> DataFrame:
     return topics.backlog(*read_tables(spark, tables, "topic_messages", "lake_files"))
 
 
+def retention_risk(spark: SparkSession, tables: str, warn_days: int = 7) -> DataFrame:
+    """The partitions in which the broker has dropped unread messages, or is about to."""
+    inputs = read_tables(spark, tables, "feeds", "topic_messages", "lake_files")
+    return topics.expiring_backlog(*inputs, warn_days)
+
+
+def ingest_stalls(spark: SparkSession, tables: str) -> DataFrame:
+    """The periods in which an ingest missed its triggers although messages were waiting."""
+    return topics.stalls(*read_tables(spark, tables, "feeds", "topic_messages", "lake_files"))
+
+
 def offset_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Holes in the partitions' offsets, where the broker may have lost messages."""
     return topics.gaps(read_table(spark, tables, "topic_messages"))
@@ -34,3 +45,8 @@ def key_order_check(spark: SparkSession, tables: str) -> DataFrame:
 def message_key_check(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each feed's messages are keyed by the client id that they hold."""
     return topics.key_agreement(read_table(spark, tables, "topic_messages"))
+
+
+def redelivery_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """How often retries repeat a ticket in each feed, and how long after the first copy."""
+    return topics.redeliveries(read_table(spark, tables, "topic_messages"))

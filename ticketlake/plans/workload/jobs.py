@@ -37,19 +37,21 @@ def team_weekly_profile(spark: SparkSession, tables: str) -> DataFrame:
     return teams.weekly_profile(read_table(spark, tables, "lake_rows"))
 
 
-def volume_spikes(spark: SparkSession, tables: str) -> DataFrame:
+def volume_spikes(
+    spark: SparkSession, tables: str, min_tickets: int = 5, factor: float = 3.0
+) -> DataFrame:
     """The hours in which a team got far more tickets than usual."""
-    return teams.spikes(read_table(spark, tables, "lake_rows"))
+    return teams.spikes(read_table(spark, tables, "lake_rows"), min_tickets, factor)
 
 
-def top_clients_per_team(spark: SparkSession, tables: str) -> DataFrame:
-    """The ten clients who send each team the most tickets."""
-    return teams.top_clients(read_table(spark, tables, "lake_rows"))
+def top_clients_per_team(spark: SparkSession, tables: str, places: int = 10) -> DataFrame:
+    """The clients who send each team the most tickets."""
+    return teams.top_clients(read_table(spark, tables, "lake_rows"), places)
 
 
-def request_terms_per_team(spark: SparkSession, tables: str) -> DataFrame:
+def request_terms_per_team(spark: SparkSession, tables: str, places: int = 20) -> DataFrame:
     """The words typical of each team's requests, as candidates for routing rules."""
-    return teams.typical_terms(read_table(spark, tables, "lake_rows"))
+    return teams.typical_terms(read_table(spark, tables, "lake_rows"), places)
 
 
 def client_profile(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,17 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-# Streams here keep state without a watermark, which would outgrow the default store on the heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 _DEFAULTS = {
-    **STATE_ON_DISK,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # A long-running ingest has to outlast broker restarts and lost executors.

@@ -38,3 +38,7 @@ class Settings:
     @property
     def checkpoint_path(self) -> str:
         return f"{self.data_dir}/checkpoints"
+
+    @property
+    def publisher_checkpoint_path(self) -> str:
+        return f"{self.data_dir}/publisher_checkpoint"

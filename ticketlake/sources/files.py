@@ -1,5 +1,7 @@
 """Small operations on whatever file system Spark is configured for."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +11,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -22,10 +24,14 @@ class Location:
         return self._fs.isFile(self._path)
 
     def names(self) -> list[str]:
-        """The names of the folder's entries; none if it doesn't exist."""
-        if not self.exists():
+        """The names of the folder's entries, which hold no commas; none if it doesn't exist."""
+        statuses = self._fs.listStatus(self._path) if self.exists() else []
+        if not statuses:
             return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+        # Joined in the JVM, since fetching the entries one by one takes seconds for a long log.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return listing[1:-1].replace(f"{paths[0].getParent()}/", "").split(",")
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -41,12 +47,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create the file; an existing one is an error."""
-        stream = self._fs.create(self._path, False)
+        """Create the file whole or not at all; an existing one is an error."""
+        draft = Location(self._spark, f"{self.path}-{uuid.uuid4().hex}.draft")
+        stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        draft.rename_to(self)
 
     def rename_to(self, target: "Location") -> None:
         """Move to a name that is still free."""
@@ -58,3 +66,6 @@ class Location:
 
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
+
+    def _java(self, class_name: str):
+        return getattr(self._spark._jvm, class_name)

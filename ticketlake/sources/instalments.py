@@ -1,23 +1,53 @@
-"""Working through a table in several goes."""
+"""Working through a table in several goes, oldest rows first."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.functions.times import time_literal
+from ticketlake.functions.times import EPOCH, time_literal
+from ticketlake.sources.files import Location
+from ticketlake.sources.tables import read_table, stream_table
+
+# A pattern that no data file matches, because Spark never lists hidden files.
+_NO_FILE = ".none"
 
 
 def instalments(rows: DataFrame, time: str, count: int = 2) -> list[DataFrame]:
-    """Split all rows by a non-null time into ``count`` parts of similar size, oldest first.
+    """Split all rows by a non-null time into ``count`` parts of similar size.
 
     Rows of one instant stay together.
     """
-    if count < 2:
-        return [rows]
-    fractions = [part / count for part in range(1, count)]
-    quantiles = F.percentile_approx(time, fractions, 100 * count).cast("array<string>")
-    ends = rows.select(quantiles).first()[0] or [None] * len(fractions)
     parts, rest = [], rows
-    for end in map(time_literal, ends):
+    for end in map(time_literal, _ends(rows, time, count)):
         parts.append(rest.where(F.col(time) <= end))
         rest = rows.where(F.col(time) > end)
     return [*parts, rest]
+
+
+def stream_instalments(
+    spark: SparkSession, tables: str, name: str, time: str, marker: str
+) -> tuple[DataFrame, DataFrame]:
+    """A table's stream at two moments: with only its older half there, and with all of it.
+
+    A query that ran on the first resumes from its checkpoint on the second. Nothing is copied:
+    each half is a source over the table's own files, and the later one lists none at first. The
+    time that divides them is kept in the file ``marker``, so that it holds across restarts.
+    """
+    kept = Location(spark, marker)
+    if not kept.exists():
+        kept.write_text(*_ends(read_table(spark, tables, name), time, 2))
+    is_older = F.col(time) <= time_literal(kept.read_text())
+
+    def with_newer_half(**listing: str) -> DataFrame:
+        older = stream_table(spark, tables, name).where(is_older)
+        return older.unionByName(stream_table(spark, tables, name, **listing).where(~is_older))
+
+    return with_newer_half(pathGlobFilter=_NO_FILE), with_newer_half()
+
+
+def _ends(rows: DataFrame, time: str, count: int) -> list[str]:
+    """The times at which all parts but the last end."""
+    fractions = [part / count for part in range(1, count)]
+    if not fractions:
+        return []
+    quantiles = F.percentile_approx(time, fractions, 100 * count).cast("array<string>")
+    return rows.select(quantiles).first()[0] or [EPOCH] * len(fractions)

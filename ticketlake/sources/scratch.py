@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.sources.files import Location
 
+_short_lived: ContextVar[list[Location] | None] = ContextVar("short_lived", default=None)
+
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder that ``spark.checkpoint.dir`` names."""
@@ -20,10 +25,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     its readers scans only the columns that it needs.
     """
     spark = rows.sparkSession
-    path = fresh_folder(spark, "stage")
-    rows.write.parquet(path)
-    Location(spark, path).remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    stage = Location(spark, fresh_folder(spark, "stage"))
+    rows.write.parquet(stage.path)
+    short_lived = _short_lived.get()
+    if short_lived is None:
+        stage.remove_on_exit()
+    else:
+        short_lived.append(stage)
+    return spark.read.schema(rows.schema).parquet(stage.path)
+
+
+@contextmanager
+def short_lived_stages() -> Iterator[None]:
+    """Keep what the block materializes only until its end, so that a stream piles nothing up."""
+    stages: list[Location] = []
+    token = _short_lived.set(stages)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for stage in stages:
+            stage.remove()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -31,7 +53,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ticketlake-"))
     return context.getCheckpointDir()

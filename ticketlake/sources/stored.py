@@ -36,6 +36,10 @@ class BatchFolder:
         parts = (name.partition("=") for name in self._root.names())
         return sorted(int(number) for kind, _, number in parts if kind == _BATCH)
 
+    def batches_after(self, batch: int) -> list[int]:
+        """The numbers of the stored batches that follow the given one."""
+        return [later for later in self.batches() if later > batch]
+
     def last_batch(self) -> int:
         """The highest batch number, -1 for a new table."""
         return max(self.batches(), default=-1)
@@ -60,7 +64,9 @@ class BatchFolder:
         writer.partitionBy(*partition_by).save(staged.path, self._format, ignoreNullFields=False)
         return staged
 
-    def _commit(self, staged: Location, batch: int) -> None:
+    def _commit(self, staged: Location, batch: int, note: str | None = None) -> None:
+        if note is not None:
+            (staged / _NOTE).write_text(note)
         staged.rename_to(self._folder(batch))
         self._written.append(batch)
 
@@ -80,11 +86,11 @@ class BatchFolder:
 class AppendTable(BatchFolder):
     """A table that only grows."""
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch: int | None = None, note: str | None = None) -> None:
         """Add ``rows``, unless the table already has that batch."""
         number = self._free_number(batch)
         if number is not None:
-            self._commit(self._stage(rows), number)
+            self._commit(self._stage(rows), number, note)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of all batches, or of the given ones."""
@@ -154,9 +160,7 @@ class KeyedTable(BatchFolder):
         staged = self._stage(self._overlay(self.read(), rows) if fold else rows)
         if fold:
             (staged / _WHOLE_TABLE).write_text("")
-        if note is not None:
-            (staged / _NOTE).write_text(note)
-        self._commit(staged, number)
+        self._commit(staged, number, note)
         if fold:
             self._discard_before(live[0])
 
@@ -171,6 +175,10 @@ class KeyedTable(BatchFolder):
             changes = last_by(changes, self._keys, [_BATCH])
         return self._overlay(base, changes)
 
+    def read_versions(self) -> DataFrame:
+        """Every version of every row that is still on disk, once."""
+        return self._load(self.batches()).drop(_BATCH).distinct()
+
     def _live_batches(self) -> list[int]:
         batches = self.batches()
         for start in reversed(range(1, len(batches))):

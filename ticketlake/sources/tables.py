@@ -47,9 +47,19 @@ def read_tables(spark: SparkSession, tables: str, *names: str) -> list[DataFrame
     return [read_table(spark, tables, name) for name in names]
 
 
-def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+def write_table(rows: DataFrame, tables: str, name: str) -> None:
+    """Write a table that doesn't exist yet, in its declared schema. Absent columns are null."""
+    declared = no_rows(rows.sparkSession, SCHEMAS[name]).dtypes
+    columns = (
+        (F.col(column) if column in rows.columns else F.lit(None)).cast(kind).alias(column)
+        for column, kind in declared
+    )
+    rows.select(*columns).write.parquet(f"{tables}/{name}.parquet")
+
+
+def stream_table(spark: SparkSession, tables: str, name: str, **options) -> DataFrame:
     """Read one table as a stream of its present and future files."""
-    return stream_parquet(spark, f"{tables}/{name}.parquet", SCHEMAS[name])
+    return stream_parquet(spark, f"{tables}/{name}.parquet", SCHEMAS[name], **options)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:

@@ -2,18 +2,20 @@
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ticketlake.functions.times import as_utc, utc_now
 from ticketlake.model import MESSAGE_SCHEMA, PARTITION, POSITION, SINGLE_FEED_ID
 from ticketlake.operators.ordering import Ordering, running_sum
 from ticketlake.operators.skew import lookup
 from ticketlake.settings import Settings
-from ticketlake.sources.stored import AppendTable
+from ticketlake.sources.stored import AppendTable, KeyedTable
 
 _QUEUE_ORDER = ("queued_at", "entry_id")
 _RECEIPT = ("entry_id", "ticket_id", *POSITION, "msg_time")
+_SIZES_SCHEMA = "feed_id bigint, partition_no int, count bigint"
 
 # Kafka producer settings: wait for all replicas, keep retrying, send in compressed batches.
 PRODUCER_OPTIONS = {
@@ -44,6 +46,9 @@ class Topic(Protocol):
     def receipts_after(self, batch: int) -> dict[int, DataFrame]:
         """The receipts of the later batches that the topic is known to hold."""
 
+    def read(self) -> DataFrame:
+        """The messages that the topic holds now."""
+
     def read_stream(self, limit: int | None = None) -> DataFrame:
         """All messages from the earliest on; ``limit`` caps the size of a micro-batch."""
 
@@ -66,12 +71,13 @@ class FolderTopic:
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = Settings.partitions):
         self._log = AppendTable(spark, path, f"{MESSAGE_SCHEMA}, entry_id bigint, ticket_id string")
+        self._sizes = KeyedTable(spark, f"{path}/_sizes", _SIZES_SCHEMA, PARTITION)
         self._partitions = partitions
 
     def send(self, messages: DataFrame, batch: int, like: DataFrame) -> DataFrame:
         """Append to the partition of each key in queue order. Keyless messages are spread out."""
         # What a partition already holds is one row without a queue time, so it is counted first.
-        held = self._log.read().groupBy(*PARTITION).count()
+        held = self._count_held()
         queued = self._place(messages).withColumn("count", F.lit(1))
         numbered = Ordering.fit(self._place(like), PARTITION, _QUEUE_ORDER).scan(
             queued.unionByName(held, allowMissingColumns=True), end=running_sum("count")
@@ -83,16 +89,25 @@ class FolderTopic:
         return self._receipts(batch)
 
     def receipts_after(self, batch: int) -> dict[int, DataFrame]:
-        return {later: self._receipts(later) for later in self._log.batches() if later > batch}
+        return {later: self._receipts(later) for later in self._log.batches_after(batch)}
 
     def read(self) -> DataFrame:
-        """All messages sent so far."""
         return self._log.read().drop("entry_id", "ticket_id")
 
     def read_stream(self, limit: int | None = None) -> DataFrame:
         """Stream the folder, at most ``limit`` files at a time."""
         return self._log.read_stream(maxFilesPerTrigger=limit).drop("entry_id", "ticket_id")
 
+    def _count_held(self) -> DataFrame:
+        """Each partition's ``count``, reading only the batches that weren't counted before."""
+        uncounted = self._log.batches_after(self._sizes.last_batch())
+        if uncounted:
+            added = self._log.read(uncounted).groupBy(*PARTITION).agg(F.count("*").alias("added"))
+            grown = added.join(self._sizes.read(), list(PARTITION), "left")
+            count = F.zeroifnull("count") + F.col("added")
+            self._sizes.upsert(grown.withColumn("count", count), uncounted[-1])
+        return self._sizes.read()
+
     def _place(self, messages: DataFrame) -> DataFrame:
         spread = F.nvl2("msg_key", F.hash("msg_key"), F.hash("entry_id"))
         return messages.withColumn("partition_no", F.pmod(spread, F.lit(self._partitions)))
@@ -137,20 +152,33 @@ class KafkaTopic:
                 F.array(header).alias("headers"),
             )
         )
-        records.write.save(format="kafka", mode="append", **self._connection, **PRODUCER_OPTIONS)
+        self._write(records, {**self._connection, **PRODUCER_OPTIONS})
         return without_position(messages)
 
     def receipts_after(self, batch: int) -> dict[int, DataFrame]:
         return {}
 
+    def read(self) -> DataFrame:
+        return self._as_messages(self._load(self._spark.read, self._subscription()))
+
     def read_stream(self, limit: int | None = None) -> DataFrame:
         """Subscribe, taking at most ``limit`` messages at a time."""
-        subscription = "subscribe" if self._feeds is None else "subscribePattern"
-        options = {**self._connection, **CONSUMER_OPTIONS, subscription: self._name}
-        if limit:
-            options["maxOffsetsPerTrigger"] = str(limit)
-        records = self._spark.readStream.load(format="kafka", **options)
+        pace = {"maxOffsetsPerTrigger": str(limit)} if limit else {}
+        return self._as_messages(self._load(self._spark.readStream, self._subscription() | pace))
+
+    def _write(self, records: DataFrame, options: dict[str, str]) -> None:
+        records.write.save(format="kafka", mode="append", **options)
+
+    def _load(
+        self, reader: DataFrameReader | DataStreamReader, options: dict[str, str]
+    ) -> DataFrame:
+        return reader.load(format="kafka", **options)
+
+    def _subscription(self) -> dict[str, str]:
+        kind = "subscribe" if self._feeds is None else "subscribePattern"
+        return {**self._connection, **CONSUMER_OPTIONS, kind: self._name}
 
+    def _as_messages(self, records: DataFrame) -> DataFrame:
         if self._feeds is None:
             records = records.withColumn("feed_id", F.lit(SINGLE_FEED_ID))
         else:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 _log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.05
+_WATCH_SECONDS = 0.5
 _STOP_GRACE_SECONDS = 60
 
 
@@ -33,9 +34,11 @@ def stop_cleanly(query: StreamingQuery, grace_seconds: float = _STOP_GRACE_SECON
 
 def run_until(query: StreamingQuery, stop: threading.Event) -> None:
     """Block until the query ends or ``stop`` is set. A failure is raised with its cause."""
-    while query.isActive and not stop.wait(_POLL_SECONDS):
-        pass
+    logged = -1
+    while query.isActive and not stop.wait(_WATCH_SECONDS):
+        logged = _log_progress(query, logged)
     stop_cleanly(query)
+    _log_progress(query, logged)
     _log.info("query %s ended cleanly", query.id)
 
 
@@ -48,3 +51,13 @@ def await_batch(query: StreamingQuery) -> None:
 def _last_trigger(query: StreamingQuery) -> str | None:
     progress = query.lastProgress
     return progress and progress["timestamp"]
+
+
+def _log_progress(query: StreamingQuery, logged: int) -> int:
+    """Log the latest micro-batch if it follows batch ``logged``, and return the last one logged."""
+    progress = query.lastProgress
+    if not progress or not progress["numInputRows"] or progress["batchId"] <= logged:
+        return logged
+    seconds = progress["durationMs"]["triggerExecution"] / 1000
+    _log.info("batch %d: %d rows in %.1f s", progress["batchId"], progress["numInputRows"], seconds)
+    return progress["batchId"]

@@ -26,8 +26,10 @@ from ticketlake.streaming.sinks import append_to_folder
 URGENT_QUEUE = "urgent"
 
 _SCREENED_SCHEMA = (
-    f"{LAKE_SCHEMA}, reason string, msg_key binary, msg_value binary, destination string"
+    f"{LAKE_SCHEMA}, reason string, msg_time timestamp_ntz, msg_key binary, msg_value binary, "
+    "destination string"
 )
+_RAW_MESSAGE = ("msg_time", "msg_key", "msg_value")
 _POSITIONS_SCHEMA = "feed_id bigint, partition_no int, committed_offset bigint"
 
 
@@ -63,8 +65,8 @@ def start_screening_ingest(
 ) -> StreamingQuery:
     """Ingest valid tickets to ``destination=lake``, and the rest to ``destination=quarantine``.
 
-    A quarantined row keeps its reason, key and raw value. Both folders share one commit log, so
-    a message is in exactly one of them at all times.
+    A quarantined row keeps its reason, send time, key and raw value. Both folders share one commit
+    log, so a message is in exactly one of them at all times.
     """
     rejected = F.col("reason").isNotNull()
     screened = (
@@ -73,7 +75,7 @@ def start_screening_ingest(
         .select(
             *LAKE_COLUMNS,
             "reason",
-            *(F.when(rejected, F.col(raw)).alias(raw) for raw in ("msg_key", "msg_value")),
+            *(F.when(rejected, F.col(raw)).alias(raw) for raw in _RAW_MESSAGE),
             F.when(rejected, "quarantine").otherwise("lake").alias("destination"),
         )
     )

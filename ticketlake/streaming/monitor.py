@@ -1,7 +1,7 @@
 """Reconciling audits with lakes, once or every few seconds.
 
 A stream is idle while no data arrives, which is just when a stalled ingest has to be reported.
-So the periodic monitors also read a clock, which makes every trigger a micro-batch.
+So the monitor also reads a clock, which makes every trigger a micro-batch.
 """
 
 from collections.abc import Callable
@@ -13,11 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from ticketlake.functions.verdict import AVAILABLE
 from ticketlake.model import AUDIT_EVERY, SINGLE_FEED_ID
 from ticketlake.operators.audits import SAVE_ORDER, parse_bodies
-from ticketlake.operators.reconciliation import report
+from ticketlake.operators.reconciliation import report, row_counts
 from ticketlake.settings import REPORT_SECONDS
 from ticketlake.sources.audits import read_audits
 from ticketlake.sources.lake import count_lake
+from ticketlake.sources.scratch import materialize
 from ticketlake.sources.stored import AppendTable
+from ticketlake.sources.tables import stream_parquet
 from ticketlake.streaming.sinks import write_batches
 
 _REPORT_SCHEMA = (
@@ -26,11 +28,6 @@ _REPORT_SCHEMA = (
 )
 
 
-def report_table(spark: SparkSession, path: str) -> AppendTable:
-    """The table to which a monitor appends its reports, one batch each."""
-    return AppendTable(spark, path, _REPORT_SCHEMA)
-
-
 def reconcile_paths(
     spark: SparkSession,
     audit_path: str,
@@ -44,70 +41,99 @@ def reconcile_paths(
     """
     audits = read_audits(spark, audit_path)
     lake_state, counts = count_lake(spark, lake_path)
-    if feeds is None:
-        feeds = audits.select("feed_id").union(counts.select("feed_id")).distinct()
-        if feeds.isEmpty():
-            feeds = spark.range(SINGLE_FEED_ID, SINGLE_FEED_ID + 1).toDF("feed_id")
-    state = {"lake_state": F.lit(lake_state)}
-    return report(feeds, audits, counts.withColumns(state), audit_every).withColumns(state)
-
-
-def start_polling(
-    make_report: Callable[[], DataFrame],
-    reports: AppendTable,
-    checkpoint: str,
-    seconds: float = REPORT_SECONDS,
-    on_report: Callable[[DataFrame], None] | None = None,
-) -> StreamingQuery:
-    """Append a new ``make_report()`` once per period, and hand it to ``on_report``."""
-
-    def write(_: DataFrame, batch: int) -> None:
-        reports.append(make_report(), batch)
-        if on_report:
-            on_report(reports.read([batch]))
-
-    ticks = _clock(reports.spark)
-    return write_batches(ticks, reports, write, checkpoint, f"{seconds} seconds", "append")
+    return _report_on_lake(feeds, audits, counts, lake_state, audit_every)
 
 
-def start_monitor(
-    feeds: DataFrame,
-    saves: DataFrame,
-    lake: DataFrame,
-    reports: AppendTable,
-    checkpoint: str,
-    seconds: float = REPORT_SECONDS,
-) -> StreamingQuery:
-    """Append a report on streams of audit saves and lake rows once per period.
+class Monitor:
+    """Appends a report to the table ``reports`` once per period, and hands it to ``on_report``.
 
-    Each feed's latest save and row count are kept as state, so a report reads only new files.
+    The table and the checkpoint lie under ``path``, which serves only one way of starting.
     """
-    arrivals = (
-        saves.select("feed_id", F.struct(*SAVE_ORDER, "body").alias("save"))
-        .unionByName(lake.select("feed_id", F.lit(1).alias("stored")), allowMissingColumns=True)
-        .unionByName(_clock(reports.spark), allowMissingColumns=True)
-    )
-    tallies = arrivals.groupBy("feed_id").agg(
-        F.max("save")["body"].alias("body"),
-        F.count("save").alias("saves"),
-        F.count("stored").alias("stored"),
-    )
-
-    def write(tally: DataFrame, batch: int) -> None:
-        # Counting runs the stateful stage once and in full, whatever the joins below skip.
-        tally.persist().count()
-        try:
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        seconds: float = REPORT_SECONDS,
+        audit_every: int = AUDIT_EVERY,
+        on_report: Callable[[DataFrame], None] | None = None,
+    ):
+        self.reports = AppendTable(spark, f"{path}/reports", _REPORT_SCHEMA)
+        self._spark = spark
+        self._checkpoint = f"{path}/checkpoint"
+        self._trigger = f"{seconds} seconds"
+        self._audit_every = audit_every
+        self._on_report = on_report
+
+    def poll(
+        self, audit_path: str, lake_path: str, feeds: DataFrame | None = None
+    ) -> StreamingQuery:
+        """Count the whole lake for every report, which also finds files damaged since."""
+
+        def make_report(_: DataFrame) -> DataFrame:
+            return reconcile_paths(self._spark, audit_path, lake_path, feeds, self._audit_every)
+
+        return self._start(self._clock(), make_report, "append")
+
+    def follow_lake(
+        self, audit_path: str, lake_path: str, feeds: DataFrame | None = None
+    ) -> StreamingQuery:
+        """Keep the counts of an existing lake as state, so that a report reads only new files."""
+
+        def make_report(counts: DataFrame) -> DataFrame:
+            audits = read_audits(self._spark, audit_path)
+            return _report_on_lake(feeds, audits, counts.dropna(), AVAILABLE, self._audit_every)
+
+        rows = stream_parquet(self._spark, lake_path, "feed_id bigint").fillna(SINGLE_FEED_ID)
+        arrivals = rows.unionByName(self._clock(), allowMissingColumns=True)
+        return self._start(row_counts(arrivals), make_report, "complete")
+
+    def follow_tables(self, feeds: DataFrame, saves: DataFrame, lake: DataFrame) -> StreamingQuery:
+        """Keep each feed's latest save and row count as state, from streams of both."""
+
+        def make_report(tally: DataFrame) -> DataFrame:
             audits = parse_bodies(tally.where(F.col("saves") > 0))
             lakes = tally.where(F.col("stored") > 0).select(
                 "feed_id", "stored", F.lit(AVAILABLE).alias("lake_state")
             )
-            reports.append(report(feeds, audits, lakes), batch)
-        finally:
-            tally.unpersist()
-
-    return write_batches(tallies, reports, write, checkpoint, f"{seconds} seconds", "complete")
-
-
-def _clock(spark: SparkSession) -> DataFrame:
-    """A stream with one new row for every trigger."""
-    return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+            return report(feeds, audits, lakes, self._audit_every)
+
+        arrivals = (
+            saves.select("feed_id", F.struct(*SAVE_ORDER, "body").alias("save"))
+            .unionByName(lake.select("feed_id", F.lit(1).alias("stored")), allowMissingColumns=True)
+            .unionByName(self._clock(), allowMissingColumns=True)
+        )
+        tallies = arrivals.groupBy("feed_id").agg(
+            F.max("save")["body"].alias("body"),
+            F.count("save").alias("saves"),
+            F.count("stored").alias("stored"),
+        )
+        return self._start(tallies, make_report, "complete")
+
+    def _start(
+        self, tallies: DataFrame, make_report: Callable[[DataFrame], DataFrame], mode: str
+    ) -> StreamingQuery:
+        def write(tally: DataFrame, batch: int) -> None:
+            # Writing the tally runs the stateful stage once and in full, whatever a report skips.
+            self.reports.append(make_report(materialize(tally)), batch)
+            if self._on_report:
+                self._on_report(self.reports.read([batch]))
+
+        return write_batches(tallies, self.reports, write, self._checkpoint, self._trigger, mode)
+
+    def _clock(self) -> DataFrame:
+        """A stream with one new row for every trigger."""
+        ticks = {"rowsPerBatch": 1, "numPartitions": 1}
+        return self._spark.readStream.load(format="rate-micro-batch", **ticks)
+
+
+def _report_on_lake(
+    feeds: DataFrame | None, audits: DataFrame, counts: DataFrame, lake_state: str, audit_every: int
+) -> DataFrame:
+    """The report for feeds that share one lake, and so its state."""
+    if feeds is None:
+        feeds = audits.select("feed_id").union(counts.select("feed_id")).distinct()
+        if feeds.isEmpty():
+            feeds = audits.sparkSession.range(SINGLE_FEED_ID, SINGLE_FEED_ID + 1).toDF("feed_id")
+    state = {"lake_state": F.lit(lake_state)}
+    return report(feeds, audits, counts.withColumns(state), audit_every).withColumns(state)

@@ -2,23 +2,26 @@
 
 import logging
 from collections.abc import Callable
+from datetime import datetime, timezone
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from ticketlake.functions.times import iso_text, utc_now
-from ticketlake.model import COUNTERS, DELIVERY_SCHEMA
+from ticketlake.functions.times import utc_now
+from ticketlake.model import COUNTERS
 from ticketlake.operators.audits import add_counters
 from ticketlake.operators.deliveries import is_confirmed, outcome_counts
 from ticketlake.operators.messages import encode, shape_tickets
 from ticketlake.settings import Settings
 from ticketlake.sources.audits import AuditTable
+from ticketlake.sources.deliveries import delivery_log
 from ticketlake.sources.instalments import instalments
-from ticketlake.sources.stored import AppendTable
 from ticketlake.sources.topics import Topic, open_topic, without_position
+from ticketlake.streaming.sinks import for_each_batch
 
 _log = logging.getLogger(__name__)
 
@@ -55,10 +58,9 @@ class Publisher:
         """``clock`` is the ISO start time of feeds without an audit; by default it is now."""
         self.topic = topic or open_topic(spark, settings)
         self.audits = AuditTable(spark, settings.audit_path)
-        self.deliveries = AppendTable(
-            spark, settings.deliveries_path, f"{DELIVERY_SCHEMA}, entry_id bigint"
-        )
-        self._start_time = F.lit(clock) if clock else iso_text(utc_now())
+        self.deliveries = delivery_log(spark, settings.deliveries_path)
+        self._checkpoint = settings.publisher_checkpoint_path
+        self._start_time = clock or datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
         self._run_id = self._next_batch()
 
     def adopt(self, counters: DataFrame) -> None:
@@ -77,13 +79,26 @@ class Publisher:
         for entries in instalments(outbox, "queued_at", batches):
             if should_stop():
                 break
-            waiting = entries.distinct().join(confirmed, "entry_id", "left_anti")
+            # Entry ids mostly rise, so this bound lets the scan skip the older part of the log.
+            recent = confirmed.where(F.col("entry_id") >= entries.agg(F.min("entry_id")).scalar())
+            waiting = entries.distinct().join(recent, "entry_id", "left_anti")
             self._send(encode(shape_tickets(waiting)), like=encode(shape_tickets(entries)))
-        sums = self.audits.read().select(*(F.zeroifnull(F.sum(name)) for name in COUNTERS))
-        totals = Totals(*sums.first())
+        totals = self.totals()
         _log.info("attempts: %d, confirmed: %d, errors: %d", *totals)
         return totals
 
+    def start(self, outbox: DataFrame, trigger: str | None = None) -> StreamingQuery:
+        """Keep publishing a stream of outbox entries, saving the audit after each micro-batch.
+
+        A replayed micro-batch sends nothing again, as the delivery log shows it confirmed.
+        """
+        return for_each_batch(outbox, lambda rows, _: self.publish(rows), self._checkpoint, trigger)
+
+    def totals(self) -> Totals:
+        """The saved counters of all feeds together."""
+        sums = self.audits.read().select(*(F.zeroifnull(F.sum(name)) for name in COUNTERS))
+        return Totals(*sums.first())
+
     def _next_batch(self) -> int:
         return max(self.deliveries.last_batch(), _ADOPTED) + 1
 
@@ -106,7 +121,7 @@ class Publisher:
     def _record(
         self, receipts: DataFrame, batch: int, outcome: str, error_kind: str | None = None
     ) -> None:
-        last_id = self.deliveries.read_last().select(F.zeroifnull(F.max("delivery_id"))).scalar()
+        last_id = self._last_delivery_id()
         answers = {
             "delivery_id": last_id + 1 + F.monotonically_increasing_id(),
             "run_id": F.lit(self._run_id).cast("bigint"),
@@ -115,13 +130,19 @@ class Publisher:
             "answered_at": utc_now(),
             "error_kind": F.lit(error_kind).cast("string"),
         }
-        self.deliveries.append(receipts.withColumns(answers), batch)
+        self.deliveries.append(receipts.withColumns(answers), batch, note=str(last_id))
+
+    def _last_delivery_id(self) -> int:
+        """The highest id in the log. Each batch notes the one before it, as it may be empty."""
+        before = self.deliveries.note()
+        if before is None:
+            return 0
+        return self.deliveries.read_last().agg(F.max("delivery_id")).first()[0] or int(before)
 
     def _update_audits(self) -> None:
-        audited = self.audits.documents.last_batch()
-        uncounted = [batch for batch in self.deliveries.batches() if batch > audited]
+        uncounted = self.deliveries.batches_after(self.audits.documents.last_batch())
         if uncounted:
             counts = self.deliveries.read(uncounted).groupBy("feed_id").agg(*outcome_counts())
-            counters = add_counters(self.audits.read(), counts, self._start_time, "right")
+            counters = add_counters(self.audits.read(), counts, F.lit(self._start_time), "right")
             self.audits.save(counters, uncounted[-1])
             _log.info("batch %d is sent and audited", uncounted[-1])

@@ -11,7 +11,7 @@ def first_copies(rows: DataFrame, identity: str) -> DataFrame:
     """Keep one row per value of the column ``identity``, across micro-batches and restarts.
 
     There is no watermark, so a copy is recognised however late it comes. The state therefore
-    grows by one identity per kept row, and belongs on disk (see ``session.STATE_ON_DISK``).
+    grows by one identity per kept row, which is why the sinks keep it on disk.
 
     Streaming deduplication combines nothing before its shuffle. So copies are first dropped
     within each Arrow batch, and a flood of them can't pile up in one task.

@@ -7,10 +7,11 @@ as ``"10 seconds"``, or None to process what is there and stop.
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ticketlake.sources.files import Location
+from ticketlake.sources.scratch import short_lived_stages
 from ticketlake.sources.stored import BatchFolder, KeyedTable
 
 # The trigger that starts each micro-batch as soon as the last has ended.
@@ -18,6 +19,15 @@ CONTINUOUSLY = "0 seconds"
 
 _PAIRING_FILE = "_PAIRING"
 
+# Streams here keep state without a watermark, which would outgrow the default store on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class CheckpointMismatch(RuntimeError):
     """An output and a checkpoint don't come from the same stream."""
@@ -31,7 +41,24 @@ def append_to_folder(
     written = _last_number(output / "_spark_metadata")
     _pair(output, written, Location(rows.sparkSession, checkpoint))
     writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
-    return _start(writer, checkpoint, trigger)
+    return _start(rows.sparkSession, writer, checkpoint, trigger)
+
+
+def for_each_batch(
+    rows: DataFrame,
+    process: Callable[[DataFrame, int], object],
+    checkpoint: str,
+    trigger: str | None,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Hand each micro-batch and its number to ``process``, again if it was interrupted."""
+
+    def process_and_tidy(batch_rows: DataFrame, batch: int) -> None:
+        with short_lived_stages():
+            process(batch_rows, batch)
+
+    writer = rows.writeStream.outputMode(mode).foreachBatch(process_and_tidy)
+    return _start(rows.sparkSession, writer, checkpoint, trigger)
 
 
 def write_batches(
@@ -53,8 +80,7 @@ def write_batches(
             # The table has this batch already, but the stream's state only advances if it is run.
             batch_rows.write.save(format="noop", mode="append")
 
-    writer = rows.writeStream.outputMode(mode).foreachBatch(write_once)
-    return _start(writer, checkpoint, trigger)
+    return for_each_batch(rows, write_once, checkpoint, trigger, mode)
 
 
 def keep_current(
@@ -64,9 +90,20 @@ def keep_current(
     return write_batches(aggregate, table, table.upsert, checkpoint, trigger, "update")
 
 
-def _start(writer: DataStreamWriter, checkpoint: str, trigger: str | None) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str | None
+) -> StreamingQuery:
+    """Start a query with its state on disk, unless the session has chosen otherwise."""
     timing = {"processingTime": trigger} if trigger else {"availableNow": True}
-    return writer.trigger(**timing).option("checkpointLocation", checkpoint).start()
+    # A query copies the session's settings when it starts, so they can be taken back at once.
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
+    try:
+        return writer.trigger(**timing).option("checkpointLocation", checkpoint).start()
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def _pair(output: Location, written: int, checkpoint: Location) -> None:
