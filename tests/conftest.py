@@ -7,6 +7,7 @@ from tests.awkward import awkward_tables
 from tests.support import session_settings, write_tables
 from ticketlake.operators.skew import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
 from ticketlake.session import build_session
+from ticketlake.settings import Settings
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +48,19 @@ def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def deployment(tmp_path) -> Settings:
+    return Settings(str(tmp_path / "data"))
+
+
+@pytest.fixture
+def fixed_plans(spark):
+    """Keep Spark from broadcasting or merging small inputs, so that plans are those of large ones."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        yield
+
+
 @pytest.fixture
 def tiny_slices(spark):
     """Treat groups of a few rows as hot, so that small inputs take the paths meant for skew."""

@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from ticketlake.plans.catalog import expected_sql
+from ticketlake.plans.catalog import expected_sql, with_views
 from ticketlake.sources.tables import SCHEMAS
 
 START = datetime(2025, 3, 30)
@@ -38,15 +38,26 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 
 def add_rows(folder: Path, name: str, rows: list[dict]) -> None:
-    columns = (column.split() for column in SCHEMAS[name].split(", "))
-    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
+    """Add one file to an input table, in a way that a running stream never sees half of."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     hidden = table / f".{uuid.uuid4().hex}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, schema), hidden)
+    pq.write_table(_as_arrow(SCHEMAS[name], rows), hidden)
     hidden.rename(table / hidden.name[1:])
 
 
+def frame(spark, name: str, rows: list[dict]):
+    """The rows as a DataFrame with the schema of an input table."""
+    return spark.createDataFrame(_as_arrow(SCHEMAS[name], rows), SCHEMAS[name])
+
+
+def values_of(spark, schema: str, inputs, expression) -> list:
+    """The expression's value for each input, which is a tuple if there are several columns."""
+    rows = [(n, *(each if isinstance(each, tuple) else [each])) for n, each in enumerate(inputs)]
+    table = spark.createDataFrame(rows, f"place int, {schema}")
+    return [value for _, value in rows_of(table.select("place", expression))]
+
+
 def ticket(number: int = 1, **changes) -> dict:
     """A valid ticket, made up for the tests."""
     return {
@@ -80,6 +91,13 @@ def entry(entry_id: int, **changes) -> dict:
     return queued | ticket(entry_id) | {"created_at": START} | changes
 
 
+def audit_body(confirmed: int | None, last_update: str | None = START.isoformat()) -> str:
+    """An audit file's text with one error besides the confirmations, made up for the tests."""
+    counters = {"sent_attempts": (confirmed or 0) + 1, "confirmed": confirmed, "errors": 1}
+    metrics = counters | {"start_time": START.isoformat()}
+    return json.dumps({"last_update": last_update, "metrics": metrics}, indent=4)
+
+
 def query(tables: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
@@ -89,6 +107,11 @@ def query(tables: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def table_rows(tables: str, name: str) -> list[dict]:
+    """All rows of an input table, or of one of the SQL views over them."""
+    return query(tables, with_views(f"FROM {name}")).to_pylist()
+
+
 def assert_matches_sql(result, tables: str, name: str) -> None:
     """Compare types and rows, in any order, in the columns that the job's SQL states."""
     expected = query(tables, expected_sql(name))
@@ -98,14 +121,14 @@ def assert_matches_sql(result, tables: str, name: str) -> None:
     assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], [])
 
 
-def rows_of(frame, *columns: str) -> list[tuple]:
+def rows_of(result, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
-    rows = (frame.select(*columns) if columns else frame).collect()
+    rows = (result.select(*columns) if columns else result).collect()
     return sorted(map(tuple, rows), key=lambda row: [(v is not None, v) for v in row])
 
 
-def plan_of(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+def plan_of(result) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager
@@ -123,6 +146,11 @@ def session_settings(spark, settings: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+def _as_arrow(schema: str, rows: list[dict]) -> pa.Table:
+    columns = (column.split() for column in schema.split(", "))
+    return pa.Table.from_pylist(rows, pa.schema([(c, _ARROW_TYPES[kind]) for c, kind in columns]))
+
+
 def _bag(table: pa.Table) -> Counter:
     def comparable(value):
         return f"{value:.12g}" if isinstance(value, float) else value

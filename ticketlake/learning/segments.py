@@ -10,6 +10,8 @@ from ticketlake.model import TEAMS
 from ticketlake.operators.tickets import first_tickets
 from ticketlake.sources.scratch import materialize
 
+_FEW_POINTS = 100
+
 
 def team_shares(lake: DataFrame, min_tickets: int = 5) -> DataFrame:
     """Each team's share of the tickets of every client who has at least ``min_tickets``."""
@@ -26,12 +28,19 @@ def team_shares(lake: DataFrame, min_tickets: int = 5) -> DataFrame:
 def segment_clients(lake: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
     """Add to ``team_shares`` the ``segment`` that k-means puts the client in.
 
-    One start of k-means can settle on a poor grouping, so the tightest of several is taken.
+    Clients with equal shares are one weighted point. One start of k-means can settle on a poor
+    grouping, so the tightest of several is taken.
     """
     shares = materialize(team_shares(lake))
-    if shares.isEmpty():
+    features = array_to_vector(F.array(*TEAMS))
+    points = materialize(shares.groupBy(*TEAMS).count().withColumn("features", features))
+    distinct = points.count()
+    if distinct < 2:
         return shares.withColumn("segment", F.lit(0))
-    points = shares.withColumn("features", array_to_vector(F.array(*TEAMS)))
-    fits = (KMeans(k=segments, seed=n, predictionCol="segment").fit(points) for n in range(starts))
+    # Spark fails if its seeding finds fewer than k centres, so few points get a step per centre.
+    k = min(segments, distinct)
+    steps = k if distinct < _FEW_POINTS else 2
+    kmeans = KMeans(k=k, initSteps=steps, weightCol="count", predictionCol="segment")
+    fits = (kmeans.setSeed(seed).fit(points) for seed in range(starts))
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return model.transform(points).drop("features")
+    return model.transform(shares.withColumn("features", features)).drop("features")

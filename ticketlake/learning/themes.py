@@ -1,87 +1,100 @@
-"""Finding recurring themes in requests, as candidates for finer ticket categories."""
+"""Finding recurring themes in requests, as candidates for finer ticket categories.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, Window
+A first pass learns which neighbouring words belong together. A second cuts every request into
+phrases between the words that don't. A theme is a common phrase that leans towards one ticket
+type, which greetings, places and dates don't.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.functions.text import words
+from ticketlake.functions.text import composed
 from ticketlake.model import TICKET_TYPES
 from ticketlake.operators.selection import most_frequent
 from ticketlake.operators.tickets import first_tickets
 from ticketlake.sources.scratch import materialize
-from ticketlake.sources.tables import no_rows
 
-_THEME_SCHEMA = (
-    "theme int, top_terms string, tickets bigint, main_type string, main_type_share double"
-)
-_MIN_TERM_LENGTH = 3
-_MIN_TERM_TICKETS = 5
-_MIN_LIFT = 2
-_VOCABULARY_SIZE = 2_000
-_TERMS_SHOWN = 4
+# A word, or else a mark that ends a clause; that gives an empty word, which joins no phrase.
+_WORD_OR_BREAK = r"(\p{L}+)|[,.;:!?\n]"
 
+_MIN_TICKETS = 5
+# The size of the model: how many of the commonest words and word pairs it knows.
+_VOCABULARY_SIZE = 20_000
+# Two words belong together if this share of the tickets with the rarer one has them side by side.
+_MIN_COHESION = 0.25
+# A theme's main type must close this part of the gap between its usual share and all tickets,
+# with this many standard errors to spare.
+_MIN_LEANING = 0.25
+_STANDARD_ERRORS = 3
 
-def find_themes(lake: DataFrame, themes: int = 24, seed: int = 1) -> DataFrame:
-    """Cluster tickets by the subject words in their requests, and describe each cluster.
 
-    A theme has its ``top_terms``, its ``tickets``, and the known type that most of them carry
-    with its share. Tickets without any subject word are in no theme.
+def find_themes(lake: DataFrame, min_share: float = 0.001) -> DataFrame:
+    """The themes that occur in at least ``min_share`` of the tickets; a ticket may have several.
+
+    Each has its ``tickets``, the known type that most of them carry with its share, and the
+    number of ``untyped`` ones, whose missing or unknown type the theme could supply.
     """
     known_type = F.when(F.col("type").isin(*TICKET_TYPES), F.col("type")).alias("type")
-    terms = F.array_distinct(words(F.col("request"), _MIN_TERM_LENGTH)).alias("terms")
-    tickets = materialize(first_tickets(lake, known_type, "request").select("type", terms))
-    vocabulary = _subject_words(tickets)
-    if not vocabulary:
-        return no_rows(lake.sparkSession, _THEME_SCHEMA)
-
-    # Tickets with the same words and type are clustered as one weighted point.
-    subject = F.array_sort(F.filter("terms", lambda term: term.isin(vocabulary))).alias("terms")
-    wordings = tickets.groupBy("type", subject).agg(F.count("*").alias("tickets"))
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    points = vectorizer.transform(materialize(wordings).where(F.size("terms") > 0))
-    model = KMeans(
-        k=themes,
-        distanceMeasure="cosine",
-        weightCol="tickets",
-        predictionCol="theme",
-        maxIter=10,
-        seed=seed,
-    ).fit(points)
-
-    names = [
-        " ".join(vocabulary[slot] for slot in (-center).argsort()[:_TERMS_SHOWN] if center[slot])
-        for center in model.clusterCenters()
-    ]
-    typed_tickets = F.nvl2("type", "tickets", F.lit(0))
-    return (
-        model.transform(points)
+    firsts = first_tickets(lake, known_type, composed(F.col("request")).alias("request"))
+    words = F.regexp_extract_all(F.lower("request"), F.lit(_WORD_OR_BREAK)).alias("words")
+    tickets = materialize(firsts.select("type", words))
+    by_type = dict(tickets.groupBy("type").count().collect())
+    min_tickets = max(_MIN_TICKETS, math.ceil(min_share * sum(by_type.values())))
+
+    phrases = _phrases(F.col("words"), _cohesive_pairs(tickets, min_tickets))
+    typed = F.nvl2("type", "count", F.lit(0))
+    themes = (
+        tickets.select("type", F.explode(phrases).alias("theme"))
         .groupBy("theme", "type")
-        .agg(F.sum("tickets").alias("tickets"))
-        .groupBy("theme", F.get(F.lit(names), "theme").alias("top_terms"))
+        .count()
+        .groupBy("theme")
         .agg(
-            F.sum("tickets").alias("tickets"),
-            most_frequent("type", "tickets").alias("main_type"),
-            (F.max(typed_tickets) / F.sum("tickets")).alias("main_type_share"),
+            F.sum("count").alias("tickets"),
+            most_frequent("type", "count").alias("main_type"),
+            F.try_divide(F.max(typed), F.sum(typed)).alias("main_type_share"),
+            F.sum(F.col("count") - typed).alias("untyped"),
         )
     )
+    return themes.where((F.col("tickets") >= min_tickets) & _leans(by_type))
 
 
-def _subject_words(tickets: DataFrame) -> list[str]:
-    """The commonest words that lean towards one ticket type; greetings and dates lean nowhere."""
-    typed = tickets.dropna(subset="type")
-    all_typed = typed.select(F.count("*")).scalar()
-    base_rates = typed.groupBy("type").agg((F.count("*") / all_typed).alias("base_rate"))
-    total = F.sum("count").over(Window.partitionBy("term"))
-    leaning = (
-        typed.select("type", F.explode("terms").alias("term"))
-        .groupBy("term", "type")
-        .count()
-        .withColumn("total", total)
-        .join(base_rates, "type")
-        .where(F.col("count") >= _MIN_TERM_TICKETS)
-        .where(F.col("count") / F.col("total") >= F.least(_MIN_LIFT * F.col("base_rate"), F.lit(1)))
-        .select("term", "total")
-        .distinct()
-    )
-    return [row.term for row in leaning.orderBy(F.desc("total"), "term").take(_VOCABULARY_SIZE)]
+def _pairs(tokens: Column) -> Column:
+    """Each word with the next one after a space; null for the last."""
+    following = F.slice(tokens, 2, F.size(tokens))
+    return F.zip_with(tokens, following, lambda word, after: F.concat(word, F.lit(" "), after))
+
+
+def _cohesive_pairs(tickets: DataFrame, min_tickets: int) -> list[str]:
+    terms = F.array_union("words", _pairs(F.col("words")))
+    counts = tickets.select(F.explode(terms).alias("term")).groupBy("term").count().dropna()
+    # A word is as common as its pairs and shorter, so it is always listed before them.
+    ranked = counts.where(F.col("count") >= min_tickets)
+    known = dict(ranked.orderBy(F.desc("count"), F.length("term"), "term").take(_VOCABULARY_SIZE))
+    cohesive = []
+    for term, count in known.items():
+        first, _, second = term.partition(" ")
+        if first and second and count >= _MIN_COHESION * min(known[first], known[second]):
+            cohesive.append(term)
+    return cohesive
+
+
+def _phrases(tokens: Column, cohesive_pairs: list[str]) -> Column:
+    """The distinct runs of words in which each belongs with the next."""
+
+    def with_separator(word: Column, pair: Column) -> Column:
+        return F.concat(word, F.when(pair.isin(cohesive_pairs), " ").otherwise(","))
+
+    text = F.array_join(F.zip_with(tokens, _pairs(tokens), with_separator), "")
+    return F.array_distinct(F.array_remove(F.split(text, ","), ""))
+
+
+def _leans(by_type: dict[str | None, int]) -> Column:
+    """Whether a theme's main type is clearly commoner in it than among all typed tickets."""
+    counts = [by_type.get(kind, 0) for kind in TICKET_TYPES]
+    place = F.array_position(F.lit(list(TICKET_TYPES)), F.col("main_type")).cast("int")
+    usual = F.try_divide(F.get(F.lit(counts), place - 1), F.lit(sum(counts)))
+    error = F.sqrt(F.try_divide(usual * (1 - usual), F.col("tickets") - F.col("untyped")))
+    needed = usual + _MIN_LEANING * (1 - usual) + _STANDARD_ERRORS * error
+    return F.col("main_type_share") >= needed

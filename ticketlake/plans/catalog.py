@@ -38,15 +38,24 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 def expected_sql(name: str) -> str | None:
     """A job's result as one statement over the input tables, or None if it has no SQL.
 
-    Columns that a job leaves open, such as clock times, are left out. The statement may use the
-    views in ``views/``, which are put in front of it as needed.
+    Columns that a job leaves open, such as clock times, are left out.
     """
     for subject in subjects():
         if sql := _statements(subject).get(name):
-            return _with_views(sql, _statements(_VIEWS))
+            return with_views(sql)
     return None
 
 
+def with_views(sql: str) -> str:
+    """The statement, preceded by those of the views in ``views/`` that it uses."""
+    used = [
+        f"{name} AS (\n{with_views(view)})"
+        for name, view in _statements(_VIEWS).items()
+        if re.search(rf"\b{name}\b", sql)
+    ]
+    return f"WITH {', '.join(used)}\nSELECT * FROM (\n{sql})\n" if used else sql
+
+
 def _statements(folder: str) -> dict[str, str]:
     files = sorted((resources.files(plans) / folder).iterdir(), key=lambda file: file.name)
     return {
@@ -54,12 +63,3 @@ def _statements(folder: str) -> dict[str, str]:
         for file in files
         if file.name.endswith(".sql")
     }
-
-
-def _with_views(sql: str, views: dict[str, str]) -> str:
-    used = [
-        f"{name} AS (\n{_with_views(view, views)})"
-        for name, view in views.items()
-        if re.search(rf"\b{name}\b", sql)
-    ]
-    return f"WITH {', '.join(used)}\nSELECT * FROM (\n{sql})\n" if used else sql

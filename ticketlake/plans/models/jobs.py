@@ -41,7 +41,7 @@ def learned_client_segments(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def learned_request_themes(spark: SparkSession, tables: str) -> DataFrame:
-    """Recurring themes in the requests, finer than the five ticket types."""
+    """The recurring phrases of each ticket type, as candidates for finer categories."""
     return themes.find_themes(read_table(spark, tables, "lake_rows"))
 
 

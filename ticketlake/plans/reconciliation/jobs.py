@@ -7,7 +7,6 @@ from ticketlake.operators import reconciliation
 from ticketlake.operators.audits import latest_audits
 from ticketlake.plans.defaults import data_folder
 from ticketlake.sources.tables import read_table, read_tables, stream_table
-from ticketlake.streaming.control import await_batch, stop_cleanly
 from ticketlake.streaming.monitor import Monitor
 
 
@@ -30,9 +29,7 @@ def reconcile_continuously(
         stream_table(spark, tables, "audit_saves"),
         stream_table(spark, tables, "lake_rows"),
     )
-    await_batch(running)
-    stop_cleanly(running)
-    return monitor.reports.read_last().drop("audit_time", "lake_state")
+    return monitor.finish(running).drop("audit_time", "lake_state")
 
 
 def verdict_history(spark: SparkSession, tables: str) -> DataFrame:

@@ -29,19 +29,22 @@ def stream_instalments(
     """A table's stream at two moments: with only its older half there, and with all of it.
 
     A query that ran on the first resumes from its checkpoint on the second. Nothing is copied:
-    each half is a source over the table's own files, and the later one lists none at first. The
-    time that divides them is kept in the file ``marker``, so that it holds across restarts.
+    each half is a source over the table's own files, and the newer one lists none at first. The
+    time that divides them is kept in the file ``marker``. Once that exists nothing is held back
+    any more, since a batch that is replayed has to find all its files.
     """
     kept = Location(spark, marker)
+    held_back = {}
     if not kept.exists():
         kept.write_text(*_ends(read_table(spark, tables, name), time, 2))
+        held_back = {"pathGlobFilter": _NO_FILE}
     is_older = F.col(time) <= time_literal(kept.read_text())
 
-    def with_newer_half(**listing: str) -> DataFrame:
+    def both_halves(**listing: str) -> DataFrame:
         older = stream_table(spark, tables, name).where(is_older)
         return older.unionByName(stream_table(spark, tables, name, **listing).where(~is_older))
 
-    return with_newer_half(pathGlobFilter=_NO_FILE), with_newer_half()
+    return both_halves(**held_back), both_halves()
 
 
 def _ends(rows: DataFrame, time: str, count: int) -> list[str]:

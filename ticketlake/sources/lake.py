@@ -32,8 +32,12 @@ def count_lake(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
     if not Location(spark, path).exists():
         return MISSING, nothing
     try:
-        rows = read_lake(spark, path).fillna(SINGLE_FEED_ID, "feed_id")
-        return AVAILABLE, materialize(row_counts(rows))
+        rows = read_lake(spark, path)
+    except (Py4JJavaError, PySparkException) as error:
+        _log.warning("the commit log of the lake at %s can't be read: %s", path, error)
+        return UNREADABLE, nothing
+    try:
+        return AVAILABLE, materialize(row_counts(rows.fillna(SINGLE_FEED_ID, "feed_id")))
     except (Py4JJavaError, PySparkException) as error:
         if "FAILED_READ_FILE" not in str(error):
             raise

@@ -42,10 +42,12 @@ def run_until(query: StreamingQuery, stop: threading.Event) -> None:
     _log.info("query %s ended cleanly", query.id)
 
 
-def await_batch(query: StreamingQuery) -> None:
-    """Block until the query has finished a micro-batch since it was started."""
-    while _last_trigger(query) is None and not query.awaitTermination(_POLL_SECONDS):
-        pass
+def await_batch(query: StreamingQuery, after: int = -1) -> None:
+    """Block until the query has finished a trigger with a batch number above ``after``."""
+    while not query.awaitTermination(_POLL_SECONDS):
+        progress = query.lastProgress
+        if progress and progress["batchId"] > after:
+            return
 
 
 def _last_trigger(query: StreamingQuery) -> str | None:

@@ -20,7 +20,8 @@ from ticketlake.sources.lake import count_lake
 from ticketlake.sources.scratch import materialize
 from ticketlake.sources.stored import AppendTable
 from ticketlake.sources.tables import stream_parquet
-from ticketlake.streaming.sinks import write_batches
+from ticketlake.streaming.control import await_batch, stop_cleanly
+from ticketlake.streaming.sinks import last_planned, write_batches
 
 _REPORT_SCHEMA = (
     "feed_id bigint, confirmed bigint, stored bigint, lag bigint, status string, "
@@ -61,6 +62,7 @@ class Monitor:
         self.reports = AppendTable(spark, f"{path}/reports", _REPORT_SCHEMA)
         self._spark = spark
         self._checkpoint = f"{path}/checkpoint"
+        self._last_old_batch = last_planned(spark, self._checkpoint)
         self._trigger = f"{seconds} seconds"
         self._audit_every = audit_every
         self._on_report = on_report
@@ -110,6 +112,12 @@ class Monitor:
         )
         return self._start(tallies, make_report, "complete")
 
+    def finish(self, query: StreamingQuery) -> DataFrame:
+        """Stop once a report covers all that had arrived at the start, and return the last one."""
+        await_batch(query, after=self._last_old_batch)
+        stop_cleanly(query)
+        return self.reports.read_last()
+
     def _start(
         self, tallies: DataFrame, make_report: Callable[[DataFrame], DataFrame], mode: str
     ) -> StreamingQuery:

@@ -90,6 +90,11 @@ def keep_current(
     return write_batches(aggregate, table, table.upsert, checkpoint, trigger, "update")
 
 
+def last_planned(spark: SparkSession, checkpoint: str) -> int:
+    """The last batch whose input is fixed, -1 if there is none. A restart may replay it."""
+    return _last_number(Location(spark, checkpoint) / "offsets")
+
+
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str | None
 ) -> StreamingQuery:
