@@ -11,7 +11,9 @@ from datetime import timedelta
 from tests.support import at, ticket
 from ticketlake.model import PRIORITIES, TICKET_TYPES
 
-_FEEDS = [1, 1, 1, 1, 2, 2, 3, 9]
+# Feed 9 is busy but not expected. The rare feeds have a row or two in some tables, none in others.
+_BUSY_FEEDS = [1, 1, 1, 1, 2, 2, 3, 9]
+_RARE_FEEDS = range(100, 200)
 _ODD_TYPES = [
     None,
     "",
@@ -48,6 +50,7 @@ _REQUESTS = [
     'Un "remboursement" d\'urgence \\ 故障故障 🙂',
     "journal " * 3_000 + "remboursement",
 ]
+_ODD_KEYS = [None, b"", b"01000", b"\xff", b"\x01"]
 _ODD_VALUES = [
     None,
     b"",
@@ -89,15 +92,17 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     draw = _Draw(seed)
     messages = draw.messages()
     files = draw.files()
+    expected = [(1, 60, 7), (2, None, None), (3, 86_400, 30), (4, 10, 1)]
+    expected += [(feed, 60, 10) for feed in _RARE_FEEDS[::2]]
     return {
         "feeds": [
             {"feed_id": feed, "topic": f"t{feed}", "trigger_seconds": every, "retention_days": days}
-            for feed, every, days in [(1, 60, 7), (2, None, None), (3, 86_400, 30), (4, 10, 1)]
+            for feed, every, days in expected
         ],
         "outbox_tickets": draw.with_repeats([draw.entry(number) for number in range(120)]),
         "publisher_runs": [draw.run(number) for number in range(60)],
-        "deliveries": draw.with_repeats([draw.delivery(number) for number in range(500)]),
-        "audit_saves": [draw.save(number) for number in range(150)],
+        "deliveries": draw.with_repeats([draw.delivery(number) for number in range(600)]),
+        "audit_saves": [draw.save(number) for number in range(300)],
         "topic_messages": messages,
         "lake_files": files,
         "lake_rows": draw.lake_rows(files, messages),
@@ -109,6 +114,9 @@ class _Draw(random.Random):
     def mostly(self, usual, *odd, chance=0.2):
         return self.choice(odd) if self.random() < chance else usual
 
+    def feed(self, busy=_BUSY_FEEDS):
+        return self.mostly(self.choice(busy), *_RARE_FEEDS)
+
     def time(self):
         day = self.choice([-8, -7, -1, 0, 0, 0, 0, 1, 2, 7])
         minutes = 10 * self.choice([*range(6, 22), 78, 84, 90])
@@ -134,7 +142,7 @@ class _Draw(random.Random):
 
     def entry(self, number):
         created_at = self.mostly(self.time(), None)
-        place = {"entry_id": number, "feed_id": self.choice(_FEEDS), "queued_at": self.time()}
+        place = {"entry_id": number, "feed_id": self.feed(), "queued_at": self.time()}
         return place | self.ticket() | {"created_at": created_at}
 
     def run(self, number):
@@ -142,7 +150,7 @@ class _Draw(random.Random):
         length = timedelta(minutes=10 * self.randrange(-1, 4))
         return {
             "run_id": number,
-            "feed_id": self.choice(_FEEDS),
+            "feed_id": self.feed(),
             "started_at": started_at,
             "ended_at": self.mostly(started_at + length, None, chance=0.05),
             "end_reason": self.choice(["stopped", "stopped", "crashed", "no_broker", None]),
@@ -152,7 +160,7 @@ class _Draw(random.Random):
         sent_at = self.time()
         return {
             "delivery_id": number,
-            "feed_id": self.choice(_FEEDS),
+            "feed_id": self.feed(),
             "run_id": self.randrange(10, 70),
             "ticket_id": self.ticket()["ticket_id"],
             "sent_at": sent_at,
@@ -168,18 +176,18 @@ class _Draw(random.Random):
         metrics = {"sent_attempts": confirmed + 2, "confirmed": confirmed, "errors": 1}
         audit = {"last_update": saved_at.isoformat(), "metrics": metrics | {"start_time": "then"}}
         body = self.mostly(json.dumps(audit, indent=4), *_ODD_BODIES, chance=0.45)
-        feed = self.choice(_FEEDS)
+        feed = self.feed()
         return {"save_id": number, "feed_id": feed, "saved_at": saved_at, "body": body}
 
     def messages(self):
-        places = {(self.choice(_FEEDS), self.randrange(2), self.offset() + 5) for _ in range(700)}
+        places = {(self.feed(), self.randrange(2), self.offset() + 5) for _ in range(850)}
         repeated = self.ticket() | {"ticket_id": "a"}
         rows = []
         for feed, partition, offset in sorted(places):
             held = self.mostly(self.ticket(), repeated)
             usual = json.dumps(held, ensure_ascii=self.random() < 0.5).encode()
             value = self.mostly(usual, *_ODD_VALUES)
-            key = self.mostly(str(held["client_id"]).encode(), None, b"", b"01000", b"\xff", b"\x01")
+            key = self.mostly(str(held["client_id"]).encode(), *_ODD_KEYS)
             position = {"feed_id": feed, "partition_no": partition, "msg_offset": offset}
             content = {"msg_time": self.time(), "msg_key": key, "msg_value": value}
             rows.append(position | content | {"ticket": held if value is usual else {}})
@@ -193,7 +201,7 @@ class _Draw(random.Random):
             rows.append(
                 {
                     "file_id": number,
-                    "feed_id": self.choice(_FEEDS[:-2]),
+                    "feed_id": self.feed(_BUSY_FEEDS[:-2]),
                     "batch_no": self.mostly(self.randrange(60), None),
                     "partition_no": self.mostly(self.randrange(2), None, 7, chance=0.1),
                     "from_offset": self.mostly(first, None, chance=0.05),
@@ -207,7 +215,7 @@ class _Draw(random.Random):
         return rows
 
     def lake_rows(self, files, messages):
-        held = [(self.choice(_FEEDS), self.randrange(100, 200), self.ticket()) for _ in range(300)]
+        held = [(self.feed(), self.randrange(100, 200), self.ticket()) for _ in range(300)]
         for file in files:
             wanted = range(file["from_offset"] or 0, file["until_offset"] or 0)
             held += [

@@ -5,7 +5,7 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import session_settings, write_tables
-from ticketlake.operators.skew import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
+from ticketlake.limits import BROADCAST_BYTES, TASK_ROWS
 from ticketlake.session import build_session
 from ticketlake.settings import Settings
 
@@ -55,7 +55,7 @@ def deployment(tmp_path) -> Settings:
 
 @pytest.fixture
 def fixed_plans(spark):
-    """Keep Spark from broadcasting or merging small inputs, so that plans are those of large ones."""
+    """Keep Spark from broadcasting or merging small inputs, to get the plans of large ones."""
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, settings):
         yield
@@ -64,7 +64,7 @@ def fixed_plans(spark):
 @pytest.fixture
 def tiny_slices(spark):
     """Treat groups of a few rows as hot, so that small inputs take the paths meant for skew."""
-    with session_settings(spark, {TASK_ROWS_SETTING: "5", BROADCAST_BYTES_SETTING: "0"}):
+    with session_settings(spark, {TASK_ROWS.setting: "5", BROADCAST_BYTES.setting: "0"}):
         yield
 
 

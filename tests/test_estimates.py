@@ -3,7 +3,7 @@
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -73,6 +73,14 @@ def test_quantiles_are_real_latencies_near_their_rank(spark, tables):
             assert first - slack <= share * count <= last + slack
 
 
+def test_a_latency_of_centuries_keeps_its_last_microsecond(spark, tmp_path):
+    created_at = datetime(1, 1, 1, microsecond=1)
+    tables = write_tables(tmp_path, lake_rows=[lake_row(1, creation_date=created_at.isoformat())])
+    expected = (at(hours=1) - created_at) // timedelta(microseconds=1)
+    assert rows_of(jobs.approx_latency_quantiles(spark, tables), "p50_us") == [(expected,)]
+
+
+@pytest.mark.usefixtures("fixed_plans")
 def test_heavy_keys_are_all_found_and_light_ones_never(spark, tables):
     keys = [row["msg_key"] for row in table_rows(tables, "topic_messages")]
     exact = Counter(key.hex().upper() for key in keys if key)

@@ -114,7 +114,8 @@ def test_json_values_are_told_apart_by_kind(spark):
         )
 
     cases = {
-        '{"a": "7", "b": 7, "c": 7.0, "d": 7e2}': ["a string", "b integer", "c decimal", "d decimal"],
+        '{"a": "7", "b": 7}': ["a string", "b integer"],
+        '{"a": 7.0, "b": 7e2}': ["a decimal", "b decimal"],
         '{"a": "true", "b": true, "c": null}': ["a string", "b boolean", "c null"],
         '{"a": "[", "b": [1], "c": {"d": 1}}': ["a string", "b array", "c object"],
         '{"a": 1, "b12": -123456789012345678901234567890, "a": ""}': ["b12 integer", "a string"],

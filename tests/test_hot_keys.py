@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of, session_settings
+from ticketlake.limits import BROADCAST_BYTES
 from ticketlake.operators import ordering
 from ticketlake.operators.components import connected_components
 from ticketlake.operators.ordering import Ordering
-from ticketlake.operators.skew import BROADCAST_BYTES_SETTING, lookup, salted_join
+from ticketlake.operators.skew import lookup, salted_join
 
 pytestmark = pytest.mark.usefixtures("tiny_slices", "fixed_plans")
 
@@ -92,7 +93,7 @@ def test_a_salted_join_spreads_a_hot_key(spark, skewed):
 @pytest.mark.parametrize(("limit", "is_broadcast"), [("200000", True), ("50000", False)])
 def test_a_lookup_broadcasts_only_a_table_within_the_limit(spark, skewed, limit, is_broadcast):
     table = spark.range(1_000).select(F.col("id").alias("key"), F.lit("x" * 100).alias("value"))
-    with session_settings(spark, {BROADCAST_BYTES_SETTING: limit}):
+    with session_settings(spark, {BROADCAST_BYTES.setting: limit}):
         joined = lookup(skewed, table, ["key"], "id")
     assert ("BroadcastExchange" in plan_of(joined)) == is_broadcast
     assert joined.where(F.col("value").isNotNull()).count() == _ROWS

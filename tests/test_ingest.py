@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import add_rows, at, message, rows_of, ticket, write_tables
+from tests.support import add_rows, at, message, rows_of, session_settings, ticket, write_tables
+from ticketlake.limits import BATCH_BYTES
 from ticketlake.sources.lake import read_lake
 from ticketlake.sources.tables import read_table, stream_table
 from ticketlake.streaming import ingest
@@ -60,6 +61,14 @@ def test_each_micro_batch_has_one_stamp_that_restarts_keep(bench):
     assert later == first
 
 
+def test_a_large_backlog_is_taken_in_several_batches(spark, bench):
+    for offset in range(3):
+        bench.send(offset)
+    with session_settings(spark, {BATCH_BYTES.setting: "1"}):
+        bench.ingest()
+    assert len(set(bench.stamps().values())) == 3
+
+
 def test_files_of_an_unfinished_batch_stay_out_of_the_lake(bench):
     bench.send(0, 1)
     bench.ingest()

@@ -120,7 +120,8 @@ def test_repairs_undo_the_damage_once_and_invent_no_ticket(spark, tmp_path):
         (None, sound | {"ticket_id": None}, {}),
         (None, sound | {"client_id": None}, {"msg_key": b"99999999999"}),
     ]
-    messages = [message(n, value, **rest) for n, (_, value, rest) in enumerate(repairable + left_alone)]
+    sent = repairable + left_alone
+    messages = [message(n, value, **changes) for n, (_, value, changes) in enumerate(sent)]
     tables = write_tables(tmp_path, topic_messages=messages)
 
     expected = [(n, repairs, *sound.values()) for n, (repairs, *_) in enumerate(repairable)]

@@ -138,10 +138,8 @@ def test_the_latest_save_wins_over_one_that_arrives_later(spark, tmp_path):
         place = {"save_id": number, "feed_id": 1, "saved_at": at(minutes=number)}
         return place | {"body": audit_body(confirmed)}
 
-    tables = write_tables(tmp_path, audit_saves=[save(2, 1)])
-    feeds = frame(spark, "feeds", [{"feed_id": 1}])
-    streams = [stream_table(spark, tables, name) for name in ("audit_saves", "lake_rows")]
-    with _watching(spark, tmp_path, lambda it: it.follow_tables(feeds, *streams)) as await_report:
+    tables = write_tables(tmp_path, feeds=[{"feed_id": 1}], audit_saves=[save(2, 1)])
+    with _watching(spark, tmp_path, lambda it: it.follow_tables(tables)) as await_report:
         await_report(1, 0, "LAGGING")
         await_report(1, 0, "LAGGING")
         add_rows(tmp_path, "audit_saves", [save(1, 50)])

@@ -55,10 +55,11 @@ def test_filters_reach_the_scan(spark, tiny):
 
 
 def test_totals_over_all_feeds_do_not_pass_through_one_task(spark, tiny):
-    running_windows = re.findall(r"Window \[.*currentrow.*", plan_of(JOBS["running_progress"](spark, tiny)))
-    assert running_windows
-    assert all(re.search(r"windowspecdefinition\((_slice|feed_id)#", w) for w in running_windows)
+    windows = re.findall(r"Window \[.*currentrow.*", plan_of(JOBS["running_progress"](spark, tiny)))
+    assert windows
+    assert all(re.search(r"windowspecdefinition\((_slice|feed_id)#", each) for each in windows)
 
 
 def test_a_top_list_is_cut_before_its_shuffle(spark, tiny):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(JOBS["top_clients_per_team"](spark, tiny)))
+    plan = plan_of(JOBS["top_clients_per_team"](spark, tiny))
+    assert re.search("WindowGroupLimit.*Partial", plan)

@@ -44,8 +44,8 @@ def test_an_interrupted_write_leaves_the_earlier_table(spark, tmp_path):
 
 def test_upserts_give_each_keys_last_row_through_folds(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], fold_after=3)
-    expected = {}
-    for version, (start, end) in enumerate([(0, 9), (2, 5), (4, 6), (8, 12), (0, 0), (3, 9), (0, 1)]):
+    expected, changed_ids = {}, [(0, 9), (2, 5), (4, 6), (8, 12), (0, 0), (3, 9), (0, 1)]
+    for version, (start, end) in enumerate(changed_ids):
         table.upsert(_rows(spark, start, end, version))
         expected |= dict.fromkeys(range(start, end), version)
         assert rows_of(table.read()) == sorted(expected.items())

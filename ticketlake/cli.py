@@ -20,7 +20,7 @@ from ticketlake.plans.catalog import all_jobs, jobs_of, subjects
 from ticketlake.session import build_session
 from ticketlake.settings import REPORT_SECONDS, Settings
 from ticketlake.sources.audits import read_audits
-from ticketlake.sources.tables import SCHEMAS, read_table, stream_parquet, stream_table
+from ticketlake.sources.tables import SCHEMAS, stream_parquet
 from ticketlake.sources.topics import Topic, open_topic
 from ticketlake.streaming import ingest, live
 from ticketlake.streaming.chain import run_chain
@@ -109,9 +109,7 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
 
     with _stop_signal() as stop:
         if args.tables:
-            feeds = read_table(spark, args.tables, "feeds")
-            streams = (stream_table(spark, args.tables, n) for n in ("audit_saves", "lake_rows"))
-            query = monitor("tables").follow_tables(feeds, *streams)
+            query = monitor("tables").follow_tables(args.tables)
         elif args.incremental:
             query = monitor("incremental").follow_lake(*_sides(spark, args))
         else:

@@ -1,7 +1,6 @@
 """Repairing a lake from the messages that its topic still holds."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ticketlake.functions.tickets import support_team
 from ticketlake.functions.times import utc_now

@@ -32,7 +32,8 @@ class CurrentTickets:
         changes = _newest(shape_tickets(outbox), "queued_at", "entry_id")
         offered = changes.select(*_KEYS, F.struct(*_VERSION).alias("offered"))
         stored = self.read().select(*_KEYS, F.struct(*_VERSION).alias("stored"), "action")
-        was_applied = F.col("action").isin("inserted", "updated") & F.equal_null("offered", "stored")
+        is_from_outbox = F.col("action").isin("inserted", "updated")
+        was_applied = is_from_outbox & F.equal_null("offered", "stored")
         action = (
             F.when(F.col("stored").isNull(), "inserted")
             .when(F.col("offered.version_at") > F.col("stored.version_at"), "updated")

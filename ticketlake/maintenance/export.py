@@ -104,7 +104,7 @@ def _describe(pieces: DataFrame, is_committed: Column) -> DataFrame:
         F.min("msg_offset").alias("from_offset"),
         (F.max("msg_offset") + 1).alias("until_offset"),
         as_utc(F.min("file_modification_time")).alias("written_at"),
-        F.round(F.sum("row_bytes")).alias("size_bytes"),
+        F.ceil(F.sum("row_bytes")).alias("size_bytes"),
         is_committed.alias("is_committed"),
         F.lit(True).alias("is_readable"),
     )

@@ -102,13 +102,10 @@ def as_restored(audits: DataFrame) -> DataFrame:
     return audits.where("is_object").fillna(0, COUNTERS)
 
 
-def add_counters(saved: DataFrame, added: DataFrame, clock: Column, how: str) -> DataFrame:
-    """Add new counts to saved counters. A feed without saved ones starts at ``clock``.
-
-    ``how`` is ``"full"`` for all feeds, or ``"right"`` for those with new counts.
-    """
+def add_counters(saved: DataFrame, added: DataFrame, clock: Column) -> DataFrame:
+    """The counters of the feeds in ``added``. A feed without saved ones starts at ``clock``."""
     added = added.withColumnsRenamed({name: f"added_{name}" for name in COUNTERS})
-    joined = saved.withColumn("restored", F.lit(True)).join(added, "feed_id", how)
+    joined = added.join(saved.withColumn("restored", F.lit(True)), "feed_id", "left")
     return joined.select(
         "feed_id",
         F.col("restored").isNotNull().alias("restored"),
@@ -119,7 +116,8 @@ def add_counters(saved: DataFrame, added: DataFrame, clock: Column, how: str) ->
 
 def resume(saves: DataFrame, deliveries: DataFrame, clock: Column) -> DataFrame:
     """Each feed's saved counters plus the deliveries logged after the save."""
-    saved = materialize(as_restored(latest_audits(saves)))
+    latest = materialize(latest_audits(saves))
+    saved = as_restored(latest)
     logged = lookup(deliveries, saved.select("feed_id", "saved_at"), ["feed_id"], "delivery_id")
 
     def unsaved(time: str) -> Column:
@@ -133,10 +131,11 @@ def resume(saves: DataFrame, deliveries: DataFrame, clock: Column) -> DataFrame:
     recent = logged.where(unsaved("sent_at") | unsaved("answered_at")).withColumns(counts_as)
     added = (
         attempts(recent, "feed_id", *COUNTERS)
+        .unionByName(latest.select("feed_id"), allowMissingColumns=True)
         .groupBy("feed_id")
         .agg(*(F.count_if(name).alias(name) for name in COUNTERS))
     )
-    return add_counters(saved, added, clock, "full")
+    return add_counters(saved, added, clock)
 
 
 def snapshots(deliveries: DataFrame, runs: DataFrame, every: int = AUDIT_EVERY) -> DataFrame:

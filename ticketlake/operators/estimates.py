@@ -1,4 +1,8 @@
-"""Quick answers from small summaries, with known error bounds."""
+"""Quick answers from small summaries, with known error bounds.
+
+Every task fills sketches of a fixed size. A large table has too many tasks for one to merge them
+all, so they are merged in two levels: first within bundles of tasks, then across the bundles.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,20 +17,29 @@ TICKET_DIGEST_SCHEMA = "digest bigint"
 
 # 2**14 registers take 8 KB and have a standard error of 0.8 percent.
 _SKETCH_BITS = 14
-# Ranks are off by at most one part in this many.
-_QUANTILE_ACCURACY = 2_000
+# With this size a quantile sketch is off by less than 0.1 percent in rank, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 4_000
 # Counts are off by less than 0.1 percent of all keys with this many counters.
 _TRACKED_KEYS = 3_000
+_BUNDLES = 512
 
 
 def daily_sketches(lake: DataFrame) -> DataFrame:
     """Each processing day's row count and HyperLogLog sketches of its tickets and clients."""
     # A sketch ignores empty text, so ticket ids go in as hashes.
     ticket = F.when(F.col("ticket_id").isNotNull(), F.xxhash64("ticket_id"))
-    return lake.groupBy(F.col("last_processed_at").cast("date").alias("day")).agg(
-        F.count("*").alias("row_count"),
-        F.hll_sketch_agg(ticket, _SKETCH_BITS).alias("tickets"),
-        F.hll_sketch_agg("client_id", _SKETCH_BITS).alias("clients"),
+    return (
+        lake.groupBy(F.col("last_processed_at").cast("date").alias("day"), _bundle())
+        .agg(
+            F.count("*").alias("row_count"),
+            F.hll_sketch_agg(ticket, _SKETCH_BITS).alias("tickets"),
+            F.hll_sketch_agg("client_id", _SKETCH_BITS).alias("clients"),
+        )
+        .groupBy("day")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            *(F.hll_union_agg(name).alias(name) for name in ("tickets", "clients")),
+        )
     )
 
 
@@ -55,30 +68,45 @@ def distinct_by_period(sketches: DataFrame) -> DataFrame:
 
 def latency_quantiles(lake: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Each team's approximate percentiles of the time from creation to storage."""
-    quantiles = F.percentile_approx("latency_us", [p / 100 for p in percents], _QUANTILE_ACCURACY)
+    quantiles = (
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100)).alias(f"p{percent}_us")
+        for percent in percents
+    )
     return (
         lake.select(support_team(), latency_us())
-        .groupBy("support_team")
+        .groupBy("support_team", _bundle())
         .agg(
             F.count("latency_us").alias("row_count"),
-            *(quantiles[place].alias(f"p{percent}_us") for place, percent in enumerate(percents)),
+            F.kll_sketch_agg_bigint("latency_us", _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
         .where(F.col("row_count") > 0)
+        .groupBy("support_team")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        .select("support_team", "row_count", *quantiles)
     )
 
 
 def heavy_keys(messages: DataFrame, min_share: float = 0.0075) -> DataFrame:
     """The keys estimated to be on at least ``min_share`` of the keyed messages.
 
-    Each task fills one frequent-items sketch of fixed size, and no key is shuffled. The default
-    share finds every key above 1 percent and none below half of that.
+    Only frequent-items sketches are shuffled, never the keys. The default share finds every key
+    above 1 percent and none below half of that.
     """
-    most = F.lit(int(1 / min_share) + 1)
-    frequent = F.call_function("approx_top_k", F.hex("msg_key"), most, F.lit(_TRACKED_KEYS))
+    size, most = F.lit(_TRACKED_KEYS), F.lit(int(1 / min_share) + 1)
+    sketch = F.call_function("approx_top_k_accumulate", F.hex("msg_key"), size)
+    merged = F.call_function("approx_top_k_combine", "sketch", size)
+    frequent = F.call_function("approx_top_k_estimate", "sketch", most)
     return (
         messages.where(has_key())
-        .agg(frequent.alias("frequent"), F.count("*").alias("keyed_messages"))
-        .select(F.inline("frequent").alias("key_hex", "message_estimate"), "keyed_messages")
+        .groupBy(_bundle())
+        .agg(sketch.alias("sketch"), F.count("*").alias("count"))
+        # Without a key, tasks that have no rows would also merge, and Spark fails on those.
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("count").alias("keyed_messages"))
+        .select(F.inline(frequent).alias("key_hex", "message_estimate"), "keyed_messages")
         .where(F.col("message_estimate") >= min_share * F.col("keyed_messages"))
     )
 
@@ -100,5 +128,9 @@ def surely_missing(deliveries: DataFrame, digests: DataFrame) -> DataFrame:
     return attempts(absent, "feed_id", "ticket_id", "sent_at")
 
 
+def _bundle() -> Column:
+    return (F.spark_partition_id() % _BUNDLES).alias("bundle")
+
+
 def _digest() -> Column:
     return F.xxhash64("feed_id", "ticket_id").alias("digest")

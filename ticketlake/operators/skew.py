@@ -14,13 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketlake.limits import BROADCAST_BYTES, TASK_ROWS
 from ticketlake.sources.scratch import materialize
 
-# Session settings: the rows that one task may always be given, and the most bytes to broadcast.
-TASK_ROWS_SETTING = "spark.ticketlake.minTaskRows"
-BROADCAST_BYTES_SETTING = "spark.ticketlake.maxBroadcastBytes"
-_DEFAULTS = {TASK_ROWS_SETTING: 200_000, BROADCAST_BYTES_SETTING: 32 * 1024 * 1024}
-
 # A hot key is split into pieces this many times smaller than a task, which evens out the load.
 SLICES_PER_TASK = 4
 _SAMPLES_PER_TASK = 400
@@ -55,7 +51,7 @@ def sample_tasks(rows: DataFrame, min_task_rows: int | None = None) -> Sample |
     The sample's size follows from the number of shuffle partitions, not from the table's size.
     """
     total = rows.count()
-    needed = math.ceil(total / (min_task_rows or _setting(rows, TASK_ROWS_SETTING)))
+    needed = math.ceil(total / (min_task_rows or TASK_ROWS.of(rows.sparkSession)))
     tasks = min(needed, shuffle_partitions(rows))
     if tasks < 2:
         return None
@@ -74,12 +70,12 @@ def lookup(
     """Join ``rows`` to a flat ``table`` with one row per key, which is often small.
 
     The table is measured, and broadcast only if it is within the limit. Otherwise this is a
-    ``salted_join``. A stream can't be sampled, so its hot keys are salted only if it has a ``like``.
+    ``salted_join``. A stream can't be sampled, so it is salted only if it has a ``like``.
     """
     sample = _sample_keys(rows, like, on)
     if sample is not None or rows.isStreaming:
         table = materialize(table)
-        if _bytes_in_memory(table) <= _setting(rows, BROADCAST_BYTES_SETTING):
+        if _bytes_in_memory(table) <= BROADCAST_BYTES.of(rows.sparkSession):
             return rows.join(F.broadcast(table), list(on), how)
     return _join(rows, table, on, spread_by, how, sample)
 
@@ -133,7 +129,3 @@ def _bytes_in_memory(table: DataFrame) -> int:
     texts = [F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary")]
     row_bytes = sum(map(F.zeroifnull, texts), F.lit(_FIELD_BYTES * len(table.columns)))
     return table.select(F.zeroifnull(F.sum(row_bytes))).first()[0]
-
-
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))

@@ -12,7 +12,11 @@ from ticketlake.sources.tables import read_table, read_tables
 
 
 def delivery_counters(spark: SparkSession, tables: str, data_dir: str | None = None) -> DataFrame:
-    """Rewrite each feed's audit from the delivery log."""
+    """Rewrite each feed's audit from the delivery log.
+
+    This mends audits that crashes left behind. The result is the JSON documents read back, with the
+    attempts that are still ``pending``.
+    """
     stored = AuditTable(spark, deployment(spark, data_dir).audit_path)
     stored.save(feed_counters(read_table(spark, tables, "deliveries")))
     pending = (F.col("sent_attempts") - F.col("confirmed") - F.col("errors")).alias("pending")
@@ -20,14 +24,22 @@ def delivery_counters(spark: SparkSession, tables: str, data_dir: str | None = N
 
 
 def resume_counters(spark: SparkSession, tables: str, clock: str = RESTART_CLOCK) -> DataFrame:
-    """Each saved audit, brought up to date with the deliveries logged since."""
+    """Each saved audit, brought up to date with the deliveries logged since.
+
+    A feed is ``restored`` if its latest save is a JSON object. Any other is counted from zero and
+    gets ``clock`` as its start time.
+    """
     return audits.resume(*read_tables(spark, tables, "audit_saves", "deliveries"), F.lit(clock))
 
 
 def audit_snapshots(
     spark: SparkSession, tables: str, data_dir: str | None = None, audit_every: int = AUDIT_EVERY
 ) -> DataFrame:
-    """Write the audit history that the delivery log implies."""
+    """Write the audit history that the delivery log implies.
+
+    There is a ``periodic`` snapshot at every ``audit_every``-th confirmation of a feed, and a
+    ``run_end`` one at the last send of each run that stopped cleanly.
+    """
     deliveries, runs = read_tables(spark, tables, "deliveries", "publisher_runs")
     snapshots = audits.snapshots(deliveries, runs, audit_every)
     path = f"{data_folder(spark, data_dir)}/audit_history"
@@ -35,21 +47,36 @@ def audit_snapshots(
 
 
 def audit_read_states(spark: SparkSession, tables: str) -> DataFrame:
-    """What the monitor makes of every collected audit document, damaged ones included."""
+    """What the monitor makes of every collected audit document, damaged ones included.
+
+    A document without a text ``last_update`` and an integer ``metrics.confirmed`` is ``UNREADABLE``
+    and counts as zero.
+    """
     parsed = audits.parse_bodies(read_table(spark, tables, "audit_saves"))
     return audits.as_monitored(parsed, "save_id", "feed_id")
 
 
 def latest_readable_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Each feed's newest usable audit, so that a half-written file doesn't zero its count."""
+    """Each feed's newest usable audit, so that a half-written file doesn't zero its count.
+
+    ``skipped_saves`` counts the unreadable saves that came after it.
+    """
     return audits.latest_readable(*read_tables(spark, tables, "feeds", "audit_saves"))
 
 
 def audit_drift(spark: SparkSession, tables: str) -> DataFrame:
-    """How far each audit had fallen behind the delivery log, as it does after a crash."""
+    """How far each audit had fallen behind the delivery log, as it does after a crash.
+
+    ``drift`` is the confirmations logged by the time of a readable save minus those that it holds,
+    and ``drift_change`` its growth since the save before.
+    """
     return audits.drift(*read_tables(spark, tables, "audit_saves", "deliveries"))
 
 
 def audit_counter_resets(spark: SparkSession, tables: str) -> DataFrame:
-    """Audits that started again from zero, and the confirmed total that they should show."""
+    """Audits that started again from zero, and the confirmed total that they should show.
+
+    A reset is a readable save with a lower count than the one before. ``corrected_confirmed`` adds
+    back the count that each one lost.
+    """
     return audits.counter_resets(read_table(spark, tables, "audit_saves"))

@@ -11,7 +11,11 @@ from ticketlake.sources.tables import read_table
 def approx_distinct_counts(
     spark: SparkSession, tables: str, data_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch per day, and estimate distinct tickets and clients from the sketches."""
+    """Store a sketch per day, and estimate distinct tickets and clients from the sketches.
+
+    There is a row for every day, every week and the whole lake. Estimates have a standard error of
+    about one percent.
+    """
     path = f"{data_folder(spark, data_dir)}/daily_sketches"
     sketches = KeyedTable(spark, path, estimates.DAILY_SKETCH_SCHEMA, ["day"])
     sketches.upsert(estimates.daily_sketches(read_table(spark, tables, "lake_rows")))
@@ -19,19 +23,29 @@ def approx_distinct_counts(
 
 
 def approx_latency_quantiles(spark: SparkSession, tables: str) -> DataFrame:
-    """Each team's latency percentiles over the whole lake, in one pass."""
+    """Each team's latency percentiles over the whole lake, in one pass.
+
+    Each is a latency that occurs, in microseconds, within half a percent of the exact rank.
+    """
     return estimates.latency_quantiles(read_table(spark, tables, "lake_rows"))
 
 
 def approx_heavy_keys(spark: SparkSession, tables: str) -> DataFrame:
-    """The clients that flood the topics, found from the message keys in bounded memory."""
+    """The clients that flood the topics, found from the message keys in bounded memory.
+
+    Every key on at least one percent of the keyed messages is listed, and none on under half of
+    that.
+    """
     return estimates.heavy_keys(read_table(spark, tables, "topic_messages"))
 
 
 def approx_missing_tickets(
     spark: SparkSession, tables: str, data_dir: str | None = None
 ) -> DataFrame:
-    """Screen the confirmed tickets against a digest of the lake, without false alarms."""
+    """Screen the confirmed tickets against a digest of the lake, without false alarms.
+
+    The digest has eight bytes per ticket. Every listed delivery is truly missing from the lake.
+    """
     path = f"{data_folder(spark, data_dir)}/ticket_digests"
     digests = SnapshotTable(spark, path, estimates.TICKET_DIGEST_SCHEMA)
     digests.replace(estimates.ticket_digests(read_table(spark, tables, "lake_rows")))

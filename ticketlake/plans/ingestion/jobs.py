@@ -19,12 +19,20 @@ _ROUTED = (*POSITION, "ticket_id", "client_id", "support_team")
 
 
 def message_decode(spark: SparkSession, tables: str) -> DataFrame:
-    """Every retained message as a typed ticket, with its position in the topic."""
+    """Every retained message as a typed ticket, with its position in the topic.
+
+    No message is dropped: one that isn't a JSON object gives six nulls.
+    """
     return decode(read_table(spark, tables, "topic_messages")).select(*POSITION, *TICKET_FIELDS)
 
 
 def ingest_tickets(spark: SparkSession, tables: str, data_dir: str | None = None) -> DataFrame:
-    """Stream the topic into a lake of routed, stamped tickets."""
+    """Stream the topic into a lake of routed, stamped tickets.
+
+    The result is the committed lake, with one row per message, repeated and undecodable ones
+    included. This runs to the topic's end; ``start_ingest`` and ``ticketlake ingest`` also take a
+    trigger and any topic, lake and checkpoint.
+    """
     settings = deployment(spark, data_dir)
     messages = stream_table(spark, tables, "topic_messages")
     ingest.start_ingest(messages, settings.lake_path, settings.checkpoint_path).awaitTermination()
@@ -56,7 +64,11 @@ def ingest_stop_and_resume(
 
 
 def ingest_catch_up(spark: SparkSession, tables: str, data_dir: str | None = None) -> DataFrame:
-    """Take over the existing lakes, and ingest the messages beyond their committed offsets."""
+    """Take over the existing lakes, and ingest the messages beyond their committed offsets.
+
+    The result is the added rows. Holes below an offset aren't refilled; that is ``lake_backfill``.
+    The offsets reached are saved, so a second run adds nothing.
+    """
     settings = deployment(spark, data_dir)
     ingest.catch_up(
         stream_table(spark, tables, "topic_messages"),
@@ -72,14 +84,21 @@ def ingest_catch_up(spark: SparkSession, tables: str, data_dir: str | None = Non
 def ingest_with_quarantine(
     spark: SparkSession, tables: str, data_dir: str | None = None
 ) -> DataFrame:
-    """Ingest valid tickets, and set bad messages aside with their reason and raw bytes."""
+    """Ingest valid tickets, and set bad messages aside with their reason and raw bytes.
+
+    The result has every message with its ``destination``. The ``reason`` is the first of ``empty``,
+    ``undecodable``, ``no_ticket_id``, ``no_client_id`` and ``bad_creation_date`` that applies.
+    """
     screened = _screen(spark, tables, data_folder(spark, data_dir))
     raw_bytes = F.octet_length("msg_value").alias("raw_bytes")
     return screened.select(*POSITION, "destination", "reason", "ticket_id", raw_bytes)
 
 
 def quarantine_repair(spark: SparkSession, tables: str, data_dir: str | None = None) -> DataFrame:
-    """Bring the quarantine up to date, and recover the tickets in it that can be mended."""
+    """Bring the quarantine up to date, and recover the tickets in it that can be mended.
+
+    Each has the ``reason`` for which it was rejected and the ``repairs`` that were made.
+    """
     folder = data_folder(spark, data_dir)
     recovered = RecoveredTickets(spark, f"{folder}/recovered")
     recovered.take_from(_screen(spark, tables, folder).where(F.col("destination") == "quarantine"))
@@ -89,7 +108,11 @@ def quarantine_repair(spark: SparkSession, tables: str, data_dir: str | None = N
 def stream_drop_redelivered(
     spark: SparkSession, tables: str, data_dir: str | None = None
 ) -> DataFrame:
-    """Ingest the topic without the copies that the publisher's retries left in it."""
+    """Ingest the topic without the copies that the publisher's retries left in it.
+
+    Copies agree in their feed and all six fields, and are recognised however far apart they arrive.
+    Differing versions and messages without a ticket id all stay.
+    """
     lake = f"{data_folder(spark, data_dir)}/first_copies"
     messages = stream_table(spark, tables, "topic_messages")
     ingest.start_deduplicating_ingest(messages, lake, f"{lake}_checkpoint").awaitTermination()
@@ -97,7 +120,10 @@ def stream_drop_redelivered(
 
 
 def stream_team_fanout(spark: SparkSession, tables: str, data_dir: str | None = None) -> DataFrame:
-    """Deliver each ticket to its team's queue, and critical ones to the urgent queue as well."""
+    """Deliver each ticket to its team's queue, and critical ones to the urgent queue as well.
+
+    The queues are folders under one commit log, so a restart repeats a ticket in none of them.
+    """
     path = f"{data_folder(spark, data_dir)}/queues"
     messages = stream_table(spark, tables, "topic_messages")
     ingest.start_fanout(messages, path, f"{path}_checkpoint").awaitTermination()

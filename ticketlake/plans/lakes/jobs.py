@@ -18,7 +18,11 @@ from ticketlake.sources.tables import SCHEMAS, read_table, read_tables
 
 
 def lake_file_health(spark: SparkSession, tables: str, data_dir: str | None = None) -> DataFrame:
-    """Sum up each lake's files, and write the list of the orphaned and damaged ones."""
+    """Sum up each lake's files, and write the list of the orphaned and damaged ones.
+
+    An uncommitted file is an orphan once a newer file was committed, and open until then. A low
+    ``mean_file_bytes`` calls for compaction. Nothing is deleted.
+    """
     files = read_table(spark, tables, "lake_files")
     path = f"{data_folder(spark, data_dir)}/files_to_clean_up"
     faulty = SnapshotTable(spark, path, f"{SCHEMAS['lake_files']}, fault string")
@@ -27,28 +31,45 @@ def lake_file_health(spark: SparkSession, tables: str, data_dir: str | None = No
 
 
 def checkpoint_coverage(spark: SparkSession, tables: str) -> DataFrame:
-    """Breaches of exactly-once: offsets that committed batches skipped or read twice."""
+    """Breaches of exactly-once: offsets that committed batches skipped or read twice.
+
+    Each row is an unbroken stretch of a partition's offsets that is ``skipped`` or ``repeated``.
+    """
     return lake_files.coverage(read_table(spark, tables, "lake_files"))
 
 
 def lake_content_check(spark: SparkSession, tables: str) -> DataFrame:
-    """The lake files that don't hold the tickets of the offsets they were written from."""
+    """The lake files that don't hold the tickets of the offsets they were written from.
+
+    Both sides are compared as bags of whole tickets. Files that begin before the oldest retained
+    message can't be checked.
+    """
     inputs = read_tables(spark, tables, "lake_files", "lake_rows", "topic_messages")
     return lake_files.content_differences(*inputs)
 
 
 def ingest_batch_stats(spark: SparkSession, tables: str) -> DataFrame:
-    """The size and timing of every committed micro-batch, to tune triggers and spot stalls."""
+    """The size and timing of every committed micro-batch, to tune triggers and spot stalls.
+
+    A batch lasts from its rows' processing time to its last file. Times are in microseconds.
+    """
     return lake_files.batch_stats(*read_tables(spark, tables, "lake_files", "lake_rows"))
 
 
 def ingest_latency_percentiles(spark: SparkSession, tables: str) -> DataFrame:
-    """Exact daily percentiles of each feed's time from a ticket's creation to its storage."""
+    """Exact daily percentiles of each feed's time from a ticket's creation to its storage.
+
+    Latencies are in microseconds. Those of tickets dated in the future stay in, and are counted as
+    ``negative``.
+    """
     return daily_percentiles(read_table(spark, tables, "lake_rows"))
 
 
 def lake_deduplicate(spark: SparkSession, tables: str, data_dir: str | None = None) -> DataFrame:
-    """Rewrite the lake with only the first stored copy of each ticket."""
+    """Rewrite the lake with only the first stored copy of each ticket.
+
+    ``copies`` counts the rows that a kept one stands for. Rows without a ticket id all stay.
+    """
     path = f"{data_folder(spark, data_dir)}/deduplicated"
     table = SnapshotTable(spark, path, DEDUPLICATED_SCHEMA)
     table.replace(deduplicate(read_table(spark, tables, "lake_rows")))
@@ -61,7 +82,11 @@ def lake_compaction(
     data_dir: str | None = None,
     target_file_bytes: int = TARGET_FILE_BYTES,
 ) -> DataFrame:
-    """Rewrite the lake as few large files in folders by creation day, and show each row's file."""
+    """Rewrite the lake as few large files in folders by creation day, and show each row's file.
+
+    Rows without a valid date go to the folder ``unknown``. The new table replaces an earlier one
+    only after its row count is checked.
+    """
     path = f"{data_folder(spark, data_dir)}/compacted"
     compacted = compact(read_table(spark, tables, "lake_rows"), path, target_file_bytes)
     file_name = F.substring_index(F.col("_metadata.file_path"), "/", -2).alias("file_name")
@@ -71,7 +96,12 @@ def lake_compaction(
 
 
 def lake_upsert(spark: SparkSession, tables: str, data_dir: str | None = None) -> DataFrame:
-    """Merge the outbox's new and corrected tickets into a table of current tickets."""
+    """Merge the outbox's new and corrected tickets into a table of current tickets.
+
+    The table starts from each ticket's last stored row. A ticket's ``action`` is ``inserted``,
+    ``updated``, ``stale`` (its entry isn't newer than the stored version) or ``kept`` (it has no
+    entry).
+    """
     current = CurrentTickets(spark, f"{data_folder(spark, data_dir)}/current_tickets")
     current.start_from(read_table(spark, tables, "lake_rows"))
     current.merge(read_table(spark, tables, "outbox_tickets"))
@@ -79,7 +109,10 @@ def lake_upsert(spark: SparkSession, tables: str, data_dir: str | None = None) -
 
 
 def lake_backfill(spark: SparkSession, tables: str, data_dir: str | None = None) -> DataFrame:
-    """Replay the topic, and add to a working copy of the lake the tickets that it lacks."""
+    """Replay the topic, and add to a working copy of the lake the tickets that it lacks.
+
+    The result is the inserted rows, each from the ticket's first message; a second run has none.
+    """
     lake, messages = read_tables(spark, tables, "lake_rows", "topic_messages")
     copy = WorkingLake(lake, f"{data_folder(spark, data_dir)}/backfilled")
     return copy.backfill(messages).drop("last_processed_at")
@@ -88,7 +121,11 @@ def lake_backfill(spark: SparkSession, tables: str, data_dir: str | None = None)
 def daily_summary_merge(
     spark: SparkSession, tables: str, data_dir: str | None = None, increments: int = 2
 ) -> DataFrame:
-    """Bring the daily summary up to date, merging the lake into it in ``increments`` goes."""
+    """Bring the daily summary up to date, merging the lake into it in ``increments`` goes.
+
+    The summary counts rows per feed, creation day and team. It records how far it has read, so only
+    newly stored rows are merged, and ``late_rows`` update their earlier day.
+    """
     summary = DailySummary(spark, f"{data_folder(spark, data_dir)}/daily_summary")
     unread = summary.unread(read_table(spark, tables, "lake_rows"))
     for increment in instalments(unread, "last_processed_at", increments):

@@ -10,7 +10,10 @@ from ticketlake.streaming.matching import DeliveryMatches
 
 
 def stream_team_hourly(spark: SparkSession, tables: str, data_dir: str | None = None) -> DataFrame:
-    """Hourly ticket counts per team, corrected as late tickets arrive."""
+    """Hourly ticket counts per team, corrected as late tickets arrive.
+
+    A ticket counts in the hour of its creation, or of its sending if it has no valid date.
+    """
     counts = live.TeamHourly(spark, f"{data_folder(spark, data_dir)}/team_hourly")
     counts.start(stream_table(spark, tables, "topic_messages")).awaitTermination()
     return counts.read()
@@ -19,7 +22,11 @@ def stream_team_hourly(spark: SparkSession, tables: str, data_dir: str | None =
 def stream_critical_alerts(
     spark: SparkSession, tables: str, data_dir: str | None = None
 ) -> DataFrame:
-    """Alerts for the half hours in which critical tickets piled up for a team."""
+    """Alerts for the half hours in which critical tickets piled up for a team.
+
+    Windows start every ten minutes. One raises an alert if it has at least three critical tickets
+    and they are at least a third of its messages.
+    """
     alerts = live.CriticalAlerts(spark, f"{data_folder(spark, data_dir)}/critical_alerts")
     alerts.start(stream_table(spark, tables, "topic_messages")).awaitTermination()
     return alerts.read()
@@ -28,7 +35,10 @@ def stream_critical_alerts(
 def stream_client_sessions(
     spark: SparkSession, tables: str, data_dir: str | None = None
 ) -> DataFrame:
-    """Each client's bursts of contact."""
+    """Each client's bursts of contact.
+
+    A gap of over half an hour ends a session. A late message can join two sessions into one.
+    """
     sessions = live.ClientSessions(spark, f"{data_folder(spark, data_dir)}/client_sessions")
     sessions.start(stream_table(spark, tables, "topic_messages")).awaitTermination()
     return sessions.read()
@@ -37,7 +47,10 @@ def stream_client_sessions(
 def stream_client_latest(
     spark: SparkSession, tables: str, data_dir: str | None = None
 ) -> DataFrame:
-    """A lookup table with each client's most recent ticket."""
+    """A lookup table with each client's most recent ticket.
+
+    Recent means by send time, so an older message that arrives later never replaces it.
+    """
     latest = live.ClientLatest(spark, f"{data_folder(spark, data_dir)}/client_latest")
     latest.start(stream_table(spark, tables, "topic_messages")).awaitTermination()
     return latest.read()
@@ -46,7 +59,10 @@ def stream_client_latest(
 def stream_feed_silences(
     spark: SparkSession, tables: str, data_dir: str | None = None
 ) -> DataFrame:
-    """The feeds that went quiet, including those that still are or never sent anything."""
+    """The feeds that went quiet, including those that still are or never sent anything.
+
+    A silence lasts over twelve hours. It has no ``resumed_at`` while it is still going on.
+    """
     activity = live.FeedActivity(spark, f"{data_folder(spark, data_dir)}/feed_activity")
     activity.start(stream_table(spark, tables, "topic_messages")).awaitTermination()
     return activity.silences(read_table(spark, tables, "feeds"))
@@ -55,7 +71,10 @@ def stream_feed_silences(
 def stream_delivery_match(
     spark: SparkSession, tables: str, data_dir: str | None = None
 ) -> DataFrame:
-    """When each confirmed ticket was stored, and which ones weren't within an hour."""
+    """When each confirmed ticket was stored, and which ones weren't within an hour.
+
+    Confirmations and stored rows are both streams, and either may arrive first.
+    """
     matches = DeliveryMatches(spark, f"{data_folder(spark, data_dir)}/delivery_matches")
     streams = (stream_table(spark, tables, name) for name in ("deliveries", "lake_rows"))
     matches.start(*streams).awaitTermination()
@@ -65,7 +84,11 @@ def stream_delivery_match(
 def stream_audit_counters(
     spark: SparkSession, tables: str, data_dir: str | None = None
 ) -> DataFrame:
-    """Keep the audits current from the delivery log, replayed with a restart halfway through."""
+    """Keep the audits current from the delivery log, replayed with a restart halfway through.
+
+    A delivery counts once, even if it comes again after the restart. The result is the audit
+    documents read back.
+    """
     path = f"{data_folder(spark, data_dir)}/live_audits"
     audits = live.LiveAudits(spark, path)
     for deliveries in stream_instalments(spark, tables, "deliveries", "sent_at", f"{path}/halfway"):

@@ -13,7 +13,11 @@ from ticketlake.sources.tables import read_table
 def learned_team_routing(
     spark: SparkSession, tables: str, data_dir: str | None = None
 ) -> DataFrame:
-    """Train and save a model that routes by request text, and apply it to every ticket."""
+    """Train and save a model that routes by request text, and apply it to every ticket.
+
+    It learns from the ``train`` split only. The ``test`` split shows how good it is, and the
+    ``unlabelled`` tickets, whose type is missing or unknown, are those it is meant for.
+    """
     tickets = materialize(team_routing.labelled_tickets(read_table(spark, tables, "lake_rows")))
     router = team_routing.TeamRouter.train(tickets)
     router.save(_new_model_path(spark, data_dir, "team_router"))
@@ -23,7 +27,12 @@ def learned_team_routing(
 def learned_urgency_score(
     spark: SparkSession, tables: str, data_dir: str | None = None
 ) -> DataFrame:
-    """Train and save a model of how urgent a ticket reads, and score every ticket."""
+    """Train and save a model of how urgent a ticket reads, and score every ticket.
+
+    The ``score`` is the probability of a high or critical priority, given request and type. It is
+    learned from the ``train`` split only, to triage tickets whose priority is missing or
+    understated.
+    """
     tickets = materialize(urgency.labelled_tickets(read_table(spark, tables, "lake_rows")))
     scorer = urgency.UrgencyScorer.train(tickets)
     scorer.save(_new_model_path(spark, data_dir, "urgency_scorer"))
@@ -31,17 +40,28 @@ def learned_urgency_score(
 
 
 def learned_volume_forecast(spark: SparkSession, tables: str) -> DataFrame:
-    """Forecast each team's hourly volume for the topic's last week, from the weeks before."""
+    """Forecast each team's hourly volume for the topic's last week, from the weeks before.
+
+    The ``actual`` counts stand beside the forecast, to show how far it can be trusted.
+    """
     return forecast.backtest_last_week(read_table(spark, tables, "topic_messages"))
 
 
 def learned_client_segments(spark: SparkSession, tables: str) -> DataFrame:
-    """Four groups of clients who need a similar mix of teams."""
+    """Four groups of clients who need a similar mix of teams.
+
+    A client with at least five tickets is described by each team's share of them. Similar accounts
+    can then be served together.
+    """
     return segments.segment_clients(read_table(spark, tables, "lake_rows"))
 
 
 def learned_request_themes(spark: SparkSession, tables: str) -> DataFrame:
-    """The recurring phrases of each ticket type, as candidates for finer categories."""
+    """The recurring phrases of each ticket type, as candidates for finer categories.
+
+    Each ``theme`` has its tickets, their commonest known type with its share, and the ``untyped``
+    tickets that it could classify.
+    """
     return themes.find_themes(read_table(spark, tables, "lake_rows"))
 
 

@@ -17,7 +17,12 @@ from ticketlake.streaming.publisher import Publisher
 def publish_tickets(
     spark: SparkSession, tables: str, data_dir: str | None = None, topic: str = Settings.topic
 ) -> DataFrame:
-    """Publish the outbox, and show the topic's messages with what they decode to."""
+    """Publish the outbox, and show the topic's messages with what they decode to.
+
+    A ``Publisher`` sends each entry once to a folder topic, keeping a client's messages in one
+    partition in queue order. It logs one delivery per message, saves the audits and logs their
+    totals. A failed write is raised.
+    """
     publisher = Publisher(spark, deployment(spark, data_dir, topic))
     publisher.publish(read_table(spark, tables, "outbox_tickets"))
     return decode(publisher.topic.read()).select(
@@ -51,7 +56,10 @@ def publish_restart_with_audit(
 def publish_continuously(
     spark: SparkSession, tables: str, data_dir: str | None = None, topic: str = Settings.topic
 ) -> DataFrame:
-    """Follow the outbox as a stream, publishing only the files that are new since the last run."""
+    """Follow the outbox as a stream, publishing only the files that are new since the last run.
+
+    The result is each feed's audit beside the messages ``published``.
+    """
     publisher = Publisher(spark, deployment(spark, data_dir, topic))
     publisher.start(stream_table(spark, tables, "outbox_tickets")).awaitTermination()
     return _audits_and_topic_counts(publisher)
@@ -60,39 +68,64 @@ def publish_continuously(
 def publish_ingest_reconcile(
     spark: SparkSession, tables: str, data_dir: str | None = None, topic: str = Settings.topic
 ) -> DataFrame:
-    """Take the outbox through topic and lake, and give each feed's verdict and team counts."""
+    """Take the outbox through topic and lake, and give each feed's verdict and team counts.
+
+    The counts are read back from the written audit and lake, so ``SYNCED`` shows that the chain
+    lost nothing.
+    """
     outbox, feeds = read_tables(spark, tables, "outbox_tickets", "feeds")
     return run_chain(deployment(spark, data_dir, topic), outbox, feeds)
 
 
 def running_progress(spark: SparkSession, tables: str) -> DataFrame:
-    """The sent and confirmed totals after every send, per feed and overall."""
+    """The sent and confirmed totals after every send, per feed and overall.
+
+    Sends are ordered by time, then id. One counts as confirmed whenever its answer came.
+    """
     return deliveries.progress(read_table(spark, tables, "deliveries"))
 
 
 def run_final_reports(spark: SparkSession, tables: str) -> DataFrame:
-    """The closing report of every publisher run."""
+    """The closing report of every publisher run.
+
+    It has the run's own counts, and its feed's totals since the first run. They come from the
+    delivery log, so a crash loses none of them.
+    """
     return deliveries.run_reports(*read_tables(spark, tables, "publisher_runs", "deliveries"))
 
 
 def delivery_health_daily(spark: SparkSession, tables: str) -> DataFrame:
-    """How often and why each feed's sends failed each day, and how fast the broker answered."""
+    """How often and why each feed's sends failed each day, and how fast the broker answered.
+
+    The acknowledgement times are exact percentiles over the confirmed sends, in microseconds.
+    """
     return deliveries.daily_health(read_table(spark, tables, "deliveries"))
 
 
 def delivery_outages(spark: SparkSession, tables: str, min_errors: int = 3) -> DataFrame:
-    """Broker outages, seen as streaks of failed sends, and when sending worked again."""
+    """Broker outages, seen as streaks of failed sends, and when sending worked again.
+
+    A streak has at least ``min_errors`` errors. Pending sends neither break nor lengthen it.
+    """
     return deliveries.outages(read_table(spark, tables, "deliveries"), min_errors)
 
 
 def resend_worklist(spark: SparkSession, tables: str) -> DataFrame:
-    """The tickets that will never arrive unless they are sent again."""
+    """The tickets that will never arrive unless they are sent again.
+
+    They were never confirmed, aren't pending in a run that is still open, and aren't in the lake.
+    Each comes with its last attempt.
+    """
     inputs = read_tables(spark, tables, "deliveries", "publisher_runs", "lake_rows")
     return deliveries.to_resend(*inputs)
 
 
 def publisher_availability(spark: SparkSession, tables: str) -> DataFrame:
-    """Each publisher's uptime and downtime, and the time in which its runs overlapped."""
+    """Each publisher's uptime and downtime, and the time in which its runs overlapped.
+
+    Overlapping runs overwrite each other's audit. Runs that found no broker are never up, and open
+    ones last until the latest time in the table. Times are in microseconds.
+    """
     return deliveries.availability(read_table(spark, tables, "publisher_runs"))
 
 

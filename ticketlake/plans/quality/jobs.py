@@ -10,12 +10,20 @@ from ticketlake.sources.tables import read_table
 
 
 def ticket_validation(spark: SparkSession, tables: str) -> DataFrame:
-    """Every field rule that a stored row breaks."""
+    """Every field rule that a stored row breaks.
+
+    A ``rule`` is named for its field, which must be present and well-formed. The rule ``future`` is
+    broken by a ticket created after it was stored.
+    """
     return quality.violations(read_table(spark, tables, "lake_rows"))
 
 
 def clean_tickets(spark: SparkSession, tables: str, data_dir: str | None = None) -> DataFrame:
-    """Write a typed copy of the lake with standard labels and tidy requests."""
+    """Write a typed copy of the lake with standard labels and tidy requests.
+
+    Labels are matched whatever their case, accents and padding, and become null if they match none.
+    Rows without a ticket id are left out; the lake itself isn't changed.
+    """
     path = f"{data_folder(spark, data_dir)}/clean_tickets"
     cleaned = SnapshotTable(spark, path, quality.CLEAN_SCHEMA)
     cleaned.replace(quality.clean(read_table(spark, tables, "lake_rows")))
@@ -23,20 +31,34 @@ def clean_tickets(spark: SparkSession, tables: str, data_dir: str | None = None)
 
 
 def lake_field_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """A daily profile of each field, to notice when its nulls, blanks or lengths shift."""
+    """A daily profile of each field, to notice when its nulls, blanks or lengths shift.
+
+    Days are those of processing. Distinct counts are exact, and lengths are in code points.
+    """
     return quality.field_profile(read_table(spark, tables, "lake_rows"))
 
 
 def payload_schema_drift(spark: SparkSession, tables: str) -> DataFrame:
-    """The fields that publishers really send, including those that the ingest drops."""
+    """The fields that publishers really send, including those that the ingest drops.
+
+    There is one row per top-level name and kind of JSON value. It is ``expected`` if the ticket
+    schema has that name with that kind or null.
+    """
     return quality.payload_fields(read_table(spark, tables, "topic_messages"))
 
 
 def unknown_type_report(spark: SparkSession, tables: str) -> DataFrame:
-    """The unrecognised types that fall to the default team, and what they probably meant."""
+    """The unrecognised types that fall to the default team, and what they probably meant.
+
+    The suggestion is the nearest known type within three edits. A type is ``misrouted`` if its
+    suggestion would go to another team.
+    """
     return quality.unknown_types(read_table(spark, tables, "lake_rows"))
 
 
 def ticket_conflicts(spark: SparkSession, tables: str) -> DataFrame:
-    """The tickets stored in differing versions, of which deduplication would keep only one."""
+    """The tickets stored in differing versions, of which deduplication would keep only one.
+
+    ``differing`` names the columns in which the copies disagree.
+    """
     return conflicts(read_table(spark, tables, "lake_rows"))

@@ -6,12 +6,17 @@ from ticketlake.model import AUDIT_EVERY
 from ticketlake.operators import reconciliation
 from ticketlake.operators.audits import latest_audits
 from ticketlake.plans.defaults import data_folder
-from ticketlake.sources.tables import read_table, read_tables, stream_table
+from ticketlake.sources.tables import read_tables
 from ticketlake.streaming.monitor import Monitor
 
 
 def reconcile_report(spark: SparkSession, tables: str, audit_every: int = AUDIT_EVERY) -> DataFrame:
-    """Each feed's audited confirmations against its stored rows, with the lag and a verdict."""
+    """Each feed's audited confirmations against its stored rows, with the lag and a verdict.
+
+    A missing or unreadable audit or lake counts as zero and is named as such. This job reads the
+    collected tables; ``reconcile_paths`` and ``ticketlake reconcile`` give the same report for an
+    audit file and a lake folder.
+    """
     feeds, saves, files, lake = read_tables(
         spark, tables, "feeds", "audit_saves", "lake_files", "lake_rows"
     )
@@ -22,49 +27,75 @@ def reconcile_report(spark: SparkSession, tables: str, audit_every: int = AUDIT_
 def reconcile_continuously(
     spark: SparkSession, tables: str, data_dir: str | None = None
 ) -> DataFrame:
-    """Run the periodic monitor until it has reported on everything that has arrived."""
+    """Run the periodic monitor until it has reported on everything that has arrived.
+
+    The result is its last report. ``ticketlake monitor --tables`` keeps the same monitor running,
+    with a report every five seconds whether or not anything arrives.
+    """
     monitor = Monitor(spark, f"{data_folder(spark, data_dir)}/monitor/tables")
-    running = monitor.follow_tables(
-        read_table(spark, tables, "feeds"),
-        stream_table(spark, tables, "audit_saves"),
-        stream_table(spark, tables, "lake_rows"),
-    )
-    return monitor.finish(running).drop("audit_time", "lake_state")
+    return monitor.finish(monitor.follow_tables(tables)).drop("audit_time", "lake_state")
 
 
 def verdict_history(spark: SparkSession, tables: str) -> DataFrame:
-    """The verdict that the monitor would have given at every audit save."""
+    """The verdict that the monitor would have given at every audit save.
+
+    ``changed`` marks a feed's first save and those whose status differs from the one before.
+    """
     return reconciliation.history(*read_tables(spark, tables, "audit_saves", "lake_rows"))
 
 
 def reconcile_by_ticket(spark: SparkSession, tables: str) -> DataFrame:
-    """The tickets that are missing from the lake, repeated in it or unexplained."""
+    """The tickets that are missing from the lake, repeated in it or unexplained.
+
+    The ``finding`` is ``missing`` (not stored), ``ghost`` (never sent), ``unconfirmed`` (stored
+    without a confirmation), ``repeated`` (stored more often than confirmed) or ``short`` (less
+    often).
+    """
     return reconciliation.ticket_findings(*read_tables(spark, tables, "deliveries", "lake_rows"))
 
 
 def lag_breakdown(spark: SparkSession, tables: str) -> DataFrame:
-    """What each feed's lag is made of, and whether surplus rows hide a loss."""
+    """What each feed's lag is made of, and whether surplus rows hide a loss.
+
+    The lag is the ``missing`` tickets minus three kinds of surplus rows: ``repeated`` ones,
+    ``unexplained`` ones that were never confirmed, and ``unidentified`` ones without an id.
+    """
     return reconciliation.breakdown(*read_tables(spark, tables, "feeds", "deliveries", "lake_rows"))
 
 
 def acknowledged_message_check(spark: SparkSession, tables: str) -> DataFrame:
-    """Acknowledged sends that aren't in the topic where the broker said they were."""
+    """Acknowledged sends that aren't in the topic where the broker said they were.
+
+    The ``finding`` is ``no_position`` (none was logged), ``different`` (another ticket is there),
+    ``expired`` (it lies before the oldest retained message) or ``lost``.
+    """
     inputs = read_tables(spark, tables, "deliveries", "topic_messages")
     return reconciliation.broken_acknowledgements(*inputs)
 
 
 def ticket_trace(spark: SparkSession, tables: str) -> DataFrame:
-    """How far every ticket got on its way from the publisher to the lake."""
+    """How far every ticket got on its way from the publisher to the lake.
+
+    The ``stage`` is the last of ``publisher``, ``topic`` and ``lake`` at which it was seen.
+    """
     inputs = read_tables(spark, tables, "deliveries", "topic_messages", "lake_rows")
     return reconciliation.trace(*inputs)
 
 
 def lag_hourly(spark: SparkSession, tables: str) -> DataFrame:
-    """Each feed's hourly inflow, outflow and remaining lag."""
+    """Each feed's hourly inflow, outflow and remaining lag.
+
+    Confirmations are timed by their answer and rows by their processing. Hours with neither have no
+    row.
+    """
     return reconciliation.hourly_lag(*read_tables(spark, tables, "deliveries", "lake_rows"))
 
 
 def lag_episodes(spark: SparkSession, tables: str, threshold: int = 10) -> DataFrame:
-    """The periods in which a lake was clearly behind, with their peak and their end."""
+    """The periods in which a lake was clearly behind, with their peak and their end.
+
+    An episode lasts while more than ``threshold`` confirmed tickets aren't stored. It has no
+    ``ended_at`` if that is still so.
+    """
     deliveries, lake = read_tables(spark, tables, "deliveries", "lake_rows")
     return reconciliation.episodes(deliveries, lake, threshold)

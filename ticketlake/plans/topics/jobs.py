@@ -7,46 +7,77 @@ from ticketlake.sources.tables import read_table, read_tables
 
 
 def consumer_lag(spark: SparkSession, tables: str) -> DataFrame:
-    """How many messages still wait for the ingest in each partition, and since when."""
+    """How many messages still wait for the ingest in each partition, and since when.
+
+    A message waits if it lies at or beyond the end of the partition's committed lake files.
+    """
     return topics.backlog(*read_tables(spark, tables, "topic_messages", "lake_files"))
 
 
 def retention_risk(spark: SparkSession, tables: str, warn_days: int = 7) -> DataFrame:
-    """The partitions in which the broker has dropped unread messages, or is about to."""
+    """The partitions in which the broker has dropped unread messages, or is about to.
+
+    ``expired_unread`` counts the offsets between the committed one and the oldest retained message,
+    and ``expiring`` the waiting messages that the retention removes within ``warn_days``.
+    """
     inputs = read_tables(spark, tables, "feeds", "topic_messages", "lake_files")
     return topics.expiring_backlog(*inputs, warn_days)
 
 
 def ingest_stalls(spark: SparkSession, tables: str) -> DataFrame:
-    """The periods in which an ingest missed its triggers although messages were waiting."""
+    """The periods in which an ingest missed its triggers although messages were waiting.
+
+    A stall has at least three messages, and outlasts two of the feed's triggers by half an hour. It
+    has no ``resumed_at`` while it is still going on.
+    """
     return topics.stalls(*read_tables(spark, tables, "feeds", "topic_messages", "lake_files"))
 
 
 def offset_gaps(spark: SparkSession, tables: str) -> DataFrame:
-    """Holes in the partitions' offsets, where the broker may have lost messages."""
+    """Holes in the partitions' offsets, where the broker may have lost messages.
+
+    Each has its absent offsets and the send times of the messages on either side.
+    """
     return topics.gaps(read_table(spark, tables, "topic_messages"))
 
 
 def late_arrival_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """How far out of time order each feed's messages arrive, to choose a watermark by."""
+    """How far out of time order each feed's messages arrive, to choose a watermark by.
+
+    A message is as late as it lies behind the newest send time at a lower offset of its partition.
+    """
     return topics.lateness(read_table(spark, tables, "topic_messages"))
 
 
 def partition_skew(spark: SparkSession, tables: str) -> DataFrame:
-    """How unevenly keying by client loads the partitions, and which key does it."""
+    """How unevenly keying by client loads the partitions, and which key does it.
+
+    ``load_ratio`` is the partition's messages over the mean of its feed's partitions.
+    """
     return topics.partition_loads(read_table(spark, tables, "topic_messages"))
 
 
 def key_order_check(spark: SparkSession, tables: str) -> DataFrame:
-    """The clients whose tickets can no longer be relied on to arrive in order."""
+    """The clients whose tickets can no longer be relied on to arrive in order.
+
+    A key is listed if it is on several partitions, or has ``inversions``: messages that were sent
+    earlier than the one just before them.
+    """
     return topics.disordered_keys(read_table(spark, tables, "topic_messages"))
 
 
 def message_key_check(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether each feed's messages are keyed by the client id that they hold."""
+    """Whether each feed's messages are keyed by the client id that they hold.
+
+    Each message is counted as the first of ``no_key``, ``no_client``, ``matching`` and
+    ``mismatching`` that applies.
+    """
     return topics.key_agreement(read_table(spark, tables, "topic_messages"))
 
 
 def redelivery_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """How often retries repeat a ticket in each feed, and how long after the first copy."""
+    """How often retries repeat a ticket in each feed, and how long after the first copy.
+
+    This shows which feeds need the deduplicating ingest, and how far back it has to remember.
+    """
     return topics.redeliveries(read_table(spark, tables, "topic_messages"))

@@ -7,63 +7,106 @@ from ticketlake.sources.tables import read_table, read_tables
 
 
 def team_ticket_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """How many tickets each support team receives, straight from the topic."""
+    """How many tickets each support team receives, straight from the topic.
+
+    ``messages`` and their ``share`` include repeats and undecodable ones; ``tickets`` and
+    ``client_count`` are exact distinct counts.
+    """
     return teams.message_counts(read_table(spark, tables, "topic_messages"))
 
 
 def route_by_rules(spark: SparkSession, tables: str) -> DataFrame:
-    """Route every stored row by the rules that were in force when it was stored."""
+    """Route every stored row by the rules that were in force when it was stored.
+
+    Of the rules that match its type, priority and text, the lowest rank wins, then the lowest id.
+    Without one the default team gets the row.
+    """
     routed = rules.apply_rules(*read_tables(spark, tables, "lake_rows", "routing_rules"))
     return routed.select("row_id", "ticket_id", "rule_id", routed.target_team.alias("support_team"))
 
 
 def reroute_impact(spark: SparkSession, tables: str) -> DataFrame:
-    """How tickets would move between teams if the open rules replaced the built-in routing."""
+    """How tickets would move between teams if the open rules replaced the built-in routing.
+
+    ``share`` is the part of a team's present tickets that would go to the ``new_team``.
+    """
     return rules.impact(*read_tables(spark, tables, "lake_rows", "routing_rules"))
 
 
 def team_priority_totals(spark: SparkSession, tables: str) -> DataFrame:
-    """Tickets and clients by team and priority, with subtotals and a grand total."""
+    """Tickets and clients by team and priority, with subtotals and a grand total.
+
+    Totals are labelled ``ALL``, and priorities that aren't known ``OTHER``.
+    """
     return teams.priority_totals(read_table(spark, tables, "lake_rows"))
 
 
 def team_daily_trend(spark: SparkSession, tables: str) -> DataFrame:
-    """Each team's daily volume, with its seven-day mean and its change on the week before."""
+    """Each team's daily volume, with its seven-day mean and its change on the week before.
+
+    Days are those of creation. Days without tickets have no row and count as zero.
+    """
     return teams.daily_trend(read_table(spark, tables, "lake_rows"))
 
 
 def team_weekly_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """Each team's load by weekday and hour, for planning shifts."""
+    """Each team's load by weekday and hour, for planning shifts.
+
+    Every team has all 168 slots, with Monday as weekday 1. ``peak`` is the most tickets that fell
+    in the slot on one date.
+    """
     return teams.weekly_profile(read_table(spark, tables, "lake_rows"))
 
 
 def volume_spikes(
     spark: SparkSession, tables: str, min_tickets: int = 5, factor: float = 3.0
 ) -> DataFrame:
-    """The hours in which a team got far more tickets than usual."""
+    """The hours in which a team got far more tickets than usual.
+
+    A spike has at least ``min_tickets`` and over ``factor`` times the ``baseline``, the median for
+    that hour on the seven days before. It is a sign of an incident.
+    """
     return teams.spikes(read_table(spark, tables, "lake_rows"), min_tickets, factor)
 
 
 def top_clients_per_team(spark: SparkSession, tables: str, places: int = 10) -> DataFrame:
-    """The clients who send each team the most tickets."""
+    """The clients who send each team the most tickets.
+
+    ``share`` is their part of the team's tickets that have a client. Ties go to the lower id.
+    """
     return teams.top_clients(read_table(spark, tables, "lake_rows"), places)
 
 
 def request_terms_per_team(spark: SparkSession, tables: str, places: int = 20) -> DataFrame:
-    """The words typical of each team's requests, as candidates for routing rules."""
+    """The words typical of each team's requests, as candidates for routing rules.
+
+    A word has at least three letters and counts once per ticket. It is typical of a team that gets
+    over half of the tickets with it.
+    """
     return teams.typical_terms(read_table(spark, tables, "lake_rows"), places)
 
 
 def client_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """Each client's volume, usual subject and rhythm."""
+    """Each client's volume, usual subject and rhythm.
+
+    The rhythm is the exact median time between the client's tickets, in microseconds.
+    """
     return clients.profiles(read_table(spark, tables, "lake_rows"))
 
 
 def repeat_contacts(spark: SparkSession, tables: str) -> DataFrame:
-    """Clients who came back about a subject within a day, and whether the priority rose."""
+    """Clients who came back about a subject within a day, and whether the priority rose.
+
+    Each row is a ticket with the one just before it of the same feed, client and type.
+    """
     return clients.follow_ups(read_table(spark, tables, "lake_rows"))
 
 
 def incident_groups(spark: SparkSession, tables: str) -> DataFrame:
-    """The incident that each ticket belongs to, by follow-ups and simultaneous critical reports."""
+    """The incident that each ticket belongs to, by follow-ups and simultaneous critical reports.
+
+    Tickets of a feed are linked if one client wrote them within a day, or if they are critical, of
+    one type and within half an hour. An incident is all that chains of links connect, and is named
+    for its least ticket id.
+    """
     return clients.incidents(read_table(spark, tables, "lake_rows"))

@@ -9,7 +9,6 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ticketlake.operators.selection import last_by
 from ticketlake.sources.files import Location

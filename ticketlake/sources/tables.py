@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlake.limits import BATCH_BYTES
 from ticketlake.model import DELIVERY_SCHEMA, MESSAGE_SCHEMA, TICKET_SCHEMA
 from ticketlake.sources.files import Location
 
@@ -36,6 +37,9 @@ SCHEMAS = {
     ),
 }
 
+# The stream options with which each micro-batch takes everything that has arrived.
+ALL_AT_ONCE = {"maxBytesPerTrigger": None}
+
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Read one table of the folder ``tables`` with its declared schema."""
@@ -63,7 +67,12 @@ def stream_table(spark: SparkSession, tables: str, name: str, **options) -> Data
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
-    """Stream a Parquet file or folder; ``options`` go to Spark's file source."""
+    """Stream a Parquet file or folder; ``options`` go to Spark's file source, unless None.
+
+    A large backlog is read in several micro-batches of at most ``BATCH_BYTES``.
+    """
+    if not options.get("maxFilesPerTrigger"):
+        options.setdefault("maxBytesPerTrigger", BATCH_BYTES.of(spark))
     if Location(spark, path).is_file():
         # The file source wants a folder or a pattern, so name the file by a pattern.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)

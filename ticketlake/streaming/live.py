@@ -169,12 +169,12 @@ class FeedActivity(LiveTable):
     def silences(self, feeds: DataFrame) -> DataFrame:
         """The feeds' silences between the first and the last message of the whole stream."""
         slots = self.read()
-        span = slots.select(F.struct(F.min("first_at").alias("start"), F.max("last_at").alias("end")))
+        span = F.struct(F.min("first_at").alias("start"), F.max("last_at").alias("end"))
         # A closing row without times stands for the silence that may still be going on.
         timeline = (
             slots.join(feeds, "feed_id", "left_semi")
             .unionByName(feeds.select("feed_id"), allowMissingColumns=True)
-            .withColumn("span", span.scalar())
+            .withColumn("span", slots.select(span).scalar())
         )
         in_time = Window.partitionBy("feed_id").orderBy(F.asc_nulls_last("slot"))
         silent_us = micros_between(F.col("silent_from"), F.coalesce("first_at", "span.end"))

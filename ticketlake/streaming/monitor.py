@@ -19,7 +19,7 @@ from ticketlake.sources.audits import read_audits
 from ticketlake.sources.lake import count_lake
 from ticketlake.sources.scratch import materialize
 from ticketlake.sources.stored import AppendTable
-from ticketlake.sources.tables import stream_parquet
+from ticketlake.sources.tables import ALL_AT_ONCE, read_table, stream_parquet, stream_table
 from ticketlake.streaming.control import await_batch, stop_cleanly
 from ticketlake.streaming.sinks import last_planned, write_batches
 
@@ -86,20 +86,23 @@ class Monitor:
             audits = read_audits(self._spark, audit_path)
             return _report_on_lake(feeds, audits, counts.dropna(), AVAILABLE, self._audit_every)
 
-        rows = stream_parquet(self._spark, lake_path, "feed_id bigint").fillna(SINGLE_FEED_ID)
-        arrivals = rows.unionByName(self._clock(), allowMissingColumns=True)
+        rows = stream_parquet(self._spark, lake_path, "feed_id bigint", **ALL_AT_ONCE)
+        arrivals = rows.fillna(SINGLE_FEED_ID).unionByName(self._clock(), allowMissingColumns=True)
         return self._start(row_counts(arrivals), make_report, "complete")
 
-    def follow_tables(self, feeds: DataFrame, saves: DataFrame, lake: DataFrame) -> StreamingQuery:
-        """Keep each feed's latest save and row count as state, from streams of both."""
+    def follow_tables(self, tables: str) -> StreamingQuery:
+        """Stream the collected saves and lake rows, keeping each feed's latest save and count."""
 
         def make_report(tally: DataFrame) -> DataFrame:
             audits = parse_bodies(tally.where(F.col("saves") > 0))
             lakes = tally.where(F.col("stored") > 0).select(
                 "feed_id", "stored", F.lit(AVAILABLE).alias("lake_state")
             )
+            feeds = read_table(self._spark, tables, "feeds")
             return report(feeds, audits, lakes, self._audit_every)
 
+        saves = stream_table(self._spark, tables, "audit_saves", **ALL_AT_ONCE)
+        lake = stream_table(self._spark, tables, "lake_rows", **ALL_AT_ONCE)
         arrivals = (
             saves.select("feed_id", F.struct(*SAVE_ORDER, "body").alias("save"))
             .unionByName(lake.select("feed_id", F.lit(1).alias("stored")), allowMissingColumns=True)

@@ -143,6 +143,6 @@ class Publisher:
         uncounted = self.deliveries.batches_after(self.audits.documents.last_batch())
         if uncounted:
             counts = self.deliveries.read(uncounted).groupBy("feed_id").agg(*outcome_counts())
-            counters = add_counters(self.audits.read(), counts, F.lit(self._start_time), "right")
+            counters = add_counters(self.audits.read(), counts, F.lit(self._start_time))
             self.audits.save(counters, uncounted[-1])
             _log.info("batch %d is sent and audited", uncounted[-1])
