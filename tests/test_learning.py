@@ -162,7 +162,7 @@ def test_themes_are_finer_than_the_types_and_hold_for_unseen_tickets(spark, smal
     tickets = table_rows(small, "first_tickets")
     themes = find_themes(frame(spark, "lake_rows", tickets[1_000:])).toPandas()
     assert len(themes) > 2 * len(TICKET_TYPES) and set(themes.main_type) == set(TICKET_TYPES)
-    assert np.average(themes.main_type_share, weights=themes.tickets) > 0.7
+    assert np.average(themes.main_type_share, weights=themes.mentions) > 0.7
 
     verdicts = []
     for row in tickets[:1_000]:

@@ -1,8 +1,9 @@
 """Finding recurring themes in requests, as candidates for finer ticket categories.
 
-A first pass learns which neighbouring words belong together. A second cuts every request into
-phrases between the words that don't. A theme is a common phrase that leans towards one ticket
-type, which greetings, places and dates don't.
+Requests are split into clauses, and equal clauses are counted together. A first pass over these
+learns which neighbouring words belong together. A second cuts each clause into phrases between
+the words that don't. A theme is a common phrase that leans towards one ticket type, which
+greetings, places and dates don't.
 """
 
 import math
@@ -10,54 +11,63 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.functions.text import composed
+from ticketlake.functions.text import composed, words
 from ticketlake.model import TICKET_TYPES
 from ticketlake.operators.selection import most_frequent
 from ticketlake.operators.tickets import first_tickets
 from ticketlake.sources.scratch import materialize
 
-# A word, or else a mark that ends a clause; that gives an empty word, which joins no phrase.
-_WORD_OR_BREAK = r"(\p{L}+)|[,.;:!?\n]"
-
-_MIN_TICKETS = 5
+_CLAUSE_END = r"[,.;:!?\n]"
+_MIN_MENTIONS = 5
 # The size of the model: how many of the commonest words and word pairs it knows.
 _VOCABULARY_SIZE = 20_000
-# Two words belong together if this share of the tickets with the rarer one has them side by side.
+# Two words belong together if they stand side by side in this share of the rarer one's clauses.
 _MIN_COHESION = 0.25
-# A theme's main type must close this part of the gap between its usual share and all tickets,
+# A theme's main type must close this part of the gap between its usual share and the whole,
 # with this many standard errors to spare.
 _MIN_LEANING = 0.25
 _STANDARD_ERRORS = 3
 
 
-def find_themes(lake: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """The themes that occur in at least ``min_share`` of the tickets; a ticket may have several.
+def find_themes(lake: DataFrame, min_share: float = 0.0005) -> DataFrame:
+    """The themes that occur in at least ``min_share`` of all clauses.
 
-    Each has its ``tickets``, the known type that most of them carry with its share, and the
-    number of ``untyped`` ones, whose missing or unknown type the theme could supply.
+    Each has the number of clauses that are its ``mentions``, the known type that most of their
+    tickets carry with its share, and the ``untyped`` mentions, whose ticket it could classify.
     """
-    known_type = F.when(F.col("type").isin(*TICKET_TYPES), F.col("type")).alias("type")
-    firsts = first_tickets(lake, known_type, composed(F.col("request")).alias("request"))
-    words = F.regexp_extract_all(F.lower("request"), F.lit(_WORD_OR_BREAK)).alias("words")
-    tickets = materialize(firsts.select("type", words))
-    by_type = dict(tickets.groupBy("type").count().collect())
-    min_tickets = max(_MIN_TICKETS, math.ceil(min_share * sum(by_type.values())))
+    clauses = materialize(_clauses(lake))
+    by_type = dict(clauses.groupBy("type").sum("count").collect())
+    min_mentions = max(_MIN_MENTIONS, math.ceil(min_share * sum(by_type.values())))
 
-    phrases = _phrases(F.col("words"), _cohesive_pairs(tickets, min_tickets))
+    phrases = _phrases(F.col("words"), _cohesive_pairs(clauses, min_mentions))
     typed = F.nvl2("type", "count", F.lit(0))
     themes = (
-        tickets.select("type", F.explode(phrases).alias("theme"))
+        clauses.withColumn("theme", F.explode(phrases))
         .groupBy("theme", "type")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .groupBy("theme")
         .agg(
-            F.sum("count").alias("tickets"),
+            F.sum("count").alias("mentions"),
             most_frequent("type", "count").alias("main_type"),
             F.try_divide(F.max(typed), F.sum(typed)).alias("main_type_share"),
             F.sum(F.col("count") - typed).alias("untyped"),
         )
     )
-    return themes.where((F.col("tickets") >= min_tickets) & _leans(by_type))
+    return themes.where((F.col("mentions") >= min_mentions) & _leans(by_type))
+
+
+def _clauses(lake: DataFrame) -> DataFrame:
+    """The ``words`` of each clause, with the ``count`` of its tickets for each known type."""
+    known_type = F.when(F.col("type").isin(*TICKET_TYPES), F.col("type")).alias("type")
+    clauses = F.array_distinct(F.split("request", _CLAUSE_END))
+    return (
+        first_tickets(lake, known_type, "request")
+        .withColumn("clause", F.explode(clauses))
+        .where(F.col("clause").rlike(r"\p{L}"))
+        .groupBy("type", "clause")
+        .count()
+        .select("type", "count", words(composed(F.col("clause"))).alias("words"))
+    )
 
 
 def _pairs(tokens: Column) -> Column:
@@ -66,18 +76,22 @@ def _pairs(tokens: Column) -> Column:
     return F.zip_with(tokens, following, lambda word, after: F.concat(word, F.lit(" "), after))
 
 
-def _cohesive_pairs(tickets: DataFrame, min_tickets: int) -> list[str]:
+def _cohesive_pairs(clauses: DataFrame, min_mentions: int) -> list[str]:
     terms = F.array_union("words", _pairs(F.col("words")))
-    counts = tickets.select(F.explode(terms).alias("term")).groupBy("term").count().dropna()
-    # A word is as common as its pairs and shorter, so it is always listed before them.
-    ranked = counts.where(F.col("count") >= min_tickets)
-    known = dict(ranked.orderBy(F.desc("count"), F.length("term"), "term").take(_VOCABULARY_SIZE))
-    cohesive = []
-    for term, count in known.items():
-        first, _, second = term.partition(" ")
-        if first and second and count >= _MIN_COHESION * min(known[first], known[second]):
-            cohesive.append(term)
-    return cohesive
+    commonest = (
+        clauses.withColumn("term", F.explode(terms))
+        .groupBy("term")
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("term").isNotNull() & (F.col("count") >= min_mentions))
+        # A word is as common as its pairs and shorter, so it is always listed before them.
+        .orderBy(F.desc("count"), F.length("term"), "term")
+    )
+    known = dict(commonest.take(_VOCABULARY_SIZE))
+    return [
+        term
+        for term, count in known.items()
+        if " " in term and count >= _MIN_COHESION * min(known[word] for word in term.split(" "))
+    ]
 
 
 def _phrases(tokens: Column, cohesive_pairs: list[str]) -> Column:
@@ -91,10 +105,10 @@ def _phrases(tokens: Column, cohesive_pairs: list[str]) -> Column:
 
 
 def _leans(by_type: dict[str | None, int]) -> Column:
-    """Whether a theme's main type is clearly commoner in it than among all typed tickets."""
+    """Whether a theme's main type is clearly commoner in it than in all typed clauses."""
     counts = [by_type.get(kind, 0) for kind in TICKET_TYPES]
     place = F.array_position(F.lit(list(TICKET_TYPES)), F.col("main_type")).cast("int")
     usual = F.try_divide(F.get(F.lit(counts), place - 1), F.lit(sum(counts)))
-    error = F.sqrt(F.try_divide(usual * (1 - usual), F.col("tickets") - F.col("untyped")))
+    error = F.sqrt(F.try_divide(usual * (1 - usual), F.col("mentions") - F.col("untyped")))
     needed = usual + _MIN_LEANING * (1 - usual) + _STANDARD_ERRORS * error
     return F.col("main_type_share") >= needed

@@ -6,6 +6,7 @@ from ticketlake.plans.defaults import data_folder
 from ticketlake.sources.instalments import stream_instalments
 from ticketlake.sources.tables import read_table, stream_table
 from ticketlake.streaming import live
+from ticketlake.streaming.counters import LiveAudits
 from ticketlake.streaming.matching import DeliveryMatches
 
 
@@ -90,7 +91,7 @@ def stream_audit_counters(
     documents read back.
     """
     path = f"{data_folder(spark, data_dir)}/live_audits"
-    audits = live.LiveAudits(spark, path)
+    audits = LiveAudits(spark, path)
     for deliveries in stream_instalments(spark, tables, "deliveries", "sent_at", f"{path}/halfway"):
         audits.start(deliveries).awaitTermination()
     return audits.read()

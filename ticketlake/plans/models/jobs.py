@@ -59,8 +59,8 @@ def learned_client_segments(spark: SparkSession, tables: str) -> DataFrame:
 def learned_request_themes(spark: SparkSession, tables: str) -> DataFrame:
     """The recurring phrases of each ticket type, as candidates for finer categories.
 
-    Each ``theme`` has its tickets, their commonest known type with its share, and the ``untyped``
-    tickets that it could classify.
+    Each ``theme`` has its ``mentions``, their tickets' commonest known type with its share, and
+    the mentions in ``untyped`` tickets, which it could classify.
     """
     return themes.find_themes(read_table(spark, tables, "lake_rows"))
 

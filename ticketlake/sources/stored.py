@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ticketlake.operators.selection import last_by
 from ticketlake.sources.files import Location
@@ -30,6 +31,10 @@ class BatchFolder:
         self._root = Location(spark, path)
         self._written: list[int] = []
 
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
     def batches(self) -> list[int]:
         """The numbers of the stored batches, in rising order."""
         parts = (name.partition("=") for name in self._root.names())
@@ -59,7 +64,7 @@ class BatchFolder:
 
     def _stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Location:
         staged = self._root / f"_staged-{uuid.uuid4().hex}"
-        writer = rows.select(no_rows(self.spark, self.schema).columns).write
+        writer = rows.select(self.columns).write
         writer.partitionBy(*partition_by).save(staged.path, self._format, ignoreNullFields=False)
         return staged
 

@@ -28,8 +28,11 @@ def stop_cleanly(query: StreamingQuery, grace_seconds: float = _STOP_GRACE_SECON
         and time.monotonic() < deadline
     ):
         time.sleep(_POLL_SECONDS)
+    # Asked before the stop, because a batch that it interrupts may end in an error of its own.
+    failure = query.exception()
     query.stop()
-    query.awaitTermination()
+    if failure:
+        raise failure
 
 
 def run_until(query: StreamingQuery, stop: threading.Event) -> None:

@@ -12,13 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketlake.functions.tickets import created_at, critical_count, support_team
-from ticketlake.functions.times import HOUR, MINUTE, hour_start, iso_text, micros_between
-from ticketlake.model import AUDIT_DOCUMENT_SCHEMA
-from ticketlake.operators.audits import from_documents, to_documents
-from ticketlake.operators.deliveries import outcome_counts
+from ticketlake.functions.times import HOUR, MINUTE, hour_start, micros_between
 from ticketlake.operators.messages import decode
 from ticketlake.sources.stored import KeyedTable
-from ticketlake.streaming.repeats import first_copies
 from ticketlake.streaming.sinks import keep_current
 
 
@@ -27,10 +23,9 @@ class LiveTable(ABC):
 
     schema: str
     keys: tuple[str, ...]
-    file_format = "parquet"
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, f"{path}/table", self.schema, self.keys, self.file_format)
+        self.table = KeyedTable(spark, f"{path}/table", self.schema, self.keys)
         self.checkpoint = f"{path}/checkpoint"
 
     @abstractmethod
@@ -190,29 +185,6 @@ class FeedActivity(LiveTable):
         )
 
 
-class LiveAudits(LiveTable):
-    """Each feed's audit document, from a stream of deliveries in which rows may repeat."""
-
-    schema = f"feed_id bigint, {AUDIT_DOCUMENT_SCHEMA}"
-    keys = ("feed_id",)
-    file_format = "json"
-
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        outcomes = stream.select("delivery_id", "feed_id", "sent_at", "outcome", "answered_at")
-        return to_documents(
-            first_copies(outcomes, "delivery_id")
-            .groupBy("feed_id")
-            .agg(
-                *outcome_counts(),
-                iso_text(F.min("sent_at")).alias("start_time"),
-                iso_text(F.max(F.greatest("sent_at", "answered_at"))).alias("last_update"),
-            )
-        )
-
-    def read(self) -> DataFrame:
-        return from_documents(super().read())
-
-
 def _activity(messages: DataFrame, key: str, slot_length: str, *extra: Column) -> DataFrame:
     """The first and last ``msg_time`` per key and time slot, with ``extra`` aggregates."""
     return (

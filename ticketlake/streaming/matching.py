@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ticketlake.functions.times import HOUR, epoch_micros, from_epoch_micros
 from ticketlake.operators.deliveries import is_confirmed
 from ticketlake.operators.ordering import Ordering, previous, running_max
+from ticketlake.operators.skew import salted_join
 from ticketlake.sources.stored import AppendTable, KeyedTable
 from ticketlake.streaming.sinks import write_batches
 
@@ -56,7 +57,7 @@ class DeliveryMatches:
         relevant = F.col("age").between(newest - self._deadline_us, oldest + self._deadline_us)
 
         earlier = self._sightings.read(self._sightings.batches()[:-1]).where(relevant)
-        touched = earlier.join(new.select(_TICKET).distinct(), _TICKET, "left_semi")
+        touched = salted_join(earlier, new.select(_TICKET).distinct(), _TICKET, "serial", "semi")
         timeline = new.unionByName(touched)
         self.table.upsert(self._match(timeline).where(affected), batch)
 
