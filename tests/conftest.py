@@ -15,7 +15,7 @@ def spark():
     conf = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
-        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.sql.ui.retainedExecutions": "10",
     }
     session = build_session("ticketlake tests", conf)

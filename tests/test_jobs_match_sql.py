@@ -22,7 +22,8 @@ def test_on_awkward_tables_with_hot_keys_split(spark, awkward, name):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, empty, name):
-    assert JOBS[name](spark, empty).collect() == []
+    grand_totals = {"team_priority_totals": [("ALL", "ALL", 0, 0)]}
+    assert JOBS[name](spark, empty).collect() == grand_totals.get(name, [])
 
 
 def test_only_estimates_models_and_repairs_go_without_sql():

@@ -96,6 +96,13 @@ def test_a_damaged_audit_counts_as_zero(spark, audit, tmp_path, body):
     assert found == (0, "UNREADABLE", None)
 
 
+def test_an_audit_that_is_rewritten_during_the_report_counts_as_zero(spark, audit, tmp_path):
+    audit.write_text(audit_body(5))
+    report = reconcile_paths(spark, str(audit), f"{tmp_path}/lake")
+    audit.write_text("{")
+    assert rows_of(report, "confirmed", "audit_state") == [(0, "UNREADABLE")]
+
+
 @pytest.mark.parametrize(
     ("pattern", "content"),
     [

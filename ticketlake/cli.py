@@ -12,6 +12,7 @@ from functools import partial
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketlake.maintenance.export import export_tables
 from ticketlake.model import AUDIT_EVERY, MESSAGE_SCHEMA
@@ -88,23 +89,24 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     lake, checkpoint = args.lake or settings.lake_path, args.checkpoint or settings.checkpoint_path
     start = _INGEST_MODES[args.mode]
     with _stop_signal() as stop:
-        run_until(start(_messages(spark, args), lake, checkpoint, args.trigger), stop)
+        query = start(_messages(spark, args), lake, checkpoint, args.trigger)
+        run_until(query, stop, log_batches=True)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     table = _LIVE_TABLES[args.table](spark, f"{args.data_dir}/{args.table}")
     with _stop_signal() as stop:
-        run_until(table.start(_messages(spark, args), args.trigger), stop)
+        run_until(table.start(_messages(spark, args), args.trigger), stop, log_batches=True)
     _show(table.read(), args)
 
 
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
-    _show(reconcile_paths(spark, *_sides(spark, args), args.audit_every), args)
+    _show_report(reconcile_paths(spark, *_sides(spark, args), args.audit_every), args)
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     def monitor(name: str) -> Monitor:
-        path, show = f"{args.data_dir}/monitor/{name}", partial(_show, args=args)
+        path, show = f"{args.data_dir}/monitor/{name}", partial(_show_report, args=args)
         return Monitor(spark, path, args.every, args.audit_every, show)
 
     with _stop_signal() as stop:
@@ -119,7 +121,7 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _chain(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = (_outbox(spark, args), _feeds(spark, args), _topic(spark, args))
-    _show(run_chain(_settings(args), *inputs), args)
+    _show_report(run_chain(_settings(args), *inputs), args)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -177,6 +179,11 @@ def _show(result: DataFrame, args: argparse.Namespace) -> None:
     result.show(args.show, truncate=60)
 
 
+def _show_report(report: DataFrame, args: argparse.Namespace) -> None:
+    """Print the feeds that are furthest out of step first."""
+    _show(report.orderBy(F.abs("lag").desc(), "feed_id"), args)
+
+
 @contextmanager
 def _stop_signal() -> Iterator[threading.Event]:
     """An event that SIGINT and SIGTERM set, so that work in progress can be finished."""

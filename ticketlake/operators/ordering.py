@@ -102,13 +102,15 @@ class Ordering:
 
     ``order`` must not tie within a group, and ``by`` sorts fastest with its most varied column
     first. There are at most a few cuts per shuffle partition, however large the table is, which
-    bounds what is collected and broadcast here.
+    bounds what is collected and broadcast here. ``cut_keys`` are the hashes of the cut groups,
+    ``cuts`` the positions as JSON, and ``tasks`` the number of tasks that share the slices.
     """
 
     by: Sequence[str]
     order: Sequence[str]
     cut_keys: Sequence[int] = ()
     cuts: Sequence[str] = ()
+    tasks: int = 1
 
     @classmethod
     def fit(cls, like: DataFrame, by: Sequence[str], order: Sequence[str]) -> "Ordering":
@@ -118,7 +120,7 @@ class Ordering:
         something that is cheap to read, such as the table before repeats are removed.
         """
         # Without keys the whole table is one group, which is cut whatever its size.
-        sample = sample_tasks(like.select(*by, *order), None if by else 1)
+        sample = sample_tasks(like.select(*by, *order), min_tasks=1 if by else 2)
         if sample is None:
             return cls(by, order)
         group = Window.partitionBy(key_hash(by))
@@ -131,7 +133,8 @@ class Ordering:
             .select(key_hash(by), F.to_json(_position(by, order), _EXACT_TIMES))
             .collect()
         )
-        return cls(by, order, sorted({key for key, _ in cuts}), [text for _, text in cuts])
+        tasks = min(SLICES_PER_TASK * sample.tasks, shuffle_partitions(like))
+        return cls(by, order, sorted({key for key, _ in cuts}), [text for _, text in cuts], tasks)
 
     def scan(
         self, rows: DataFrame, plain_rows: DataFrame | None = None, /, **measures: Measure
@@ -166,10 +169,9 @@ class Ordering:
 
     def _deal_out(self, sliced: DataFrame) -> DataFrame:
         """Give the slices to the tasks in turn; hashing them would put several on one."""
-        tasks = shuffle_partitions(sliced)
         turn = F.when(self._is_cut(), F.col("_slice")).otherwise(key_hash(self.by))
-        dealt = sliced.withColumn("_task", F.pmod(turn, F.lit(tasks)).cast("int"))
-        return dealt.repartitionById(tasks, "_task")
+        dealt = sliced.withColumn("_task", F.pmod(turn, F.lit(self.tasks)).cast("int"))
+        return dealt.repartitionById(self.tasks, "_task")
 
     def _carries(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])

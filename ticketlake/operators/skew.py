@@ -45,14 +45,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def sample_tasks(rows: DataFrame, min_task_rows: int | None = None) -> Sample | None:
+def sample_tasks(rows: DataFrame, min_tasks: int = 1) -> Sample | None:
     """Sample ``rows``, or give None if one task can take them all.
 
     The sample's size follows from the number of shuffle partitions, not from the table's size.
     """
     total = rows.count()
-    needed = math.ceil(total / (min_task_rows or TASK_ROWS.of(rows.sparkSession)))
-    tasks = min(needed, shuffle_partitions(rows))
+    needed = max(min_tasks, math.ceil(total / TASK_ROWS.of(rows.sparkSession)))
+    tasks = min(needed, total, shuffle_partitions(rows))
     if tasks < 2:
         return None
     per_task = min(_SAMPLES_PER_TASK, total // tasks)

@@ -36,12 +36,19 @@ def message_counts(messages: DataFrame) -> DataFrame:
 def priority_totals(lake: DataFrame) -> DataFrame:
     """Tickets and distinct clients by team and priority, with ``ALL`` rows as subtotals."""
     priority = F.when(F.col("priority").isin(*PRIORITIES), F.col("priority")).otherwise("OTHER")
-    return (
+    totals = (
         first_tickets(lake, support_team(), priority.alias("priority"), "client_id")
         .groupBy("support_team", "priority", "client_id")
         .count()
         .cube("support_team", "priority")
         .agg(F.sum("count").alias("tickets"), F.count_distinct("client_id").alias("client_count"))
+    )
+    # A cube of no rows has no grand total, so a total of zero is merged in.
+    zero = lake.sparkSession.range(1, numPartitions=1).select(*map(F.lit, (None, None, 0, 0)))
+    return (
+        totals.union(zero)
+        .groupBy("support_team", "priority")
+        .agg(*(F.max(name).alias(name) for name in ("tickets", "client_count")))
         .fillna("ALL")
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # A long-running ingest has to outlast broker restarts and lost executors.
     "spark.task.maxFailures": "20",
@@ -17,3 +18,8 @@ def build_session(name: str = "ticketlake", conf: dict[str, str] | None = None)
     """Create or join a session; ``conf`` overrides the defaults."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**_DEFAULTS, **(conf or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")

@@ -34,8 +34,9 @@ def read_audits(spark: SparkSession, path: str) -> DataFrame:
     """
     if not Location(spark, path).is_file():
         return AuditTable(spark, path).read().withColumn("is_object", F.lit(True))
-    # An empty file has no line; the aggregate still gives it its one row.
-    body = spark.read.text(path, wholetext=True).agg(F.max("value").alias("body"))
+    # A file that is empty or fails to open has no text; the aggregate still gives it its one row.
+    reader = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    body = reader.text(path, wholetext=True).agg(F.max("value").alias("body"))
     return parse_bodies(body.withColumn("feed_id", F.lit(SINGLE_FEED_ID).cast("bigint")))
 
 

@@ -8,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketlake.session import is_local
 from ticketlake.sources.files import Location
 
 _short_lived: ContextVar[list[Location] | None] = ContextVar("short_lived", default=None)
@@ -53,7 +54,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ticketlake-"))
     return context.getCheckpointDir()

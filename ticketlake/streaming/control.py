@@ -35,13 +35,17 @@ def stop_cleanly(query: StreamingQuery, grace_seconds: float = _STOP_GRACE_SECON
         raise failure
 
 
-def run_until(query: StreamingQuery, stop: threading.Event) -> None:
-    """Block until the query ends or ``stop`` is set. A failure is raised with its cause."""
+def run_until(query: StreamingQuery, stop: threading.Event, log_batches: bool = False) -> None:
+    """Block until the query ends or ``stop`` is set. A failure is raised with its cause.
+
+    ``log_batches`` is for queries that read each batch once, as Spark counts every reading.
+    """
     logged = -1
-    while query.isActive and not stop.wait(_WATCH_SECONDS):
-        logged = _log_progress(query, logged)
+    while query.isActive and not stop.is_set():
+        stop.wait(_WATCH_SECONDS)
+        if log_batches:
+            logged = _log_progress(query, logged)
     stop_cleanly(query)
-    _log_progress(query, logged)
     _log.info("query %s ended cleanly", query.id)
 
 

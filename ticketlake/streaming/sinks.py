@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ticketlake.session import is_local
 from ticketlake.sources.files import Location
 from ticketlake.sources.scratch import short_lived_stages
 from ticketlake.sources.stored import BatchFolder, KeyedTable
@@ -98,12 +99,16 @@ def last_planned(spark: SparkSession, checkpoint: str) -> int:
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str | None
 ) -> StreamingQuery:
-    """Start a query with its state on disk, unless the session has chosen otherwise."""
+    """Start a query with settings that suit its state, unless the session has its own."""
     timing = {"processingTime": trigger} if trigger else {"availableNow": True}
+    defaults = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # Every partition of the state is a store of its own, too many for one machine at 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A query copies the session's settings when it starts, so they can be taken back at once.
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
+        spark.conf.set(name, defaults[name])
     try:
         return writer.trigger(**timing).option("checkpointLocation", checkpoint).start()
     finally:
