@@ -7,7 +7,17 @@ from datetime import datetime, time, timedelta
 import numpy as np
 import pytest
 
-from tests.support import at, frame, lake_row, message, rows_of, table_rows, ticket, write_tables
+from tests.support import (
+    add_rows,
+    at,
+    frame,
+    lake_row,
+    message,
+    rows_of,
+    table_rows,
+    ticket,
+    write_tables,
+)
 from ticketlake.learning import team_routing, urgency
 from ticketlake.learning.themes import find_themes
 from ticketlake.model import TEAMS, TICKET_TYPES
@@ -88,6 +98,22 @@ def test_a_saved_scorer_knows_only_the_training_tickets(spark, misleading, tmp_p
     assert calm < 0.5 < urgent
 
 
+def test_the_triage_suggests_only_what_a_ticket_lacks_and_trains_once(spark, misleading, tmp_path):
+    sent = [
+        ticket(request="la facture manque", type="Autre"),
+        ticket(request="le réseau coupe", priority=None),
+        ticket(request="le réseau coupe"),
+        ticket(request=" ", type=None),
+        None,
+    ]
+    for part in (range(1), range(1, len(sent))):
+        add_rows(misleading, "topic_messages", [message(n, sent[n]) for n in part])
+        suggestions = jobs.learned_stream_triage(spark, misleading, str(tmp_path))
+    found = suggestions.selectExpr("msg_offset", "suggested_team", "urgency > 0.5")
+    assert rows_of(found) == [(0, "Support Compta", None), (1, None, True)]
+    assert [version.name for version in tmp_path.glob("models/*/*")] == ["1", "1"]
+
+
 def test_the_forecast_beats_each_teams_hourly_mean(spark, small):
     sent = [(row["support_team"], row["msg_time"]) for row in table_rows(small, "decoded_messages")]
     hours = Counter((team, datetime.combine(when, time(when.hour))) for team, when in sent)

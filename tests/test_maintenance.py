@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from tests.awkward import awkward_tables
 from tests.support import (
     assert_matches_sql,
     at,
@@ -21,9 +22,10 @@ from ticketlake.maintenance.backfill import WorkingLake
 from ticketlake.maintenance.current_state import CurrentTickets
 from ticketlake.maintenance.daily_summary import DailySummary
 from ticketlake.model import TICKET_FIELDS
+from ticketlake.operators import contents
 from ticketlake.operators.rules import apply_rules
 from ticketlake.plans.ingestion.jobs import quarantine_repair
-from ticketlake.plans.lakes.jobs import daily_summary_merge, lake_compaction
+from ticketlake.plans.lakes.jobs import daily_summary_merge, lake_compaction, lake_content_check
 from ticketlake.sources.tables import read_tables
 
 
@@ -90,6 +92,16 @@ def test_the_daily_summary_does_not_depend_on_its_increments(spark, awkward):
     assert_matches_sql(summary, awkward, "daily_summary_merge")
 
 
+@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.parametrize("by_listing", [True, False])
+def test_listing_and_counting_offsets_find_the_same_files(spark, tmp_path, monkeypatch, by_listing):
+    rows = awkward_tables(seed=3)
+    rows["lake_files"] = [file for file in rows["lake_files"] if (file["until_offset"] or 0) < 999]
+    tables = write_tables(tmp_path, **rows)
+    monkeypatch.setattr(contents, "_can_be_listed", lambda *_: by_listing)
+    assert_matches_sql(lake_content_check(spark, tables), tables, "lake_content_check")
+
+
 def test_a_long_rule_table_routes_like_a_short_one(spark, awkward):
     inputs = read_tables(spark, awkward, "lake_rows", "routing_rules")
     joined = apply_rules(*inputs, max_inline_rules=3)

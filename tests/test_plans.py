@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import assert_matches_sql, plan_of
 from ticketlake.operators.messages import decode, route_and_stamp
+from ticketlake.operators.teams import daily_trend
 from ticketlake.plans.catalog import all_jobs
 from ticketlake.sources.tables import read_table
 
@@ -63,3 +64,9 @@ def test_totals_over_all_feeds_do_not_pass_through_one_task(spark, tiny):
 def test_a_top_list_is_cut_before_its_shuffle(spark, tiny):
     plan = plan_of(JOBS["top_clients_per_team"](spark, tiny))
     assert re.search("WindowGroupLimit.*Partial", plan)
+
+
+def test_reports_on_a_deduplicated_lake_do_not_shuffle_its_tickets_again(spark, awkward):
+    trend = daily_trend(JOBS["lake_deduplicate"](spark, awkward))
+    assert "hashpartitioning(ticket_id" not in plan_of(trend)
+    assert_matches_sql(trend, awkward, "team_daily_trend")

@@ -1,19 +1,13 @@
-"""The files of the lakes, set against their commit logs, their rows and the topics."""
-
-from collections.abc import Sequence
+"""The files of the lakes, set against their commit logs and their rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.functions.tickets import fingerprint
 from ticketlake.functions.times import micros_between
-from ticketlake.model import PARTITION, TICKET_FIELDS
-from ticketlake.operators.messages import decode
-from ticketlake.operators.ordering import Ordering, previous, running_count
+from ticketlake.model import PARTITION
+from ticketlake.operators.ordering import Ordering, previous
 from ticketlake.operators.series import interval_steps, sweep
-from ticketlake.operators.skew import lookup, salted_join
-from ticketlake.operators.topics import lowest_offsets
-from ticketlake.sources.scratch import materialize
+from ticketlake.operators.skew import lookup
 
 
 def faulty_files(files: DataFrame) -> DataFrame:
@@ -92,7 +86,7 @@ def coverage(files: DataFrame) -> DataFrame:
     def finding(depth: str) -> Column:
         return F.when(F.col(depth) == 0, "skipped").when(F.col(depth) > 1, "repeated")
 
-    ranges = _committed_ranges(files).where(F.col("from_offset") < F.col("until_offset"))
+    ranges = committed_ranges(files).where(F.col("from_offset") < F.col("until_offset"))
     ordering = Ordering.fit(files.withColumnRenamed("from_offset", "at"), PARTITION, ["at"])
     borders = (
         sweep(interval_steps(ranges, "from_offset", "until_offset"), ordering)
@@ -112,60 +106,7 @@ def coverage(files: DataFrame) -> DataFrame:
     )
 
 
-def content_differences(files: DataFrame, lake: DataFrame, messages: DataFrame) -> DataFrame:
-    """The files whose rows aren't exactly the tickets at the offsets they were written from.
-
-    Files that begin before their partition's oldest retained message can't be checked. Ranges
-    may be wide and overlap, so messages are never joined to them: they are counted up to both
-    ends of each range, once in all and once for each ticket that the file holds.
-    """
-    content = fingerprint(*TICKET_FIELDS).alias("content")
-    sent = materialize(decode(messages).select(*PARTITION, "msg_offset", content))
-    ranges = _committed_ranges(files)
-    placed = lookup(ranges, lowest_offsets(sent), PARTITION, "file_id", "inner", like=files)
-    is_retained = F.col("from_offset") >= F.col("lowest_offset")
-    checked = materialize(placed.where(is_retained).drop("lowest_offset"))
-
-    held = lake.groupBy("file_id", content).agg(F.count("*").alias("stored"))
-    held = materialize(salted_join(held, checked, ["file_id"], "content", "inner", like=lake))
-    paired = (
-        _count_in_ranges(held, sent, ["content", *PARTITION])
-        .groupBy("file_id")
-        .agg(F.sum("stored").alias("stored"), F.sum(F.least("stored", "messages")).alias("paired"))
-    )
-    return (
-        _count_in_ranges(checked, sent, PARTITION)
-        .join(paired, "file_id", "left")
-        .fillna(0, ["stored", "paired"])
-        .select(
-            "file_id",
-            "feed_id",
-            "messages",
-            "stored",
-            (F.col("messages") - F.col("paired")).alias("only_in_topic"),
-            (F.col("stored") - F.col("paired")).alias("only_in_lake"),
-        )
-        .where((F.col("only_in_topic") > 0) | (F.col("only_in_lake") > 0))
-    )
-
-
-def _committed_ranges(files: DataFrame) -> DataFrame:
+def committed_ranges(files: DataFrame) -> DataFrame:
+    """The committed files whose partition and offsets are known."""
     columns = ("file_id", *PARTITION, "from_offset", "until_offset")
     return files.where("is_committed").select(*columns).dropna()
-
-
-def _count_in_ranges(ranges: DataFrame, messages: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Replace each row's range by the number of ``messages`` of its group that lie within it."""
-    forward = ranges.withColumn("until_offset", F.greatest("from_offset", "until_offset"))
-    ends = interval_steps(forward, "from_offset", "until_offset")
-    points = messages.select(*by, F.col("msg_offset").alias("at"), F.lit(True).alias("is_message"))
-    timeline = ends.unionByName(points, allowMissingColumns=True)
-    like = points.withColumn("file_id", F.lit(None).cast("bigint"))
-    # Nulls sort first, so an end of a range comes before the message at its offset.
-    ordering = Ordering.fit(like, by, ["at", "is_message", "file_id"])
-    return (
-        ordering.scan(timeline, below=running_count(F.col("is_message")))
-        .where(F.col("is_message").isNull())
-        .groupBy(ends.drop("at", "step").columns)
-        .agg(F.sum(-F.col("step") * F.col("below")).alias("messages"))
-    )

@@ -18,10 +18,11 @@ DEDUPLICATED_SCHEMA = (
 def first_tickets(lake: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per ticket id, across feeds, with ``columns`` of the copy that was stored first.
 
-    The columns are computed before the shuffle, so that wide text needn't travel through it.
+    The columns are computed before the shuffle, so that wide text needn't travel through it. A
+    table from ``deduplicate``, known by its ``copies``, needs no shuffle at all.
     """
-    named = lake.where(F.col("ticket_id").isNotNull())
-    return first_by(named.select("ticket_id", *STORE_ORDER, *columns), ["ticket_id"], STORE_ORDER)
+    named = lake.where(F.col("ticket_id").isNotNull()).select("ticket_id", *STORE_ORDER, *columns)
+    return named if "copies" in lake.columns else first_by(named, ["ticket_id"], STORE_ORDER)
 
 
 def dated_tickets(lake: DataFrame, *columns: Column | str) -> DataFrame:

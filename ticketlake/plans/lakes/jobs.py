@@ -9,6 +9,7 @@ from ticketlake.maintenance.current_state import CurrentTickets
 from ticketlake.maintenance.daily_summary import DailySummary
 from ticketlake.model import TICKET_FIELDS
 from ticketlake.operators import lake_files
+from ticketlake.operators.contents import differing_files
 from ticketlake.operators.latency import daily_percentiles
 from ticketlake.operators.tickets import DEDUPLICATED_SCHEMA, deduplicate
 from ticketlake.plans.defaults import data_folder
@@ -45,7 +46,7 @@ def lake_content_check(spark: SparkSession, tables: str) -> DataFrame:
     message can't be checked.
     """
     inputs = read_tables(spark, tables, "lake_files", "lake_rows", "topic_messages")
-    return lake_files.content_differences(*inputs)
+    return differing_files(*inputs)
 
 
 def ingest_batch_stats(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,13 +1,16 @@
 """Jobs that learn from the tickets."""
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.learning import forecast, segments, team_routing, themes, urgency
+from ticketlake.learning.shelf import ModelShelf
 from ticketlake.plans.defaults import data_folder
 from ticketlake.sources.scratch import materialize
-from ticketlake.sources.tables import read_table
+from ticketlake.sources.tables import read_table, stream_table
+from ticketlake.streaming.triage import read_suggestions, start_triage
+
+_ROUTER = "team_router"
+_SCORER = "urgency_scorer"
 
 
 def learned_team_routing(
@@ -20,7 +23,7 @@ def learned_team_routing(
     """
     tickets = materialize(team_routing.labelled_tickets(read_table(spark, tables, "lake_rows")))
     router = team_routing.TeamRouter.train(tickets)
-    router.save(_new_model_path(spark, data_dir, "team_router"))
+    _shelf(spark, data_dir, _ROUTER).add(router)
     return router.predict(tickets)
 
 
@@ -35,10 +38,33 @@ def learned_urgency_score(
     """
     tickets = materialize(urgency.labelled_tickets(read_table(spark, tables, "lake_rows")))
     scorer = urgency.UrgencyScorer.train(tickets)
-    scorer.save(_new_model_path(spark, data_dir, "urgency_scorer"))
+    _shelf(spark, data_dir, _SCORER).add(scorer)
     return scorer.predict(tickets)
 
 
+def learned_stream_triage(
+    spark: SparkSession, tables: str, data_dir: str | None = None
+) -> DataFrame:
+    """Suggest a team or an urgency for the streamed tickets that have no known type or priority.
+
+    It uses the newest saved models in the data folder, and first trains any that isn't there.
+    """
+    folder = data_folder(spark, data_dir)
+    routers, scorers = _shelf(spark, folder, _ROUTER), _shelf(spark, folder, _SCORER)
+    if not routers.newest_path():
+        learned_team_routing(spark, tables, folder)
+    if not scorers.newest_path():
+        learned_urgency_score(spark, tables, folder)
+    start_triage(
+        stream_table(spark, tables, "topic_messages"),
+        team_routing.TeamRouter.load(routers.newest_path()),
+        urgency.UrgencyScorer.load(scorers.newest_path()),
+        f"{folder}/triage",
+        f"{folder}/triage_checkpoint",
+    ).awaitTermination()
+    return read_suggestions(spark, f"{folder}/triage")
+
+
 def learned_volume_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """Forecast each team's hourly volume for the topic's last week, from the weeks before.
 
@@ -65,7 +91,5 @@ def learned_request_themes(spark: SparkSession, tables: str) -> DataFrame:
     return themes.find_themes(read_table(spark, tables, "lake_rows"))
 
 
-def _new_model_path(spark: SparkSession, data_dir: str | None, name: str) -> str:
-    """A folder named for the time of training, so that earlier models stay."""
-    trained_at = datetime.now(timezone.utc)
-    return f"{data_folder(spark, data_dir)}/models/{name}/{trained_at:%Y%m%dT%H%M%S%f}"
+def _shelf(spark: SparkSession, data_dir: str | None, name: str) -> ModelShelf:
+    return ModelShelf(spark, f"{data_folder(spark, data_dir)}/models/{name}")

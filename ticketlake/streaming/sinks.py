@@ -20,8 +20,10 @@ CONTINUOUSLY = "0 seconds"
 
 _PAIRING_FILE = "_PAIRING"
 
-# Streams here keep state without a watermark, which would outgrow the default store on the heap.
-_STATE_ON_DISK = {
+_QUERY_DEFAULTS = {
+    # With one open file per output folder, a task needn't sort its rows by folder first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # State is kept without a watermark, and would outgrow the default store on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -99,9 +101,9 @@ def last_planned(spark: SparkSession, checkpoint: str) -> int:
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str | None
 ) -> StreamingQuery:
-    """Start a query with settings that suit its state, unless the session has its own."""
+    """Start a query, with defaults for those settings that the session hasn't chosen."""
     timing = {"processingTime": trigger} if trigger else {"availableNow": True}
-    defaults = dict(_STATE_ON_DISK)
+    defaults = dict(_QUERY_DEFAULTS)
     if is_local(spark):
         # Every partition of the state is a store of its own, too many for one machine at 200.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
