@@ -9,6 +9,7 @@ import pytest
 from tests.support import add_rows, at, audit_body, entry, frame, rows_of, write_tables
 from ticketlake.model import POSITION
 from ticketlake.operators.audits import as_restored
+from ticketlake.operators.deliveries import feed_counters
 from ticketlake.operators.messages import decode
 from ticketlake.sources.audits import read_audits
 from ticketlake.sources.tables import stream_table
@@ -110,6 +111,13 @@ def test_counters_carry_on_from_an_audit_file_once(spark, deployment, tmp_path):
         assert publisher.publish(_outbox(spark, range(2))) == (43, 42, 1)
 
 
+def test_sends_are_still_counted_after_the_audit_was_rewritten(spark, deployment):
+    first = Publisher(spark, deployment)
+    first.publish(_outbox(spark, range(2)))
+    first.audits.save(feed_counters(first.deliveries.read()))
+    assert Publisher(spark, deployment).publish(_outbox(spark, range(3))) == (3, 3, 0)
+
+
 def test_a_stream_is_published_once_even_if_entries_come_again(spark, deployment, tmp_path):
     tables = write_tables(tmp_path, outbox_tickets=[entry(1), entry(2)])
     outbox = stream_table(spark, tables, "outbox_tickets")

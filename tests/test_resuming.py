@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, rows_of, write_tables
+from tests.support import assert_matches_sql, rows_of, session_settings, write_tables
+from ticketlake.limits import BATCH_BYTES
 from ticketlake.plans.catalog import all_jobs
 
 JOBS = all_jobs()
@@ -60,6 +61,16 @@ def test_arrival_order_restarts_and_replays_change_nothing(spark, tmp_path, name
     assert_matches_sql(result, tables, name)
 
 
+def test_a_live_table_stays_right_over_enough_micro_batches_to_be_folded(spark, tmp_path):
+    messages = awkward_tables(seed=11)["topic_messages"]
+    for part in range(18):
+        tables = write_tables(tmp_path / "tables", topic_messages=messages[part::18])
+    with session_settings(spark, {BATCH_BYTES.setting: "1", "spark.sql.shuffle.partitions": "2"}):
+        result = JOBS["stream_client_latest"](spark, tables, f"{tmp_path}/data")
+    assert list(tmp_path.rglob("_FOLDED_FROM"))
+    assert_matches_sql(result, tables, "stream_client_latest")
+
+
 @pytest.mark.parametrize("name", _REWRITING_JOBS)
 def test_a_second_run_changes_nothing(spark, awkward, tmp_path, name):
     JOBS[name](spark, awkward, str(tmp_path))

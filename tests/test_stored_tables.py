@@ -49,7 +49,19 @@ def test_upserts_give_each_keys_last_row_through_folds(spark, tmp_path):
         table.upsert(_rows(spark, start, end, version))
         expected |= dict.fromkeys(range(start, end), version)
         assert rows_of(table.read()) == sorted(expected.items())
-    assert table.batches() == [3, 4, 5, 6]
+    assert 0 not in table.batches() and len(table.batches()) <= 4
+
+
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], fold_after=3)
+    table.upsert(_rows(spark, 0, 50_000, 0))
+    for version in range(1, 8):
+        table.upsert(_rows(spark, version, 9, version))
+    changed = table.read().where("version > 0")
+    assert rows_of(changed) == [(n, min(n, 7)) for n in range(1, 9)]
+    assert table.read().count() == 50_000
+    assert table.batches()[0] == 0 and len(table.batches()) <= 5
+    assert spark.read.parquet(str(tmp_path)).where("batch > 0").count() < 50
 
 
 def test_a_writer_discards_only_batches_that_it_wrote_itself(spark, tmp_path):

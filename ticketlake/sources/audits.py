@@ -17,10 +17,17 @@ class AuditTable:
         schema = f"feed_id bigint, {AUDIT_DOCUMENT_SCHEMA}"
         self.documents = KeyedTable(spark, path, schema, ["feed_id"], "json")
 
-    def save(self, counters: DataFrame, batch: int | None = None) -> None:
-        """Replace the audits of the feeds in ``counters``, dating them now."""
+    def save(self, counters: DataFrame, counted_batch: int | None = None) -> None:
+        """Replace the audits of the feeds in ``counters``, dating them now.
+
+        ``counted_batch`` is committed together with them; without one the earlier value stays.
+        """
         dated = counters.withColumn("last_update", iso_text(utc_now()))
-        self.documents.upsert(to_documents(dated), batch)
+        self.documents.upsert(to_documents(dated), note=str(counted_batch or self.counted_batch()))
+
+    def counted_batch(self) -> int:
+        """The last batch of the publisher's delivery log that the audits include, 0 if none."""
+        return int(self.documents.note() or 0)
 
     def read(self) -> DataFrame:
         """Each feed's counters, ``start_time`` and ``last_update``."""

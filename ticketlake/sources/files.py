@@ -23,6 +23,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files under the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The names of the folder's entries, which hold no commas; none if it doesn't exist."""
         statuses = self._fs.listStatus(self._path) if self.exists() else []

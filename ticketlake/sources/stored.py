@@ -5,6 +5,7 @@ interrupted write leaves the table as it was, and a batch that is replayed is sk
 Spark's own checkpoints, this needs an atomic rename and one writer per table.
 """
 
+import math
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -13,11 +14,13 @@ from pyspark.sql.types import StructType
 
 from ticketlake.operators.selection import last_by
 from ticketlake.sources.files import Location
+from ticketlake.sources.scratch import materialize
 from ticketlake.sources.tables import no_rows, stream_parquet
 
 _BATCH = "batch"
 _NOTE = "_NOTE"
-_WHOLE_TABLE = "_WHOLE_TABLE"
+# In a batch that takes the place of earlier ones, this file has the first of their numbers.
+_FOLDED_FROM = "_FOLDED_FROM"
 
 
 class BatchFolder:
@@ -29,7 +32,7 @@ class BatchFolder:
         self.schema = schema
         self._format = file_format
         self._root = Location(spark, path)
-        self._written: list[int] = []
+        self._written: set[int] = set()
 
     @property
     def columns(self) -> list[str]:
@@ -72,7 +75,7 @@ class BatchFolder:
         if note is not None:
             (staged / _NOTE).write_text(note)
         staged.rename_to(self._folder(batch))
-        self._written.append(batch)
+        self._written.add(batch)
 
     def _free_number(self, batch: int | None) -> int | None:
         """``batch``, or the next number if it is None; None if that batch was stored before."""
@@ -81,10 +84,11 @@ class BatchFolder:
             return last + 1
         return batch if batch > last else None
 
-    def _discard_before(self, batch: int) -> None:
+    def _discard_all_but(self, *kept: int) -> None:
         """Remove superseded batches, but only those that this very object wrote."""
-        while self._written and self._written[0] < batch:
-            self._folder(self._written.pop(0)).remove()
+        for batch in self._written.difference(kept):
+            self._folder(batch).remove()
+            self._written.remove(batch)
 
 
 class AppendTable(BatchFolder):
@@ -127,7 +131,8 @@ class SnapshotTable(BatchFolder):
             check(self.spark.read.load(staged.path, self._format, self.schema))
         previous = self.last_batch()
         self._commit(staged, previous + 1)
-        self._discard_before(previous)
+        # Someone may still be reading the previous batch.
+        self._discard_all_but(previous, previous + 1)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -137,8 +142,9 @@ class SnapshotTable(BatchFolder):
 class KeyedTable(BatchFolder):
     """A table with one row per non-null key, changed by writing only the rows that change.
 
-    Reading lays the changes over the last whole copy of the table. Once ``fold_after`` batches
-    have piled up, the next write folds them into a new whole copy.
+    Reading lays the later batches over the first. Once ``fold_after`` of them have piled up, the
+    next write folds the newer ones into itself. A large batch is left alone until as much has been
+    written after it, so a stream of small changes doesn't keep rewriting the whole table.
     """
 
     def __init__(
@@ -160,35 +166,46 @@ class KeyedTable(BatchFolder):
         if number is None:
             return
         live = self._live_batches()
-        fold = len(live) >= self._fold_after
-        staged = self._stage(self._overlay(self.read(), rows) if fold else rows)
-        if fold:
-            (staged / _WHOLE_TABLE).write_text("")
+        folded = self._worth_folding(live) if len(live) >= self._fold_after else []
+        if not folded:
+            self._commit(self._stage(rows), number, note)
+            return
+        staged = self._stage(self._overlay(self._latest_rows(folded), materialize(rows)))
+        (staged / _FOLDED_FROM).write_text(str(folded[0]))
         self._commit(staged, number, note)
-        if fold:
-            self._discard_before(live[0])
+        self._discard_all_but(*live, number)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        live = self._live_batches()
-        base = self._load(live[:1]).drop(_BATCH)
-        if len(live) < 2:
-            return base
-        changes = self._load(live[1:])
-        if len(live) > 2:
-            changes = last_by(changes, self._keys, [_BATCH])
-        return self._overlay(base, changes)
+        return self._latest_rows(self._live_batches())
 
     def read_versions(self) -> DataFrame:
         """Every version of every row that is still on disk, once."""
         return self._load(self.batches()).drop(_BATCH).distinct()
 
     def _live_batches(self) -> list[int]:
-        batches = self.batches()
-        for start in reversed(range(1, len(batches))):
-            if (self._folder(batches[start]) / _WHOLE_TABLE).exists():
-                return batches[start:]
-        return batches
+        """The batches that haven't been folded into a later one."""
+        live, folded_from = [], math.inf
+        for batch in reversed(self.batches()):
+            if batch < folded_from:
+                live.insert(0, batch)
+                folded_from = int((self._folder(batch) / _FOLDED_FROM).read_text() or batch)
+        return live
+
+    def _worth_folding(self, live: list[int]) -> list[int]:
+        """The batches from the first that the later ones outweigh, or else just the newest."""
+        sizes = [self._folder(batch).size() for batch in live]
+        outweighed = (start for start, size in enumerate(sizes) if size <= sum(sizes[start + 1 :]))
+        return live[next(outweighed, -1) :]
+
+    def _latest_rows(self, batches: list[int]) -> DataFrame:
+        base = self._load(batches[:1]).drop(_BATCH)
+        if len(batches) < 2:
+            return base
+        changes = self._load(batches[1:])
+        if len(batches) > 2:
+            changes = last_by(changes, self._keys, [_BATCH])
+        return self._overlay(base, changes)
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = base.join(changes, self._keys, "left_anti")

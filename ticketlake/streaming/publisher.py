@@ -25,9 +25,6 @@ from ticketlake.streaming.sinks import for_each_batch
 
 _log = logging.getLogger(__name__)
 
-# Sends are numbered from 1; the audit's batch 0 holds the counters that were adopted.
-_ADOPTED = 0
-
 
 class PublishFailed(RuntimeError):
     """A batch could not be written to the topic. Its entries are still waiting."""
@@ -44,7 +41,7 @@ class Totals(NamedTuple):
 class Publisher:
     """Sends each outbox entry until it is confirmed, and counts each attempt once.
 
-    A batch goes to the topic, the delivery log and the audit, in that order and under one number.
+    A numbered batch goes to the topic, then to the delivery log, then into the audit's counters.
     After a crash between two of these steps, the next start completes the later ones.
     """
 
@@ -65,7 +62,8 @@ class Publisher:
 
     def adopt(self, counters: DataFrame) -> None:
         """Carry on from an earlier publisher's counters, unless there is an audit already."""
-        self.audits.save(counters, _ADOPTED)
+        if not self.audits.documents.batches():
+            self.audits.save(counters)
 
     def publish(
         self, outbox: DataFrame, batches: int = 1, should_stop: Callable[[], bool] = lambda: False
@@ -100,7 +98,7 @@ class Publisher:
         return Totals(*sums.first())
 
     def _next_batch(self) -> int:
-        return max(self.deliveries.last_batch(), _ADOPTED) + 1
+        return max(self.deliveries.batches(), default=0) + 1
 
     def _recover(self) -> None:
         for batch, receipts in self.topic.receipts_after(self.deliveries.last_batch()).items():
@@ -140,7 +138,7 @@ class Publisher:
         return self.deliveries.read_last().agg(F.max("delivery_id")).first()[0] or int(before)
 
     def _update_audits(self) -> None:
-        uncounted = self.deliveries.batches_after(self.audits.documents.last_batch())
+        uncounted = self.deliveries.batches_after(self.audits.counted_batch())
         if uncounted:
             counts = self.deliveries.read(uncounted).groupBy("feed_id").agg(*outcome_counts())
             counters = add_counters(self.audits.read(), counts, F.lit(self._start_time))
