@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +79,14 @@ def test_the_number_of_cuts_does_not_grow_with_the_table(spark):
     assert max(cuts) < 40
 
 
+def test_the_thousands_of_cuts_of_a_large_cluster_can_be_planned(spark, skewed):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
+        fitted = Ordering.fit(skewed, [], ["id"])
+    assert len(fitted.cuts) > 10_000
+    numbered = replace(fitted, tasks=8).scan(skewed, n=ordering.running_count())
+    assert rows_of(numbered, "id", "n") == [(n, n + 1) for n in range(_ROWS)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     table = spark.range(500).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))

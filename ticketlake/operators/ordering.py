@@ -193,18 +193,24 @@ class Ordering:
         return F.struct(*self.by, "_slice")
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add the number of cuts at or before each row of a cut group, found by binary search."""
-        position = F.when(self._is_cut(), _position(self.by, self.order))
+        """Add the number of cuts at or before each row of a cut group, found by binary search.
+
+        The search is one expression. The optimizer would inline a chain of steps into each other,
+        which takes minutes for the cuts of a large cluster.
+        """
+        position = _position(self.by, self.order)
         kind = rows.select(position).schema[0].dataType.toNullable()
         listed = F.lit(f"[{','.join(self.cuts)}]")
         cuts = F.sort_array(F.from_json(listed, ArrayType(kind), _EXACT_TIMES))
-        placed = rows.withColumns({"_position": position.cast(kind), "_slice": F.lit(0)})
-        passed = F.col("_slice")
-        for power in reversed(range(len(self.cuts).bit_length())):
-            further = passed + 2**power
-            reached = F.col("_position") >= F.get(cuts, further - 1)
-            placed = placed.withColumn("_slice", F.when(reached, further).otherwise(passed))
-        return placed.drop("_position")
+
+        def advance(passed: Column, stride: Column) -> Column:
+            reached = F.col("_position") >= F.get(cuts, passed + stride - 1)
+            return F.when(reached, passed + stride).otherwise(passed)
+
+        strides = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length()))])
+        number = F.when(self._is_cut(), F.aggregate(strides, F.lit(0), advance)).otherwise(0)
+        placed = rows.withColumn("_position", position.cast(kind))
+        return placed.withColumn("_slice", number).drop("_position")
 
 
 def _position(by: Sequence[str], order: Sequence[str]) -> Column:
