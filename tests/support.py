@@ -146,6 +146,13 @@ def session_settings(spark, settings: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def shared_folder(spark, folder: str):
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": folder}):
+            yield
+
+
 def _as_arrow(schema: str, rows: list[dict]) -> pa.Table:
     columns = (column.split() for column in schema.split(", "))
     return pa.Table.from_pylist(rows, pa.schema([(c, _ARROW_TYPES[kind]) for c, kind in columns]))

@@ -56,6 +56,15 @@ def test_a_day_of_empty_tickets_has_no_distinct_values(spark, tmp_path):
     assert [row[2:] for row in rows_of(estimates)] == [(1, 0, 0)] * 3
 
 
+def test_a_later_run_needs_only_the_rows_from_the_last_sketched_day_on(spark, tmp_path):
+    rows = [lake_row(n, last_processed_at=at(days=day)) for n, day in enumerate([1, 2, 2, 3])]
+    for name, present in [("earlier", rows[:2]), ("later", rows[1:])]:
+        tables = write_tables(tmp_path / name, lake_rows=present)
+        estimates = jobs.approx_distinct_counts(spark, tables, f"{tmp_path}/data")
+    found = rows_of(estimates.drop("period_start", "client_estimate"))
+    assert found == [("all", 4, 4), ("day", 1, 1), ("day", 1, 1), ("day", 2, 2), ("week", 4, 4)]
+
+
 def test_quantiles_are_real_latencies_near_their_rank(spark, tables):
     latencies = defaultdict(list)
     for row in table_rows(tables, "routed_rows"):

@@ -4,7 +4,6 @@ import queue
 import shutil
 from contextlib import contextmanager
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 
@@ -16,10 +15,10 @@ from tests.support import (
     lake_row,
     message,
     rows_of,
+    shared_folder,
     ticket,
     write_tables,
 )
-from ticketlake.sources.scratch import fresh_folder
 from ticketlake.sources.tables import stream_table
 from ticketlake.streaming.control import stop_cleanly
 from ticketlake.streaming.ingest import start_ingest
@@ -64,12 +63,15 @@ def _watching(spark, folder, start):
         assert [expected] in reports
 
     monitor = Monitor(spark, f"{folder}/monitor", seconds=0.1, on_report=on_report)
-    query = start(monitor)
-    try:
-        yield await_report
-    finally:
-        stop_cleanly(query)
-    assert monitor.reports.read().count() == len(monitor.reports.batches()) >= 2
+    with shared_folder(spark, f"{folder}/shared"):
+        query = start(monitor)
+        try:
+            yield await_report
+        finally:
+            stop_cleanly(query)
+    reports = len(monitor.reports.batches())
+    assert monitor.reports.read().count() == reports >= 3
+    assert not list(Path(folder, "shared").iterdir())
 
 
 def test_an_indented_audit_is_set_against_the_committed_rows(spark, audit, lake):
@@ -129,15 +131,12 @@ def test_a_lake_without_feeds_or_commit_log_is_the_single_feeds(spark, audit, tm
 
 @pytest.mark.parametrize("start", [Monitor.poll, Monitor.follow_lake])
 def test_reports_go_on_while_the_ingest_is_stalled(spark, audit, lake, tmp_path, start):
-    shared = Path(urlparse(fresh_folder(spark, "probe")).path).parent
-    stages = set(shared.iterdir())
     audit.write_text(audit_body(4))
     with _watching(spark, tmp_path, lambda it: start(it, str(audit), str(lake))) as await_report:
         await_report(4, 3, "LAGGING")
         await_report(4, 3, "LAGGING")
         _ingest(spark, tmp_path, [message(3, ticket())])
         await_report(4, 4, "SYNCED")
-    assert set(shared.iterdir()) == stages
 
 
 def test_the_latest_save_wins_over_one_that_arrives_later(spark, tmp_path):

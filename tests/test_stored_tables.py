@@ -1,12 +1,10 @@
 """Stored tables change all at once or not at all, and working space lies in the shared folder."""
 
-from contextlib import contextmanager
-
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, session_settings
+from tests.support import rows_of, shared_folder
 from ticketlake.sources.files import Location
 from ticketlake.sources.scratch import fresh_folder, materialize, short_lived_stages
 from ticketlake.sources.stored import AppendTable, KeyedTable, SnapshotTable
@@ -81,15 +79,8 @@ def test_folders_with_odd_names_are_listed(spark, tmp_path):
         (folder / "7").write_text("again")
 
 
-@contextmanager
-def _shared_folder(spark, folder: str):
-    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with session_settings(spark, {"spark.checkpoint.dir": folder}):
-            yield
-
-
 def test_stages_go_to_the_shared_folder_and_short_lived_ones_leave_it(spark, tmp_path):
-    with _shared_folder(spark, str(tmp_path)):
+    with shared_folder(spark, str(tmp_path)):
         lasting = materialize(spark.range(3))
         with short_lived_stages():
             materialize(spark.range(5))
@@ -98,7 +89,7 @@ def test_stages_go_to_the_shared_folder_and_short_lived_ones_leave_it(spark, tmp
 
 
 def test_only_a_local_session_may_go_without_a_shared_folder(spark, monkeypatch):
-    with _shared_folder(spark, ""):
+    with shared_folder(spark, ""):
         assert materialize(spark.range(3)).count() == 3
         monkeypatch.setattr(spark.sparkContext, "master", "yarn")
         monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.tickets import latency_us, support_team
+from ticketlake.functions.times import time_literal
 from ticketlake.operators.deliveries import attempts, is_confirmed
 from ticketlake.operators.messages import has_key
 from ticketlake.operators.skew import salted_join
@@ -43,6 +44,12 @@ def daily_sketches(lake: DataFrame) -> DataFrame:
     )
 
 
+def since_last_day(lake: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The rows from the last day of the ``daily_sketches`` on, as that day may have grown since."""
+    start = sketches.agg(F.max("day").cast("timestamp_ntz").cast("string")).first()[0]
+    return lake.where(F.col("last_processed_at") >= time_literal(start)) if start else lake
+
+
 def distinct_by_period(sketches: DataFrame) -> DataFrame:
     """Distinct tickets and clients per day, per week and overall, from ``daily_sketches``."""
     periods = F.create_map(

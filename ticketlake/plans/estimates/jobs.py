@@ -14,11 +14,12 @@ def approx_distinct_counts(
     """Store a sketch per day, and estimate distinct tickets and clients from the sketches.
 
     There is a row for every day, every week and the whole lake. Estimates have a standard error of
-    about one percent.
+    about one percent. A later run reads the lake only from the last sketched day on.
     """
     path = f"{data_folder(spark, data_dir)}/daily_sketches"
     sketches = KeyedTable(spark, path, estimates.DAILY_SKETCH_SCHEMA, ["day"])
-    sketches.upsert(estimates.daily_sketches(read_table(spark, tables, "lake_rows")))
+    lake = read_table(spark, tables, "lake_rows")
+    sketches.upsert(estimates.daily_sketches(estimates.since_last_day(lake, sketches.read())))
     return estimates.distinct_by_period(sketches.read())
 
 

@@ -27,12 +27,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     stage = Location(spark, fresh_folder(spark, "stage"))
-    rows.write.parquet(stage.path)
+    stage.make_folder()
     short_lived = _short_lived.get()
     if short_lived is None:
         stage.remove_on_exit()
     else:
         short_lived.append(stage)
+    rows.write.parquet(stage.path, mode="append")
     return spark.read.schema(rows.schema).parquet(stage.path)
 
 
