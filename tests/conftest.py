@@ -4,9 +4,9 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import session_settings, write_tables
+from tests.support import write_tables
 from ticketlake.limits import BROADCAST_BYTES, TASK_ROWS
-from ticketlake.session import build_session
+from ticketlake.session import build_session, session_settings
 from ticketlake.settings import Settings
 
 

@@ -7,12 +7,13 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, rows_of, session_settings
+from tests.support import plan_of, rows_of
 from ticketlake.limits import BROADCAST_BYTES
 from ticketlake.operators import ordering
 from ticketlake.operators.components import connected_components
 from ticketlake.operators.ordering import Ordering
 from ticketlake.operators.skew import lookup, salted_join
+from ticketlake.session import session_settings
 
 pytestmark = pytest.mark.usefixtures("tiny_slices", "fixed_plans")
 

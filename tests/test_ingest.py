@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import add_rows, at, message, rows_of, session_settings, ticket, write_tables
+from tests.support import add_rows, at, message, rows_of, ticket, write_tables
 from ticketlake.limits import BATCH_BYTES
+from ticketlake.session import session_settings
 from ticketlake.sources.lake import read_lake
 from ticketlake.sources.tables import read_table, stream_table
 from ticketlake.streaming import ingest

@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, rows_of, session_settings, write_tables
+from tests.support import assert_matches_sql, rows_of, write_tables
 from ticketlake.limits import BATCH_BYTES
 from ticketlake.plans.catalog import all_jobs
+from ticketlake.session import session_settings
 
 JOBS = all_jobs()
 

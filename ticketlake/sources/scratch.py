@@ -8,9 +8,10 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlake.session import is_local
+from ticketlake.session import is_local, session_settings
 from ticketlake.sources.files import Location
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _short_lived: ContextVar[list[Location] | None] = ContextVar("short_lived", default=None)
 
 
@@ -23,7 +24,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table that lasts as long as the application.
 
     This cuts the lineage. Unlike a cached copy the table survives lost executors, and each of
-    its readers scans only the columns that it needs.
+    its readers scans only the columns that it needs. The shuffle files that led to it are of no
+    further use, so Spark frees them at once rather than at some later garbage collection.
     """
     spark = rows.sparkSession
     stage = Location(spark, fresh_folder(spark, "stage"))
@@ -33,7 +35,8 @@ def materialize(rows: DataFrame) -> DataFrame:
         stage.remove_on_exit()
     else:
         short_lived.append(stage)
-    rows.write.parquet(stage.path, mode="append")
+    with session_settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(stage.path, mode="append")
     return spark.read.schema(rows.schema).parquet(stage.path)
 
 
