@@ -123,15 +123,15 @@ def remove_frequent_lines(
         (had - lost < F.greatest(F.lit(limits.min_words), had * limits.min_share)).alias("too_few"),
     )
 
-    removed = F.col("depleted")
-    return join_findings(docs, identity(host), findings, "depleted").withColumns(
-        {
-            "clean_text": F.coalesce(_without_lines(F.col("text"), removed.line_nos), "text"),
-            "n_lines_removed": F.zeroifnull(F.array_size(removed.line_nos)).cast("bigint"),
-            "n_words_removed": F.zeroifnull(removed.words),
-            "depleted": F.coalesce(removed.too_few, F.lit(False)),
-        }
-    )
+    name = unused_name(docs, "found")
+    found = F.col(name)
+    results = {
+        "clean_text": F.coalesce(_without_lines(F.col("text"), found.line_nos), "text"),
+        "n_lines_removed": F.zeroifnull(F.array_size(found.line_nos)).cast("bigint"),
+        "n_words_removed": F.zeroifnull(found.words),
+        "depleted": F.coalesce(found.too_few, F.lit(False)),
+    }
+    return join_findings(docs, identity(host), findings, name).withColumns(results).drop(name)
 
 
 def _hashed_lines(docs: DataFrame, host: str) -> DataFrame:
