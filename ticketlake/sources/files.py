@@ -23,6 +23,9 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def is_on_local_disk(self) -> bool:
+        return self._fs.getScheme() == "file"
+
     def size(self) -> int:
         """The bytes in the file, or in all files under the folder."""
         return self._fs.getContentSummary(self._path).getLength()

@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +20,7 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into a table that lasts as long as the application.
 
     This cuts the lineage. Unlike a cached copy the table survives lost executors, and each of
@@ -36,7 +36,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     else:
         short_lived.append(stage)
     with session_settings(spark, _FREE_SHUFFLES):
-        rows.write.parquet(stage.path, mode="append")
+        rows.write.partitionBy(*partition_by).parquet(stage.path, mode="append")
     return spark.read.schema(rows.schema).parquet(stage.path)
 
 
@@ -53,6 +53,20 @@ def short_lived_stages() -> Iterator[None]:
             stage.remove()
 
 
+def condense(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the stages that it made on the way there."""
+    outside = copy_context()
+    with short_lived_stages():
+        return outside.run(materialize, build())
+
+
+def require_shared(spark: SparkSession, path: str) -> None:
+    """Refuse a relative path on a cluster's local disks, where each machine would have its own."""
+    is_relative = not path.startswith("/") and ":" not in path
+    if is_relative and not is_local(spark) and Location(spark, path).is_on_local_disk():
+        raise OSError(f"{path} is local to each machine; name a folder that all executors share")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
