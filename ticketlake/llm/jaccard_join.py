@@ -39,7 +39,7 @@ from ticketlake.llm.lsh_forest import BITS_BELOW_TRUNK, Block, Forest, Signed
 from ticketlake.llm.texts import chunks, text_udf
 from ticketlake.operators.components import connected_components
 from ticketlake.operators.skew import salted_join
-from ticketlake.sources.scratch import materialize
+from ticketlake.sources.scratch import condense, materialize
 
 # A shorter document takes the room of this many shingles in a block.
 _LEAST_LOAD = 512
@@ -104,7 +104,7 @@ def jaccard_join(
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """Keep one row of each class of ``jaccard_join``, that of the least id."""
     name = unused_name(docs, "found")
-    classes = jaccard_join(docs, forest).drop("n_links")
+    classes = condense(lambda: jaccard_join(docs, forest).drop("n_links"))
     joined = join_findings(one_row_per_id(docs), {"doc_id": document_id()}, classes, name)
     return joined.where(F.col(name).class_id.eqNullSafe(document_id())).drop(name)
 
