@@ -73,7 +73,9 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
 def _repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """The ``doc_id`` and ``hash`` of every window that an earlier document holds."""
     tasks = shuffle_partitions(docs)
-    parcels = docs.select(document_id().alias("doc_id"), "text").mapInArrow(
+    # In a fixed order, a task that is run again after a lost executor packs the same parcels.
+    texts = docs.select(document_id().alias("doc_id"), "text")
+    parcels = texts.sortWithinPartitions("doc_id", "text").mapInArrow(
         partial(_pack_windows, window=window, tasks=tasks),
         "task int, settled boolean, hash array<bigint>, doc_id array<bigint>",
     )
