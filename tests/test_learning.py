@@ -3,6 +3,7 @@
 import re
 from collections import Counter, defaultdict
 from datetime import datetime, time, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -140,6 +141,13 @@ def test_the_forecast_repeats_the_past_rhythm_and_ignores_the_test_week(spark, t
     assert found == [(at(days=-6, hours=n), 2 if n % 24 == 2 else 0) for n in range(168)]
 
 
+def test_a_stray_date_does_not_move_the_forecast(spark, tmp_path):
+    times = [at(days=-day, hours=2) for day in range(21)] * 10 + [at(days=-400, hours=2)]
+    messages = [message(n, ticket(), msg_time=when) for n, when in enumerate(times)]
+    forecast = jobs.learned_volume_forecast(spark, write_tables(tmp_path, topic_messages=messages))
+    assert rows_of(forecast.where("actual > 0"), "forecast") == [(10,)] * 7
+
+
 def test_segments_halve_the_spread_of_the_clients(spark, small):
     clients = jobs.learned_client_segments(spark, small).toPandas()
     shares = clients[list(TEAMS)]
@@ -184,6 +192,15 @@ def test_planted_themes_are_found_without_the_greetings(spark):
     ]
 
 
+def test_planted_themes_survive_beside_any_number_of_commoner_terms(spark):
+    log = " ".join(map("".join, product("abcdefghijklmnopqrstuvwx", repeat=3)))
+    planted = {"facture en double": "Facturation", "mot de passe oublié": "Connexion"}
+    requests = [*planted.items()] * 20 + [(log, kind) for kind in TICKET_TYPES] * 6
+    rows = [lake_row(n, request=text, type=kind) for n, (text, kind) in enumerate(requests)]
+    themes = find_themes(frame(spark, "lake_rows", rows))
+    assert rows_of(themes, "theme", "main_type") == sorted(planted.items())
+
+
 def test_themes_are_finer_than_the_types_and_hold_for_unseen_tickets(spark, small):
     tickets = table_rows(small, "first_tickets")
     themes = find_themes(frame(spark, "lake_rows", tickets[1_000:])).toPandas()

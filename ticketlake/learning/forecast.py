@@ -23,20 +23,20 @@ def forecast_week(volumes: DataFrame, first_day: Column) -> DataFrame:
 
     An hour's forecast is the median volume of its weekday, which an incident doesn't move, times
     the hour's share of a day, times the team's share of all messages. The teams share one rhythm,
-    because a small team has too few messages to show its own.
+    because a small team has too few messages to show its own. A week has as much say as it has
+    messages, so neither a stray date nor the silence around it counts.
     """
     past = volumes.where(F.col("day") < first_day)
     share = F.sum("messages") / past.select(F.sum("messages")).scalar()
     teams = past.groupBy("support_team").agg(share.alias("team_share"))
     hours = past.groupBy("hour").agg(share.alias("hour_share"))
 
-    calendar = past.select(F.explode(F.sequence(F.min("day"), first_day - 1)), F.lit(0))
-    days = past.select("day", "messages").union(calendar).groupBy("day")
-    days = days.agg(F.sum("messages").alias("messages"))
+    days = _daily_volumes(past, first_day)
     weekdays = days.groupBy(F.weekday("day").alias("weekday"))
-    weekdays = weekdays.agg(F.median("messages").alias("usual"))
+    weekdays = weekdays.agg(F.percentile("messages", 0.5, F.col("weight")).alias("usual"))
     # A weekday that the history doesn't reach takes the mean of all days.
-    day_volume = F.coalesce("usual", days.select(F.avg("messages")).scalar())
+    mean = F.sum(F.col("messages").cast("double") * F.col("weight")) / F.sum("weight")
+    day_volume = F.coalesce("usual", days.select(mean).scalar())
 
     forecast = day_volume * F.zeroifnull("hour_share") * F.col("team_share")
     return (
@@ -49,6 +49,20 @@ def forecast_week(volumes: DataFrame, first_day: Column) -> DataFrame:
     )
 
 
+def _daily_volumes(past: DataFrame, first_day: Column) -> DataFrame:
+    """The ``messages`` on each day of the weeks with any, and the week's total as ``weight``."""
+    into_week = F.pmod(F.date_diff("day", first_day), _WEEK_DAYS)
+    weeks = past.groupBy(F.date_sub("day", into_week).alias("start"))
+    week_days = F.explode(F.sequence("start", F.col("start") + (_WEEK_DAYS - 1)))
+    return (
+        weeks.agg(F.sum("messages").alias("weight"))
+        .select(week_days.alias("day"), "weight")
+        .where(F.col("day") >= past.select(F.min("day")).scalar())
+        .join(past.groupBy("day").agg(F.sum("messages").alias("messages")), "day", "left")
+        .fillna(0, "messages")
+    )
+
+
 def backtest_last_week(messages: DataFrame) -> DataFrame:
     """Forecast the last seven dates from the earlier messages, beside the ``actual`` counts."""
     volumes = materialize(hourly_volumes(messages))

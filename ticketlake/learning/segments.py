@@ -10,8 +10,6 @@ from ticketlake.model import TEAMS
 from ticketlake.operators.tickets import first_tickets
 from ticketlake.sources.scratch import materialize
 
-_FEW_POINTS = 100
-
 
 def team_shares(lake: DataFrame, min_tickets: int = 5) -> DataFrame:
     """Each team's share of the tickets of every client who has at least ``min_tickets``."""
@@ -37,10 +35,9 @@ def segment_clients(lake: DataFrame, segments: int = 4, starts: int = 3) -> Data
     distinct = points.count()
     if distinct < 2:
         return shares.withColumn("segment", F.lit(0))
-    # Spark fails if its seeding finds fewer than k centres, so few points get a step per centre.
+    # Spark fails if its seeding finds fewer than k centres, so it gets a step for each.
     k = min(segments, distinct)
-    steps = k if distinct < _FEW_POINTS else 2
-    kmeans = KMeans(k=k, initSteps=steps, weightCol="count", predictionCol="segment")
+    kmeans = KMeans(k=k, initSteps=segments, weightCol="count", predictionCol="segment")
     fits = (kmeans.setSeed(seed).fit(points) for seed in range(starts))
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
     return model.transform(shares.withColumn("features", features)).drop("features")

@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 from ticketlake.functions.text import composed, words
 from ticketlake.model import TICKET_TYPES
 from ticketlake.operators.selection import most_frequent
+from ticketlake.operators.skew import lookup
 from ticketlake.operators.tickets import first_tickets
 from ticketlake.sources.scratch import materialize
 
 _CLAUSE_END = r"[,.;:!?\n]"
 _MIN_MENTIONS = 5
-# The size of the model: how many of the commonest words and word pairs it knows.
-_VOCABULARY_SIZE = 20_000
 # Two words belong together if they stand side by side in this share of the rarer one's clauses.
 _MIN_COHESION = 0.25
 # A theme's main type must close this part of the gap between its usual share and the whole,
@@ -39,10 +38,9 @@ def find_themes(lake: DataFrame, min_share: float = 0.0005) -> DataFrame:
     by_type = dict(clauses.groupBy("type").sum("count").collect())
     min_mentions = max(_MIN_MENTIONS, math.ceil(min_share * sum(by_type.values())))
 
-    phrases = _phrases(F.col("words"), _cohesive_pairs(clauses, min_mentions))
     typed = F.nvl2("type", "count", F.lit(0))
     themes = (
-        clauses.withColumn("theme", F.explode(phrases))
+        _phrases(clauses, _cohesive_pairs(clauses, min_mentions))
         .groupBy("theme", "type")
         .agg(F.sum("count").alias("count"))
         .groupBy("theme")
@@ -67,6 +65,7 @@ def _clauses(lake: DataFrame) -> DataFrame:
         .groupBy("type", "clause")
         .count()
         .select("type", "count", words(composed(F.col("clause"))).alias("words"))
+        .withColumn("clause_id", F.monotonically_increasing_id())
     )
 
 
@@ -76,32 +75,35 @@ def _pairs(tokens: Column) -> Column:
     return F.zip_with(tokens, following, lambda word, after: F.concat(word, F.lit(" "), after))
 
 
-def _cohesive_pairs(clauses: DataFrame, min_mentions: int) -> list[str]:
-    terms = F.array_union("words", _pairs(F.col("words")))
-    commonest = (
-        clauses.withColumn("term", F.explode(terms))
+def _cohesive_pairs(clauses: DataFrame, min_mentions: int) -> DataFrame:
+    """Each ``pair`` of words that belong together."""
+    terms = materialize(
+        clauses.withColumn("term", F.explode(F.array_union("words", _pairs(F.col("words")))))
         .groupBy("term")
         .agg(F.sum("count").alias("count"))
         .where(F.col("term").isNotNull() & (F.col("count") >= min_mentions))
-        # A word is as common as its pairs and shorter, so it is always listed before them.
-        .orderBy(F.desc("count"), F.length("term"), "term")
     )
-    known = dict(commonest.take(_VOCABULARY_SIZE))
-    return [
-        term
-        for term, count in known.items()
-        if " " in term and count >= _MIN_COHESION * min(known[word] for word in term.split(" "))
-    ]
-
-
-def _phrases(tokens: Column, cohesive_pairs: list[str]) -> Column:
-    """The distinct runs of words in which each belongs with the next."""
-
-    def with_separator(word: Column, pair: Column) -> Column:
-        return F.concat(word, F.when(pair.isin(cohesive_pairs), " ").otherwise(","))
-
-    text = F.array_join(F.zip_with(tokens, _pairs(tokens), with_separator), "")
-    return F.array_distinct(F.array_remove(F.split(text, ","), ""))
+    is_pair = F.col("term").contains(" ")
+    pairs = terms.where(is_pair).toDF("pair", "together")
+    members = pairs.withColumn("term", F.explode(F.split("pair", " ")))
+    counted = lookup(members, terms.where(~is_pair), ["term"], spread_by="pair", how="inner")
+    cohesive = counted.where(F.col("together") >= _MIN_COHESION * F.col("count"))
+    return cohesive.select("pair").distinct()
+
+
+def _phrases(clauses: DataFrame, cohesive_pairs: DataFrame) -> DataFrame:
+    """A row per clause and ``theme``: a run of its words in which each belongs with the next."""
+    steps = F.posexplode(F.arrays_zip("words", _pairs(F.col("words")).alias("pair")))
+    tokens = clauses.select("clause_id", "type", "count", steps).select("*", "col.*").drop("col")
+    joints = cohesive_pairs.withColumn("separator", F.lit(" "))
+    piece = F.concat("words", F.coalesce("separator", F.lit(","))).alias("piece")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("pos", piece)))["piece"], "")
+    return (
+        lookup(tokens, joints, ["pair"], spread_by="clause_id")
+        .groupBy("clause_id", "type", "count")
+        .agg(F.array_distinct(F.array_remove(F.split(text, ","), "")).alias("phrases"))
+        .select("type", "count", F.explode("phrases").alias("theme"))
+    )
 
 
 def _leans(by_type: dict[str | None, int]) -> Column:
