@@ -15,6 +15,8 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 EPOCH = "1970-01-01T00:00:00"
+# The options with which a time keeps its microseconds in JSON.
+EXACT_JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 _ISO_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 _ISO_LENGTH = len("YYYY-MM-DDTHH:MM:SS.ffffff")

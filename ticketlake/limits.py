@@ -17,5 +17,9 @@ class Limit(NamedTuple):
 TASK_ROWS = Limit("spark.ticketlake.minTaskRows", 200_000)
 # The largest lookup table that is broadcast.
 BROADCAST_BYTES = Limit("spark.ticketlake.maxBroadcastBytes", 32 * 2**20)
+# The largest table of routing rules, as JSON, that every task is given.
+RULE_BYTES = Limit("spark.ticketlake.maxRuleBytes", 32 * 2**20)
+# The most entries that the publisher sends between two saves of the audit.
+PUBLISH_ROWS = Limit("spark.ticketlake.maxPublishRows", 100_000)
 # The most that a micro-batch reads from files, which bounds the work that a failure repeats.
 BATCH_BYTES = Limit("spark.ticketlake.maxBatchBytes", 512 * 2**30)

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from ticketlake.functions.times import EXACT_JSON_TIMES
 from ticketlake.operators.skew import SLICES_PER_TASK, key_hash, sample_tasks, shuffle_partitions
 from ticketlake.sources.scratch import materialize
 
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE_HERE = (Window.unboundedPreceding, -1)
 _EVERYWHERE = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -130,7 +130,7 @@ class Ordering:
         cuts = (
             sample.rows.withColumn("_is_cut", is_hot & (place % per_slice == 0))
             .where("_is_cut")
-            .select(key_hash(by), F.to_json(_position(by, order), _EXACT_TIMES))
+            .select(key_hash(by), F.to_json(_position(by, order), EXACT_JSON_TIMES))
             .collect()
         )
         tasks = min(SLICES_PER_TASK * sample.tasks, shuffle_partitions(like))
@@ -201,7 +201,7 @@ class Ordering:
         position = _position(self.by, self.order)
         kind = rows.select(position).schema[0].dataType.toNullable()
         listed = F.lit(f"[{','.join(self.cuts)}]")
-        cuts = F.sort_array(F.from_json(listed, ArrayType(kind), _EXACT_TIMES))
+        cuts = F.sort_array(F.from_json(listed, ArrayType(kind), EXACT_JSON_TIMES))
 
         def advance(passed: Column, stride: Column) -> Column:
             reached = F.col("_position") >= F.get(cuts, passed + stride - 1)

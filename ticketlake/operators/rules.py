@@ -1,35 +1,25 @@
 """Routing by a ranked, dated rule table in place of the built-in mapping."""
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.tickets import support_team
-from ticketlake.functions.times import time_literal
+from ticketlake.functions.times import EXACT_JSON_TIMES
+from ticketlake.limits import RULE_BYTES
 from ticketlake.model import DEFAULT_TEAM
 from ticketlake.operators.tickets import first_tickets
 
-_MAX_INLINE_RULES = 100
-_LABELS = {"type": "match_type", "priority": "match_priority"}
-_PERIOD = ("valid_from", "valid_to")
 
-
-def apply_rules(
-    lake: DataFrame, rules: DataFrame, max_inline_rules: int = _MAX_INLINE_RULES
-) -> DataFrame:
+def apply_rules(lake: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the ``rule_id`` and ``target_team`` of the best rule in force when the row was stored.
 
     A null condition or date always holds. The lowest rank wins, then the lowest id, and without
-    a winner the default team gets the ticket. A short rule table becomes one expression and needs
-    no shuffle; a longer one is joined by type and priority.
+    a winner the default team gets the ticket. The rules become one constant, so no row is shuffled.
+    They are measured first, and refused if they exceed ``RULE_BYTES``.
     """
-    as_text = rules.withColumns({name: F.col(name).cast("string") for name in _PERIOD})
-    listed = as_text.orderBy("rule_rank", "rule_id").take(max_inline_rules + 1)
-    if len(listed) <= max_inline_rules:
-        decided = lake.withColumn("winner", _inline_winner(listed))
-    else:
-        decided = lake.join(_joined_winners(lake, rules), "row_id", "left")
-    team = F.coalesce(F.col("winner.target_team"), F.lit(DEFAULT_TEAM))
-    return decided.select(*lake.columns, "winner.rule_id", team.alias("target_team"))
+    winner = F.get(F.filter(_ranked(rules), _applies), 0)
+    team = F.coalesce(F.col("winner.target_team"), F.lit(DEFAULT_TEAM)).alias("target_team")
+    return lake.withColumn("winner", winner).select(*lake.columns, "winner.rule_id", team)
 
 
 def impact(lake: DataFrame, rules: DataFrame) -> DataFrame:
@@ -46,36 +36,24 @@ def impact(lake: DataFrame, rules: DataFrame) -> DataFrame:
     return moves.withColumn("share", F.col("tickets") / team_total)
 
 
-def _text_and_period_hold(text: Column, valid_from: Column, valid_to: Column) -> Column:
-    stored_at = F.col("last_processed_at")
-    return (
-        (valid_from.isNull() | (stored_at >= valid_from))
-        & (valid_to.isNull() | (stored_at < valid_to))
-        & (text.isNull() | F.col("request").contains(text))
-    )
+def _ranked(rules: DataFrame) -> Column:
+    """The rules as a constant array, the best first."""
+    ranking = ("rule_rank", "rule_id")
+    ordered = rules.select(*ranking, *rules.drop(*ranking).columns)
+    size = ordered.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]
+    if size > RULE_BYTES.of(rules.sparkSession):
+        raise ValueError(f"the rules take {size} bytes; raise {RULE_BYTES.setting} to use them")
+    listed = ordered.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rules"))
+    text = listed.select(F.to_json("rules", EXACT_JSON_TIMES)).first()[0]
+    return F.from_json(F.lit(text), listed.schema["rules"].dataType, EXACT_JSON_TIMES)
 
 
-def _inline_winner(ranked_rules: list[Row]) -> Column:
-    choices = []
-    for rule in ranked_rules:
-        period = (time_literal(rule[name]) for name in _PERIOD)
-        matches = _text_and_period_hold(F.lit(rule.match_text), *period)
-        for field, condition in _LABELS.items():
-            if rule[condition] is not None:
-                matches = (F.col(field) == rule[condition]) & matches
-        choices.append(F.when(matches, F.struct(F.lit(rule.rule_id), F.lit(rule.target_team))))
-    return F.coalesce(*choices, F.lit(None)).cast("struct<rule_id bigint, target_team string>")
-
-
-def _joined_winners(lake: DataFrame, rules: DataFrame) -> DataFrame:
-    """Offer each row to the rules for its own labels and to those for any label."""
-    offers = lake
-    for field in _LABELS:
-        offers = offers.withColumn(field, F.explode(F.array_distinct(F.array(field, F.lit(None)))))
-    same_labels = [F.col(field).eqNullSafe(F.col(wanted)) for field, wanted in _LABELS.items()]
-    rest_holds = _text_and_period_hold(*(F.col(name) for name in ("match_text", *_PERIOD)))
+def _applies(rule: Column) -> Column:
+    stored_at = F.col("last_processed_at")
     return (
-        offers.join(rules, [*same_labels, rest_holds])
-        .groupBy("row_id")
-        .agg(F.min(F.struct("rule_rank", "rule_id", "target_team")).alias("winner"))
+        (rule.match_type.isNull() | rule.match_type.eqNullSafe(F.col("type")))
+        & (rule.match_priority.isNull() | rule.match_priority.eqNullSafe(F.col("priority")))
+        & (rule.valid_from.isNull() | (stored_at >= rule.valid_from))
+        & (rule.valid_to.isNull() | (stored_at < rule.valid_to))
+        & (rule.match_text.isNull() | F.col("request").contains(rule.match_text))
     )
