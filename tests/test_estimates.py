@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tests.support import at, lake_row, message, rows_of, table_rows, write_tables
+from tests.support import at, lake_row, message, rows_of, table_rows, ticket, write_tables
 from ticketlake.plans.estimates import jobs
 
 
@@ -65,6 +65,17 @@ def test_a_later_run_needs_only_the_rows_from_the_last_sketched_day_on(spark, tm
     assert found == [("all", 4, 4), ("day", 1, 1), ("day", 1, 1), ("day", 2, 2), ("week", 4, 4)]
 
 
+def test_a_row_that_is_committed_after_midnight_still_counts_for_its_day(spark, tmp_path):
+    def rows(*minutes):
+        return [lake_row(n + 9, last_processed_at=at(days=-1, minutes=n)) for n in minutes]
+
+    for added in (rows(-5, 1), rows(-1), []):
+        tables = write_tables(tmp_path, lake_rows=added)
+        estimates = jobs.approx_distinct_counts(spark, tables, f"{tmp_path}/data")
+    found = rows_of(estimates.drop("period_start", "client_estimate"))
+    assert found == [("all", 3, 3), ("day", 1, 1), ("day", 2, 2), ("week", 3, 3)]
+
+
 def test_quantiles_are_real_latencies_near_their_rank(spark, tables):
     latencies = defaultdict(list)
     for row in table_rows(tables, "routed_rows"):
@@ -110,3 +121,16 @@ def test_the_loss_check_finds_the_missing_tickets_and_no_others(spark, tables):
         if (row["feed_id"], row["ticket_id"]) not in stored
     }
     assert rows_of(jobs.approx_missing_tickets(spark, tables)) == sorted(missing)
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_a_reused_filter_raises_no_false_alarm_and_overlooks_little_even_when_full(spark, tmp_path):
+    sent = {"feed_id": 1, "outcome": "confirmed"}
+    write_tables(tmp_path, deliveries=[sent | ticket(n, delivery_id=n) for n in range(30_000)])
+    stored = 0
+    for rows, day in [(5_000, 2), (3_192, 1), (0, 0), (1, 2)]:
+        added = [lake_row(stored + n, last_processed_at=at(days=day)) for n in range(rows)]
+        tables, stored = write_tables(tmp_path, lake_rows=added), stored + rows
+        found = rows_of(jobs.approx_missing_tickets(spark, tables, f"{tmp_path}/data"))
+        assert found[0][0] >= stored and len(found) >= 0.99 * (30_000 - stored)
+    assert len(list(tmp_path.glob("data/*/*/batch=*"))) == 3

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.tickets import created_at, critical_count, support_team
 from ticketlake.functions.times import time_literal
+from ticketlake.operators.skew import lookup
+from ticketlake.sources.scratch import materialize
 from ticketlake.sources.stored import KeyedTable
 
 _SCHEMA = (
@@ -16,30 +18,37 @@ _COUNTS = ("row_count", "critical", "late_rows")
 
 
 class DailySummary:
-    """The summary and, committed together with it, the processing time it has been read up to."""
+    """The summary, whose newest ``updated_at`` for a feed is how far that feed has been read.
+
+    A feed commits its micro-batches whole and in order, but independently of all other feeds.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, _SCHEMA, _KEYS)
 
     def unread(self, lake: DataFrame) -> DataFrame:
-        """The rows that were stored after the last one counted."""
-        mark = self._table.note()
-        return lake.where(F.col("last_processed_at") > time_literal(mark)) if mark else lake
+        """The rows that were stored after the last one counted for their feed."""
+        if not self._table.batches():
+            return lake
+        marks = self.read().groupBy("feed_id").agg(F.max("updated_at").alias("read_until"))
+        stored_at, mark = F.col("last_processed_at"), F.col("read_until")
+        marked = lookup(lake, materialize(marks), ["feed_id"], spread_by="last_processed_at")
+        unread = marked.where(mark.isNull() | (stored_at > mark)).drop("read_until")
+        # Two narrow columns give a bound with which the scan of all others skips the old files.
+        oldest = unread.select(F.min(stored_at).cast("string")).first()[0]
+        return unread.where(stored_at >= time_literal(oldest))
 
     def merge(self, lake: DataFrame) -> None:
         """Count the ``unread`` rows, so that an increment that is replayed changes nothing.
 
-        While ingests are running, pass the lake only up to a time that all of them have
-        committed. A late ticket changes the row of the day on which it was created.
+        A late ticket changes the row of the day on which it was created.
         """
         unread = self.unread(lake)
-        new_mark = unread.select(F.max("last_processed_at").cast("string")).first()[0]
-        if new_mark is None:
+        if unread.isEmpty():
             return
-        added = _summarize(unread)
         earlier = self.read().select(*_KEYS, F.struct(*_COUNTS).alias("earlier"))
         totals = {name: F.col(name) + F.zeroifnull(f"earlier.{name}") for name in _COUNTS}
-        self._table.upsert(added.join(earlier, _KEYS, "left").withColumns(totals), note=new_mark)
+        self._table.upsert(_summarize(unread).join(earlier, _KEYS, "left").withColumns(totals))
 
     def read(self) -> DataFrame:
         return self._table.read()

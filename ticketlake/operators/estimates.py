@@ -4,17 +4,22 @@ Every task fills sketches of a fixed size. A large table has too many tasks for
 all, so they are merged in two levels: first within bundles of tasks, then across the bundles.
 """
 
+import math
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.tickets import latency_us, support_team
 from ticketlake.functions.times import time_literal
+from ticketlake.limits import BROADCAST_BYTES
 from ticketlake.operators.deliveries import attempts, is_confirmed
 from ticketlake.operators.messages import has_key
 from ticketlake.operators.skew import salted_join
 
 DAILY_SKETCH_SCHEMA = "day date, row_count bigint, tickets binary, clients binary"
-TICKET_DIGEST_SCHEMA = "digest bigint"
+TICKET_FILTER_SCHEMA = "shard bigint, words array<bigint>"
 
 # 2**14 registers take 8 KB and have a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -23,6 +28,11 @@ _QUANTILE_SKETCH_SIZE = 4_000
 # Counts are off by less than 0.1 percent of all keys with this many counters.
 _TRACKED_KEYS = 3_000
 _BUNDLES = 512
+# A ticket sets six bits in one 64-bit word of the Bloom filter. At four tickets to a word, one
+# absent ticket in 250 finds all its bits set by others.
+_BITS_PER_TICKET = 6
+_TICKETS_PER_WORD = 4
+_SHARD_WORDS = 1024
 
 
 def daily_sketches(lake: DataFrame) -> DataFrame:
@@ -44,10 +54,24 @@ def daily_sketches(lake: DataFrame) -> DataFrame:
     )
 
 
-def since_last_day(lake: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The rows from the last day of the ``daily_sketches`` on, as that day may have grown since."""
-    start = sketches.agg(F.max("day").cast("timestamp_ntz").cast("string")).first()[0]
-    return lake.where(F.col("last_processed_at") >= time_literal(start)) if start else lake
+def rows_per_day(lake: DataFrame) -> dict[str, int]:
+    """The rows of each processing day, which takes one narrow column to find."""
+    day = F.col("last_processed_at").cast("date")
+    return {day.isoformat(): rows for day, rows in lake.groupBy(day).count().collect()}
+
+
+def changed_days(
+    lake: DataFrame, counts: Mapping[str, int], summarized: Mapping[str, int]
+) -> DataFrame | None:
+    """The rows of the days whose ``counts`` aren't those ``summarized``, or None without any.
+
+    This finds a new row however late it was committed, and by whichever feed.
+    """
+    days = [day for day, rows in counts.items() if rows != summarized.get(day)]
+    if not days:
+        return None
+    stored_at = F.col("last_processed_at")
+    return lake.where((stored_at >= time_literal(min(days))) & stored_at.cast("date").isin(days))
 
 
 def distinct_by_period(sketches: DataFrame) -> DataFrame:
@@ -118,26 +142,55 @@ def heavy_keys(messages: DataFrame, min_share: float = 0.0075) -> DataFrame:
     )
 
 
-def ticket_digests(lake: DataFrame) -> DataFrame:
-    """A summary of the lake with eight bytes for each feed and ticket id."""
-    return lake.where(F.col("ticket_id").isNotNull()).select(_digest()).distinct()
+def filter_shards(rows: int) -> int:
+    """The shards of a ticket filter for so many rows: a power of two, so that it rarely changes."""
+    return 1 << (math.ceil(max(rows, 1) / (_SHARD_WORDS * _TICKETS_PER_WORD)) - 1).bit_length()
+
+
+def extend_filter(stored: DataFrame, lake: DataFrame, shards: int) -> DataFrame:
+    """The shards of a ``stored`` Bloom filter that the lake's tickets fall in, with those added."""
+    added = (
+        lake.dropna(subset="ticket_id")
+        .select(*_filter_place(shards))
+        .groupBy("shard", "word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy("shard")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("added"))
+    )
+    words = F.coalesce("words", F.array_repeat(F.lit(0).cast("bigint"), _SHARD_WORDS))
+    numbered = F.map_from_arrays(F.sequence(F.lit(0), F.lit(_SHARD_WORDS - 1)), words)
+    merged = F.map_zip_with(numbered, "added", lambda _, old, new: old.bitwiseOR(F.zeroifnull(new)))
+    return added.join(stored, "shard", "left").select("shard", F.map_values(merged).alias("words"))
 
 
-def surely_missing(deliveries: DataFrame, digests: DataFrame) -> DataFrame:
-    """Confirmed sends whose ticket isn't among the ``ticket_digests``.
+def surely_missing(deliveries: DataFrame, stored: DataFrame, shards: int) -> DataFrame:
+    """Confirmed sends whose ticket isn't in the ``stored`` filter.
 
-    A stored ticket is never reported. A missing one is overlooked only if its 64-bit digest
-    equals a stored ticket's: less than once in ten million, even for a trillion tickets.
+    A stored ticket is never reported, and at most 0.4 percent of the missing ones are expected to
+    be overlooked. A filter beyond the broadcast limit is joined shard by shard.
     """
     confirmed = deliveries.where(is_confirmed() & F.col("ticket_id").isNotNull())
-    wanted = confirmed.select("*", _digest())
-    absent = salted_join(wanted, digests, ["digest"], "delivery_id", "left_anti")
-    return attempts(absent, "feed_id", "ticket_id", "sent_at")
+    probes = confirmed.select("*", *_filter_place(shards))
+    if shards * _SHARD_WORDS * 8 <= BROADCAST_BYTES.of(deliveries.sparkSession):
+        probed = probes.join(F.broadcast(stored), "shard", "left")
+    else:
+        probed = salted_join(probes, stored.hint("shuffle_hash"), ["shard"], "delivery_id")
+    found = F.col("words")[F.col("word")].bitwiseAND(F.col("bits")).eqNullSafe(F.col("bits"))
+    return attempts(probed.where(~found), "feed_id", "ticket_id", "sent_at")
 
 
 def _bundle() -> Column:
     return (F.spark_partition_id() % _BUNDLES).alias("bundle")
 
 
-def _digest() -> Column:
-    return F.xxhash64("feed_id", "ticket_id").alias("digest")
+def _filter_place(shards: int) -> list[Column]:
+    """The ``shard`` and ``word`` of a feed's ticket, and its ``bits`` there."""
+    digest = F.xxhash64("feed_id", "ticket_id")
+    positions = (F.shiftright(F.xxhash64(digest), 6 * n) % 64 for n in range(_BITS_PER_TICKET))
+    one = F.lit(1).cast("bigint")
+    bits = (F.call_function("shiftleft", one, position.cast("int")) for position in positions)
+    return [
+        F.pmod(F.shiftright(digest, _SHARD_WORDS.bit_length()), shards).alias("shard"),
+        F.pmod(digest, _SHARD_WORDS).cast("int").alias("word"),
+        reduce(lambda mask, bit: mask.bitwiseOR(bit), bits).alias("bits"),
+    ]

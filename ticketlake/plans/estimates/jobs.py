@@ -1,10 +1,12 @@
 """Jobs that trade a bounded error for speed."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.operators import estimates
 from ticketlake.plans.defaults import data_folder
-from ticketlake.sources.stored import KeyedTable, SnapshotTable
+from ticketlake.sources.stored import KeyedTable
 from ticketlake.sources.tables import read_table
 
 
@@ -14,12 +16,15 @@ def approx_distinct_counts(
     """Store a sketch per day, and estimate distinct tickets and clients from the sketches.
 
     There is a row for every day, every week and the whole lake. Estimates have a standard error of
-    about one percent. A later run reads the lake only from the last sketched day on.
+    about one percent. A later run sketches only the days whose number of rows has changed.
     """
     path = f"{data_folder(spark, data_dir)}/daily_sketches"
     sketches = KeyedTable(spark, path, estimates.DAILY_SKETCH_SCHEMA, ["day"])
     lake = read_table(spark, tables, "lake_rows")
-    sketches.upsert(estimates.daily_sketches(estimates.since_last_day(lake, sketches.read())))
+    sketched = dict(sketches.read().selectExpr("string(day)", "row_count").collect())
+    changed = estimates.changed_days(lake, estimates.rows_per_day(lake), sketched)
+    if changed is not None:
+        sketches.upsert(estimates.daily_sketches(changed))
     return estimates.distinct_by_period(sketches.read())
 
 
@@ -43,11 +48,19 @@ def approx_heavy_keys(spark: SparkSession, tables: str) -> DataFrame:
 def approx_missing_tickets(
     spark: SparkSession, tables: str, data_dir: str | None = None
 ) -> DataFrame:
-    """Screen the confirmed tickets against a digest of the lake, without false alarms.
+    """Screen the confirmed tickets against a Bloom filter of the lake, without false alarms.
 
-    The digest has eight bytes per ticket. Every listed delivery is truly missing from the lake.
+    The filter takes two to four bytes per row. A later run adds only the days whose number of rows
+    has changed, until the lake has doubled and gets a larger filter. Every listed delivery is truly
+    missing, provided that stored rows aren't edited in place.
     """
-    path = f"{data_folder(spark, data_dir)}/ticket_digests"
-    digests = SnapshotTable(spark, path, estimates.TICKET_DIGEST_SCHEMA)
-    digests.replace(estimates.ticket_digests(read_table(spark, tables, "lake_rows")))
-    return estimates.surely_missing(read_table(spark, tables, "deliveries"), digests.read())
+    lake = read_table(spark, tables, "lake_rows")
+    counts = estimates.rows_per_day(lake)
+    shards = estimates.filter_shards(sum(counts.values()))
+    path = f"{data_folder(spark, data_dir)}/ticket_filter/{shards}"
+    stored = KeyedTable(spark, path, estimates.TICKET_FILTER_SCHEMA, ["shard"])
+    changed = estimates.changed_days(lake, counts, json.loads(stored.note() or "{}"))
+    if changed is not None:
+        extended = estimates.extend_filter(stored.read(), changed, shards)
+        stored.upsert(extended, note=json.dumps(counts))
+    return estimates.surely_missing(read_table(spark, tables, "deliveries"), stored.read(), shards)
