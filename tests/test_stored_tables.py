@@ -6,8 +6,14 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of, shared_folder
 from ticketlake.sources.files import Location
-from ticketlake.sources.scratch import fresh_folder, materialize, short_lived_stages
-from ticketlake.sources.stored import AppendTable, KeyedTable, SnapshotTable
+from ticketlake.sources.scratch import (
+    condense,
+    fresh_folder,
+    materialize,
+    require_shared,
+    short_lived_stages,
+)
+from ticketlake.sources.stored import AppendTable, KeyedTable, MergedLog, SnapshotTable
 
 SCHEMA = "id bigint, version int"
 
@@ -62,6 +68,29 @@ def test_small_changes_are_folded_without_rewriting_a_large_table(spark, tmp_pat
     assert spark.read.parquet(str(tmp_path)).where("batch > 0").count() < 50
 
 
+def test_a_log_opens_no_more_folders_as_its_batches_pile_up(spark, tmp_path):
+    def folders(rows):
+        return {file.rpartition("/")[0] for file in rows.inputFiles()}
+
+    def reopened():
+        return MergedLog(spark, str(tmp_path), SCHEMA, F.col("id"), merge_after=3)
+
+    log = reopened()
+    for batch in range(22):
+        log = reopened() if batch == 5 else log
+        log.append(_rows(spark, 10 * batch, 10 * batch + 2 * (batch != 7), batch), batch)
+        assert len(folders(log.read_between(10 * batch - 10, 10 * batch + 10))) <= 2
+        assert len(folders(log.read())) <= 7
+    log.append(_rows(spark, 0, 1, -1), batch=4)
+
+    assert len(list(tmp_path.iterdir())) < 16
+    assert rows_of(log.read_between(1, 10)) == [(1, 0), (10, 1)]
+    assert rows_of(log.read_between(201, 999, before=21)) == [(201, 20)]
+    assert rows_of(log.read_between(*log.key_range(_rows(spark, 0, 0, 0)))) == []
+    everything = [(10 * batch + n, batch) for batch in range(22) if batch != 7 for n in (0, 1)]
+    assert rows_of(reopened().read()) == everything
+
+
 def test_a_writer_discards_only_batches_that_it_wrote_itself(spark, tmp_path):
     SnapshotTable(spark, str(tmp_path), SCHEMA).replace(_rows(spark, 0, 1, 0))
     later = SnapshotTable(spark, str(tmp_path), SCHEMA)
@@ -88,6 +117,12 @@ def test_stages_go_to_the_shared_folder_and_short_lived_ones_leave_it(spark, tmp
     assert (len(list(tmp_path.iterdir())), lasting.count()) == (1, 3)
 
 
+def test_a_condensed_result_outlives_the_stages_that_led_to_it(spark, tmp_path):
+    with shared_folder(spark, str(tmp_path)):
+        result = condense(lambda: materialize(spark.range(9)).where("id < 2"))
+    assert (len(list(tmp_path.iterdir())), rows_of(result)) == (1, [(0,), (1,)])
+
+
 def test_only_a_local_session_may_go_without_a_shared_folder(spark, monkeypatch):
     with shared_folder(spark, ""):
         assert materialize(spark.range(3)).count() == 3
@@ -95,3 +130,11 @@ def test_only_a_local_session_may_go_without_a_shared_folder(spark, monkeypatch)
         monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
         with pytest.raises(ValueError, match="spark.checkpoint.dir"):
             fresh_folder(spark, "job")
+
+
+def test_a_relative_local_data_folder_is_refused_on_a_cluster(spark, monkeypatch):
+    require_shared(spark, "data_output")
+    monkeypatch.setattr(spark.sparkContext, "master", "local-cluster[2,1,1024]")
+    require_shared(spark, "/mnt/shared/tickets")
+    with pytest.raises(OSError, match="all executors share"):
+        require_shared(spark, "data_output")

@@ -1,11 +1,12 @@
 """The publisher's delivery log on disk."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from ticketlake.model import DELIVERY_SCHEMA
-from ticketlake.sources.stored import AppendTable
+from ticketlake.sources.stored import MergedLog
 
 
-def delivery_log(spark: SparkSession, path: str) -> AppendTable:
+def delivery_log(spark: SparkSession, path: str) -> MergedLog:
     """One row per send attempt, with the outbox entry that it was made for."""
-    return AppendTable(spark, path, f"{DELIVERY_SCHEMA}, entry_id bigint")
+    return MergedLog(spark, path, f"{DELIVERY_SCHEMA}, entry_id bigint", F.col("entry_id"))

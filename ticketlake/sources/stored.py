@@ -5,11 +5,14 @@ interrupted write leaves the table as it was, and a batch that is replayed is sk
 Spark's own checkpoints, this needs an atomic rename and one writer per table.
 """
 
+import json
 import math
 import uuid
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticketlake.operators.selection import last_by
@@ -21,6 +24,8 @@ _BATCH = "batch"
 _NOTE = "_NOTE"
 # In a batch that takes the place of earlier ones, this file has the first of their numbers.
 _FOLDED_FROM = "_FOLDED_FROM"
+# In a batch of a ``MergedLog``, this file lists the folders that hold the log up to that batch.
+_PARTS = "_PARTS"
 
 
 class BatchFolder:
@@ -92,7 +97,15 @@ class BatchFolder:
 
 
 class AppendTable(BatchFolder):
-    """A table that only grows."""
+    """A table that only grows. Once an object is its writer, it needn't list the newest batches."""
+
+    def last_batch(self) -> int:
+        return max(self._written) if self._written else super().last_batch()
+
+    def batches_after(self, batch: int) -> list[int]:
+        if self._written and batch >= min(self._written):
+            return sorted(later for later in self._written if later > batch)
+        return super().batches_after(batch)
 
     def append(self, rows: DataFrame, batch: int | None = None, note: str | None = None) -> None:
         """Add ``rows``, unless the table already has that batch."""
@@ -106,7 +119,8 @@ class AppendTable(BatchFolder):
 
     def read_last(self) -> DataFrame:
         """The rows of the last batch."""
-        return self.read(self.batches()[-1:])
+        last = self.last_batch()
+        return self.read([last] if last >= 0 else [])
 
     def read_stream(self, **options) -> DataFrame:
         """The present and future rows; ``options`` go to Spark's file source."""
@@ -116,6 +130,102 @@ class AppendTable(BatchFolder):
         )
 
 
+class _Part(NamedTuple):
+    """A folder of a ``MergedLog``, how often its rows were merged, and the range of their keys."""
+
+    folder: str
+    level: int = 0
+    low: float = -math.inf
+    high: float = math.inf
+
+
+class MergedLog(BatchFolder):
+    """A table that only grows, and stays quick to search however many batches a stream adds.
+
+    Every ``merge_after`` folders of one level are merged into one of the next, so their number
+    grows with the logarithm of the log's age. Each is listed with its range of an integer ``key``,
+    and a search opens only those that overlap. No row is ever forgotten.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Column | None = None,
+        merge_after: int = 16,
+    ):
+        super().__init__(spark, path, schema)
+        self._key = key
+        self._merge_after = merge_after
+        self._own_folders: set[str] = set()
+
+    def append(self, rows: DataFrame, batch: int | None = None, note: str | None = None) -> None:
+        """Add ``rows``, unless the log already has that batch."""
+        number = self._free_number(batch)
+        if number is None:
+            return
+        staged, earlier = self._stage(rows), self._parts()
+        added = _Part(f"{_BATCH}={number}", 0, *self.key_range(self._open([staged.path])))
+        merged = self._merge(earlier)
+        (staged / _PARTS).write_text(json.dumps([*merged, added]))
+        self._commit(staged, number, note)
+        if merged != earlier:
+            # Someone may still be reading what was merged just now, so it stays until next time.
+            for folder in self._own_folders - {part.folder for part in earlier + merged}:
+                (self._root / folder).remove()
+                self._own_folders.remove(folder)
+        self._own_folders.add(added.folder)
+
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """All rows, or those of some of the last ``merge_after`` batches."""
+        return self._read(self._parts()) if batches is None else self._load(batches).drop(_BATCH)
+
+    def read_last(self) -> DataFrame:
+        """The rows of the last batch."""
+        return self.read(self.batches()[-1:])
+
+    def key_range(self, rows: DataFrame) -> tuple[float, float]:
+        """The least and the greatest key of some rows. Without any the range is empty."""
+        if self._key is None:
+            return -math.inf, math.inf
+        low, high = rows.agg(F.min(self._key), F.max(self._key)).first()
+        return (math.inf, -math.inf) if low is None else (low, high)
+
+    def read_between(self, low: float, high: float, before: int | None = None) -> DataFrame:
+        """The rows with a key in a range. Pass the last batch as ``before`` to leave it out."""
+        overlapping = [
+            part
+            for part in self._parts()
+            if max(part.low, low) <= min(part.high, high) and part.folder != f"{_BATCH}={before}"
+        ]
+        return self._read(overlapping).where(self._key.between(low, high))
+
+    def _parts(self) -> list[_Part]:
+        listed = (self._folder(self.last_batch()) / _PARTS).read_text()
+        if listed is None:
+            return [_Part(f"{_BATCH}={batch}") for batch in self.batches()]
+        return [_Part(*part) for part in json.loads(listed)]
+
+    def _merge(self, parts: list[_Part]) -> list[_Part]:
+        """The same rows in fewer parts, if enough of the last ones have the same level."""
+        last = [part for part in parts if part.level == parts[-1].level]
+        if len(last) < self._merge_after:
+            return parts
+        _, levels, lows, highs = zip(*last)
+        merged = _Part(f"merged-{uuid.uuid4().hex}", levels[0] + 1, min(lows), max(highs))
+        self._read(last).hint("rebalance").write.parquet((self._root / merged.folder).path)
+        self._own_folders.add(merged.folder)
+        return self._merge([*parts[: -len(last)], merged])
+
+    def _read(self, parts: Sequence[_Part]) -> DataFrame:
+        return self._open([(self._root / part.folder).path for part in parts])
+
+    def _open(self, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(*paths) if paths else no_rows(self.spark, self.schema)
+
+
 class SnapshotTable(BatchFolder):
     """A table that is rewritten as a whole."""
 
@@ -134,9 +244,9 @@ class SnapshotTable(BatchFolder):
         # Someone may still be reading the previous batch.
         self._discard_all_but(previous, previous + 1)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._load(self.batches()[-1:]).drop(_BATCH)
+    def read(self, batch: int | None = None) -> DataFrame:
+        """The current rows, or those of an earlier ``batch`` that is still on disk."""
+        return self._load(self.batches()[-1:] if batch is None else [batch]).drop(_BATCH)
 
 
 class KeyedTable(BatchFolder):

@@ -1,7 +1,7 @@
 """Keeping the audits current from a stream of deliveries in which rows may repeat.
 
-The attempts counted so far are a table, not streaming state. A repeat has the send time of its
-original, so a micro-batch is checked only against the part of that table that is as recent.
+The attempts counted so far are a table, not streaming state. Delivery ids mostly rise, so a
+micro-batch is checked only against the small part of that table that its own ids span.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from ticketlake.model import COUNTERS
 from ticketlake.operators.audits import to_documents
 from ticketlake.operators.deliveries import outcome_counts
 from ticketlake.sources.audits import AuditTable
-from ticketlake.sources.stored import AppendTable
+from ticketlake.sources.stored import MergedLog
 from ticketlake.streaming.sinks import write_batches
 
 _ATTEMPT_SCHEMA = (
@@ -27,7 +27,7 @@ class LiveAudits:
 
     def __init__(self, spark: SparkSession, path: str):
         self._audits = AuditTable(spark, f"{path}/table")
-        self._counted = AppendTable(spark, f"{path}/counted", _ATTEMPT_SCHEMA)
+        self._counted = MergedLog(spark, f"{path}/counted", _ATTEMPT_SCHEMA, F.col("delivery_id"))
         self._checkpoint = f"{path}/checkpoint"
 
     def start(self, deliveries: DataFrame, trigger: str | None = None) -> StreamingQuery:
@@ -41,8 +41,7 @@ class LiveAudits:
         return self._audits.read()
 
     def _take(self, arrived: DataFrame, batch: int) -> None:
-        is_recent = F.col("sent_at") >= arrived.agg(F.min("sent_at")).scalar()
-        counted = self._counted.read().where(is_recent)
+        counted = self._counted.read_between(*self._counted.key_range(arrived))
         self._counted.append(arrived.distinct().join(counted, "delivery_id", "left_anti"), batch)
         added = (
             self._counted.read([batch])

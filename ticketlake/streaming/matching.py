@@ -13,7 +13,7 @@ from ticketlake.functions.times import HOUR, epoch_micros, from_epoch_micros
 from ticketlake.operators.deliveries import is_confirmed
 from ticketlake.operators.ordering import Ordering, previous, running_max
 from ticketlake.operators.skew import salted_join
-from ticketlake.sources.stored import AppendTable, KeyedTable
+from ticketlake.sources.stored import KeyedTable, MergedLog
 from ticketlake.streaming.sinks import write_batches
 
 _TICKET = ["ticket_id", "feed_id"]
@@ -33,7 +33,7 @@ class DeliveryMatches:
     def __init__(self, spark: SparkSession, path: str, deadline_us: int = HOUR):
         self.table = KeyedTable(spark, f"{path}/table", _MATCH_SCHEMA, ["delivery_id"])
         self.checkpoint = f"{path}/checkpoint"
-        self._sightings = AppendTable(spark, f"{path}/sightings", _SIGHTING_SCHEMA)
+        self._sightings = MergedLog(spark, f"{path}/sightings", _SIGHTING_SCHEMA, F.col("age"))
         self._deadline_us = deadline_us
 
     def start(
@@ -54,9 +54,9 @@ class DeliveryMatches:
         new = self._sightings.read([batch])
         newest, oldest = new.select(F.zeroifnull(F.min("age")), F.zeroifnull(F.max("age"))).first()
         affected = F.col("age").between(newest, oldest + self._deadline_us)
-        relevant = F.col("age").between(newest - self._deadline_us, oldest + self._deadline_us)
+        relevant = (newest - self._deadline_us, oldest + self._deadline_us)
 
-        earlier = self._sightings.read(self._sightings.batches()[:-1]).where(relevant)
+        earlier = self._sightings.read_between(*relevant, before=batch)
         touched = salted_join(earlier, new.select(_TICKET).distinct(), _TICKET, "serial", "semi")
         timeline = new.unionByName(touched)
         self.table.upsert(self._match(timeline).where(affected), batch)
