@@ -11,6 +11,7 @@ from tests.support import (
     add_rows,
     at,
     audit_body,
+    entry,
     frame,
     lake_row,
     message,
@@ -23,6 +24,7 @@ from ticketlake.sources.tables import stream_table
 from ticketlake.streaming.control import stop_cleanly
 from ticketlake.streaming.ingest import start_ingest
 from ticketlake.streaming.monitor import Monitor, reconcile_paths
+from ticketlake.streaming.publisher import Publisher
 
 _PATIENCE_SECONDS = 120
 
@@ -69,7 +71,7 @@ def _watching(spark, folder, start):
             yield await_report
         finally:
             stop_cleanly(query)
-    reports = len(monitor.reports.batches())
+    reports = monitor.reports.last_batch() + 1
     assert monitor.reports.read().count() == reports >= 3
     assert not list(Path(folder, "shared").iterdir())
 
@@ -89,8 +91,16 @@ def test_missing_sides_count_as_zero(spark, audit, tmp_path):
 
 @pytest.mark.parametrize(
     "body",
-    ["", audit_body(5)[:-9], audit_body(None), audit_body(5, last_update=None), "[]"],
-    ids=["empty", "truncated", "null count", "no time", "no object"],
+    [
+        pytest.param("", id="empty"),
+        pytest.param(audit_body(5)[:-9], id="truncated"),
+        pytest.param(audit_body(None), id="null count"),
+        pytest.param(audit_body(5, last_update=None), id="no time"),
+        pytest.param("[]", id="no object"),
+        pytest.param(f'{audit_body(5)},"x":1', id="text after"),
+        pytest.param(f'null,"audit":{audit_body(5)}', id="text before"),
+        pytest.param(audit_body(5) + ',{"seal":1}]}', id="second object"),
+    ],
 )
 def test_a_damaged_audit_counts_as_zero(spark, audit, tmp_path, body):
     audit.write_text(body)
@@ -98,6 +108,16 @@ def test_a_damaged_audit_counts_as_zero(spark, audit, tmp_path, body):
     assert found == (0, "UNREADABLE", None)
 
 
+def test_a_damaged_audit_table_is_unreadable_with_or_without_checksums(spark, deployment, lake):
+    Publisher(spark, deployment).publish(frame(spark, "outbox_tickets", [entry(1)]))
+    file = max(Path(deployment.audit_path).glob("*/*.json"), key=lambda each: each.stat().st_size)
+    file.write_text(file.read_text()[:-20])
+    for _ in range(2):
+        found = _report(spark, deployment.audit_path, lake, "feed_id", "confirmed", "audit_state")
+        assert found == (1, 0, "UNREADABLE")
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+
+
 def test_an_audit_that_is_rewritten_during_the_report_counts_as_zero(spark, audit, tmp_path):
     audit.write_text(audit_body(5))
     report = reconcile_paths(spark, str(audit), f"{tmp_path}/lake")
@@ -130,13 +150,16 @@ def test_a_lake_without_feeds_or_commit_log_is_the_single_feeds(spark, audit, tm
 
 
 @pytest.mark.parametrize("start", [Monitor.poll, Monitor.follow_lake])
-def test_reports_go_on_while_the_ingest_is_stalled(spark, audit, lake, tmp_path, start):
-    audit.write_text(audit_body(4))
-    with _watching(spark, tmp_path, lambda it: start(it, str(audit), str(lake))) as await_report:
-        await_report(4, 3, "LAGGING")
-        await_report(4, 3, "LAGGING")
-        _ingest(spark, tmp_path, [message(3, ticket())])
-        await_report(4, 4, "SYNCED")
+def test_reports_go_on_before_the_lake_exists_and_while_it_stalls(spark, audit, tmp_path, start):
+    audit.write_text(audit_body(2))
+    lake = f"{tmp_path}/lake"
+    with _watching(spark, tmp_path, lambda it: start(it, str(audit), lake)) as await_report:
+        await_report(2, 0, "LAGGING")
+        _ingest(spark, tmp_path, [message(0, ticket())])
+        await_report(2, 1, "LAGGING")
+        await_report(2, 1, "LAGGING")
+        _ingest(spark, tmp_path, [message(1, None)])
+        await_report(2, 2, "SYNCED")
 
 
 def test_the_latest_save_wins_over_one_that_arrives_later(spark, tmp_path):

@@ -22,8 +22,8 @@ from ticketlake.sources.scratch import materialize
 SAVE_ORDER = ("saved_at", "save_id")
 
 _ENVELOPE_SCHEMA = (
-    "audit struct<last_update variant, metrics struct<sent_attempts bigint, confirmed bigint, "
-    "errors bigint, start_time variant>>, whole boolean"
+    "parts array<struct<last_update variant, metrics struct<sent_attempts bigint, "
+    "confirmed bigint, errors bigint, start_time variant>, seal bigint>>"
 )
 
 
@@ -44,10 +44,12 @@ def parse_bodies(saves: DataFrame) -> DataFrame:
 
     ``is_object`` tells whether the body is a JSON object at all.
     """
-    # Spark would ignore text after the object. Inside an envelope, such text is an error.
-    envelope = F.concat(F.lit('{"audit":'), "body", F.lit(',"whole":true}'))
+    # Spark would ignore text after the object. So the body has to be the first of exactly two parts
+    # of an envelope, and the second is sealed with the body's hash, which no body can imitate.
+    seal = F.xxhash64("body")
+    envelope = F.concat(F.lit('{"parts":['), "body", F.lit(',{"seal":'), seal, F.lit("}]}"))
     parsed = F.from_json(envelope, _ENVELOPE_SCHEMA, {"allowSingleQuotes": "false"})
-    audit = F.when(F.col("whole"), F.col("audit"))
+    audit = F.when(F.get("parts", 1)["seal"] == seal, F.get("parts", 0))
     fields = {
         "is_object": audit.isNotNull(),
         "last_update": if_string(audit["last_update"]),
@@ -55,7 +57,7 @@ def parse_bodies(saves: DataFrame) -> DataFrame:
         "start_time": if_string(audit["metrics"]["start_time"]),
     }
     opened = saves.select("*", F.inline(F.array(parsed)))
-    return opened.withColumns(fields).drop("body", "audit", "whole")
+    return opened.withColumns(fields).drop("body", "parts")
 
 
 def is_readable() -> Column:

@@ -1,5 +1,7 @@
 """Audit documents on disk."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +9,14 @@ from ticketlake.functions.times import iso_text, utc_now
 from ticketlake.model import AUDIT_DOCUMENT_SCHEMA, SINGLE_FEED_ID
 from ticketlake.operators.audits import from_documents, parse_bodies, to_documents
 from ticketlake.sources.files import Location
+from ticketlake.sources.scratch import materialize
 from ticketlake.sources.stored import KeyedTable, SnapshotTable
 
 
+class DamagedAudits(RuntimeError):
+    """An audit table has a file or line that can't be read, and which could be any feed's."""
+
+
 class AuditTable:
     """One nested JSON document per feed. A save replaces it, and is seen whole or not at all."""
 
@@ -37,16 +44,31 @@ class AuditTable:
 def read_audits(spark: SparkSession, path: str) -> DataFrame:
     """Read an ``AuditTable``, or a single feed's audit file, which may be indented or damaged.
 
-    The result has the fields of ``parse_bodies``. A missing path gives no rows.
+    The result has the fields of ``parse_bodies``. A missing path gives no rows, and a damaged table
+    raises ``DamagedAudits``.
     """
     if not Location(spark, path).is_file():
-        return AuditTable(spark, path).read().withColumn("is_object", F.lit(True))
+        return _checked(AuditTable(spark, path)).withColumn("is_object", F.lit(True))
     # A file that is empty or fails to open has no text; the aggregate still gives it its one row.
     reader = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
     body = reader.text(path, wholetext=True).agg(F.max("value").alias("body"))
     return parse_bodies(body.withColumn("feed_id", F.lit(SINGLE_FEED_ID).cast("bigint")))
 
 
+def _checked(table: AuditTable) -> DataFrame:
+    """The table's rows, read now. A line that isn't a whole document has no feed."""
+    damaged = DamagedAudits(f"the audits at {table.documents.path} can't be read")
+    try:
+        audits = materialize(table.read())
+    except (Py4JJavaError, PySparkException) as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+        raise damaged from error
+    if not audits.where(F.col("feed_id").isNull()).isEmpty():
+        raise damaged
+    return audits
+
+
 def write_snapshots(snapshots: DataFrame, path: str) -> DataFrame:
     """Replace the audit history at ``path`` with one document per snapshot, and read it back."""
     schema = (

@@ -15,6 +15,8 @@ from ticketlake.sources.tables import no_rows
 
 _log = logging.getLogger(__name__)
 
+COUNT_SCHEMA = "feed_id bigint, stored bigint"
+
 
 def read_lake(spark: SparkSession, path: str, schema: str = LAKE_SCHEMA) -> DataFrame:
     """The committed rows of a lake.
@@ -28,7 +30,7 @@ def read_lake(spark: SparkSession, path: str, schema: str = LAKE_SCHEMA) -> Data
 
 def count_lake(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
     """The lake's state, and its rows ``stored`` per feed: none unless it is available."""
-    nothing = no_rows(spark, "feed_id bigint, stored bigint")
+    nothing = no_rows(spark, COUNT_SCHEMA)
     if not Location(spark, path).exists():
         return MISSING, nothing
     try:

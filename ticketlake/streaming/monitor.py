@@ -4,25 +4,30 @@ A stream is idle while no data arrives, which is just when a stalled ingest has
 So the monitor also reads a clock, which makes every trigger a micro-batch.
 """
 
+import logging
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticketlake.functions.verdict import AVAILABLE
+from ticketlake.functions.verdict import AVAILABLE, MISSING, UNREADABLE
 from ticketlake.model import AUDIT_EVERY, SINGLE_FEED_ID
 from ticketlake.operators.audits import SAVE_ORDER, parse_bodies
 from ticketlake.operators.reconciliation import report, row_counts
 from ticketlake.settings import REPORT_SECONDS
-from ticketlake.sources.audits import read_audits
-from ticketlake.sources.lake import count_lake
+from ticketlake.sources.audits import DamagedAudits, read_audits
+from ticketlake.sources.files import Location
+from ticketlake.sources.lake import COUNT_SCHEMA, count_lake
 from ticketlake.sources.scratch import materialize
-from ticketlake.sources.stored import AppendTable
-from ticketlake.sources.tables import ALL_AT_ONCE, read_table, stream_parquet, stream_table
+from ticketlake.sources.stored import KeyedTable, MergedLog
+from ticketlake.sources.tables import ALL_AT_ONCE, no_rows, read_table, stream_parquet, stream_table
 from ticketlake.streaming.control import await_batch, stop_cleanly
 from ticketlake.streaming.sinks import last_planned, write_batches
 
+_log = logging.getLogger(__name__)
+
 _REPORT_SCHEMA = (
     "feed_id bigint, confirmed bigint, stored bigint, lag bigint, status string, "
     "audit_state string, audit_time string, lake_state string, checked_at string"
@@ -40,9 +45,7 @@ def reconcile_paths(
 
     Without ``feeds`` the report covers the feeds found on either side, or else the single feed.
     """
-    audits = read_audits(spark, audit_path)
-    lake_state, counts = count_lake(spark, lake_path)
-    return _report_on_lake(feeds, audits, counts, lake_state, audit_every)
+    return _report_on_lake(feeds, audit_path, *count_lake(spark, lake_path), audit_every)
 
 
 class Monitor:
@@ -59,8 +62,9 @@ class Monitor:
         audit_every: int = AUDIT_EVERY,
         on_report: Callable[[DataFrame], None] | None = None,
     ):
-        self.reports = AppendTable(spark, f"{path}/reports", _REPORT_SCHEMA)
+        self.reports = MergedLog(spark, f"{path}/reports", _REPORT_SCHEMA)
         self._spark = spark
+        self._path = path
         self._checkpoint = f"{path}/checkpoint"
         self._last_old_batch = last_planned(spark, self._checkpoint)
         self._trigger = f"{seconds} seconds"
@@ -80,15 +84,13 @@ class Monitor:
     def follow_lake(
         self, audit_path: str, lake_path: str, feeds: DataFrame | None = None
     ) -> StreamingQuery:
-        """Keep the counts of an existing lake as state, so that a report reads only new files."""
+        """Keep the lake's counts in a table, so that a report reads only new files."""
+        tally = _LakeTally(self._spark, lake_path, f"{self._path}/tally")
 
-        def make_report(counts: DataFrame) -> DataFrame:
-            audits = read_audits(self._spark, audit_path)
-            return _report_on_lake(feeds, audits, counts.dropna(), AVAILABLE, self._audit_every)
+        def make_report(_: DataFrame) -> DataFrame:
+            return _report_on_lake(feeds, audit_path, *tally.update(), self._audit_every)
 
-        rows = stream_parquet(self._spark, lake_path, "feed_id bigint", **ALL_AT_ONCE)
-        arrivals = rows.fillna(SINGLE_FEED_ID).unionByName(self._clock(), allowMissingColumns=True)
-        return self._start(row_counts(arrivals), make_report, "complete")
+        return self._start(self._clock(), make_report, "append")
 
     def follow_tables(self, tables: str) -> StreamingQuery:
         """Stream the collected saves and lake rows, keeping each feed's latest save and count."""
@@ -138,13 +140,47 @@ class Monitor:
         return self._spark.readStream.load(format="rate-micro-batch", **ticks)
 
 
+class _LakeTally:
+    """The rows of each feed in those files of a lake that were seen so far, kept under ``path``."""
+
+    def __init__(self, spark: SparkSession, lake_path: str, path: str):
+        self._lake = Location(spark, lake_path)
+        self._counts = KeyedTable(spark, f"{path}/table", COUNT_SCHEMA, ["feed_id"])
+        self._checkpoint = f"{path}/checkpoint"
+
+    def update(self) -> tuple[str, DataFrame]:
+        """Count the new files, and give the lake's state and counts as ``count_lake`` does."""
+        spark = self._counts.spark
+        if not self._lake.exists():
+            return MISSING, no_rows(spark, COUNT_SCHEMA)
+        rows = stream_parquet(spark, self._lake.path, "feed_id bigint").fillna(SINGLE_FEED_ID)
+        query = write_batches(rows, self._counts, self._add, self._checkpoint, None, "append")
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as error:
+            _log.warning("new files of the lake at %s can't be read: %s", self._lake.path, error)
+            return UNREADABLE, no_rows(spark, COUNT_SCHEMA)
+        return AVAILABLE, self._counts.read()
+
+    def _add(self, rows: DataFrame, batch: int) -> None:
+        both = row_counts(rows).unionByName(self._counts.read())
+        self._counts.upsert(both.groupBy("feed_id").agg(F.sum("stored").alias("stored")), batch)
+
+
 def _report_on_lake(
-    feeds: DataFrame | None, audits: DataFrame, counts: DataFrame, lake_state: str, audit_every: int
+    feeds: DataFrame | None, audit_path: str, lake_state: str, counts: DataFrame, audit_every: int
 ) -> DataFrame:
-    """The report for feeds that share one lake, and so its state."""
+    """The report for feeds that share one audit table and one lake, and so their states."""
+    spark, states = counts.sparkSession, {"lake_state": F.lit(lake_state)}
+    try:
+        audits = read_audits(spark, audit_path)
+    except DamagedAudits as error:
+        _log.warning("%s", error)
+        audits = parse_bodies(no_rows(spark, "feed_id bigint, body string"))
+        states["audit_state"] = F.lit(UNREADABLE)
     if feeds is None:
         feeds = audits.select("feed_id").union(counts.select("feed_id")).distinct()
         if feeds.isEmpty():
-            feeds = audits.sparkSession.range(SINGLE_FEED_ID, SINGLE_FEED_ID + 1).toDF("feed_id")
-    state = {"lake_state": F.lit(lake_state)}
-    return report(feeds, audits, counts.withColumns(state), audit_every).withColumns(state)
+            feeds = spark.range(SINGLE_FEED_ID, SINGLE_FEED_ID + 1).toDF("feed_id")
+    lakes = counts.withColumn("lake_state", F.lit(lake_state))
+    return report(feeds, audits, lakes, audit_every).withColumns(states)
