@@ -8,13 +8,13 @@ from ticketlake.operators.messages import decode
 from ticketlake.settings import Settings
 from ticketlake.sources.topics import FolderTopic, KafkaTopic, open_topic
 from ticketlake.streaming.chain import run_chain
+from ticketlake.streaming.publisher import Publisher
 
 # An address that is made up for the tests; nothing connects to it.
 BROKERS = "broker.invalid:9092"
 
 _RECORD_SCHEMA = (
-    "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
-    "headers array<struct<key string, value binary>>"
+    "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 )
 
 
@@ -72,7 +72,7 @@ def test_the_chain_runs_through_each_feeds_topic(spark, deployment, feeds, tmp_p
 
 
 def test_messages_of_other_publishers_belong_to_the_topics_feed(spark, feeds, tmp_path):
-    record = (b"1000", b"{}", "tickets.2", 0, 5, at(), None)
+    record = (b"1000", b"{}", "tickets.2", 0, 5, at())
     spark.createDataFrame([record], _RECORD_SCHEMA).write.parquet(f"{tmp_path}/records")
     among_feeds = RecordingTopic(spark, tmp_path / "records", "tickets.*", feeds)
     alone = RecordingTopic(spark, tmp_path / "records", "tickets.2")
@@ -86,6 +86,17 @@ def test_messages_of_other_publishers_belong_to_the_topics_feed(spark, feeds, tm
         "startingOffsets": "earliest",
         "kafka.reconnect.backoff.ms": "1000",
         "kafka.reconnect.backoff.max.ms": "10000",
-        "includeHeaders": "true",
         "maxOffsetsPerTrigger": "500",
     }
+
+
+def test_feeds_cannot_share_a_topic_and_so_its_offsets(spark, deployment, tmp_path):
+    sharing = frame(spark, "feeds", [{"feed_id": n, "topic": "tickets"} for n in (1, 2)])
+    with pytest.raises(ValueError, match="several feeds"):
+        RecordingTopic(spark, tmp_path / "records", "tickets", sharing)
+
+    publisher = Publisher(spark, deployment, RecordingTopic(spark, tmp_path / "records", "tickets"))
+    publisher.publish(frame(spark, "outbox_tickets", [entry(1), entry(2, feed_id=2)]))
+    logged = rows_of(publisher.deliveries.read(), "feed_id", "error_kind")
+    assert logged == [(1, None), (2, "unknown_topic")]
+    assert rows_of(publisher.topic.read(), "feed_id") == [(1,)]

@@ -1,16 +1,20 @@
 """The publisher sends each entry once and counts each attempt once, whatever interrupts it."""
 
 import json
+import logging
 from collections import defaultdict
 from pathlib import Path
 
 import pytest
 
 from tests.support import add_rows, at, audit_body, entry, frame, rows_of, write_tables
+from ticketlake.limits import PUBLISH_ROWS
 from ticketlake.model import POSITION
 from ticketlake.operators.audits import as_restored
 from ticketlake.operators.deliveries import feed_counters
 from ticketlake.operators.messages import decode
+from ticketlake.plans.audits.jobs import delivery_counters
+from ticketlake.session import session_settings
 from ticketlake.sources.audits import read_audits
 from ticketlake.sources.tables import stream_table
 from ticketlake.streaming.publisher import Publisher, PublishFailed
@@ -90,6 +94,40 @@ def test_a_failed_send_is_reported_counted_and_tried_again(spark, deployment, mo
     assert restarted.topic.read().count() == 2
 
 
+def test_a_failure_marks_only_its_own_bounded_batch(spark, deployment, monkeypatch, caplog):
+    def fail_the_second(messages, batch, like):
+        if batch == 2:
+            spark.range(1).selectExpr("java_method('java.net.URI', 'create', id || ' :')").collect()
+        return send(messages, batch, like)
+
+    outbox = frame(spark, "outbox_tickets", [entry(n % 5, queued_at=at()) for n in range(7)])
+    publisher = Publisher(spark, deployment)
+    send = publisher.topic.send
+    monkeypatch.setattr(publisher.topic, "send", fail_the_second)
+    caplog.set_level(logging.INFO, "ticketlake")
+    with session_settings(spark, {PUBLISH_ROWS.setting: "2"}):
+        with pytest.raises(PublishFailed):
+            publisher.publish(outbox)
+        assert Publisher(spark, deployment).publish(outbox) == (7, 5, 2)
+
+    log = publisher.deliveries.read()
+    failed = rows_of(log.where("outcome = 'error'"), "entry_id", "error_kind")
+    assert failed == [(2, "URISyntaxException"), (3, "URISyntaxException")]
+    assert rows_of(log.dropna(subset="msg_offset"), "entry_id", "msg_offset") == [
+        (n, n) for n in range(5)
+    ]
+    totals = [record.args for record in caplog.records if record.name.endswith("publisher")]
+    assert totals == [(1, 2, 2, 0), (2, 4, 2, 2), (3, 6, 4, 2), (4, 7, 5, 2)]
+
+
+def test_rewritten_audits_are_shown_without_those_of_other_feeds(spark, tmp_path):
+    for feed in (1, 2):
+        send = {"delivery_id": feed, "feed_id": feed, "sent_at": at(), "outcome": "confirmed"}
+        tables = write_tables(tmp_path / str(feed), deliveries=[send])
+        counters = delivery_counters(spark, tables, f"{tmp_path}/data")
+    assert rows_of(counters, "feed_id", "confirmed") == [(2, 1)]
+
+
 @pytest.mark.parametrize(("part", "write"), [("deliveries", "append"), ("audits", "save")])
 def test_a_crash_after_the_send_is_made_good(spark, deployment, monkeypatch, part, write):
     crashing = Publisher(spark, deployment)

@@ -14,13 +14,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlake.limits import PUBLISH_ROWS
 from ticketlake.maintenance.export import export_tables
 from ticketlake.model import AUDIT_EVERY, MESSAGE_SCHEMA
 from ticketlake.operators.audits import as_restored
 from ticketlake.plans.catalog import all_jobs, jobs_of, subjects
-from ticketlake.session import build_session
+from ticketlake.session import build_session, session_settings
 from ticketlake.settings import REPORT_SECONDS, Settings
 from ticketlake.sources.audits import read_audits
+from ticketlake.sources.scratch import require_shared
 from ticketlake.sources.tables import SCHEMAS, stream_parquet
 from ticketlake.sources.topics import Topic, open_topic
 from ticketlake.streaming import ingest, live
@@ -57,8 +59,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     spark = build_session(f"ticketlake {args.command}")
     try:
+        if data_dir := getattr(args, "data_dir", None):
+            require_shared(spark, data_dir)
         args.handler(spark, args)
-    except (Py4JJavaError, PySparkException, OSError, RuntimeError) as error:
+    except (Py4JJavaError, PySparkException, OSError, RuntimeError, ValueError) as error:
         _log.error("%s ended abnormally: %s", args.command, error)
         return 1
     return 0
@@ -72,10 +76,12 @@ def _list_jobs() -> None:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    publisher = Publisher(spark, _settings(args), _topic(spark, args))
+    topic = _topic(spark, args)
+    publisher = Publisher(spark, _settings(args), topic, max_request_bytes=args.max_request_bytes)
     if args.carry_on_from:
         publisher.adopt(as_restored(read_audits(spark, args.carry_on_from)))
-    with _stop_signal() as stop:
+    batch_size = {PUBLISH_ROWS.setting: str(args.batch_size or PUBLISH_ROWS.of(spark))}
+    with _stop_signal() as stop, session_settings(spark, batch_size):
         if args.follow:
             outbox = stream_parquet(spark, args.outbox, SCHEMAS["outbox_tickets"])
             run_until(publisher.start(outbox, args.follow), stop)
@@ -234,6 +240,8 @@ def _parser() -> argparse.ArgumentParser:
     publish = command("publish", _publish, "send the outbox to the topic", topic)
     publish.add_argument("outbox", help="Parquet table of waiting tickets")
     publish.add_argument("--batches", type=int, default=1, help="the audit is saved after each")
+    publish.add_argument("--batch-size", type=int, help=f"at most; default: {PUBLISH_ROWS.default}")
+    publish.add_argument("--max-request-bytes", type=int, help="larger entries fail on their own")
     publish.add_argument("--follow", metavar="TRIGGER", help="keep going, e.g. every '30 seconds'")
     publish.add_argument("--carry-on-from", metavar="AUDIT", help="an earlier publisher's audit")
 

@@ -18,9 +18,14 @@ def delivery_counters(spark: SparkSession, tables: str, data_dir: str | None = N
     attempts that are still ``pending``.
     """
     stored = AuditTable(spark, deployment(spark, data_dir).audit_path)
-    stored.save(feed_counters(read_table(spark, tables, "deliveries")))
+    deliveries = read_table(spark, tables, "deliveries")
+    stored.save(feed_counters(deliveries))
+    rewritten = stored.read()
+    if stored.documents.last_batch() > 0:
+        # Earlier saves may hold feeds that this log doesn't.
+        rewritten = rewritten.join(deliveries.select("feed_id").distinct(), "feed_id", "left_semi")
     pending = (F.col("sent_attempts") - F.col("confirmed") - F.col("errors")).alias("pending")
-    return stored.read().select("feed_id", *COUNTERS, pending, "start_time", "last_update")
+    return rewritten.select("feed_id", *COUNTERS, pending, "start_time", "last_update")
 
 
 def resume_counters(spark: SparkSession, tables: str, clock: str = RESTART_CLOCK) -> DataFrame:

@@ -13,7 +13,7 @@ from ticketlake.operators.skew import lookup
 from ticketlake.settings import Settings
 from ticketlake.sources.stored import AppendTable, KeyedTable
 
-_QUEUE_ORDER = ("queued_at", "entry_id")
+QUEUE_ORDER = ("queued_at", "entry_id")
 _RECEIPT = ("entry_id", "ticket_id", *POSITION, "msg_time")
 _SIZES_SCHEMA = "feed_id bigint, partition_no int, count bigint"
 
@@ -30,13 +30,15 @@ CONSUMER_OPTIONS = {
     "startingOffsets": "earliest",
     "kafka.reconnect.backoff.ms": "1000",
     "kafka.reconnect.backoff.max.ms": "10000",
-    "includeHeaders": "true",
 }
 
 
 class Topic(Protocol):
     """What the publisher and the ingest need from a topic."""
 
+    # The feeds that have a topic, or None if any feed may send.
+    feeds: DataFrame | None
+
     def send(self, messages: DataFrame, batch: int, like: DataFrame) -> DataFrame:
         """Write encoded outbox entries, and return a receipt for each with its position.
 
@@ -57,19 +59,26 @@ def open_topic(spark: SparkSession, settings: Settings, feeds: DataFrame | None
     """The topic that the settings name."""
     if settings.brokers:
         return KafkaTopic(spark, settings.brokers, settings.topic, feeds)
-    return FolderTopic(spark, settings.topic_path, settings.partitions)
+    return FolderTopic(spark, settings.topic_path, settings.partitions, feeds)
 
 
-def without_position(messages: DataFrame) -> DataFrame:
+def without_position(messages: DataFrame, *keep: str) -> DataFrame:
     """Receipts for messages that were sent just now to an unknown position."""
     unknown = {"partition_no": F.lit(None).cast("int"), "msg_offset": F.lit(None).cast("bigint")}
-    return messages.withColumns({**unknown, "msg_time": utc_now()}).select(*_RECEIPT)
+    return messages.withColumns({**unknown, "msg_time": utc_now()}).select(*_RECEIPT, *keep)
 
 
 class FolderTopic:
     """The topics of all feeds in one Parquet folder. A batch arrives whole, and only once."""
 
-    def __init__(self, spark: SparkSession, path: str, partitions: int = Settings.partitions):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partitions: int = Settings.partitions,
+        feeds: DataFrame | None = None,
+    ):
+        self.feeds = feeds
         self._log = AppendTable(spark, path, f"{MESSAGE_SCHEMA}, entry_id bigint, ticket_id string")
         self._sizes = KeyedTable(spark, f"{path}/_sizes", _SIZES_SCHEMA, PARTITION)
         self._partitions = partitions
@@ -79,7 +88,7 @@ class FolderTopic:
         # What a partition already holds is one row without a queue time, so it is counted first.
         held = self._count_held()
         queued = self._place(messages).withColumn("count", F.lit(1))
-        numbered = Ordering.fit(self._place(like), PARTITION, _QUEUE_ORDER).scan(
+        numbered = Ordering.fit(self._place(like), PARTITION, QUEUE_ORDER).scan(
             queued.unionByName(held, allowMissingColumns=True), end=running_sum("count")
         )
         sent = numbered.where(F.col("entry_id").isNotNull()).withColumns(
@@ -119,8 +128,8 @@ class FolderTopic:
 class KafkaTopic:
     """A topic on Kafka brokers; the session needs the ``spark-sql-kafka-0-10`` package.
 
-    All feeds share the topic ``name``, unless ``feeds`` gives each a ``topic`` of its own; then
-    ``name`` is a pattern that matches those topics. A message carries its feed in a header.
+    The topic ``name`` is the single feed's, unless ``feeds`` gives each feed a ``topic``; then
+    ``name`` is a pattern that matches those. Feeds can't share one, as each counts on its offsets.
     Kafka's sink reports no positions and may repeat a batch after a crash.
     """
 
@@ -129,28 +138,22 @@ class KafkaTopic:
     ):
         self._spark = spark
         self._connection = {"kafka.bootstrap.servers": brokers}
-        self._name = name
-        self._feeds = feeds
+        self._topics = {"subscribe" if feeds is None else "subscribePattern": name}
+        if feeds is None:
+            only = spark.range(SINGLE_FEED_ID, SINGLE_FEED_ID + 1, numPartitions=1)
+            feeds = only.toDF("feed_id").withColumn("topic", F.lit(name))
+        elif shared := feeds.groupBy("topic").count().where(F.col("count") > 1).first():
+            raise ValueError(f"the topic {shared.topic} is given to several feeds")
+        self.feeds = feeds.select("feed_id", "topic")
 
     def send(self, messages: DataFrame, batch: int, like: DataFrame) -> DataFrame:
         """Send each key's messages from one task, in queue order."""
-        if self._feeds is None:
-            addressed = messages.withColumn("topic", F.lit(self._name))
-        else:
-            topics = self._feeds.select("feed_id", "topic")
-            addressed = lookup(messages, topics, ["feed_id"], "entry_id", like=like)
-        feed = F.col("feed_id").cast("string").cast("binary")
-        header = F.struct(F.lit("feed_id").alias("key"), feed.alias("value"))
+        addressed = lookup(messages, self.feeds, ["feed_id"], "entry_id", like=like)
         keyless = F.when(F.col("msg_key").isNull(), F.col("entry_id"))
         records = (
             addressed.repartition("feed_id", "msg_key", keyless)
-            .sortWithinPartitions(*_QUEUE_ORDER)
-            .select(
-                "topic",
-                F.col("msg_key").alias("key"),
-                F.col("msg_value").alias("value"),
-                F.array(header).alias("headers"),
-            )
+            .sortWithinPartitions(*QUEUE_ORDER)
+            .select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         )
         self._write(records, {**self._connection, **PRODUCER_OPTIONS})
         return without_position(messages)
@@ -175,18 +178,11 @@ class KafkaTopic:
         return reader.load(format="kafka", **options)
 
     def _subscription(self) -> dict[str, str]:
-        kind = "subscribe" if self._feeds is None else "subscribePattern"
-        return {**self._connection, **CONSUMER_OPTIONS, kind: self._name}
+        return {**self._connection, **CONSUMER_OPTIONS, **self._topics}
 
     def _as_messages(self, records: DataFrame) -> DataFrame:
-        if self._feeds is None:
-            records = records.withColumn("feed_id", F.lit(SINGLE_FEED_ID))
-        else:
-            owners = self._feeds.groupBy("topic").agg(F.min("feed_id").alias("feed_id"))
-            records = lookup(records, owners, ["topic"], "offset")
-        header = F.get(F.filter("headers", lambda pair: pair["key"] == "feed_id"), 0)["value"]
-        return records.select(
-            F.coalesce(header.cast("string").try_cast("bigint"), "feed_id").alias("feed_id"),
+        return lookup(records, self.feeds, ["topic"], "offset").select(
+            "feed_id",
             F.col("partition").alias("partition_no"),
             F.col("offset").alias("msg_offset"),
             as_utc(F.col("timestamp")).alias("msg_time"),

@@ -1,7 +1,8 @@
 """From the outbox to the topic, with a delivery log and an audit."""
 
 import logging
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 from typing import NamedTuple
 
@@ -12,15 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketlake.functions.times import utc_now
+from ticketlake.limits import PUBLISH_ROWS
 from ticketlake.model import COUNTERS
 from ticketlake.operators.audits import add_counters
 from ticketlake.operators.deliveries import is_confirmed, outcome_counts
 from ticketlake.operators.messages import encode, shape_tickets
+from ticketlake.operators.ordering import Ordering, running_count
+from ticketlake.operators.skew import lookup
 from ticketlake.settings import Settings
 from ticketlake.sources.audits import AuditTable
 from ticketlake.sources.deliveries import delivery_log
-from ticketlake.sources.instalments import instalments
-from ticketlake.sources.topics import Topic, open_topic, without_position
+from ticketlake.sources.scratch import materialize, short_lived_stages
+from ticketlake.sources.topics import QUEUE_ORDER, Topic, open_topic, without_position
 from ticketlake.streaming.sinks import for_each_batch
 
 _log = logging.getLogger(__name__)
@@ -42,7 +46,8 @@ class Publisher:
     """Sends each outbox entry until it is confirmed, and counts each attempt once.
 
     A numbered batch goes to the topic, then to the delivery log, then into the audit's counters.
-    After a crash between two of these steps, the next start completes the later ones.
+    After a crash between two of these steps, the next start completes the later ones. An entry that
+    the topic wouldn't take fails alone, as ``unknown_topic`` or ``too_large``.
     """
 
     def __init__(
@@ -51,39 +56,40 @@ class Publisher:
         settings: Settings,
         topic: Topic | None = None,
         clock: str | None = None,
+        max_request_bytes: int | None = None,
     ):
         """``clock`` is the ISO start time of feeds without an audit; by default it is now."""
+        self._max_request_bytes = max_request_bytes
         self.topic = topic or open_topic(spark, settings)
         self.audits = AuditTable(spark, settings.audit_path)
         self.deliveries = delivery_log(spark, settings.deliveries_path)
         self._checkpoint = settings.publisher_checkpoint_path
         self._start_time = clock or datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
         self._run_id = self._next_batch()
+        self._totals: Totals | None = None
 
     def adopt(self, counters: DataFrame) -> None:
         """Carry on from an earlier publisher's counters, unless there is an audit already."""
         if not self.audits.documents.batches():
             self.audits.save(counters)
+            self._totals = None
 
     def publish(
         self, outbox: DataFrame, batches: int = 1, should_stop: Callable[[], bool] = lambda: False
     ) -> Totals:
         """Send the entries that aren't confirmed yet, oldest first, and report the totals.
 
-        ``should_stop`` is asked between batches, when every send is answered and audited.
+        A batch has at most ``PUBLISH_ROWS`` entries, and at most the outbox divided by ``batches``.
+        ``should_stop`` is asked before each, when every send is answered and audited. A batch that
+        can't be written counts as errors and raises ``PublishFailed``; later ones aren't tried.
         """
         self._recover()
-        confirmed = self.deliveries.read().where(is_confirmed())
-        for entries in instalments(outbox, "queued_at", batches):
-            if should_stop():
-                break
-            # Entry ids mostly rise, so this bound lets the scan skip the older part of the log.
-            recent = confirmed.where(F.col("entry_id") >= entries.agg(F.min("entry_id")).scalar())
-            waiting = entries.distinct().join(recent, "entry_id", "left_anti")
-            self._send(encode(shape_tickets(waiting)), like=encode(shape_tickets(entries)))
-        totals = self.totals()
-        _log.info("attempts: %d, confirmed: %d, errors: %d", *totals)
-        return totals
+        with short_lived_stages():
+            for entries, like in self._waiting_batches(outbox, batches):
+                if should_stop():
+                    break
+                self._send(entries, like)
+        return self.totals()
 
     def start(self, outbox: DataFrame, trigger: str | None = None) -> StreamingQuery:
         """Keep publishing a stream of outbox entries, saving the audit after each micro-batch.
@@ -94,41 +100,74 @@ class Publisher:
 
     def totals(self) -> Totals:
         """The saved counters of all feeds together."""
-        sums = self.audits.read().select(*(F.zeroifnull(F.sum(name)) for name in COUNTERS))
-        return Totals(*sums.first())
+        if self._totals is None:
+            sums = self.audits.read().select(*(F.zeroifnull(F.sum(name)) for name in COUNTERS))
+            self._totals = Totals(*sums.first())
+        return self._totals
 
     def _next_batch(self) -> int:
-        return max(self.deliveries.batches(), default=0) + 1
+        return max(self.deliveries.last_batch(), 0) + 1
 
     def _recover(self) -> None:
         for batch, receipts in self.topic.receipts_after(self.deliveries.last_batch()).items():
-            self._record(receipts, batch, "confirmed")
+            self._record(_answered(receipts), batch)
         self._update_audits()
 
-    def _send(self, messages: DataFrame, like: DataFrame) -> None:
-        batch = self._next_batch()
+    def _waiting_batches(
+        self, outbox: DataFrame, batches: int
+    ) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The entries of each batch, beside rows like them that are cheap to scan."""
+        rows, *ids = outbox.agg(F.count("*"), F.min("entry_id"), F.max("entry_id")).first()
+        if not rows:
+            return
+        # Entry ids mostly rise, so their range leaves the older part of the log unopened.
+        confirmed = self.deliveries.read_between(*ids).where(is_confirmed())
+        waiting = outbox.distinct().join(confirmed, "entry_id", "left_anti")
+        size = min(math.ceil(rows / batches), PUBLISH_ROWS.of(outbox.sparkSession))
+        if rows <= size:
+            yield waiting, outbox
+            return
+        queue = Ordering.fit(outbox, [], QUEUE_ORDER).scan_once(waiting, place=running_count())
+        queue = materialize(queue.withColumn("turn", F.ceil(F.col("place") / size)), "turn")
+        for turn in range(math.ceil(queue.count() / size)):
+            entries = queue.where(F.col("turn") == turn + 1).select(outbox.columns)
+            yield entries, entries
+
+    def _screened(self, entries: DataFrame, like: DataFrame) -> DataFrame:
+        """Add the ``error_kind`` with which the topic would refuse an entry, or null."""
+        has_topic = F.lit(True)
+        if self.topic.feeds is not None:
+            listed = self.topic.feeds.select("feed_id", has_topic.alias("has_topic"))
+            entries = lookup(entries, listed, ["feed_id"], "entry_id", like=like)
+            has_topic = F.col("has_topic").isNotNull()
+        is_too_large = F.octet_length("request") > F.lit(self._max_request_bytes)
+        kind = F.when(~has_topic, "unknown_topic").when(is_too_large, "too_large")
+        return entries.withColumn("error_kind", kind)
+
+    def _send(self, entries: DataFrame, like: DataFrame) -> None:
+        batch, screened = self._next_batch(), self._screened(entries, like)
+        refused = without_position(screened.dropna(subset="error_kind"), "error_kind")
+        messages = encode(shape_tickets(screened.where(F.col("error_kind").isNull())))
         try:
-            receipts = self.topic.send(messages, batch, like)
+            receipts = self.topic.send(messages, batch, encode(shape_tickets(like)))
         except (Py4JJavaError, PySparkException, OSError) as error:
-            self._record(without_position(messages), batch, "error", type(error).__name__)
+            failed = _answered(without_position(messages), _root_cause(error))
+            self._record(failed.unionByName(refused), batch)
             self._update_audits()
             raise PublishFailed(f"batch {batch} did not reach the topic: {error}") from error
-        self._record(receipts, batch, "confirmed")
+        self._record(_answered(receipts).unionByName(refused), batch)
         self._update_audits()
 
-    def _record(
-        self, receipts: DataFrame, batch: int, outcome: str, error_kind: str | None = None
-    ) -> None:
+    def _record(self, answered: DataFrame, batch: int) -> None:
         last_id = self._last_delivery_id()
-        answers = {
+        columns = {
             "delivery_id": last_id + 1 + F.monotonically_increasing_id(),
             "run_id": F.lit(self._run_id).cast("bigint"),
             "sent_at": F.col("msg_time"),
-            "outcome": F.lit(outcome),
+            "outcome": F.nvl2("error_kind", F.lit("error"), F.lit("confirmed")),
             "answered_at": utc_now(),
-            "error_kind": F.lit(error_kind).cast("string"),
         }
-        self.deliveries.append(receipts.withColumns(answers), batch, note=str(last_id))
+        self.deliveries.append(answered.withColumns(columns), batch, note=str(last_id))
 
     def _last_delivery_id(self) -> int:
         """The highest id in the log. Each batch notes the one before it, as it may be empty."""
@@ -143,4 +182,21 @@ class Publisher:
             counts = self.deliveries.read(uncounted).groupBy("feed_id").agg(*outcome_counts())
             counters = add_counters(self.audits.read(), counts, F.lit(self._start_time))
             self.audits.save(counters, uncounted[-1])
-            _log.info("batch %d is sent and audited", uncounted[-1])
+            self._totals = None
+            _log.info("batch %d: %d sent, %d confirmed, %d errors", uncounted[-1], *self.totals())
+
+
+def _answered(receipts: DataFrame, error_kind: str | None = None) -> DataFrame:
+    return receipts.withColumn("error_kind", F.lit(error_kind).cast("string"))
+
+
+def _root_cause(error: BaseException) -> str:
+    """The class name of the innermost exception, which is followed from Python into the JVM."""
+    while error.__cause__:
+        error = error.__cause__
+    thrown = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    if thrown is None:
+        return type(error).__name__
+    while thrown.getCause() is not None:
+        thrown = thrown.getCause()
+    return thrown.getClass().getSimpleName()
