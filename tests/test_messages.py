@@ -35,6 +35,7 @@ DECODED = [
     (b'{"request": "a\xffb"}', {"request": "a\N{REPLACEMENT CHARACTER}b"}),
     (b'{"ticket_id": "a", "client_id": 1000,', {}),
     (b'{"ticket_id": "a", "request": "cut', {}),
+    (rb'{"ticket_id":"a","type":"Connexion","request":"x\q}', {}),
     (b'[{"ticket_id": "a"}]', {}),
     (b"{}", {}),
     (b"not json", {}),

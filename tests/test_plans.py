@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, plan_of
 from ticketlake.operators.messages import decode, route_and_stamp
 from ticketlake.operators.teams import daily_trend
+from ticketlake.operators.tickets import as_deduplicated
 from ticketlake.plans.catalog import all_jobs
 from ticketlake.sources.tables import read_table
 
@@ -67,6 +69,11 @@ def test_a_top_list_is_cut_before_its_shuffle(spark, tiny):
 
 
 def test_reports_on_a_deduplicated_lake_do_not_shuffle_its_tickets_again(spark, awkward):
-    trend = daily_trend(JOBS["lake_deduplicate"](spark, awkward))
+    trend = daily_trend(as_deduplicated(JOBS["lake_deduplicate"](spark, awkward)))
     assert "hashpartitioning(ticket_id" not in plan_of(trend)
     assert_matches_sql(trend, awkward, "team_daily_trend")
+
+
+def test_a_column_named_copies_does_not_pass_for_deduplication(spark, awkward):
+    lake = read_table(spark, awkward, "lake_rows").withColumn("copies", F.lit(1))
+    assert_matches_sql(daily_trend(lake), awkward, "team_daily_trend")

@@ -50,7 +50,11 @@ def decode(messages: DataFrame, *fields: str) -> DataFrame:
     tickets = messages.select("*", F.inline(F.array(parsed)))
     if "client_id" in fields:
         tickets = tickets.withColumn("client_id", _last_client_id(text))
-    return tickets.drop(_FLAWED)
+    # After a syntax error inside a string, Spark may still return the fields before it.
+    is_object = F.col(_FLAWED).isNull() | F.json_object_keys(_FLAWED).isNotNull()
+    checked = tickets.withColumn(_FLAWED, ~is_object)
+    kept = {name: F.when(~F.col(_FLAWED), F.col(name)) for name in fields}
+    return checked.withColumns(kept).drop(_FLAWED)
 
 
 def route_and_stamp(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.json_values import field_name, object_fields, outline, value_kind
 from ticketlake.functions.text import is_blank, standard_label, tidy
-from ticketlake.functions.tickets import created_at, field_rules
+from ticketlake.functions.tickets import created_at, field_rules, fingerprint
 from ticketlake.model import PRIORITIES, TEAM_BY_TYPE, TICKET_FIELDS, TICKET_TYPES
 
 CLEAN_SCHEMA = (
@@ -41,20 +41,23 @@ def clean(lake: DataFrame) -> DataFrame:
 def field_profile(lake: DataFrame) -> DataFrame:
     """Nulls, blanks, distinct values and lengths of each ticket field per processing day."""
     day = F.col("last_processed_at").cast("date").alias("processed_day")
+    value, count = F.col("value"), F.col("count")
+    # Only a value's digest, length and blankness are shuffled, never a request's text.
+    traits = (fingerprint(value), F.length(value).alias("length"), is_blank(value).alias("blank"))
     values = (
         lake.select(day, *(F.col(name).cast("string") for name in TICKET_FIELDS))
         .unpivot("processed_day", list(TICKET_FIELDS), "field", "value")
-        .groupBy("processed_day", "field", "value")
+        .groupBy("processed_day", "field", *traits)
         .count()
     )
-    value, count = F.col("value"), F.col("count")
+    is_null = F.col("length").isNull()
     return values.groupBy("processed_day", "field").agg(
         F.sum(count).alias("row_count"),
-        F.sum(F.when(value.isNull(), count).otherwise(0)).alias("null_count"),
-        F.sum(F.when(is_blank(value), count).otherwise(0)).alias("blank_count"),
-        F.count(value).alias("distinct_count"),
-        F.min(F.length(value)).alias("min_length"),
-        F.max(F.length(value)).alias("max_length"),
+        F.sum(F.when(is_null, count).otherwise(0)).alias("null_count"),
+        F.sum(F.when(F.col("blank"), count).otherwise(0)).alias("blank_count"),
+        F.count("length").alias("distinct_count"),
+        F.min("length").alias("min_length"),
+        F.max("length").alias("max_length"),
     )
 
 

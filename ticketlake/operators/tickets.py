@@ -9,6 +9,8 @@ from ticketlake.operators.selection import first_by
 
 STORE_ORDER = ("last_processed_at", "row_id")
 
+_UNIQUE = "ticketlake.unique"
+
 DEDUPLICATED_SCHEMA = (
     f"row_id bigint, feed_id bigint, {TICKET_SCHEMA}, last_processed_at timestamp_ntz, "
     "copies bigint"
@@ -19,10 +21,16 @@ def first_tickets(lake: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per ticket id, across feeds, with ``columns`` of the copy that was stored first.
 
     The columns are computed before the shuffle, so that wide text needn't travel through it. A
-    table from ``deduplicate``, known by its ``copies``, needs no shuffle at all.
+    table that the caller passes ``as_deduplicated`` needs no shuffle at all.
     """
     named = lake.where(F.col("ticket_id").isNotNull()).select("ticket_id", *STORE_ORDER, *columns)
-    return named if "copies" in lake.columns else first_by(named, ["ticket_id"], STORE_ORDER)
+    is_unique = lake.schema["ticket_id"].metadata.get(_UNIQUE)
+    return named if is_unique else first_by(named, ["ticket_id"], STORE_ORDER)
+
+
+def as_deduplicated(lake: DataFrame) -> DataFrame:
+    """Vouch that no ticket id repeats, as after ``deduplicate``, so that reports needn't check."""
+    return lake.withMetadata("ticket_id", {_UNIQUE: True})
 
 
 def dated_tickets(lake: DataFrame, *columns: Column | str) -> DataFrame:
