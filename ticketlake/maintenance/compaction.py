@@ -1,11 +1,15 @@
 """Rewriting the stream's many tiny files as few large ones."""
 
-import pyarrow.compute as pc
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.tickets import created_at
+from ticketlake.maintenance.rewriting import check_row_counts
 from ticketlake.model import TICKET_FIELDS, TICKET_SCHEMA
+from ticketlake.sources.scratch import materialize, short_lived_stages
 from ticketlake.sources.stored import SnapshotTable
 
 TARGET_FILE_BYTES = 512 * 1024 * 1024
@@ -16,45 +20,66 @@ _SCHEMA = (
 )
 # What a row's two ids, its client and its time take.
 _FIXED_ROW_BYTES = 28
-
-
-class RowCountMismatch(RuntimeError):
-    """A rewritten table doesn't have as many rows as its source."""
+# In a smaller file the footer and dictionaries weigh too much to extrapolate from it just once.
+_TELLING_FILE_BYTES = 8 * 1024 * 1024
 
 
 def compact(lake: DataFrame, path: str, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the lake under ``path`` in one folder per creation day, and return the new table.
 
-    A day gets one file, or several written side by side if its rows, before compression, outgrow
-    ``target_file_bytes``. The new table replaces an earlier one only if no row is missing.
+    A day gets the number of files that brings their size on disk nearest to ``target_file_bytes``.
+    The new table replaces an earlier one only if no row is missing.
     """
     day_folder = F.coalesce(created_at().cast("date").cast("string"), F.lit("unknown"))
-    rows = _one_task_per_file(lake.withColumn("day_folder", day_folder), target_file_bytes)
-
-    def same_row_count(written: DataFrame) -> None:
-        found, expected = written.count(), lake.count()
-        if found != expected:
-            raise RowCountMismatch(f"compaction wrote {found} of {expected} rows")
-
+    rows = lake.withColumn("day_folder", day_folder)
+    dealt = _one_task_per_file(rows, _files_per_day(rows, target_file_bytes))
     table = SnapshotTable(lake.sparkSession, path, _SCHEMA)
-    table.replace(rows, partition_by=["day_folder"], check=same_row_count)
+    table.replace(dealt, ["day_folder"], check=lambda written: check_row_counts(written, lake))
     return table.read()
 
 
-def _one_task_per_file(rows: DataFrame, target_file_bytes: int) -> DataFrame:
-    """Give each day a range of partitions that fits its size, and spread its rows over them."""
+def _files_per_day(rows: DataFrame, target_file_bytes: int) -> dict[str, int]:
+    """Start from the uncompressed sizes, and correct them by writing one file of each large day.
+
+    The calendar bounds what is collected here, whatever the size of the lake.
+    """
     texts = [name for name, kind in TICKET_FIELDS.items() if kind == "string"]
     row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), _FIXED_ROW_BYTES)
-    files = F.ceil(F.sum(row_bytes) / target_file_bytes).alias("files")
-    # One row per day: the calendar bounds this table, whatever the size of the lake.
-    days = rows.groupBy("day_folder").agg(files).toArrow()
-    if not len(days):
+    days = rows.groupBy("day_folder").agg(F.ceil(F.sum(row_bytes) / target_file_bytes))
+    files = dict(days.collect())
+    unsure = {day: count for day, count in files.items() if count > 1}
+    while unsure:
+        sizes = _first_file_sizes(rows, unsure)
+        for day, count in unsure.items():
+            files[day] = max(round(count * sizes.get(day, 0) / target_file_bytes), 1)
+        shrunk = (day for day, count in unsure.items() if 1 < files[day] < count)
+        unsure = {day: files[day] for day in shrunk if sizes[day] < _TELLING_FILE_BYTES}
+    return files
+
+
+def _first_file_sizes(rows: DataFrame, files: dict[str, int]) -> dict[str, int]:
+    """The bytes on disk of the first of so many ``files`` per day."""
+    first_files = _numbered(rows, files).where(F.col("file_no") == 0).select(rows.columns)
+    with short_lived_stages():
+        trial = materialize(_one_task_per_file(first_files, dict.fromkeys(files, 1)), "day_folder")
+        return dict(trial.groupBy("day_folder").agg(F.max("_metadata.file_size")).collect())
+
+
+def _numbered(rows: DataFrame, files: dict[str, int]) -> DataFrame:
+    """Add each row's ``file_no`` within its day, and the files up to that day's ``end``."""
+    counts = list(files.values())
+    layout = pa.table({"day_folder": list(files), "files": counts, "end": list(accumulate(counts))})
+    laid_out = rows.join(F.broadcast(rows.sparkSession.createDataFrame(layout)), "day_folder")
+    return laid_out.withColumn("file_no", F.pmod(F.xxhash64("row_id"), "files"))
+
+
+def _one_task_per_file(rows: DataFrame, files: dict[str, int]) -> DataFrame:
+    """Give each day as many partitions as it has ``files``, and spread its rows over them."""
+    if not files:
         return rows
-    ends = pc.cumulative_sum(days["files"])
-    layout = rows.sparkSession.createDataFrame(days.append_column("end", ends))
-    file_no = F.col("end") - 1 - F.pmod(F.xxhash64("row_id"), "files")
     return (
-        rows.join(F.broadcast(layout), "day_folder")
-        .repartitionById(ends[-1].as_py(), file_no.cast("int"))
+        _numbered(rows, files)
+        .repartitionById(sum(files.values()), (F.col("end") - 1 - F.col("file_no")).cast("int"))
         .sortWithinPartitions("day_folder", "feed_id", "creation_date")
+        .select(rows.columns)
     )
