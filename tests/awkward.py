@@ -9,7 +9,7 @@ import unicodedata
 from datetime import timedelta
 
 from tests.support import at, ticket
-from ticketlake.model import PRIORITIES, TICKET_TYPES
+from ticketlake.model import POSITION, PRIORITIES, TICKET_TYPES
 
 # Feed 9 is busy but not expected. The rare feeds have a row or two in some tables, none in others.
 _BUSY_FEEDS = [1, 1, 1, 1, 2, 2, 3, 9]
@@ -107,6 +107,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "lake_files": files,
         "lake_rows": draw.lake_rows(files, messages),
         "routing_rules": [draw.rule(number) for number in range(10)],
+        "topic_appends": draw.with_repeats(draw.appends(messages)),
+        "customer": [draw.customer(number) for number in range(990, 1020)],
+        "nation": [{"n_nationkey": n, "n_name": f"Pays {n}"} for n in range(3)],
     }
 
 
@@ -193,6 +196,16 @@ class _Draw(random.Random):
             rows.append(position | content | {"ticket": held if value is usual else {}})
         return self.sample(rows, len(rows))
 
+    def appends(self, messages):
+        """The broker's record of these messages, and of others that it no longer holds."""
+        places = {tuple(message[name] for name in POSITION) for message in messages}
+        places |= {(self.feed(), self.randrange(3), self.randrange(5)) for _ in range(60)}
+        return [dict(zip(POSITION, place), appended_at=self.time()) for place in sorted(places)]
+
+    def customer(self, number):
+        details = {"c_name": f"Client {number}", "c_nationkey": number % 4, "c_mktsegment": "BTP"}
+        return {"c_custkey": number} | self.mostly(details, {})
+
     def files(self):
         rows = []
         for number in range(150):

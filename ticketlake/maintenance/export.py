@@ -24,8 +24,9 @@ def export_tables(
 ) -> None:
     """Write a deployment's present state as new tables in the folder ``tables``.
 
-    The outbox and the routing rules belong to the operator and aren't written. Without ``feeds``,
-    the expected feeds are those that have a message or a lake file.
+    The outbox, the routing rules and the customer records belong to the operator and aren't
+    written. Messages count as appended when they were sent. Without ``feeds``, the expected feeds
+    are those that have a message or a lake file.
     """
     exported = {
         "topic_messages": topic.read(),
@@ -34,8 +35,9 @@ def export_tables(
     }
     for name, rows in exported.items():
         write_table(rows, tables, name)
+    messages, files = read_tables(spark, tables, "topic_messages", "lake_files")
+    write_table(messages.withColumnRenamed("msg_time", "appended_at"), tables, "topic_appends")
     if feeds is None:
-        messages, files = read_tables(spark, tables, "topic_messages", "lake_files")
         seen = messages.select("feed_id").union(files.select("feed_id")).distinct()
         feeds = seen.withColumn("topic", F.lit(settings.topic))
     write_table(feeds, tables, "feeds")

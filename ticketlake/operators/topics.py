@@ -54,21 +54,26 @@ def backlog(messages: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def expiring_backlog(
-    feeds: DataFrame, messages: DataFrame, files: DataFrame, warn_days: int
+    feeds: DataFrame, appends: DataFrame, messages: DataFrame, files: DataFrame, warn_days: int
 ) -> DataFrame:
     """Partitions whose messages have expired unread, or will within ``warn_days``.
 
-    Ages are counted from the newest message of all feeds. A feed without a retention is safe.
+    A message ages from when the broker took it in until the newest append of all feeds. A feed
+    without a retention is safe.
     """
-    newest = messages.select(F.max("msg_time")).scalar()
+    offsets = committed_offsets(files).join(lowest_offsets(messages), list(PARTITION), "full")
+    newest = appends.select(F.max("appended_at")).scalar()
+    is_held = F.coalesce(F.col("msg_offset") >= F.col("lowest_offset"), F.lit(False))
     by_age = (
-        with_backlog_flag(messages.select(*POSITION, "msg_time"), committed_offsets(files))
-        .withColumn("age_days", F.extract(F.lit("DAY"), newest - F.col("msg_time")))
+        with_backlog_flag(appends, offsets)
+        .where("is_waiting")
+        .distinct()
+        .withColumn("age_days", F.extract(F.lit("DAY"), newest - F.col("appended_at")))
         .groupBy(*PARTITION, "age_days")
         .agg(
-            F.min(F.col("msg_offset") - F.col("committed_offset")).alias("skipped"),
-            F.count_if("is_waiting").alias("waiting"),
-            F.min(F.when(F.col("is_waiting"), F.col("msg_time"))).alias("oldest"),
+            F.count_if(~is_held).alias("expired"),
+            F.count_if(is_held).alias("waiting"),
+            F.min(F.when(is_held, F.col("appended_at"))).alias("oldest"),
         )
     )
     is_expiring = F.col("age_days") + warn_days >= F.col("retention_days")
@@ -76,7 +81,7 @@ def expiring_backlog(
         by_age.join(feeds.select("feed_id", "retention_days").dropna(), "feed_id")
         .groupBy(*PARTITION, "retention_days")
         .agg(
-            F.greatest(F.min("skipped"), F.lit(0)).alias("expired_unread"),
+            F.sum("expired").alias("expired_unread"),
             F.sum("waiting").alias("waiting"),
             F.sum(F.when(is_expiring, F.col("waiting")).otherwise(0)).alias("expiring"),
             F.min("oldest").alias("oldest_waiting"),
@@ -87,12 +92,12 @@ def expiring_backlog(
 
 def stalls(
     feeds: DataFrame,
-    messages: DataFrame,
+    appends: DataFrame,
     files: DataFrame,
     grace_us: int = 30 * MINUTE,
     min_messages: int = 3,
 ) -> DataFrame:
-    """Stretches in which messages were sent to a feed but its ingest committed no file.
+    """Stretches in which the broker took in a feed's messages but its ingest committed no file.
 
     A stall outlasts two of the feed's triggers plus ``grace_us``. One that hasn't ended lasts
     until the newest message of all feeds. Both sides are first reduced to one row per minute,
@@ -100,23 +105,23 @@ def stalls(
     """
     commits = files.where("is_committed").select("feed_id", "written_at")
     minutes = (
-        messages.select("feed_id", "msg_time")
+        appends.distinct()
         .unionByName(commits, allowMissingColumns=True)
-        .groupBy("feed_id", F.window(F.coalesce("msg_time", "written_at"), "1 minute"))
+        .groupBy("feed_id", F.window(F.coalesce("appended_at", "written_at"), "1 minute"))
         .agg(
-            F.count("msg_time").alias("messages"),
-            F.min("msg_time").alias("sent_at"),
+            F.count("appended_at").alias("messages"),
+            F.min("appended_at").alias("arrived_at"),
             F.min("written_at").alias("committed_at"),
         )
     )
     from_then_on = Window.partitionBy("feed_id").orderBy(F.desc("window.start"))
-    until = F.coalesce("resumed_at", messages.select(F.max("msg_time")).scalar())
+    until = F.coalesce("resumed_at", appends.select(F.max("appended_at")).scalar())
     allowed_us = F.zeroifnull("trigger_seconds").cast("bigint") * (2 * SECOND) + grace_us
     return (
         minutes.withColumn("resumed_at", F.min("committed_at").over(from_then_on))
         .where(F.col("committed_at").isNull())
         .groupBy("feed_id", "resumed_at")
-        .agg(F.min("sent_at").alias("waiting_since"), F.sum("messages").alias("messages"))
+        .agg(F.min("arrived_at").alias("waiting_since"), F.sum("messages").alias("messages"))
         .withColumn("stalled_us", micros_between(F.col("waiting_since"), until))
         .join(feeds, "feed_id")
         .where((F.col("stalled_us") > allowed_us) & (F.col("messages") >= min_messages))

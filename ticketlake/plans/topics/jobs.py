@@ -17,10 +17,10 @@ def consumer_lag(spark: SparkSession, tables: str) -> DataFrame:
 def retention_risk(spark: SparkSession, tables: str, warn_days: int = 7) -> DataFrame:
     """The partitions in which the broker has dropped unread messages, or is about to.
 
-    ``expired_unread`` counts the offsets between the committed one and the oldest retained message,
-    and ``expiring`` the waiting messages that the retention removes within ``warn_days``.
+    ``expired_unread`` counts the messages beyond the committed offset that the broker no longer
+    holds, and ``expiring`` the waiting ones that the retention removes within ``warn_days``.
     """
-    inputs = read_tables(spark, tables, "feeds", "topic_messages", "lake_files")
+    inputs = read_tables(spark, tables, "feeds", "topic_appends", "topic_messages", "lake_files")
     return topics.expiring_backlog(*inputs, warn_days)
 
 
@@ -28,9 +28,10 @@ def ingest_stalls(spark: SparkSession, tables: str) -> DataFrame:
     """The periods in which an ingest missed its triggers although messages were waiting.
 
     A stall has at least three messages, and outlasts two of the feed's triggers by half an hour. It
-    has no ``resumed_at`` while it is still going on.
+    has no ``resumed_at`` while it is still going on. Messages wait from the broker's own append
+    time, so one that was merely late is no stall.
     """
-    return topics.stalls(*read_tables(spark, tables, "feeds", "topic_messages", "lake_files"))
+    return topics.stalls(*read_tables(spark, tables, "feeds", "topic_appends", "lake_files"))
 
 
 def offset_gaps(spark: SparkSession, tables: str) -> DataFrame:

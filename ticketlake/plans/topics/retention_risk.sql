@@ -1,20 +1,23 @@
 WITH committed AS (
     SELECT feed_id, partition_no, max(until_offset) AS committed_offset
     FROM lake_files WHERE is_committed GROUP BY ALL
-), placed AS (
-    SELECT *, coalesce(msg_offset >= committed_offset, true) AS is_waiting,
-           msg_time + to_days(retention_days)
-               <= (SELECT max(msg_time) FROM topic_messages) + INTERVAL 7 DAY AS expires_soon
-    FROM topic_messages
+), retained AS (
+    SELECT feed_id, partition_no, min(msg_offset) AS lowest_offset FROM topic_messages GROUP BY ALL
+), unread AS (
+    SELECT DISTINCT *, coalesce(msg_offset >= lowest_offset, false) AS is_held,
+           appended_at + to_days(retention_days)
+               <= (SELECT max(appended_at) FROM topic_appends) + INTERVAL 7 DAY AS expires_soon
+    FROM topic_appends
     JOIN feeds USING (feed_id)
     LEFT JOIN committed USING (feed_id, partition_no)
-    WHERE retention_days IS NOT NULL
+    LEFT JOIN retained USING (feed_id, partition_no)
+    WHERE retention_days IS NOT NULL AND coalesce(msg_offset >= committed_offset, true)
 )
 SELECT feed_id, partition_no, retention_days,
-       greatest(min(msg_offset) - committed_offset, 0) AS expired_unread,
-       count(*) FILTER (is_waiting) AS waiting,
-       count(*) FILTER (is_waiting AND expires_soon) AS expiring,
-       min(msg_time) FILTER (is_waiting) AS oldest_waiting
-FROM placed
-GROUP BY feed_id, partition_no, retention_days, committed_offset
+       count(*) FILTER (NOT is_held) AS expired_unread,
+       count(*) FILTER (is_held) AS waiting,
+       count(*) FILTER (is_held AND expires_soon) AS expiring,
+       min(appended_at) FILTER (is_held) AS oldest_waiting
+FROM unread
+GROUP BY feed_id, partition_no, retention_days
 HAVING expired_unread > 0 OR expiring > 0

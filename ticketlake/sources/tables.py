@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.limits import BATCH_BYTES
-from ticketlake.model import DELIVERY_SCHEMA, MESSAGE_SCHEMA, TICKET_SCHEMA
+from ticketlake.model import DELIVERY_SCHEMA, MESSAGE_SCHEMA, POSITION_SCHEMA, TICKET_SCHEMA
 from ticketlake.sources.files import Location
 
 SCHEMAS = {
@@ -22,6 +22,7 @@ SCHEMAS = {
     "deliveries": DELIVERY_SCHEMA,
     "audit_saves": "save_id bigint, feed_id bigint, saved_at timestamp_ntz, body string",
     "topic_messages": MESSAGE_SCHEMA,
+    "topic_appends": f"{POSITION_SCHEMA}, appended_at timestamp_ntz",
     "lake_files": (
         "file_id bigint, feed_id bigint, batch_no bigint, partition_no int, from_offset bigint, "
         "until_offset bigint, written_at timestamp_ntz, size_bytes bigint, is_committed boolean, "
@@ -35,6 +36,8 @@ SCHEMAS = {
         "rule_id bigint, rule_rank int, match_type string, match_priority string, "
         "match_text string, target_team string, valid_from timestamp_ntz, valid_to timestamp_ntz"
     ),
+    "customer": "c_custkey bigint, c_name string, c_nationkey int, c_mktsegment string",
+    "nation": "n_nationkey int, n_name string",
 }
 
 # The stream options with which each micro-batch takes everything that has arrived.
