@@ -1,6 +1,7 @@
 """Upkeep of the lake and of the tables derived from it."""
 
 import json
+import random
 from collections import defaultdict
 
 import pytest
@@ -9,44 +10,63 @@ from tests.awkward import awkward_tables
 from tests.support import (
     assert_matches_sql,
     at,
+    audit_body,
     entry,
     frame,
     lake_row,
     message,
+    plan_of,
     rows_of,
     ticket,
     write_tables,
 )
+from ticketlake.limits import RULE_BYTES
 from ticketlake.maintenance import compaction
+from ticketlake.maintenance.anonymisation import AnonymisedLake, PersonalDataRemains
 from ticketlake.maintenance.backfill import WorkingLake
 from ticketlake.maintenance.current_state import CurrentTickets
 from ticketlake.maintenance.daily_summary import DailySummary
+from ticketlake.maintenance.ghosts import CleanedLake
+from ticketlake.maintenance.rewriting import RowCountMismatch
+from ticketlake.maintenance.warehouse import BrokenReference, Warehouse
 from ticketlake.model import TICKET_FIELDS
 from ticketlake.operators import contents
 from ticketlake.operators.rules import apply_rules
 from ticketlake.plans.ingestion.jobs import quarantine_repair
-from ticketlake.plans.lakes.jobs import daily_summary_merge, lake_compaction, lake_content_check
+from ticketlake.plans.lakes.jobs import (
+    daily_summary_merge,
+    lake_compaction,
+    lake_content_check,
+    lake_ghost_cleanup,
+)
+from ticketlake.session import session_settings
 from ticketlake.sources.tables import read_tables
 
 
-def test_only_a_day_that_outgrows_the_target_size_gets_several_files(spark, tmp_path):
-    dates = ["2025-03-30T10:00:00"] * 300 + ["2025-03-31T10:00:00"] * 20 + ["hier", None]
-    rows = [lake_row(n, creation_date=date) for n, date in enumerate(dates)]
-    tables = write_tables(tmp_path, lake_rows=rows)
-    files = defaultdict(set)
-    compacted = lake_compaction(spark, tables, target_file_bytes=12_000)
-    for folder, file in rows_of(compacted, "day_folder", "file_name"):
-        files[folder].add(file)
-    counts = {folder: len(names) for folder, names in files.items()}
-    assert counts == {"2025-03-30": 3, "2025-03-31": 1, "unknown": 1}
-    assert len(set.union(*files.values())) == 5
+def test_only_a_day_that_outgrows_the_target_size_on_disk_gets_several_files(spark, tmp_path):
+    draw, target = random.Random(0), 50_000
+    days = {
+        "2025-03-29T10:00:00": [draw.randbytes(250).hex() for _ in range(300)],
+        "2025-03-30T10:00:00": ["journal " * 500] * 300,
+        "hier": [None],
+    }
+    dated = [(date, request) for date, requests in days.items() for request in requests]
+    rows = [lake_row(n, creation_date=date, request=text) for n, (date, text) in enumerate(dated)]
+    lake_compaction(spark, write_tables(tmp_path, lake_rows=rows), f"{tmp_path}/data", target)
+
+    sizes = defaultdict(list)
+    for file in tmp_path.glob("data/*/*/day_folder=*/*.parquet"):
+        sizes[file.parent.name.partition("=")[2]].append(file.stat().st_size)
+    counts = {day: len(files) for day, files in sizes.items()}
+    assert counts == {"2025-03-29": 3, "2025-03-30": 1, "unknown": 1}
+    assert sizes["2025-03-29"] == pytest.approx([target] * 3, rel=0.4)
 
 
 def test_a_compaction_that_loses_rows_is_not_put_in_use(spark, tmp_path, monkeypatch):
     lake = frame(spark, "lake_rows", [lake_row(1), lake_row(2)])
     compaction.compact(lake, str(tmp_path))
     monkeypatch.setattr(compaction, "_one_task_per_file", lambda rows, _: rows.where("row_id = 1"))
-    with pytest.raises(compaction.RowCountMismatch, match="1 of 2"):
+    with pytest.raises(RowCountMismatch, match="1 of 2"):
         compaction.compact(lake, str(tmp_path))
     assert rows_of(spark.read.parquet(str(tmp_path)), "batch", "row_id") == [(0, 1), (0, 2)]
 
@@ -87,6 +107,16 @@ def test_a_late_ticket_changes_its_day_and_a_replayed_increment_nothing(spark, t
     assert found == [(at().date(), 2, 1, at(days=3))]
 
 
+def test_rows_that_a_slower_feed_commits_later_are_still_counted_once(spark, tmp_path):
+    def rows(*places):
+        return [lake_row(n, feed_id=feed, last_processed_at=at(hours=n)) for feed, n in places]
+
+    for added in (rows((1, 9), (2, 1)), rows((2, 5), (3, 2)), []):
+        tables = write_tables(tmp_path, lake_rows=added)
+        summary = daily_summary_merge(spark, tables, f"{tmp_path}/data")
+    assert rows_of(summary, "feed_id", "row_count") == [(1, 1), (2, 2), (3, 1)]
+
+
 def test_the_daily_summary_does_not_depend_on_its_increments(spark, awkward):
     summary = daily_summary_merge(spark, awkward, increments=5)
     assert_matches_sql(summary, awkward, "daily_summary_merge")
@@ -102,11 +132,91 @@ def test_listing_and_counting_offsets_find_the_same_files(spark, tmp_path, monke
     assert_matches_sql(lake_content_check(spark, tables), tables, "lake_content_check")
 
 
-def test_a_long_rule_table_routes_like_a_short_one(spark, awkward):
-    inputs = read_tables(spark, awkward, "lake_rows", "routing_rules")
-    joined = apply_rules(*inputs, max_inline_rules=3)
-    routed = joined.withColumnRenamed("target_team", "support_team")
-    assert_matches_sql(routed, awkward, "route_by_rules")
+def test_a_thousand_rules_shuffle_no_row_and_too_many_are_refused(spark, tmp_path):
+    rows = awkward_tables(seed=3)
+    rows["routing_rules"] = [
+        rule | {"rule_id": 10 * n + rule["rule_id"], "valid_from": at(hours=50 - n)}
+        for n in range(100)
+        for rule in rows["routing_rules"]
+    ]
+    tables = write_tables(tmp_path, **rows)
+    inputs = read_tables(spark, tables, "lake_rows", "routing_rules")
+    routed = apply_rules(*inputs).withColumnRenamed("target_team", "support_team")
+    assert "Exchange" not in plan_of(routed)
+    assert_matches_sql(routed, tables, "route_by_rules")
+    with session_settings(spark, {RULE_BYTES.setting: "1000"}), pytest.raises(ValueError):
+        apply_rules(*inputs)
+
+
+def test_only_unsent_rows_of_an_older_deployment_are_moved_and_only_once(spark, tmp_path):
+    def save(feed, body):
+        return {"save_id": feed, "feed_id": feed, "saved_at": at(), "body": body}
+
+    def file(file_id, feed, batch_no):
+        state = {"is_committed": True, "is_readable": True}
+        return {"file_id": file_id, "feed_id": feed, "batch_no": batch_no} | state
+
+    lake = [lake_row(n, file_id=1) for n in range(22)] + [lake_row(22, file_id=1, ticket_id=None)]
+    lake += [lake_row(30, file_id=2), lake_row(31, file_id=99)]
+    lake += [lake_row(n, feed_id=2, file_id=3) for n in range(100, 130)]
+    sends = [(1, ticket(0)["ticket_id"]), (1, None), (2, ticket(1)["ticket_id"])]
+    tables = write_tables(
+        tmp_path,
+        feeds=[{"feed_id": 1}, {"feed_id": 2}],
+        audit_saves=[save(1, audit_body(3)), save(2, "{")],
+        lake_files=[file(1, 1, None), file(2, 1, 0), file(3, 2, None)],
+        lake_rows=lake,
+        deliveries=[{"feed_id": n, "ticket_id": sent, "outcome": "error"} for n, sent in sends],
+    )
+    for _ in range(2):
+        assert rows_of(lake_ghost_cleanup(spark, tables, f"{tmp_path}/data")) == [
+            (1, 3, 25, "GHOST_DATA", 22, 3, "SYNCED"),
+            (2, 0, 30, "GHOST_DATA", 0, 30, "GHOST_DATA"),
+        ]
+    holding = CleanedLake(spark, f"{tmp_path}/data/without_ghosts").holding
+    assert holding.batches() == [0]
+    assert rows_of(holding.read()) == rows_of(frame(spark, "lake_rows", lake[1:23]))
+
+
+def test_inactive_clients_are_anonymised_and_stale_versions_reported(spark, tmp_path):
+    def row(n, client, days_ago, **changes):
+        return lake_row(n, client_id=client, last_processed_at=at(days=-days_ago), **changes)
+
+    gone = ticket(1)["ticket_id"]
+    rows = [row(0, 1000, 0), row(1, 1001, 21.001), row(2, 1002, 21), row(3, 1003, 50)]
+    rows += [row(4, None, 0, ticket_id=gone, feed_id=2), row(5, 1000, 50, ticket_id=gone)]
+    rows += [row(6, 1001, 50, ticket_id=""), row(7, None, 50, ticket_id="")]
+    lake = frame(spark, "lake_rows", rows)
+    outbox = frame(spark, "outbox_tickets", [entry(1, client_id=1003)])
+    for _ in range(2):
+        copy = AnonymisedLake(spark, str(tmp_path))
+        copy.rewrite(lake, outbox)
+
+    on_disk = spark.read.parquet(f"{tmp_path}/lake")
+    blanked = rows_of(on_disk.where("request IS NULL"), "row_id", "client_id", "anonymised")
+    assert (on_disk.count(), blanked) == (8, [(n, None, True) for n in (1, 4, 6)])
+    assert rows_of(copy.record.read()) == [(1, 2), (2, 1)]
+    with pytest.raises(PersonalDataRemains, match=r"\[0\]"):
+        AnonymisedLake(spark, str(tmp_path)).rewrite(lake, outbox, days=20)
+
+
+def test_older_rows_replace_facts_and_a_replayed_increment_writes_nothing(spark, tmp_path):
+    customers = frame(spark, "customer", [{"c_custkey": 1000, "c_name": "A", "c_nationkey": 1}])
+    nations = frame(spark, "nation", [{"n_nationkey": 1, "n_name": "B"}])
+    newer = [lake_row(1, client_id=None), lake_row(2), lake_row(3, client_id=None)]
+    older = [lake_row(4, **ticket(1, client_id=-(2**31)), last_processed_at=at())]
+    warehouse = Warehouse(spark, str(tmp_path))
+    for increment in (newer, older, newer):
+        warehouse.load(frame(spark, "lake_rows", increment), customers, nations)
+    warehouse.check()
+
+    found = rows_of(warehouse.read(), "ticket_id", "client_key", "client_id", "nation_name")
+    assert [row[2:] for row in found] == [(-(2**31), None), (1000, "B"), (None, None)]
+    assert len({row[1] for row in found} - {None}) == 3
+    assert spark.read.parquet(f"{tmp_path}/*/batch=2").isEmpty()
+    warehouse.facts.upsert(warehouse.facts.read().replace(0, -1, "client_key"))
+    with pytest.raises(BrokenReference):
+        warehouse.check()
 
 
 @pytest.mark.usefixtures("paris_time")

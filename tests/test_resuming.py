@@ -35,6 +35,9 @@ _REWRITING_JOBS = [
     "lake_file_health",
     "lake_upsert",
     "daily_summary_merge",
+    "lake_ghost_cleanup",
+    "lake_anonymise",
+    "warehouse_load",
 ]
 
 

@@ -9,6 +9,8 @@ from ticketlake.model import AUDIT_EVERY
 AVAILABLE = "AVAILABLE"
 MISSING = "MISSING"
 UNREADABLE = "UNREADABLE"
+# The verdict for a lake with rows that the audit can't explain.
+GHOST_DATA = "GHOST_DATA"
 
 
 def verdict(confirmed: Column, stored: Column, audit_every: int = AUDIT_EVERY) -> Column:
@@ -20,7 +22,7 @@ def verdict(confirmed: Column, stored: Column, audit_every: int = AUDIT_EVERY) -
     """
     lead = stored - confirmed
     return (
-        F.when(lead > 2 * audit_every, "GHOST_DATA")
+        F.when(lead > 2 * audit_every, GHOST_DATA)
         .when(lead > 0, "LAKE_AHEAD")
         .when(lead < 0, "LAGGING")
         .when(confirmed > 0, "SYNCED")

@@ -1,19 +1,25 @@
 """Jobs that inspect, rewrite or repair the lakes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlake.maintenance.anonymisation import RETENTION_DAYS, AnonymisedLake
 from ticketlake.maintenance.backfill import WorkingLake
 from ticketlake.maintenance.compaction import TARGET_FILE_BYTES, compact
 from ticketlake.maintenance.current_state import CurrentTickets
 from ticketlake.maintenance.daily_summary import DailySummary
+from ticketlake.maintenance.ghosts import CleanedLake, leftovers
+from ticketlake.maintenance.warehouse import Warehouse
 from ticketlake.model import TICKET_FIELDS
 from ticketlake.operators import lake_files
+from ticketlake.operators.audits import latest_audits
 from ticketlake.operators.contents import differing_files
 from ticketlake.operators.latency import daily_percentiles
+from ticketlake.operators.reconciliation import lake_counts, report, row_counts
 from ticketlake.operators.tickets import DEDUPLICATED_SCHEMA, deduplicate
 from ticketlake.plans.defaults import data_folder
 from ticketlake.sources.instalments import instalments
+from ticketlake.sources.scratch import materialize
 from ticketlake.sources.stored import SnapshotTable
 from ticketlake.sources.tables import SCHEMAS, read_table, read_tables
 
@@ -124,11 +130,69 @@ def daily_summary_merge(
 ) -> DataFrame:
     """Bring the daily summary up to date, merging the lake into it in ``increments`` goes.
 
-    The summary counts rows per feed, creation day and team. It records how far it has read, so only
-    newly stored rows are merged, and ``late_rows`` update their earlier day.
+    The summary counts rows per feed, creation day and team. It records how far it has read each
+    feed, so only newly stored rows are merged, and ``late_rows`` update their earlier day.
     """
     summary = DailySummary(spark, f"{data_folder(spark, data_dir)}/daily_summary")
     unread = summary.unread(read_table(spark, tables, "lake_rows"))
     for increment in instalments(unread, "last_processed_at", increments):
         summary.merge(increment)
     return summary.read()
+
+
+def lake_ghost_cleanup(spark: SparkSession, tables: str, data_dir: str | None = None) -> DataFrame:
+    """Move an older deployment's rows out of the lakes with ghost data, and reconcile again.
+
+    Such rows lie in files without a batch, and their feed never sent their ticket. They go whole
+    from a working copy to a holding table. Each feed is shown with its count and verdict before and
+    after, and the rows ``moved``; a surplus with other causes stays.
+    """
+    feeds, saves, files, lake, deliveries = read_tables(
+        spark, tables, "feeds", "audit_saves", "lake_files", "lake_rows", "deliveries"
+    )
+    audits = materialize(latest_audits(saves))
+    before = materialize(report(feeds, audits, lake_counts(files, lake)))
+    cleaned = CleanedLake(spark, f"{data_folder(spark, data_dir)}/without_ghosts")
+    cleaned.move_out(lake, leftovers(before, files, lake, deliveries))
+    after = report(feeds, audits, lake_counts(files, cleaned.read()))
+    moved = row_counts(cleaned.holding.read()).withColumnRenamed("stored", "moved")
+
+    def figures(when: str) -> list[Column]:
+        return [F.col(name).alias(f"{name}_{when}") for name in ("stored", "status")]
+
+    return (
+        before.select("feed_id", "confirmed", *figures("before"))
+        .join(moved, "feed_id", "left")
+        .join(after.select("feed_id", *figures("after")), "feed_id")
+        .fillna(0, "moved")
+    )
+
+
+def lake_anonymise(
+    spark: SparkSession, tables: str, data_dir: str | None = None, days: int = RETENTION_DAYS
+) -> DataFrame:
+    """Rewrite a working copy of the lake without the ids and requests of inactive clients.
+
+    A client is inactive with nothing in the outbox and no row within ``days`` of the lake's newest.
+    Copies of their tickets that name no client are ``anonymised`` too. Every row stays, so that
+    reconciliation and the teams' counts don't change.
+    """
+    copy = AnonymisedLake(spark, f"{data_folder(spark, data_dir)}/anonymised")
+    copy.rewrite(*read_tables(spark, tables, "lake_rows", "outbox_tickets"), days)
+    return copy.read()
+
+
+def warehouse_load(
+    spark: SparkSession, tables: str, data_dir: str | None = None, increments: int = 2
+) -> DataFrame:
+    """Load the lake into ticket facts and a client dimension, and show the two joined.
+
+    The dimension describes each client by the company's customer record, and also has rows for
+    unknown clients and for none. The lake is merged into both in ``increments`` goes.
+    """
+    lake, customers, nations = read_tables(spark, tables, "lake_rows", "customer", "nation")
+    warehouse = Warehouse(spark, f"{data_folder(spark, data_dir)}/warehouse")
+    for increment in instalments(lake, "last_processed_at", increments):
+        warehouse.load(increment, customers, nations)
+    warehouse.check()
+    return warehouse.read()

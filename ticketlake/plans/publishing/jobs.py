@@ -1,15 +1,17 @@
 """Jobs that publish the outbox or report on the delivery log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlake.model import COUNTERS, TICKET_FIELDS
 from ticketlake.operators import deliveries
 from ticketlake.operators.audits import as_restored, latest_audits
 from ticketlake.operators.messages import decode
+from ticketlake.operators.skew import lookup
 from ticketlake.plans.defaults import RESTART_CLOCK, deployment
 from ticketlake.settings import Settings
 from ticketlake.sources.tables import read_table, read_tables, stream_table
+from ticketlake.sources.topics import open_topic
 from ticketlake.streaming.chain import run_chain
 from ticketlake.streaming.publisher import Publisher
 
@@ -53,6 +55,34 @@ def publish_restart_with_audit(
     return _audits_and_topic_counts(restarted)
 
 
+def publish_with_failures(
+    spark: SparkSession,
+    tables: str,
+    data_dir: str | None = None,
+    max_request_bytes: int = 4_096,
+    retry_request_bytes: int = 16_384,
+) -> DataFrame:
+    """Publish although some sends fail, then try the failed entries again with a higher size limit.
+
+    An entry fails alone, as ``unknown_topic`` if its feed isn't listed or as ``too_large``. The
+    result is the delivery log, in which ``run_no`` counts an entry's tries, beside the feed's audit
+    and the messages ``published``.
+    """
+    settings = deployment(spark, data_dir)
+    outbox, feeds = read_tables(spark, tables, "outbox_tickets", "feeds")
+    for limit in (max_request_bytes, retry_request_bytes):
+        topic = open_topic(spark, settings, feeds)
+        publisher = Publisher(spark, settings, topic, max_request_bytes=limit)
+        publisher.publish(outbox)
+
+    log = publisher.deliveries.read()
+    run_no = F.row_number().over(Window.partitionBy("entry_id").orderBy("run_id")).alias("run_no")
+    tries = log.select("entry_id", run_no, "feed_id", "ticket_id", "outcome", "error_kind")
+    totals = _audits_and_topic_counts(publisher, how="left")
+    logged = lookup(tries, totals, ["feed_id"], spread_by="entry_id", like=log)
+    return logged.select(*tries.columns, *COUNTERS, "published")
+
+
 def publish_continuously(
     spark: SparkSession, tables: str, data_dir: str | None = None, topic: str = Settings.topic
 ) -> DataFrame:
@@ -129,8 +159,8 @@ def publisher_availability(spark: SparkSession, tables: str) -> DataFrame:
     return deliveries.availability(read_table(spark, tables, "publisher_runs"))
 
 
-def _audits_and_topic_counts(publisher: Publisher) -> DataFrame:
-    """The audit of each feed that has messages in the topic, beside the number ``published``."""
+def _audits_and_topic_counts(publisher: Publisher, how: str = "inner") -> DataFrame:
+    """The feeds' audits, joined to their numbers of messages ``published``."""
     published = publisher.topic.read().groupBy("feed_id").agg(F.count("*").alias("published"))
-    audits = publisher.audits.read().join(published, "feed_id")
+    audits = publisher.audits.read().join(published, "feed_id", how).fillna(0, "published")
     return audits.select("feed_id", *COUNTERS, "published", "start_time", "last_update")
