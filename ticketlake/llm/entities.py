@@ -3,6 +3,7 @@
 import ipaddress
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import regex
@@ -71,6 +72,10 @@ def _is_card(digits: str) -> bool:
     return len(digits) == 16 or (digits[0] in "3456" and luhn_remainder(digits) == 0)
 
 
+def _is_iban(symbols: str) -> bool:
+    return iban_remainder(symbols) == 1
+
+
 def _is_ipv6(address: str) -> bool:
     try:
         return ipaddress.IPv6Address(address) is not None and len(address) >= 9
@@ -79,51 +84,41 @@ def _is_ipv6(address: str) -> bool:
 
 
 class _Pattern(NamedTuple):
-    """Group 1 of ``expression`` is the entity, if the text has the ``clue`` and it ``is_valid``."""
+    """Group 1 of ``expression`` is an entity of this ``kind``, if its value ``is_valid``."""
 
     kind: str
-    clue: str
     expression: str
     is_valid: Callable[[str], bool] = bool
 
 
-# Of overlapping matches the longest wins, and then the first here. A country code or leading zero
-# isn't part of a phone number, so that its national and international forms are one entity.
-_PATTERNS = (
-    _Pattern("secret", "AKIA", r"\bAKIA([0-9A-Z]{16})\b"),
-    _Pattern("secret", "gh._", r"\bgh[oprsu]_([0-9A-Za-z]{30,})"),
-    _Pattern("secret", "sk[-_]", r"\bsk[-_](?:live_|test_)?([0-9A-Za-z]{20,})"),
-    _Pattern("ipv4", "[0-9]", rf"(?<![\w.])((?:{_OCTET}\.){{3}}{_OCTET})(?!\w|\.\d)"),
-    _Pattern(
-        "ipv6",
-        ":[0-9A-Fa-f]{0,4}:",
-        r"(?<![\w:])((?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4})(?![\w:])",
-        _is_ipv6,
-    ),
-    _Pattern(
-        "iban",
-        "[0-9]",
-        r"\b([A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?\d{1,3})?)\b",
-        lambda value: iban_remainder(value) == 1,
-    ),
-    _Pattern(
-        "card",
-        "[0-9]",
-        r"(?<![\w+])(?<!\d\.)(\d{13,19}|\d{4}([ -])(?:\d{4}\2\d{4}\2\d{4}|\d{6}\2\d{5}))\b",
-        _is_card,
-    ),
-    _Pattern("ssn", "[0-9]", r"(?<![\w-])(\d{3}-\d\d-\d{4})(?![\w-])"),
-    _Pattern("phone", "[0-9]", r"(?<![\w.])(?:\+?1[ .-]?)?\(?(\d{3}(?:\) ?|[.-])\d{3}[ .-]\d{4})\b"),
-    _Pattern("phone", r"\+", r"\+[17][ .-]?(\d(?:[ .-]?\d){9})\b"),
-    _Pattern("phone", r"\+", r"\+(?:7|[2-689]\d\d??)[ .-]?(?:\(0\) ?)?\(?(\d(?:\)?[ .-]?\d){6,10})\b"),
-    _Pattern("phone", "[0-9]", r"(?<![\w.])0([1-9](?:[ .]\d\d){4}|[1-9]\d{1,3}[ /]\d{3,4} ?\d{4})\b"),
-)
+# Patterns by a clue that is quick to search for, and that a text must have for them to be tried.
+# A country code or leading zero isn't part of a phone number, so that its national and
+# international forms are one entity.
+_PATTERNS = {
+    "AKIA": [_Pattern("secret", r"\bAKIA([0-9A-Z]{16})\b")],
+    "gh._": [_Pattern("secret", r"\bgh[oprsu]_([0-9A-Za-z]{30,})")],
+    "sk[-_]": [_Pattern("secret", r"\bsk[-_](?:live_|test_)?([0-9A-Za-z]{20,})")],
+    ":[0-9A-Fa-f]{0,4}:": [
+        _Pattern("ipv6", r"(?i)(?<![\w:])((?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4})(?![\w:])", _is_ipv6)
+    ],
+    r"[0-9][ .-]?[0-9]": [
+        _Pattern("ipv4", rf"(?<![\w.])((?:{_OCTET}\.){{3}}{_OCTET})(?!\w|\.\d)"),
+        _Pattern("iban", r"\b([A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?\d{1,3})?)\b", _is_iban),
+        _Pattern("card", r"(?<![\w+])(?<!\d\.)(\d{13,19})\b", _is_card),
+        _Pattern("card", r"\b(\d{4}([ -])(?:\d{4}\2\d{4}\2\d{4}|\d{6}\2\d{5}))\b", _is_card),
+        _Pattern("ssn", r"(?<![\w-])(\d{3}-\d\d-\d{4})(?![\w-])"),
+        _Pattern("phone", r"(?<![\w.])(?:\+?1[ .-]?)?\(?(\d{3}(?:\) ?|[.-])\d{3}[ .-]\d{4})\b"),
+        _Pattern("phone", r"\+[17][ .-]?(\d(?:[ .-]?\d){9})\b"),
+        _Pattern("phone", r"\+(?:7|[2-689]\d\d??)[ .-]?(?:\(0\) ?)?\(?(\d(?:\)?[ .-]?\d){6,10})\b"),
+        _Pattern("phone", r"(?<![\w.])0([1-9](?:[ .]\d\d){4}|[1-9]\d{1,3}[ /]\d{3,4} ?\d{4})\b"),
+    ],
+}
 # The kinds whose value is their letters and digits alone, however they are grouped.
 GROUPED_KINDS = frozenset({"phone", "card", "ssn", "iban"})
 
 
 def find_mentions(text: str) -> list[Mention]:
-    """The mentions in a text, in order and without overlaps."""
+    """The mentions in a text, in order. Of those that overlap, the first and longest is taken."""
     found = [*_emails(text), *_patterned(text), *_assigned_secrets(text), *_names(text)]
     mentions: list[Mention] = []
     for mention in sorted(found, key=lambda each: (each.start, -each.end)):
@@ -139,9 +134,9 @@ def _emails(text: str) -> Iterator[Mention]:
 
 
 def _patterned(text: str) -> Iterator[Mention]:
-    clues = {clue for clue in {pattern.clue for pattern in _PATTERNS} if re.search(clue, text)}
-    for kind, clue, expression, is_valid in _PATTERNS:
-        for match in re.finditer(expression, text, re.ASCII) if clue in clues else ():
+    promising = (patterns for clue, patterns in _PATTERNS.items() if re.search(clue, text))
+    for kind, expression, is_valid in chain.from_iterable(promising):
+        for match in re.finditer(expression, text, re.ASCII):
             value = match[1] if kind == "secret" else match[1].lower()
             if kind in GROUPED_KINDS:
                 value = "".join(filter(str.isalnum, value))

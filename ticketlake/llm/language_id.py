@@ -24,15 +24,7 @@ from ticketlake.llm.corpus import (
     with_results,
 )
 from ticketlake.llm.linear import SPARSE_ROW, SparseRows, softmax
-from ticketlake.llm.texts import (
-    as_structs,
-    bounds_of,
-    chunks,
-    owners,
-    runs,
-    text_bytes,
-    text_udf,
-)
+from ticketlake.llm.texts import as_structs, bounds_of, chunks, runs, text_bytes, text_udf
 
 UNDETERMINED = "und"
 

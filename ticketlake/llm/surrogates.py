@@ -134,7 +134,7 @@ def _peers(symbol: str) -> str:
         return peers.upper() if symbol.isupper() else peers
     nearby = map(chr, range(ord(symbol) & ~127, (ord(symbol) | 127) + 1))
     kind = (script, unicodedata.category(symbol))
-    return "".join(peer for peer in nearby if (_script_of(peer), unicodedata.category(peer)) == kind)
+    return "".join(one for one in nearby if (_script_of(one), unicodedata.category(one)) == kind)
 
 
 def _script_of(symbol: str) -> str:
