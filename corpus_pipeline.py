@@ -5,6 +5,9 @@ All but the last return the columns that they were given. Nulls, empty tables an
 are treated as ``ticketlake.llm`` describes.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,8 @@ from ticketlake.llm.jaccard_join import drop_near_duplicates
 from ticketlake.llm.mixing import cycled_weights, expand_copies, plan_mix
 from ticketlake.llm.pii import replace_personal_data
 from ticketlake.llm.queries import SOURCE_WEIGHTS, judge_toxicity, surrogate_key
-from ticketlake.sources.scratch import materialize
+from ticketlake.session import build_session
+from ticketlake.sources.scratch import condense
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +69,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each is written to the shared folder and read back."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = condense(partial(stage, spark, docs, sf_dir))
     return docs
 
 
@@ -78,3 +82,15 @@ def _packed(docs: DataFrame) -> DataFrame:
 def _unpacked(rows: DataFrame, docs: DataFrame, *results: str) -> DataFrame:
     """The columns of ``docs`` under their own names again, followed by some ``results``."""
     return rows.select(*_packed(docs).columns, *results).toDF(*docs.columns, *results)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with the documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the mix, as Parquet")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
