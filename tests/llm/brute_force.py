@@ -61,7 +61,7 @@ def benchmark_words(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
 
 
-def benchmark_hits(texts: dict[int, str | None], items: list[tuple], width: int) -> dict[int, tuple]:
+def benchmark_hits(texts: dict[int, str | None], items: list, width: int) -> dict[int, tuple]:
     """Each text's number of words, intervals of hit words and sorted item ids."""
     holders = defaultdict(set)
     for item_id, text in items:

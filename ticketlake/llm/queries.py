@@ -1,5 +1,7 @@
 """The corpus jobs: each applies one operator to all ``documents`` in a folder of tables."""
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ SOURCE_WEIGHTS = (1, 2, 3)
 QUALITY_PASS_MARK = 0.7
 
 
+def stated_sql(job: str) -> str:
+    """The DuckDB statement of a job's result, for the jobs that have one in the folder ``sql``."""
+    return (resources.files(__package__) / "sql" / f"{job}.sql").read_text(encoding="utf-8")
+
+
 def is_held_out() -> Column:
     """Marks the quarter of the documents that is kept from a model, to measure it on."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
@@ -37,7 +44,7 @@ def surrogate_key(spark: SparkSession) -> bytes | None:
 
 
 def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Learn and apply a chain of ``spam``, which is low quality, and then ``toxic``, which rejects."""
+    """Learn and apply a chain of ``spam``, which is low quality, and ``toxic``, which rejects."""
     labels = labels.withColumn("spam", 1 - F.col("quality"))
     return classify_toxicity(docs, fit_chain(docs, labels, ["spam", "toxic"]), reject=["toxic"])
 
