@@ -26,10 +26,11 @@ from ticketlake.llm.linear import SPARSE_ROW, SparseRows, minimize, sigmoid
 from ticketlake.llm.texts import Words, as_lists, find, hash_spans, mix, owners, runs, text_udf
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-# Besides the word itself, its beginning is a term, which lets inflected forms share a weight.
-_STEM_BYTES = 6
-# A term counts fully at one use in so many words, so that long texts aren't judged by stray words.
-_FULL_DENSITY = 200
+# Besides a word itself, these beginnings of it are terms, so that inflected forms share weights.
+_STEM_BYTES = (4, 5, 7)
+# In a longer text a use counts less, as stray ones get likelier. Only the first few count at all.
+_SHORT_TEXT_WORDS = 200
+_MAX_USES = 3
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ def fit_chain(
     docs: DataFrame,
     labels: DataFrame,
     categories: Sequence[str],
-    max_examples: int = 12_000,
+    max_examples: int = 9_000,
     folds: int = 4,
     max_terms: int = 2_000,
     l2: float = 1.0,
@@ -176,15 +177,18 @@ def _telling_terms(
 
 
 def _terms(texts: pa.Array) -> SparseRows:
-    """The 32-bit hashes of each text's lower-cased words and stems, valued by their density."""
+    """The 32-bit hashes of each text's lower-cased words and stems, valued by their uses."""
     words = Words.of(pc.utf8_lower(texts), _SEPARATORS)
-    rows = owners(words.counts())
-    is_long = words.ends - words.starts > _STEM_BYTES
-    stems = hash_spans(words.data, words.starts[is_long], words.starts[is_long] + _STEM_BYTES)
-    hashes = (np.concatenate([words.hashes(), mix(stems)]) >> 32).view(np.int64)
-    keys = np.sort(np.concatenate([rows, rows[is_long]]) << 32 | hashes)
+    text_of = owners(words.counts()) << 32
+    keys = [text_of | (words.hashes() >> 32).view(np.int64)]
+    for size in _STEM_BYTES:
+        longer = np.flatnonzero(words.ends - words.starts > size)
+        stems = mix(hash_spans(words.data, words.starts[longer], words.starts[longer] + size))
+        keys.append(text_of[longer] | (stems >> 32).view(np.int64))
+    keys = np.sort(np.concatenate(keys))
     firsts, uses = runs(keys)
     rows = keys[firsts] >> 32
-    density = np.minimum(uses * _FULL_DENSITY / words.counts()[rows], 1)
+    worth = np.sqrt(_SHORT_TEXT_WORDS / np.maximum(words.counts(), _SHORT_TEXT_WORDS))
+    values = np.minimum(uses * worth[rows], _MAX_USES)
     counts = np.bincount(rows, minlength=len(texts))
-    return SparseRows(keys[firsts].astype(np.int32), np.sqrt(density), counts)
+    return SparseRows(keys[firsts].astype(np.int32), values, counts)
