@@ -124,7 +124,8 @@ def test_the_loss_check_finds_the_missing_tickets_and_no_others(spark, tables):
 
 
 @pytest.mark.usefixtures("tiny_slices")
-def test_a_reused_filter_raises_no_false_alarm_and_overlooks_little_even_when_full(spark, tmp_path):
+def test_a_full_filter_raises_no_false_alarm_and_overlooks_little(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ticketlake.operators.estimates._MIN_SHARDS", 2)
     sent = {"feed_id": 1, "outcome": "confirmed"}
     write_tables(tmp_path, deliveries=[sent | ticket(n, delivery_id=n) for n in range(30_000)])
     stored = 0

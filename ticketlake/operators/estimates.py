@@ -33,6 +33,8 @@ _BUNDLES = 512
 _BITS_PER_TICKET = 6
 _TICKETS_PER_WORD = 4
 _SHARD_WORDS = 1024
+# 128 KB cost nothing, and make a small lake's filter all but exact.
+_MIN_SHARDS = 16
 
 
 def daily_sketches(lake: DataFrame) -> DataFrame:
@@ -144,7 +146,8 @@ def heavy_keys(messages: DataFrame, min_share: float = 0.0075) -> DataFrame:
 
 def filter_shards(rows: int) -> int:
     """The shards of a ticket filter for so many rows: a power of two, so that it rarely changes."""
-    return 1 << (math.ceil(max(rows, 1) / (_SHARD_WORDS * _TICKETS_PER_WORD)) - 1).bit_length()
+    needed = max(math.ceil(rows / (_SHARD_WORDS * _TICKETS_PER_WORD)), _MIN_SHARDS)
+    return 1 << (needed - 1).bit_length()
 
 
 def extend_filter(stored: DataFrame, lake: DataFrame, shards: int) -> DataFrame:
