@@ -22,19 +22,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from ticketlake.llm.corpus import (
-    document_id,
-    identity,
-    join_findings,
-    named,
-    one_row_per_id,
-    unused_name,
-    valid_text,
-)
+from ticketlake.llm.corpus import document_id, identity, named, unused_name, valid_text
 from ticketlake.llm.lsh_forest import BITS_BELOW_TRUNK, Block, Forest, Signed
 from ticketlake.llm.texts import chunks, text_udf
 from ticketlake.operators.components import connected_components
@@ -71,7 +63,7 @@ def jaccard_join(
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
 
-    texts = one_row_per_id(docs.select(document_id().alias("doc_id"), "text"))
+    texts = _one_row_per(docs.select(document_id().alias("doc_id"), "text"), "doc_id")
     findings = materialize(
         _seats(_homes(sets, block_documents))
         .join(sets.select("doc_id", "copies"), "doc_id")
@@ -103,10 +95,18 @@ def jaccard_join(
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """Keep one row of each class of ``jaccard_join``, that of the least id."""
-    name = unused_name(docs, "found")
-    classes = condense(lambda: jaccard_join(docs, forest).drop("n_links"))
-    joined = join_findings(one_row_per_id(docs), {"doc_id": document_id()}, classes, name)
-    return joined.where(F.col(name).class_id.eqNullSafe(document_id())).drop(name)
+    name = unused_name(docs, "key")
+    later = condense(lambda: jaccard_join(docs, forest).where("doc_id > class_id").select("doc_id"))
+    rows = _one_row_per(docs.withColumn(name, document_id()), name)
+    return rows.join(later.toDF(name), name, "left_anti").drop(name)
+
+
+def _one_row_per(docs: DataFrame, key: str) -> DataFrame:
+    """Keep a row with the least ``version``. A join on ``key`` then needs no further shuffle."""
+    place = unused_name(docs, "place")
+    whole_row = F.xxhash64(F.struct(docs["*"]).cast("string"))
+    order = Window.partitionBy(key).orderBy(identity()["version"], whole_row)
+    return docs.withColumn(place, F.row_number().over(order)).where(F.col(place) == 1).drop(place)
 
 
 def _signatures(texts: pa.Array, forest: Forest) -> pa.Array:
@@ -139,7 +139,7 @@ def _homes(sets: DataFrame, block_documents: int) -> DataFrame:
 
 
 def _seats(homes: DataFrame) -> DataFrame:
-    """The ``tile`` s to which each document goes, where it ``resides`` or ``asks`` or both.
+    """One row for each ``tile`` that a document goes to, where it ``resides``, ``asks`` or both.
 
     A home of n blocks deals the visitors of each into n lanes, and a tile is one lane of one block.
     Residents sit in all lanes, and ask for each other in one of them.
