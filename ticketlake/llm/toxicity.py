@@ -137,11 +137,11 @@ def _fit_link(
     Each term is scaled by its log-count ratio (Wang and Manning, 2012). That weakens the penalty
     on a rare but telling word, which would otherwise lose to many that are common by chance.
     """
-    rows, earlier, truth = rows.rows(chosen), earlier[chosen], truth[chosen]
-    terms, ratios = _telling_terms(rows, truth == 1, max_terms)
+    terms, ratios = _telling_terms(rows, chosen & (truth == 1), chosen & (truth == 0), max_terms)
+    earlier, truth = earlier[chosen], truth[chosen]
     if not truth.any():
         return Link(terms, ratios, np.zeros(earlier.shape[1]), -math.inf)
-    rows = rows.renumbered(*find(terms, rows.columns))
+    rows = rows.renumbered(*find(terms, rows.columns)).rows(chosen)
     dense = np.column_stack([earlier, np.ones(len(truth))])
     scales = np.concatenate([ratios, np.full(dense.shape[1], ratios.max(initial=1))])
 
@@ -158,16 +158,16 @@ def _fit_link(
 
 
 def _telling_terms(
-    rows: SparseRows, positive: np.ndarray, max_terms: int
+    rows: SparseRows, positive: np.ndarray, negative: np.ndarray, max_terms: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The sorted terms that are most significantly commoner in positive examples, with ratios.
 
     Harmless words get no weight, so that no amount of them can cover up harmful ones.
     """
     terms, hits = np.unique(rows.rows(positive).columns, return_counts=True)
-    others = np.sort(rows.rows(~positive).columns)
+    others = np.sort(rows.rows(negative).columns)
     misses = np.searchsorted(others, terms, side="right") - np.searchsorted(others, terms)
-    prior = (positive.sum() + 1) / (len(positive) + 2)
+    prior = (positive.sum() + 1) / (positive.sum() + negative.sum() + 2)
     precision = (hits + prior) / (hits + misses + 1)
     evidence = hits * np.log(precision / prior) + misses * np.log((1 - precision) / (1 - prior))
     ratios = np.log(precision / (1 - precision) * (1 - prior) / prior)
