@@ -13,7 +13,8 @@ from ticketlake.operators.ordering import (
 )
 from ticketlake.operators.selection import last_by, most_frequent
 from ticketlake.operators.series import interval_steps, percentile, rank_values, sweep
-from ticketlake.operators.skew import lookup
+from ticketlake.operators.skew import lookup, sample_tasks
+from ticketlake.sources.scratch import materialize
 
 SEND_ORDER = ("sent_at", "delivery_id")
 
@@ -59,8 +60,11 @@ def progress(deliveries: DataFrame) -> DataFrame:
     """The sent and confirmed totals after each attempt, within its feed and over all feeds."""
     sends = attempts(deliveries, "feed_id", "sent_at", "outcome")
     sent, confirmed = running_count(), running_count(is_confirmed())
-    overall = Ordering.fit(deliveries, [], SEND_ORDER)
-    by_feed = Ordering.fit(deliveries, ["feed_id"], SEND_ORDER)
+    sample = sample_tasks(deliveries.select("feed_id", *SEND_ORDER), min_tasks=2)
+    if sample and sample.is_large:
+        sample = sample._replace(rows=materialize(sample.rows))
+    overall = Ordering.of_sample(sample, [], SEND_ORDER)
+    by_feed = Ordering.of_sample(sample, ["feed_id"], SEND_ORDER)
     totals = overall.scan(sends, total_sent=sent, total_confirmed=confirmed)
     return by_feed.scan(totals, sends, feed_sent=sent, feed_confirmed=confirmed).select(
         "delivery_id", "feed_id", "feed_sent", "feed_confirmed", "total_sent", "total_confirmed"

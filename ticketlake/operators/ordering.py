@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ticketlake.functions.times import EXACT_JSON_TIMES
-from ticketlake.operators.skew import SLICES_PER_TASK, key_hash, sample_tasks, shuffle_partitions
+from ticketlake.operators.skew import (
+    SLICES_PER_TASK,
+    Sample,
+    key_hash,
+    sample_tasks,
+    shuffle_partitions,
+)
 from ticketlake.sources.scratch import materialize
 
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
@@ -121,7 +127,14 @@ class Ordering:
         """
         # Without keys the whole table is one group, which is cut whatever its size.
         sample = sample_tasks(like.select(*by, *order), min_tasks=1 if by else 2)
-        if sample is None:
+        return cls.of_sample(sample, by, order)
+
+    @classmethod
+    def of_sample(
+        cls, sample: Sample | None, by: Sequence[str], order: Sequence[str]
+    ) -> "Ordering":
+        """Choose cuts from the result of ``sample_tasks``, which several orderings can share."""
+        if sample is None or (by and not sample.is_large):
             return cls(by, order)
         group = Window.partitionBy(key_hash(by))
         is_hot = F.count("*").over(group) >= sample.per_task
@@ -133,7 +146,7 @@ class Ordering:
             .select(key_hash(by), F.to_json(_position(by, order), EXACT_JSON_TIMES))
             .collect()
         )
-        tasks = min(SLICES_PER_TASK * sample.tasks, shuffle_partitions(like))
+        tasks = min(SLICES_PER_TASK * sample.tasks, shuffle_partitions(sample.rows))
         return cls(by, order, sorted({key for key, _ in cuts}), [text for _, text in cuts], tasks)
 
     def scan(

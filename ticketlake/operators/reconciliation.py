@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.times import hour_start, iso_text, time_of_day, utc_now
@@ -19,9 +19,9 @@ from ticketlake.operators.topics import lowest_offsets
 _TICKET = ("feed_id", "ticket_id")
 
 
-def row_counts(lake: DataFrame) -> DataFrame:
-    """The rows ``stored`` for each feed, repeats and empty tickets included."""
-    return lake.groupBy("feed_id").agg(F.count("*").alias("stored"))
+def row_counts(lake: DataFrame, *extra: Column) -> DataFrame:
+    """The rows ``stored`` for each feed, repeats and empty tickets included, and any ``extra``."""
+    return lake.groupBy("feed_id").agg(F.count("*").alias("stored"), *extra)
 
 
 def lake_counts(files: DataFrame, lake: DataFrame) -> DataFrame:

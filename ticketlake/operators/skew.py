@@ -27,12 +27,13 @@ _FIELD_BYTES = 16
 class Sample(NamedTuple):
     """A sample of a table that fills ``tasks`` tasks, each standing for ``per_task`` of its rows.
 
-    A key with that many sample rows is hot.
+    A key with that many sample rows is hot. The table ``is_large`` if one task can't take it all.
     """
 
     rows: DataFrame
     tasks: int
     per_task: int
+    is_large: bool
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -51,12 +52,12 @@ def sample_tasks(rows: DataFrame, min_tasks: int = 1) -> Sample | None:
     The sample's size follows from the number of shuffle partitions, not from the table's size.
     """
     total = rows.count()
-    needed = max(min_tasks, math.ceil(total / TASK_ROWS.of(rows.sparkSession)))
-    tasks = min(needed, total, shuffle_partitions(rows))
+    needed = math.ceil(total / TASK_ROWS.of(rows.sparkSession))
+    tasks = min(max(needed, min_tasks), total, shuffle_partitions(rows))
     if tasks < 2:
         return None
     per_task = min(_SAMPLES_PER_TASK, total // tasks)
-    return Sample(rows.sample(tasks * per_task / total, seed=1), tasks, per_task)
+    return Sample(rows.sample(tasks * per_task / total, seed=1), tasks, per_task, needed > 1)
 
 
 def lookup(

@@ -9,7 +9,6 @@ from ticketlake.functions.times import iso_text, utc_now
 from ticketlake.model import AUDIT_DOCUMENT_SCHEMA, SINGLE_FEED_ID
 from ticketlake.operators.audits import from_documents, parse_bodies, to_documents
 from ticketlake.sources.files import Location
-from ticketlake.sources.scratch import materialize
 from ticketlake.sources.stored import KeyedTable, SnapshotTable
 
 
@@ -56,15 +55,16 @@ def read_audits(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _checked(table: AuditTable) -> DataFrame:
-    """The table's rows, read now. A line that isn't a whole document has no feed."""
+    """The table's rows, once all could be read. A line that isn't a whole document has no feed."""
     damaged = DamagedAudits(f"the audits at {table.documents.path} can't be read")
+    audits = table.read()
     try:
-        audits = materialize(table.read())
+        broken_lines = audits.agg(F.count_if(F.col("feed_id").isNull())).first()[0]
     except (Py4JJavaError, PySparkException) as error:
         if "FAILED_READ_FILE" not in str(error):
             raise
         raise damaged from error
-    if not audits.where(F.col("feed_id").isNull()).isEmpty():
+    if broken_lines:
         raise damaged
     return audits
 

@@ -4,7 +4,7 @@ import logging
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ticketlake.functions.verdict import AVAILABLE, MISSING, UNREADABLE
 from ticketlake.model import LAKE_SCHEMA, SINGLE_FEED_ID
@@ -15,8 +15,6 @@ from ticketlake.sources.tables import no_rows
 
 _log = logging.getLogger(__name__)
 
-COUNT_SCHEMA = "feed_id bigint, stored bigint"
-
 
 def read_lake(spark: SparkSession, path: str, schema: str = LAKE_SCHEMA) -> DataFrame:
     """The committed rows of a lake.
@@ -28,9 +26,9 @@ def read_lake(spark: SparkSession, path: str, schema: str = LAKE_SCHEMA) -> Data
     return spark.read.schema(schema).options(**strict).parquet(path)
 
 
-def count_lake(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
-    """The lake's state, and its rows ``stored`` per feed: none unless it is available."""
-    nothing = no_rows(spark, COUNT_SCHEMA)
+def count_lake(spark: SparkSession, path: str, *extra: Column) -> tuple[str, DataFrame]:
+    """The lake's state, and its ``row_counts`` with ``extra`` aggregates if it is available."""
+    nothing = row_counts(no_rows(spark, LAKE_SCHEMA), *extra)
     if not Location(spark, path).exists():
         return MISSING, nothing
     try:
@@ -39,7 +37,7 @@ def count_lake(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
         _log.warning("the commit log of the lake at %s can't be read: %s", path, error)
         return UNREADABLE, nothing
     try:
-        return AVAILABLE, materialize(row_counts(rows.fillna(SINGLE_FEED_ID, "feed_id")))
+        return AVAILABLE, materialize(row_counts(rows.fillna(SINGLE_FEED_ID, "feed_id"), *extra))
     except (Py4JJavaError, PySparkException) as error:
         if "FAILED_READ_FILE" not in str(error):
             raise

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from ticketlake.functions.tickets import team_counts
 from ticketlake.settings import Settings
-from ticketlake.sources.lake import read_lake
+from ticketlake.sources.lake import count_lake
 from ticketlake.sources.topics import Topic
 from ticketlake.streaming.ingest import start_ingest
-from ticketlake.streaming.monitor import reconcile_paths
+from ticketlake.streaming.monitor import report_on_lake
 from ticketlake.streaming.publisher import Publisher
 
 
@@ -27,10 +27,10 @@ def run_chain(
     messages = publisher.topic.read_stream()
     start_ingest(messages, settings.lake_path, settings.checkpoint_path).awaitTermination()
 
-    by_team = read_lake(spark, settings.lake_path).groupBy("feed_id").agg(*team_counts())
+    lake_state, counts = count_lake(spark, settings.lake_path, *team_counts())
     return (
-        reconcile_paths(spark, settings.audit_path, settings.lake_path, feeds)
+        report_on_lake(feeds, settings.audit_path, lake_state, counts)
         .select("feed_id", "confirmed", "stored", "lag", "status")
-        .join(by_team, "feed_id", "left")
+        .join(counts.drop("stored"), "feed_id", "left")
         .fillna(0)
     )

@@ -19,7 +19,7 @@ from ticketlake.operators.reconciliation import report, row_counts
 from ticketlake.settings import REPORT_SECONDS
 from ticketlake.sources.audits import DamagedAudits, read_audits
 from ticketlake.sources.files import Location
-from ticketlake.sources.lake import COUNT_SCHEMA, count_lake
+from ticketlake.sources.lake import count_lake
 from ticketlake.sources.scratch import materialize
 from ticketlake.sources.stored import KeyedTable, MergedLog
 from ticketlake.sources.tables import ALL_AT_ONCE, no_rows, read_table, stream_parquet, stream_table
@@ -28,6 +28,7 @@ from ticketlake.streaming.sinks import last_planned, write_batches
 
 _log = logging.getLogger(__name__)
 
+_COUNT_SCHEMA = "feed_id bigint, stored bigint"
 _REPORT_SCHEMA = (
     "feed_id bigint, confirmed bigint, stored bigint, lag bigint, status string, "
     "audit_state string, audit_time string, lake_state string, checked_at string"
@@ -45,7 +46,30 @@ def reconcile_paths(
 
     Without ``feeds`` the report covers the feeds found on either side, or else the single feed.
     """
-    return _report_on_lake(feeds, audit_path, *count_lake(spark, lake_path), audit_every)
+    return report_on_lake(feeds, audit_path, *count_lake(spark, lake_path), audit_every)
+
+
+def report_on_lake(
+    feeds: DataFrame | None,
+    audit_path: str,
+    lake_state: str,
+    counts: DataFrame,
+    audit_every: int = AUDIT_EVERY,
+) -> DataFrame:
+    """The report for feeds that share one audit table and one lake, and so their states."""
+    spark, states = counts.sparkSession, {"lake_state": F.lit(lake_state)}
+    try:
+        audits = read_audits(spark, audit_path)
+    except DamagedAudits as error:
+        _log.warning("%s", error)
+        audits = parse_bodies(no_rows(spark, "feed_id bigint, body string"))
+        states["audit_state"] = F.lit(UNREADABLE)
+    if feeds is None:
+        feeds = audits.select("feed_id").union(counts.select("feed_id")).distinct()
+        if feeds.isEmpty():
+            feeds = spark.range(SINGLE_FEED_ID, SINGLE_FEED_ID + 1).toDF("feed_id")
+    lakes = counts.withColumn("lake_state", F.lit(lake_state))
+    return report(feeds, audits, lakes, audit_every).withColumns(states)
 
 
 class Monitor:
@@ -88,7 +112,7 @@ class Monitor:
         tally = _LakeTally(self._spark, lake_path, f"{self._path}/tally")
 
         def make_report(_: DataFrame) -> DataFrame:
-            return _report_on_lake(feeds, audit_path, *tally.update(), self._audit_every)
+            return report_on_lake(feeds, audit_path, *tally.update(), self._audit_every)
 
         return self._start(self._clock(), make_report, "append")
 
@@ -145,42 +169,23 @@ class _LakeTally:
 
     def __init__(self, spark: SparkSession, lake_path: str, path: str):
         self._lake = Location(spark, lake_path)
-        self._counts = KeyedTable(spark, f"{path}/table", COUNT_SCHEMA, ["feed_id"])
+        self._counts = KeyedTable(spark, f"{path}/table", _COUNT_SCHEMA, ["feed_id"])
         self._checkpoint = f"{path}/checkpoint"
 
     def update(self) -> tuple[str, DataFrame]:
         """Count the new files, and give the lake's state and counts as ``count_lake`` does."""
         spark = self._counts.spark
         if not self._lake.exists():
-            return MISSING, no_rows(spark, COUNT_SCHEMA)
+            return MISSING, no_rows(spark, _COUNT_SCHEMA)
         rows = stream_parquet(spark, self._lake.path, "feed_id bigint").fillna(SINGLE_FEED_ID)
         query = write_batches(rows, self._counts, self._add, self._checkpoint, None, "append")
         try:
             query.awaitTermination()
         except StreamingQueryException as error:
             _log.warning("new files of the lake at %s can't be read: %s", self._lake.path, error)
-            return UNREADABLE, no_rows(spark, COUNT_SCHEMA)
+            return UNREADABLE, no_rows(spark, _COUNT_SCHEMA)
         return AVAILABLE, self._counts.read()
 
     def _add(self, rows: DataFrame, batch: int) -> None:
         both = row_counts(rows).unionByName(self._counts.read())
         self._counts.upsert(both.groupBy("feed_id").agg(F.sum("stored").alias("stored")), batch)
-
-
-def _report_on_lake(
-    feeds: DataFrame | None, audit_path: str, lake_state: str, counts: DataFrame, audit_every: int
-) -> DataFrame:
-    """The report for feeds that share one audit table and one lake, and so their states."""
-    spark, states = counts.sparkSession, {"lake_state": F.lit(lake_state)}
-    try:
-        audits = read_audits(spark, audit_path)
-    except DamagedAudits as error:
-        _log.warning("%s", error)
-        audits = parse_bodies(no_rows(spark, "feed_id bigint, body string"))
-        states["audit_state"] = F.lit(UNREADABLE)
-    if feeds is None:
-        feeds = audits.select("feed_id").union(counts.select("feed_id")).distinct()
-        if feeds.isEmpty():
-            feeds = spark.range(SINGLE_FEED_ID, SINGLE_FEED_ID + 1).toDF("feed_id")
-    lakes = counts.withColumn("lake_state", F.lit(lake_state))
-    return report(feeds, audits, lakes, audit_every).withColumns(states)
