@@ -52,7 +52,8 @@ def find_contamination(
     parts of that size, and the corpus is scanned once for each.
 
     Items without words match nothing, repeated ones count once, and one without an id hits words
-    but isn't listed.
+    but isn't listed. A null text has no words, and an empty benchmark hits none. Other odd inputs
+    are treated as ``ticketlake.llm`` describes.
     """
     texts = F.explode(F.array(*(F.make_valid_utf8(field) for field in fields)))
     items = benchmark.select(F.col("item_id").cast("string"), texts.alias("text"))

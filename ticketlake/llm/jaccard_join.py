@@ -49,6 +49,7 @@ def jaccard_join(
     ``n_links`` counts the other documents that it is linked to, exact copies included. A class is
     a group that links connect, and goes by its least id. A text without words has no links. Rows
     with one id are one document; if their texts differ, that with the least hash stands for it.
+    A row without an id is listed under its stand-in, and an empty table gives no rows.
 
     ``block_documents`` is the size of a block in short documents. It bounds a task's memory, and
     has no bearing on the result.

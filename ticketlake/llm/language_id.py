@@ -139,8 +139,9 @@ def fit_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the likeliest language as ``lang_pred``, and its probability as ``score``.
 
-    A text without a letter is ``und`` with a score of 0, as is every text if the model knows no
-    language. Of equally likely languages the first by name is taken. Nothing is shuffled.
+    A null text, or one without a letter, is ``und`` with a score of 0, as is every text if the
+    model knows no language. Of equally likely languages the first by name is taken. Nothing is
+    shuffled. Other odd inputs are treated as ``ticketlake.llm`` describes.
     """
     prediction = text_udf(model.predict, _PREDICTION)(valid_text())
     return with_results(docs, prediction, lambda row: {f.name: row[f.name] for f in _PREDICTION})
@@ -173,7 +174,7 @@ def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
         yield pa.record_batch({"feature": seen, "documents": totals[seen]})
 
     partial_counts = docs.select(valid_text()).mapInArrow(count, "feature bigint, documents bigint")
-    features, documents = partial_counts.groupBy("feature").sum("documents").toArrow()
+    features, documents = partial_counts.groupBy("feature").sum("documents").toArrow().columns
     counts = np.bincount(features.to_numpy(), documents.to_numpy(), _FEATURES + 1)
     return (np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1).astype(np.float32)
 

@@ -55,6 +55,7 @@ def plan_mix(
 
     Null is a source like any other, and a source without a positive weight gives nothing. Documents
     without words get no copy. Repeated rows all count towards their source and are drawn together.
+    Other odd inputs are treated as ``ticketlake.llm`` describes.
     """
     if fan_in < 2:
         raise ValueError("a node needs room for a duel: fan_in must be at least 2")

@@ -38,7 +38,8 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFram
 
     Names, e-mail and IP addresses, phone, card, account and social security numbers and secrets are
     replaced. Surrogates keep the script, the format and any check digit's validity, and names keep
-    their gender. A text without entities, or a null one, stays exactly as it is.
+    their gender. A text without entities, or a null one, stays exactly as it is. Other odd inputs
+    are treated as ``ticketlake.llm`` describes.
 
     The same ``key`` gives the same surrogates in another corpus, unless they collide there. Without
     one the key is a digest of all values found: reruns agree, and only who knows every value can

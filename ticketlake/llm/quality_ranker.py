@@ -114,7 +114,7 @@ def fit_ranker(
     table = measured.toArrow().sort_by("doc_id")
     features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, _WIDTH)
 
-    sides = (find(table["doc_id"].to_numpy(), side.to_numpy()) for side in pairs.toArrow())
+    sides = (find(table["doc_id"].to_numpy(), side.to_numpy()) for side in pairs.toArrow().columns)
     (winners, has_winner), (losers, has_loser) = sides
     if not (known := has_winner & has_loser).any():
         return QualityRanker(np.zeros(_WIDTH), np.zeros(_WIDTH))
@@ -172,7 +172,7 @@ def strength_histogram(
         ranked = ranked.join(verdicts, "doc_id", "left")
     kinds = (F.count_if(F.col("label") == value) for value in (1, 0))
     counts = ranked.groupBy("strength").agg(F.count("*"), *kinds).toArrow().sort_by("strength")
-    return StrengthHistogram(*(column.to_numpy() for column in counts))
+    return StrengthHistogram(*(column.to_numpy() for column in counts.columns))
 
 
 def score_quality(
@@ -181,7 +181,8 @@ def score_quality(
     """Add ``strength``, a ``score`` from 0 to 1, and ``accepted`` for those above the ``cut``.
 
     The score is the chance of being preferred to a fixed rival, chosen such that a document at the
-    cut scores ``pass_mark``.
+    cut scores ``pass_mark``. Documents that tie are accepted alike, and a null or blank text scores
+    all but 0. Other odd inputs are treated as ``ticketlake.llm`` describes.
     """
     rival = cut - math.log(pass_mark / (1 - pass_mark))
 

@@ -104,7 +104,8 @@ def remove_frequent_lines(
 
     Lines are compared by their letters, whatever the case, with all numbers alike. Those without a
     letter or digit always stay. Null is a ``host`` like any other, a null text stays null, and
-    repeated rows count as one document.
+    repeated rows count as one document. A text that loses no line is never depleted, even if it is
+    empty. Other odd inputs are treated as ``ticketlake.llm`` describes.
     """
     lines = materialize(_hashed_lines(docs, host))
     frequent = materialize(_frequent_lines(lines, limits)).withColumn("goes", F.lit(True))
@@ -169,5 +170,10 @@ def _total(numbers: Column) -> Column:
 
 def _without_lines(text: Column, line_nos: Column) -> Column:
     """The text less some lines, or null if ``line_nos`` is."""
-    kept = F.filter(F.split(text, "\n"), lambda _, number: ~F.array_contains(line_nos, number))
-    return F.when(line_nos.isNotNull(), F.array_join(kept, "\n"))
+
+    def rejoin(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_nos)
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+    # Binding the lines to a lambda's argument makes Spark split the text only once.
+    return F.when(line_nos.isNotNull(), F.transform(F.array(F.split(text, "\n")), rejoin)[0])

@@ -52,7 +52,8 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
     A word goes if it lies in ``window`` consecutive words that a document with a smaller id holds
     too. Words are compared unchanged, and the kept ones are joined by single spaces. Intervals are
     maximal, count from 0 and exclude their ``end``. Repeats within a document stay, and of rows
-    with the same id none is earlier than another.
+    with the same id none is earlier than another. A null text keeps the empty one. Other odd inputs
+    are treated as ``ticketlake.llm`` describes.
     """
     repeats = materialize(_repeated_windows(docs, window))
     findings = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_set("hash")).alias("hashes"))

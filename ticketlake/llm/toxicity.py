@@ -85,7 +85,7 @@ def fit_chain(
     examples = sampled_texts(docs, sample).select(
         "doc_id", fold, featurize(valid_text()), *(F.col(c).cast("double") for c in categories)
     )
-    _, fold_of, rows, *verdicts = examples.toArrow().sort_by("doc_id")
+    _, fold_of, rows, *verdicts = examples.toArrow().sort_by("doc_id").columns
     fold_of, rows = fold_of.to_numpy(), SparseRows.from_arrow(rows)
 
     links, earlier = [], np.empty((len(fold_of), 0))
@@ -111,7 +111,8 @@ def classify_toxicity(
     """Add each category's probability as ``<category>_score``, and ``rejected``.
 
     A document is rejected if one of the categories in ``reject``, by default all, is above the
-    ``threshold``. A text without words scores 0 throughout. Nothing is shuffled.
+    ``threshold``. A null text, or one without words, scores 0 throughout. Nothing is shuffled.
+    Other odd inputs are treated as ``ticketlake.llm`` describes.
     """
     decisive = [chain.categories.index(category) for category in reject or chain.categories]
 
