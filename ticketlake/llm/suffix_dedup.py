@@ -11,7 +11,7 @@ together as a *run*: their bytes once, and their order in the suffix array. Hash
 a string is sent. It is removed only after all its bytes were compared.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -40,7 +40,7 @@ from ticketlake.llm.texts import (
     text_udf,
 )
 from ticketlake.operators.skew import salted_join
-from ticketlake.sources.scratch import materialize
+from ticketlake.sources.scratch import condense, materialize
 
 # The strings that may meet under one key. Runs of commoner anchors are split to keep within it.
 _GROUP_STRINGS = 2**17
@@ -71,27 +71,35 @@ def remove_repeated_bytes(
     same document or one with a smaller id. Strings may overlap but never cross documents. Intervals
     are maximal, count from 0 and exclude their ``end``. They can split a character, which is why
     ``kept`` is binary. Different texts with one id follow each other in the order of their hashes.
+    A null text has no bytes. Other odd inputs are treated as ``ticketlake.llm`` describes.
 
     ``shard_bytes`` bounds a task's memory, at some 150 times as much, and never changes the result.
     """
     if not 2 <= 2 * length <= shard_bytes // 2 <= MAX_BYTES // 2:
         raise ValueError(f"shard_bytes must lie between four times the length and {MAX_BYTES}")
     texts = docs.select(*named(identity()), F.col("text").cast("binary").alias("text"))
+    findings = condense(lambda: _covered_intervals(texts, length, shard_bytes))
+    return with_results(
+        join_findings(docs, identity(), findings, "removed"),
+        text_udf(_cut_intervals, _RESULTS)(F.col("text").cast("binary"), "removed.covered"),
+        lambda results: {field.name: results[field.name] for field in _RESULTS},
+    )
+
+
+def _covered_intervals(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """For each document with repeats, intervals that may overlap and have them all ``covered``."""
     shards = partial(_shards, length=length, size=shard_bytes)
     repeats = (
-        texts.join(_shared_anchors(texts, shards), "doc_id", "left")
+        texts.join(condense(lambda: _shared_anchors(texts, shards)), "doc_id", "left")
+        # In a fixed order, a task that is run again after a lost executor forms the same shards.
+        .sortWithinPartitions(*IDENTITY)
         .mapInArrow(partial(_sort_shards, shards=shards), from_arrow_schema(_RUN))
         .repartition("key")
         .sortWithinPartitions("key", *IDENTITY, "start")
         .mapInArrow(partial(_merge_runs, length=length), from_arrow_schema(_STRETCH))
     )
     covered = F.struct("start", (F.col("start") + F.col("count") + length - 1).alias("end"))
-    findings = materialize(repeats.groupBy(*IDENTITY).agg(F.collect_set(covered).alias("covered")))
-    return with_results(
-        join_findings(docs, identity(), findings, "removed"),
-        text_udf(_cut_intervals, _RESULTS)(F.col("text").cast("binary"), "removed.covered"),
-        lambda results: {field.name: results[field.name] for field in _RESULTS},
-    )
+    return repeats.groupBy(*IDENTITY).agg(F.collect_set(covered).alias("covered"))
 
 
 class _Shard(NamedTuple):
@@ -138,6 +146,9 @@ class _Shard(NamedTuple):
         return document | {"start": positions - self.bounds[segments] + self.starts[segments]}
 
 
+_Sharder = Callable[[Iterator[pa.RecordBatch]], Iterator[_Shard]]
+
+
 def _shards(batches: Iterator[pa.RecordBatch], length: int, size: int) -> Iterator[_Shard]:
     """Deal documents into shards. Long ones are cut so that each string is in one segment."""
     stride = size // 2 - length + 1
@@ -161,7 +172,7 @@ def _shards(batches: Iterator[pa.RecordBatch], length: int, size: int) -> Iterat
             first = part.stop
 
 
-def _shared_anchors(texts: DataFrame, shards) -> DataFrame:
+def _shared_anchors(texts: DataFrame, shards: _Sharder) -> DataFrame:
     """Per document, those ``anchors`` that another segment has too, with their ``uses`` in all."""
     schema = "doc_id bigint, anchor bigint, uses bigint"
     used = materialize(texts.mapInArrow(partial(_list_anchors, shards=shards), schema))
@@ -169,10 +180,10 @@ def _shared_anchors(texts: DataFrame, shards) -> DataFrame:
     shared = materialize(totals.where(F.col("segments") > 1).drop("segments"))
     found = salted_join(used.drop("uses"), shared, ["anchor"], spread_by="doc_id", how="inner")
     anchors = F.collect_set(F.struct("anchor", "uses")).alias("anchors")
-    return materialize(found.groupBy("doc_id").agg(anchors))
+    return found.groupBy("doc_id").agg(anchors)
 
 
-def _list_anchors(batches: Iterator[pa.RecordBatch], shards) -> Iterator[pa.RecordBatch]:
+def _list_anchors(batches: Iterator[pa.RecordBatch], shards: _Sharder) -> Iterator[pa.RecordBatch]:
     """One row per segment and anchor."""
     for shard in shards(batches):
         hashes = RollingHash(shard.data)
@@ -187,7 +198,7 @@ def _list_anchors(batches: Iterator[pa.RecordBatch], shards) -> Iterator[pa.Reco
         yield pa.record_batch({"doc_id": doc_ids, "anchor": anchors[firsts], "uses": uses})
 
 
-def _sort_shards(batches: Iterator[pa.RecordBatch], shards) -> Iterator[pa.RecordBatch]:
+def _sort_shards(batches: Iterator[pa.RecordBatch], shards: _Sharder) -> Iterator[pa.RecordBatch]:
     """Each shard's own repeats, and the runs of its other strings that may occur elsewhere."""
     for shard in shards(batches):
         order = suffix_array(shard.data)
