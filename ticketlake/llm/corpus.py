@@ -102,10 +102,11 @@ def balanced_sample(rows: DataFrame, stratum: Column, size: int) -> DataFrame:
 
 
 def sampled_texts(docs: DataFrame, sample: DataFrame) -> DataFrame:
-    """The rows of a ``sample`` of bounded size, each with the ``text`` of its ``doc_id``."""
+    """The rows of a ``sample`` of bounded size in order, each with the ``text`` of its id."""
     texts = docs.select(document_id().alias("doc_id"), "text")
     return (
         texts.join(F.broadcast(sample), "doc_id")
         .groupBy(*sample.columns)
         .agg(F.min("text").alias("text"))
+        .orderBy(*sample.columns)
     )

@@ -109,17 +109,12 @@ def fit_language_model(
     """
     labelled = docs.where(F.col(label).isNotNull() & valid_text().rlike(r"\p{L}"))
     idf = _inverse_document_frequencies(labelled)
-    ids = labelled.select(document_id().alias("doc_id"), F.col(label).cast("string").alias("lang"))
+    ids = labelled.select(F.col(label).cast("string").alias("lang"), document_id().alias("doc_id"))
     sample = balanced_sample(ids.distinct(), F.col("lang"), max_examples)
     featurize = text_udf(lambda texts: _tf_idf(texts, idf).to_arrow(), SPARSE_ROW)
-    table = (
-        sampled_texts(labelled, sample)
-        .select("doc_id", "lang", featurize(valid_text()).alias("row"))
-        .toArrow()
-        .sort_by([("lang", "ascending"), ("doc_id", "ascending")])
-    )
-    languages, labels = np.unique(table["lang"].to_numpy(), return_inverse=True)
-    examples = SparseRows.from_arrow(table["row"])
+    table = sampled_texts(labelled, sample).select("lang", featurize(valid_text())).toArrow()
+    languages, labels = np.unique(table[0].to_numpy(), return_inverse=True)
+    examples = SparseRows.from_arrow(table[1])
 
     nth_of_language = np.arange(len(labels)) - np.searchsorted(labels, labels)
     held_back = (nth_of_language + 1) % _CALIBRATION_EVERY == 0

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from ticketlake.llm.texts import as_lists, as_structs, bounds_of, owners
 
@@ -24,9 +25,10 @@ class SparseRows(NamedTuple):
 
     @classmethod
     def from_arrow(cls, rows: pa.ChunkedArray) -> "SparseRows":
-        columns, values = rows.combine_chunks().flatten()
-        counts = columns.value_lengths().to_numpy()
-        return cls(columns.flatten().to_numpy(), values.flatten().to_numpy(), counts)
+        """Copy a column once, into memory that is given back when the matrix is dropped."""
+        columns, values = rows.flatten()
+        parts = (pc.list_flatten(columns), pc.list_flatten(values), pc.list_value_length(columns))
+        return cls(*(np.concatenate([pa.array([], part.type), *part.chunks]) for part in parts))
 
     def to_arrow(self) -> pa.Array:
         bounds = bounds_of(self.counts)

@@ -111,7 +111,7 @@ def fit_ranker(
     ids = pairs.select(F.explode(F.array("winner", "loser")).alias("doc_id")).distinct()
     measure = text_udf(_feature_lists, pa.list_(pa.float64()))
     measured = sampled_texts(docs, ids).select("doc_id", measure("text").alias("features"))
-    table = measured.toArrow().sort_by("doc_id")
+    table = measured.toArrow()
     features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, _WIDTH)
 
     sides = (find(table["doc_id"].to_numpy(), side.to_numpy()) for side in pairs.toArrow().columns)

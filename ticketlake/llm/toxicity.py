@@ -83,13 +83,13 @@ def fit_chain(
     # Copies share a fold, or they would give each other's labels away.
     fold = F.pmod(F.xxhash64("text"), folds)
     examples = sampled_texts(docs, sample).select(
-        "doc_id", fold, featurize(valid_text()), *(F.col(c).cast("double") for c in categories)
+        fold, featurize(valid_text()), *(F.col(c).cast("double") for c in categories)
     )
-    _, fold_of, rows, *verdicts = examples.toArrow().sort_by("doc_id").columns
-    fold_of, rows = fold_of.to_numpy(), SparseRows.from_arrow(rows)
+    fold_of, rows, *verdicts = examples.toArrow().columns
+    fold_of, rows, verdicts = np.array(fold_of), SparseRows.from_arrow(rows), np.array(verdicts)
 
     links, earlier = [], np.empty((len(fold_of), 0))
-    for truth in (column.to_numpy() for column in verdicts):
+    for truth in verdicts:
         labelled = ~np.isnan(truth)
         links.append(_fit_link(rows, earlier, truth, labelled, max_terms, l2))
         if len(links) == len(categories):
