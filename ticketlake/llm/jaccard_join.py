@@ -22,7 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -35,6 +35,7 @@ from ticketlake.sources.scratch import condense, materialize
 
 # A shorter document takes the room of this many shingles in a block.
 _LEAST_LOAD = 512
+_BLOCK = ("home", "block")
 _SIGNATURE = pa.struct(
     [("fingerprint", pa.binary()), ("size", pa.int64()), ("labels", pa.list_(pa.int64()))]
 )
@@ -54,43 +55,15 @@ def jaccard_join(
     ``block_documents`` is the size of a block in short documents. It bounds a task's memory, and
     has no bearing on the result.
     """
-    sign = text_udf(partial(_signatures, forest=forest), _SIGNATURE)
-    rows = docs.select(*named(identity()), sign(valid_text()).alias("signature"))
-    signed = rows.groupBy("doc_id").agg(F.min_by("signature", "version").alias("signature"))
-    signed = materialize(signed.select("doc_id", "signature.*"))
-    sets = materialize(
-        signed.where(F.col("size") > 0)
-        .groupBy("fingerprint", "size", "labels")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    )
-
-    texts = _one_row_per(docs.select(document_id().alias("doc_id"), "text"), "doc_id")
-    findings = materialize(
-        _seats(_homes(sets, block_documents))
-        .join(sets.select("doc_id", "copies"), "doc_id")
-        .join(texts, "doc_id")
-        .repartition("tile")
-        .sortWithinPartitions("tile", F.desc("resides"), "doc_id")
-        .select("tile", "resides", "asks", "doc_id", "copies", valid_text().alias("text"))
-        .mapInArrow(partial(_search_tiles, forest=forest), from_arrow_type(_FINDING))
-    )
+    members, sets = _shingle_sets(docs, forest)
+    residents = _in_blocks(_homes(sets), block_documents)
+    seats = _seats(residents, _all_visits(residents), block_documents)
+    findings = _search(seats, _texts(docs, sets), forest)
 
-    groups = connected_components(findings.dropna(subset="partner"), "doc_id", "partner")
     links = findings.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    classes = (
-        sets.join(links, "doc_id", "left")
-        .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select(
-            "fingerprint",
-            F.coalesce("component", "doc_id").alias("class_id"),
-            (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
-        )
-    )
-    members = signed.select("doc_id", "fingerprint")
-    return salted_join(members, classes, ["fingerprint"], spread_by="doc_id").select(
-        "doc_id",
-        F.coalesce("class_id", "doc_id").alias("class_id"),
-        F.zeroifnull("n_links").alias("n_links"),
+    n_links = F.zeroifnull("links") + F.col("copies") - 1
+    return _classes(members, sets.join(links, "doc_id", "left"), findings).select(
+        "doc_id", "class_id", F.zeroifnull(n_links).alias("n_links")
     )
 
 
@@ -118,34 +91,71 @@ def _signatures(texts: pa.Array, forest: Forest) -> pa.Array:
     return pa.array(signatures, _SIGNATURE)
 
 
-def _homes(sets: DataFrame, block_documents: int) -> DataFrame:
-    """For each document with company: its shared ``trunks``, its ``home`` and its ``block``."""
+def _shingle_sets(docs: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
+    """Each document's ``fingerprint``, and the first document of each with its ``copies``."""
+    sign = text_udf(partial(_signatures, forest=forest), _SIGNATURE)
+    rows = docs.select(*named(identity()), sign(valid_text()).alias("signature"))
+    signed = rows.groupBy("doc_id").agg(F.min_by("signature", "version").alias("signature"))
+    signed = materialize(signed.select("doc_id", "signature.*"))
+    sets = (
+        signed.where(F.col("size") > 0)
+        .groupBy("fingerprint", "size", "labels")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    )
+    return signed.select("doc_id", "fingerprint"), materialize(sets)
+
+
+def _texts(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``text`` and ``copies`` of the documents that stand for ``sets``."""
+    texts = _one_row_per(docs.select(document_id().alias("doc_id"), "text"), "doc_id")
+    return texts.join(sets.select("doc_id", "copies"), "doc_id")
+
+
+def _groups(findings: DataFrame) -> DataFrame:
+    """The least document that links lead to, as the ``partner`` of all others of its group."""
+    groups = connected_components(findings.dropna(subset="partner"), "doc_id", "partner")
+    return groups.select(F.col("node").alias("doc_id"), F.col("component").alias("partner"))
+
+
+def _classes(members: DataFrame, sets: DataFrame, findings: DataFrame) -> DataFrame:
+    """Give all ``members`` their ``class_id``, beside the columns of their set."""
+    classes = sets.join(_groups(findings), "doc_id", "left")
+    classes = classes.withColumn("class_id", F.coalesce("partner", "doc_id")).drop("doc_id")
+    classified = salted_join(members, classes, ["fingerprint"], spread_by="doc_id")
+    return classified.withColumn("class_id", F.coalesce("class_id", "doc_id"))
+
+
+def _homes(sets: DataFrame) -> DataFrame:
+    """For each document with company: its ``load``, its shared ``trunks`` and its ``home``."""
     load = F.greatest("size", F.lit(_LEAST_LOAD)).alias("load")
     entries = sets.select("doc_id", load, F.explode("labels").alias("trunk"))
     entries = entries.withColumn("trunk", F.shiftright("trunk", BITS_BELOW_TRUNK))
-    blocks = F.ceil(F.sum("load") / (block_documents * _LEAST_LOAD))
-    subtrees = entries.groupBy("trunk").agg(
-        F.count("*").alias("members"), F.least(blocks, F.count("*")).alias("blocks")
-    )
+    subtrees = entries.groupBy("trunk").agg(F.count("*").alias("members"))
     shared = materialize(subtrees.where(F.col("members") > 1))
-    homes = (
-        salted_join(entries.drop("load"), shared, ["trunk"], spread_by="doc_id", how="inner")
-        .groupBy("doc_id")
-        .agg(
-            F.max(F.struct("members", "trunk", "blocks")).alias("home"),
-            F.collect_list("trunk").alias("trunks"),
-        )
+    home = F.struct("members", F.col("trunk").alias("key"))
+    return materialize(
+        salted_join(entries, shared, ["trunk"], spread_by="doc_id", how="inner")
+        .groupBy("doc_id", "load")
+        .agg(F.max(home).alias("home"), F.collect_list("trunk").alias("trunks"))
     )
-    return materialize(homes.withColumn("block", F.pmod(F.xxhash64("doc_id"), "home.blocks")))
 
 
-def _seats(homes: DataFrame) -> DataFrame:
-    """One row for each ``tile`` that a document goes to, where it ``resides``, ``asks`` or both.
+def _blocks_filled(block_documents: int) -> Column:
+    """How many blocks a group of documents needs."""
+    return F.least(F.ceil(F.sum("load") / (block_documents * _LEAST_LOAD)), F.count("*"))
 
-    A home of n blocks deals the visitors of each into n lanes, and a tile is one lane of one block.
-    Residents sit in all lanes, and ask for each other in one of them.
-    """
-    members = homes.select("doc_id", "home", "block", F.explode("trunks").alias("trunk"))
+
+def _in_blocks(homes: DataFrame, block_documents: int) -> DataFrame:
+    """Add the ``block`` of its home that each document resides in."""
+    sizes = homes.groupBy("home").agg(_blocks_filled(block_documents).alias("blocks"))
+    sized = salted_join(homes, sizes, ["home"], spread_by="doc_id", how="inner")
+    block = F.pmod(F.xxhash64("doc_id"), "blocks")
+    return materialize(sized.withColumn("block", block).drop("blocks"))
+
+
+def _hosts(residents: DataFrame) -> DataFrame:
+    """Per document and ``host``, its home or a higher one: the ``first`` to ``last`` block."""
+    members = residents.withColumn("trunk", F.explode("trunks")).drop("trunks")
     reach = members.groupBy("trunk", F.col("home").alias("host")).agg(
         F.min("block").alias("first"), F.max("block").alias("last")
     )
@@ -154,29 +164,58 @@ def _seats(homes: DataFrame) -> DataFrame:
         F.collect_list(F.struct("host", "first", "last")).alias("hosts")
     )
     higher = F.filter("hosts", lambda each: each.host >= F.col("home"))
-    visits = (
+    return (
         salted_join(members, materialize(hosts), ["trunk"], spread_by="doc_id", how="inner")
-        .select("doc_id", "home", "block", F.inline(higher))
-        .groupBy("doc_id", "home", "block", "host")
+        .select("doc_id", "load", *_BLOCK, F.inline(higher))
+        .groupBy("doc_id", "load", *_BLOCK, "host")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    )
+
+
+def _all_visits(residents: DataFrame) -> DataFrame:
+    """Each document with every block above its own that may hold a candidate."""
+    return (
+        _hosts(residents)
         .withColumn("visited", F.explode(F.sequence("first", "last")))
         .where((F.col("host") != F.col("home")) | (F.col("visited") > F.col("block")))
+        .select("doc_id", "load", F.col("host").alias("home"), F.col("visited").alias("block"))
     )
-    lane = F.pmod(F.xxhash64("doc_id"), "host.blocks")
-    visitors = visits.select(
-        "doc_id",
-        F.array("host.trunk", "visited", lane).alias("tile"),
-        F.lit(False).alias("resides"),
-        F.lit(True).alias("asks"),
+
+
+def _seats(residents: DataFrame, visits: DataFrame, block_documents: int) -> DataFrame:
+    """One row for each ``tile`` that a document goes to, where it ``resides``, ``asks`` or both.
+
+    A block's visitors are dealt into lanes of a block's size, and a tile is one lane of one block.
+    Residents sit in all lanes, and ask for each other in the first.
+    """
+
+    def seated(rows: DataFrame, lane: Column, resides: bool, asks: Column) -> DataFrame:
+        tile = F.array("home.key", "block", "lane")
+        seat = {"tile": tile, "resides": F.lit(resides), "asks": asks}
+        return rows.withColumn("lane", lane).select("doc_id", *named(seat))
+
+    visits = materialize(visits)
+    lanes = visits.groupBy(*_BLOCK).agg(_blocks_filled(block_documents).alias("lanes"))
+    visitors = salted_join(visits, lanes, _BLOCK, spread_by="doc_id", how="inner")
+    own_lane = F.pmod(F.xxhash64("doc_id", "block"), "lanes")
+    hosts = residents.join(lanes, list(_BLOCK), "left")
+    all_lanes = F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1))
+    return materialize(
+        seated(hosts, all_lanes, resides=True, asks=F.col("lane") == 0).unionByName(
+            seated(visitors, own_lane, resides=False, asks=F.lit(True))
+        )
     )
-    lanes = F.explode(F.sequence(F.lit(0), F.col("home.blocks") - 1))
-    residents = homes.withColumn("lane", lanes).select(
-        "doc_id",
-        F.array("home.trunk", "block", "lane").alias("tile"),
-        F.lit(True).alias("resides"),
-        (F.col("lane") == F.col("block")).alias("asks"),
+
+
+def _search(seats: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """Bring the texts to their tiles, and find each document's ``links`` and some ``partner``."""
+    return materialize(
+        seats.join(texts, "doc_id")
+        .repartition("tile")
+        .sortWithinPartitions("tile", F.desc("resides"), "doc_id")
+        .select("tile", "resides", "asks", "doc_id", "copies", valid_text().alias("text"))
+        .mapInArrow(partial(_search_tiles, forest=forest), from_arrow_type(_FINDING))
     )
-    return materialize(residents.unionByName(visitors))
 
 
 class _Seat(NamedTuple):
