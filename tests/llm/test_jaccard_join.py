@@ -4,10 +4,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.brute_force import jaccard_classes
+from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, prose, reworded
 from tests.support import rows_of
-from ticketlake.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from ticketlake.llm import jaccard_join as joining
+from ticketlake.llm.jaccard_join import drop_near_duplicates, jaccard_classes, jaccard_join
 from ticketlake.llm.lsh_forest import Forest
 
 
@@ -27,7 +28,7 @@ CORPUS = _corpus_with_groups()
 
 
 def test_classes_and_links_equal_those_of_all_pairs(spark):
-    expected = jaccard_classes(CORPUS, 5, 80)
+    expected = brute_force.jaccard_classes(CORPUS, 5, 80)
     assert len({links for _, links in expected.values()}) > 10
     assert by_id(jaccard_join(documents(spark, CORPUS)), "class_id", "n_links") == expected
 
@@ -36,7 +37,37 @@ def test_classes_and_links_equal_those_of_all_pairs(spark):
 def test_groups_that_span_many_blocks_lose_no_link_and_count_none_twice(spark):
     forest = Forest(shingle_words=3, threshold=0.7, trees=48)
     result = jaccard_join(documents(spark, CORPUS), forest, block_documents=4)
-    assert by_id(result, "class_id", "n_links") == jaccard_classes(CORPUS, 3, 70)
+    assert by_id(result, "class_id", "n_links") == brute_force.jaccard_classes(CORPUS, 3, 70)
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_skipping_connected_pairs_gives_the_classes_of_all_pairs(spark):
+    expected = {n: found[:1] for n, found in brute_force.jaccard_classes(CORPUS, 5, 80).items()}
+    result = jaccard_classes(documents(spark, CORPUS), block_documents=4)
+    assert by_id(result, "class_id") == expected
+
+
+def test_a_single_bridge_still_joins_two_large_groups(spark):
+    words = prose(11, 240).split()
+    ends = [" ".join(words[:200]), " ".join(words[36:236])]
+    texts = {n: f"{ends[n % 2]} tail{n}" for n in range(80)} | {99: " ".join(words[18:218])}
+    assert {found[0] for found in brute_force.jaccard_classes(texts, 5, 80).values()} == {0}
+    result = jaccard_classes(documents(spark, texts), block_documents=4)
+    assert by_id(result, "class_id") == dict.fromkeys(texts, (0,))
+
+
+def test_classes_move_each_text_of_a_large_group_only_a_few_times(spark, monkeypatch):
+    moved, search = [], joining._search
+
+    def counting_search(seats, texts, forest):
+        moved.append(seats.count())
+        return search(seats, texts, forest)
+
+    monkeypatch.setattr(joining, "_search", counting_search)
+    texts = {n: reworded(prose(9, 300), 1, n) for n in range(1_200)}
+    result = jaccard_classes(documents(spark, texts), block_documents=16)
+    assert by_id(result, "class_id") == dict.fromkeys(texts, (0,))
+    assert sum(moved) <= 3 * len(texts)
 
 
 def test_one_row_of_each_class_stays_and_the_threshold_itself_links(spark):

@@ -11,7 +11,8 @@ Spark holds the top of the LSH forest, and tasks search blocks of it:
    shingles. It emits counts of links, and just enough links to keep the groups connected.
 
 No pair of a group ever becomes a row. Counting links exactly still takes a comparison per pair of
-near copies, so a large group is spread over a square of tasks with a bounded share each.
+near copies, so a large group is spread over a square of tasks with a bounded share each. Classes
+alone need no such count: ``jaccard_classes`` skips the pairs that it already knows to be connected.
 """
 
 import hashlib
@@ -67,12 +68,34 @@ def jaccard_join(
     )
 
 
+def jaccard_classes(
+    docs: DataFrame, forest: Forest = Forest(), block_documents: int = 512
+) -> DataFrame:
+    """The ``doc_id`` and ``class_id`` of ``jaccard_join``, at a cost linear in a group of copies.
+
+    First each document of a crowded subtree visits a single block, which connects nearly all of a
+    large group. Each such group then becomes a home whose residents needn't meet, and the full
+    search runs on all other candidates. So the classes are exactly those of ``jaccard_join``.
+    """
+    members, sets = _shingle_sets(docs, forest)
+    homes = _homes(sets)
+    texts = materialize(_texts(docs, sets).join(homes, "doc_id", "left_semi"))
+
+    crowd = _in_blocks(homes.where(F.col("home.members") > block_documents), block_documents)
+    known = _groups(_search(_seats(crowd, _one_visit(crowd), block_documents), texts, forest))
+
+    residents = _in_blocks(_move_together(homes, known, block_documents), block_documents)
+    findings = _search(_seats(residents, _all_visits(residents), block_documents), texts, forest)
+    links = findings.select(known.columns).unionByName(known)
+    return _classes(members, sets, links).select("doc_id", "class_id")
+
+
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """Keep one row of each class of ``jaccard_join``, that of the least id."""
+    """Keep one row of each class of ``jaccard_classes``, that of the least id."""
     name = unused_name(docs, "key")
-    later = condense(lambda: jaccard_join(docs, forest).where("doc_id > class_id").select("doc_id"))
+    later = condense(lambda: jaccard_classes(docs, forest).where("doc_id > class_id"))
     rows = _one_row_per(docs.withColumn(name, document_id()), name)
-    return rows.join(later.toDF(name), name, "left_anti").drop(name)
+    return rows.join(later.select(F.col("doc_id").alias(name)), name, "left_anti").drop(name)
 
 
 def _one_row_per(docs: DataFrame, key: str) -> DataFrame:
@@ -132,7 +155,7 @@ def _homes(sets: DataFrame) -> DataFrame:
     entries = entries.withColumn("trunk", F.shiftright("trunk", BITS_BELOW_TRUNK))
     subtrees = entries.groupBy("trunk").agg(F.count("*").alias("members"))
     shared = materialize(subtrees.where(F.col("members") > 1))
-    home = F.struct("members", F.col("trunk").alias("key"))
+    home = _home("trunk", connected=False)
     return materialize(
         salted_join(entries, shared, ["trunk"], spread_by="doc_id", how="inner")
         .groupBy("doc_id", "load")
@@ -140,6 +163,22 @@ def _homes(sets: DataFrame) -> DataFrame:
     )
 
 
+def _home(key: str, connected: bool) -> Column:
+    """Homes rank by their ``members``, and those known to be ``connected`` above all others."""
+    return F.struct(F.lit(connected).alias("connected"), "members", F.col(key).alias("key"))
+
+
+def _move_together(homes: DataFrame, known: DataFrame, block_documents: int) -> DataFrame:
+    """Make a home of each ``known`` group that has more documents than a block."""
+    sizes = known.groupBy("partner").agg(F.count("*").alias("members"))
+    large = sizes.where(F.col("members") >= block_documents)
+    large = large.select("partner", _home("partner", connected=True).alias("group"))
+    grouped = homes.join(known, "doc_id", "left")
+    grouped = grouped.withColumn("partner", F.coalesce("partner", "doc_id"))
+    moved = salted_join(grouped, large, ["partner"], spread_by="doc_id", like=known)
+    return moved.withColumn("home", F.coalesce("group", "home")).select(homes.columns)
+
+
 def _blocks_filled(block_documents: int) -> Column:
     """How many blocks a group of documents needs."""
     return F.least(F.ceil(F.sum("load") / (block_documents * _LEAST_LOAD)), F.count("*"))
@@ -159,7 +198,7 @@ def _hosts(residents: DataFrame) -> DataFrame:
     reach = members.groupBy("trunk", F.col("home").alias("host")).agg(
         F.min("block").alias("first"), F.max("block").alias("last")
     )
-    # A subtree's hosts are at least as full as it is, so a large one can have only few.
+    # A subtree's hosts are at least as full as it or as a block, so a large one has only few.
     hosts = reach.groupBy("trunk").agg(
         F.collect_list(F.struct("host", "first", "last")).alias("hosts")
     )
@@ -173,24 +212,34 @@ def _hosts(residents: DataFrame) -> DataFrame:
 
 
 def _all_visits(residents: DataFrame) -> DataFrame:
-    """Each document with every block above its own that may hold a candidate."""
+    """Each document with every block above its own that may hold a candidate it has to meet."""
+    is_away = F.col("host") != F.col("home")
     return (
         _hosts(residents)
+        .where(is_away | ~F.col("home.connected"))
         .withColumn("visited", F.explode(F.sequence("first", "last")))
-        .where((F.col("host") != F.col("home")) | (F.col("visited") > F.col("block")))
+        .where(is_away | (F.col("visited") > F.col("block")))
         .select("doc_id", "load", F.col("host").alias("home"), F.col("visited").alias("block"))
     )
 
 
+def _one_visit(residents: DataFrame) -> DataFrame:
+    """Each document with one block, drawn by its id, of the highest home that it can reach."""
+    drawn = F.pmod(F.xxhash64("doc_id", "host"), F.col("last") - F.col("first") + 1)
+    visit = F.struct(F.col("host").alias("home"), (F.col("first") + drawn).alias("block"))
+    highest = _hosts(residents).groupBy("doc_id", "load").agg(F.max(visit).alias("visit"))
+    return highest.select("doc_id", "load", "visit.*")
+
+
 def _seats(residents: DataFrame, visits: DataFrame, block_documents: int) -> DataFrame:
     """One row for each ``tile`` that a document goes to, where it ``resides``, ``asks`` or both.
 
     A block's visitors are dealt into lanes of a block's size, and a tile is one lane of one block.
-    Residents sit in all lanes, and ask for each other in the first.
+    Residents sit in all lanes, and ask for each other in the first unless they are connected.
     """
 
     def seated(rows: DataFrame, lane: Column, resides: bool, asks: Column) -> DataFrame:
-        tile = F.array("home.key", "block", "lane")
+        tile = F.array(F.col("home.connected").cast("bigint"), "home.key", "block", "lane")
         seat = {"tile": tile, "resides": F.lit(resides), "asks": asks}
         return rows.withColumn("lane", lane).select("doc_id", *named(seat))
 
@@ -198,10 +247,11 @@ def _seats(residents: DataFrame, visits: DataFrame, block_documents: int) -> Dat
     lanes = visits.groupBy(*_BLOCK).agg(_blocks_filled(block_documents).alias("lanes"))
     visitors = salted_join(visits, lanes, _BLOCK, spread_by="doc_id", how="inner")
     own_lane = F.pmod(F.xxhash64("doc_id", "block"), "lanes")
-    hosts = residents.join(lanes, list(_BLOCK), "left")
+    must_meet = ~F.col("home.connected")
+    hosts = residents.join(lanes, list(_BLOCK), "left").where(must_meet | F.isnotnull("lanes"))
     all_lanes = F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1))
     return materialize(
-        seated(hosts, all_lanes, resides=True, asks=F.col("lane") == 0).unionByName(
+        seated(hosts, all_lanes, resides=True, asks=must_meet & (F.col("lane") == 0)).unionByName(
             seated(visitors, own_lane, resides=False, asks=F.lit(True))
         )
     )
