@@ -30,7 +30,6 @@ from ticketlake.maintenance.ghosts import CleanedLake
 from ticketlake.maintenance.rewriting import RowCountMismatch
 from ticketlake.maintenance.warehouse import BrokenReference, Warehouse
 from ticketlake.model import TICKET_FIELDS
-from ticketlake.operators import contents
 from ticketlake.operators.rules import apply_rules
 from ticketlake.plans.ingestion.jobs import quarantine_repair
 from ticketlake.plans.lakes.jobs import (
@@ -123,12 +122,10 @@ def test_the_daily_summary_does_not_depend_on_its_increments(spark, awkward):
 
 
 @pytest.mark.usefixtures("tiny_slices")
-@pytest.mark.parametrize("by_listing", [True, False])
-def test_listing_and_counting_offsets_find_the_same_files(spark, tmp_path, monkeypatch, by_listing):
+def test_files_with_narrow_ranges_are_checked_like_wide_ones(spark, tmp_path):
     rows = awkward_tables(seed=3)
     rows["lake_files"] = [file for file in rows["lake_files"] if (file["until_offset"] or 0) < 999]
     tables = write_tables(tmp_path, **rows)
-    monkeypatch.setattr(contents, "_can_be_listed", lambda *_: by_listing)
     assert_matches_sql(lake_content_check(spark, tables), tables, "lake_content_check")
 
 

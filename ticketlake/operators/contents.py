@@ -1,8 +1,7 @@
 """Checking that each lake file holds the tickets of the offsets it was written from.
 
-In a sound lake the files' ranges hardly overlap, so their offsets can be listed and joined to the
-messages. Ranges that are very wide or pile up would make that list explode. They are measured
-first, and in that case the messages are only counted up to both ends of each range.
+A file's offsets are never listed. The messages are counted up to both ends of each range instead,
+so the work is the same however wide the ranges are and however much they overlap.
 """
 
 from collections.abc import Sequence
@@ -16,15 +15,10 @@ from ticketlake.operators.lake_files import committed_ranges
 from ticketlake.operators.messages import decode
 from ticketlake.operators.ordering import Ordering, running_count
 from ticketlake.operators.series import interval_steps
-from ticketlake.operators.skew import lookup, salted_join, shuffle_partitions
+from ticketlake.operators.skew import lookup, salted_join
 from ticketlake.operators.topics import lowest_offsets
 from ticketlake.sources.scratch import materialize
 
-# Offsets are listed if no file has more than this many, and all together at most this many times
-# the number of messages.
-_MAX_FILE_OFFSETS = 5_000_000
-_MAX_COVERAGE = 3
-
 
 def differing_files(files: DataFrame, lake: DataFrame, messages: DataFrame) -> DataFrame:
     """The files whose rows aren't exactly the tickets at their offsets, with what is left over.
@@ -35,9 +29,8 @@ def differing_files(files: DataFrame, lake: DataFrame, messages: DataFrame) -> D
     content = fingerprint(*TICKET_FIELDS).alias("content")
     sent = decode(messages).select(*POSITION, content)
     held = lake.select("file_id", content)
-    pair_up = _pair_by_listing if _can_be_listed(ranges, messages) else _pair_by_counting
     return (
-        pair_up(ranges, sent, held)
+        _pair_up(ranges, sent, held)
         .select(
             "file_id",
             "feed_id",
@@ -61,37 +54,8 @@ def _checkable_ranges(files: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def _can_be_listed(ranges: DataFrame, messages: DataFrame) -> bool:
-    width = F.col("until_offset").cast("double") - F.col("from_offset")
-    widest, total = ranges.select(F.zeroifnull(F.max(width)), F.zeroifnull(F.sum(width))).first()
-    return widest <= _MAX_FILE_OFFSETS and total <= _MAX_COVERAGE * messages.count()
-
-
-def _pair_by_listing(ranges: DataFrame, sent: DataFrame, held: DataFrame) -> DataFrame:
+def _pair_up(ranges: DataFrame, sent: DataFrame, held: DataFrame) -> DataFrame:
     """Each file's ``messages``, its ``stored`` rows, and how many of them can be ``paired``."""
-    every_offset = F.explode(F.sequence("from_offset", F.col("until_offset") - 1))
-    offsets = (
-        ranges.where(F.col("from_offset") < F.col("until_offset"))
-        .repartition(shuffle_partitions(ranges), "file_id")
-        .select("file_id", *PARTITION, every_offset.alias("msg_offset"))
-    )
-    return (
-        salted_join(offsets, sent, POSITION, "file_id", "inner")
-        .unionByName(held, allowMissingColumns=True)
-        .groupBy("file_id", "content")
-        .agg(F.count("feed_id").alias("messages"), F.count_if(F.isnull("feed_id")).alias("stored"))
-        .groupBy("file_id")
-        .agg(
-            F.sum("messages").alias("messages"),
-            F.sum("stored").alias("stored"),
-            F.sum(F.least("messages", "stored")).alias("paired"),
-        )
-        .join(ranges, "file_id")
-    )
-
-
-def _pair_by_counting(ranges: DataFrame, sent: DataFrame, held: DataFrame) -> DataFrame:
-    """The same, from counts of all messages in a range and of those with each stored content."""
     sent = materialize(sent)
     copies = held.groupBy("file_id", "content").agg(F.count("*").alias("stored"))
     copies = materialize(salted_join(copies, ranges, ["file_id"], "content", "inner", like=held))
