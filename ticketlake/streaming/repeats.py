@@ -1,10 +1,10 @@
 """Dropping repeated rows from a stream."""
 
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_copies(rows: DataFrame, identity: str) -> DataFrame:
@@ -14,11 +14,13 @@ def first_copies(rows: DataFrame, identity: str) -> DataFrame:
     grows by one identity per kept row, which is why the sinks keep it on disk.
 
     Streaming deduplication combines nothing before its shuffle. So copies are first dropped
-    within each Arrow batch, and a flood of them can't pile up in one task.
+    within each Arrow batch, and a flood of them can't pile up in one task. Only the identities
+    go to Python for that; the rest of each row stays in the JVM.
     """
 
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[identity]), batch[identity]))
+    @F.arrow_udf("boolean")
+    def is_first_nearby(values: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(values, values), np.arange(len(values)))
 
-    return rows.mapInArrow(drop_nearby_copies, rows.schema).dropDuplicates([identity])
+    marked = rows.withColumn("_is_first", is_first_nearby.asNondeterministic()(identity))
+    return marked.where("_is_first").drop("_is_first").dropDuplicates([identity])
