@@ -1,6 +1,7 @@
 """Operators for groups of any size give exact results, and spread a hot key over the tasks."""
 
 import random
+import re
 from collections import defaultdict
 from dataclasses import replace
 
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of
 from ticketlake.limits import BROADCAST_BYTES
-from ticketlake.operators import ordering
+from ticketlake.operators import components, ordering
 from ticketlake.operators.components import connected_components
 from ticketlake.operators.ordering import Ordering
 from ticketlake.operators.skew import lookup, salted_join
 from ticketlake.session import session_settings
+from ticketlake.streaming.repeats import first_copies
 
 pytestmark = pytest.mark.usefixtures("tiny_slices", "fixed_plans")
 
@@ -109,6 +111,23 @@ def test_a_lookup_broadcasts_only_a_table_within_the_limit(spark, skewed, limit,
     assert joined.where(F.col("value").isNotNull()).count() == _ROWS
 
 
+def test_a_flood_of_copies_is_thinned_by_its_identities_alone(skewed, monkeypatch):
+    rows = skewed.withColumn("request", F.lit("text"))
+    assert rows_of(first_copies(rows, "key"), "key") == rows_of(rows.select("key").distinct())
+
+    monkeypatch.setattr(type(rows), "dropDuplicates", lambda thinned, _: thinned)
+    thinned = first_copies(rows, "key")
+    assert thinned.where("key = 0").count() < _ROWS / 100
+    assert re.search(r"ArrowEvalPython \[is_first_nearby\(key#\w+\)", plan_of(thinned))
+
+
+def test_the_links_of_a_hub_are_spread(skewed):
+    links = skewed.select((F.col("id") + 1_000).alias("node"), F.col("key").alias("lower"))
+    are_stars, hubs = components._inspect(links, _ROWS)
+    assert are_stars and len(hubs.hashes) == 1
+    assert _largest_share(components._large_star(links, hubs), "lower") < 0.25
+
+
 def test_components_equal_those_found_by_merging_sets(spark):
     draw = random.Random(5)
     path = draw.sample(range(60), 60)

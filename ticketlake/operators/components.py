@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.operators.skew import salted_join
+from ticketlake.limits import TASK_ROWS
+from ticketlake.operators.skew import HotKeys, key_hash, shuffle_partitions, split_join
 from ticketlake.sources.scratch import materialize
 
 
@@ -15,36 +16,47 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """
     links = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("lower"))
     links = materialize(links.where(F.col("node") != F.col("lower")).distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links), like=links))
-    return links.withColumnRenamed("lower", "component")
+    most_links = links.count()
+    while True:
+        are_stars, hubs = _inspect(links, most_links)
+        if are_stars:
+            return links.withColumnRenamed("lower", "component")
+        links = materialize(_small_star(_large_star(links, hubs), hubs))
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("lower").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Move the lower end of each link on to its own lowest neighbour."""
     onward = _lowest_neighbours(links).withColumnRenamed("node", "lower")
-    return salted_join(links, onward, ["lower"], spread_by="node").select(
+    return split_join(links, onward, ["lower"], "node", hubs).select(
         "node", F.col("lower").alias("via"), F.coalesce("lowest", "lower").alias("lower")
     )
 
 
-def _small_star(links: DataFrame, like: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Link each node and all its lower neighbours to the lowest of them."""
-    joined = salted_join(links, _lowest_neighbours(links), ["node"], spread_by="via", like=like)
+    joined = split_join(links, _lowest_neighbours(links), ["node"], "via", hubs)
     node = F.when(F.col("lower") == F.col("lowest"), F.col("node")).otherwise(F.col("lower"))
     return joined.select(node.alias("node"), F.col("lowest").alias("lower")).distinct()
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other link."""
+def _inspect(links: DataFrame, most_links: int) -> tuple[bool, HotKeys]:
+    """Whether every node that has a lower neighbour has no other link, and which nodes are hubs.
+
+    A hub has a task's share of the links, so there are at most two per shuffle partition.
+    """
+    share = max(TASK_ROWS.of(links.sparkSession), most_links // shuffle_partitions(links) + 1)
     ends = F.stack(F.lit(2), F.col("node"), F.lit(True), F.col("lower"), F.lit(False))
     nodes = (
         links.select(ends.alias("node", "is_upper"))
         .groupBy("node")
-        .agg((F.bool_or("is_upper") & (F.count("*") > 1)).alias("unsettled"))
+        .agg(F.bool_or("is_upper").alias("is_upper"), F.count("*").alias("degree"))
     )
-    return nodes.where("unsettled").isEmpty()
+    unsettled, hubs = nodes.agg(
+        F.count_if(F.col("is_upper") & (F.col("degree") > 1)),
+        F.collect_list(F.when(F.col("degree") >= share, key_hash(["node"]))),
+    ).first()
+    return not unsettled, HotKeys(hubs, most_links // share + 1)

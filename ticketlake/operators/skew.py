@@ -36,6 +36,13 @@ class Sample(NamedTuple):
     is_large: bool
 
 
+class HotKeys(NamedTuple):
+    """The ``key_hash`` of each key that is too large for one of a table's ``tasks``."""
+
+    hashes: Sequence[int] = ()
+    tasks: int = 1
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     """One number per key. Keys that collide are merely split alike."""
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
@@ -98,6 +105,23 @@ def salted_join(
     return _join(rows, table, on, spread_by, how, _sample_keys(rows, like, on))
 
 
+def split_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    hot: HotKeys,
+    how: str = "left",
+) -> DataFrame:
+    """A ``salted_join`` for a caller that knows the ``hot`` keys, so nothing is sampled."""
+    if not hot.hashes:
+        return rows.join(table, list(on), how)
+    salts = F.when(key_hash(on).isin(*hot.hashes), SLICES_PER_TASK * hot.tasks).otherwise(1)
+    spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by, F.spark_partition_id()), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
 def _sample_keys(rows: DataFrame, like: DataFrame | None, keys: Sequence[str]) -> Sample | None:
     source = rows if like is None else like
     return None if source.isStreaming else sample_tasks(source.select(*keys))
@@ -111,13 +135,8 @@ def _join(
     how: str,
     sample: Sample | None,
 ) -> DataFrame:
-    hot = _hot_keys(sample, on) if sample else []
-    if not hot:
-        return rows.join(table, list(on), how)
-    salts = F.when(key_hash(on).isin(hot), SLICES_PER_TASK * sample.tasks).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by, F.spark_partition_id()), salts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+    hot = HotKeys(_hot_keys(sample, on), sample.tasks) if sample else HotKeys()
+    return split_join(rows, table, on, spread_by, hot, how)
 
 
 def _hot_keys(sample: Sample, keys: Sequence[str]) -> list[int]:
