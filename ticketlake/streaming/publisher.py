@@ -122,7 +122,7 @@ class Publisher:
             return
         # Entry ids mostly rise, so their range leaves the older part of the log unopened.
         confirmed = self.deliveries.read_between(*ids).where(is_confirmed())
-        waiting = outbox.distinct().join(confirmed, "entry_id", "left_anti")
+        waiting = outbox.dropDuplicates(["entry_id"]).join(confirmed, "entry_id", "left_anti")
         size = min(math.ceil(rows / batches), PUBLISH_ROWS.of(outbox.sparkSession))
         if rows <= size:
             yield waiting, outbox
