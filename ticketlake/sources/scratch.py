@@ -29,12 +29,14 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = rows.sparkSession
     stage = Location(spark, fresh_folder(spark, "stage"))
-    stage.make_folder()
     short_lived = _short_lived.get()
     if short_lived is None:
+        stage.make_folder()
         stage.remove_on_exit()
     else:
+        # Noted first, because stopping a stream can interrupt the making of the folder.
         short_lived.append(stage)
+        stage.make_folder()
     with session_settings(spark, _FREE_SHUFFLES):
         rows.write.partitionBy(*partition_by).parquet(stage.path, mode="append")
     return spark.read.schema(rows.schema).parquet(stage.path)
