@@ -1,12 +1,21 @@
 """Surrogates. Every name, address, number and secret here is made up for the tests."""
 
 import re
+from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.corpora import by_id, documents
+from tests.llm.corpora import DOCUMENTS, as_arrow, by_id, documents, prose
 from tests.support import rows_of
-from ticketlake.llm.entities import GIVEN_NAMES, find_mentions, iban_remainder, luhn_remainder
+from ticketlake.llm.entities import (
+    GIVEN_NAMES,
+    find_mentions,
+    iban_remainder,
+    luhn_remainder,
+    may_have_mentions,
+)
 from ticketlake.llm.pii import assign_surrogates, replace_personal_data
 from ticketlake.llm.surrogates import draw_surrogate, render
 
@@ -20,6 +29,15 @@ def _replaced(text: str, attempt: int = 0) -> str:
     return text
 
 
+def _shuffled_texts(plan) -> int:
+    """The rows with a text that the shuffles of an executed plan wrote."""
+    children = plan.children()
+    below = sum(_shuffled_texts(children.apply(n)) for n in range(children.size()))
+    if plan.nodeName() == "Exchange" and "text" in plan.schema().fieldNames():
+        return below + plan.metrics().apply("shuffleRecordsWritten").value()
+    return below
+
+
 @pytest.mark.parametrize(
     ("text", "kinds", "shape"),
     [
@@ -62,6 +80,36 @@ def test_ordinary_text_has_no_mentions(text):
     assert find_mentions(text) == []
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        *("jo@example.org", "почта@пример.рф", "192.0.2.17", "2001:DB8::8a2e:370"),
+        *("DE89 3704 0044 0532 0130 00", "078-05-1120"),
+        *("4111111111111111", "4111-1111-1111-1111", "3782 822463 10005"),
+        *("(212) 555-0147", "+12125550147", "+33 6 39 98 12 34", "06.39.98.12.34", "030/2312 5123"),
+        *(f"AKIA{'X' * 16}", f"ghp_{'x' * 30}", f"sk_test_{'x' * 20}"),
+        *('TOKEN = "abcdefgh"', "«pwd»\n: Winter2031x", "APİ_KEY=abcdefg1", "paſſword=abcdefg1"),
+        *("Mrs. Jane Q. Doe", "Dr Émile", "SEÑORA RUIZ", "Анна Петрова", "ΝΊΚΟΣ ΠΑΠΠΆΣ"),
+        "\N{KELVIN SIGN}laus Kuhl",
+    ],
+)
+def test_no_text_with_a_mention_is_ruled_out(text):
+    assert find_mentions(text)
+    altered = {
+        text[:at] + filler + text[at + dropped :]
+        for at in range(len(text) + 1)
+        for filler in ["", *" \n.:-_/()'7aZéЖ🙂"]
+        for dropped in (0, 1)
+    }
+    texts = pa.array(filter(find_mentions, altered))
+    assert all(may_have_mentions(texts).to_pylist())
+
+
+def test_dates_prices_and_capitals_are_no_sign_of_a_mention():
+    texts = ["", "On 2025-03-30 at 10:11, New York sold 1,234 @ $56.78. Note: something else."]
+    assert may_have_mentions(pa.array(texts)).to_pylist() == [False, False]
+
+
 def test_check_digits_stay_valid_and_listed_names_keep_their_gender():
     for attempt in range(8):
         assert luhn_remainder(draw_surrogate(KEY, "card", "4111111111111111", attempt)) == 0
@@ -88,6 +136,33 @@ def test_mentions_of_one_entity_agree_across_spellings_and_documents(spark):
     assert (found[3], found[4]) == ((texts[3], []), (None, []))
 
 
+def test_texts_without_a_sign_of_personal_data_are_not_shuffled(spark, fixed_plans):
+    rows = [*((n, prose(n, 20)) for n in range(50)), (50, "jo@example.org"), (51, "192.0.2.17")]
+    result = replace_personal_data(spark.createDataFrame(as_arrow(DOCUMENTS, rows)), KEY)
+    assert len(result.collect()) == len(rows)
+    assert _shuffled_texts(result._jdf.queryExecution().executedPlan()) == 2
+
+
+def test_odd_rows_come_back_once_each_with_or_without_personal_data(spark):
+    texts = [None, "", "plain", "only a time, 10:11:12", "to jo@example.org", "at 192.0.2.17"]
+    rows = [(doc_id, text) for doc_id in (None, 1, 1) for text in texts]
+    docs = documents(spark, rows).select(F.lit("stale").alias("entities"), "doc_id", "text")
+    result = replace_personal_data(docs, KEY)
+    assert result.columns == ["doc_id", "text", "entities"]
+    found = Counter((doc_id, text, len(entities)) for doc_id, text, entities in result.collect())
+    assert found == Counter(
+        (doc_id, text and _replaced(text), len(find_mentions(text or ""))) for doc_id, text in rows
+    )
+
+
+def test_bytes_that_are_not_utf8_stay_in_texts_without_personal_data(spark):
+    # Made up for the test, and corrupted on purpose.
+    rows = [(1, b"plain \xff\xc3"), (2, b"\xff at 10:11:12")]
+    docs = spark.createDataFrame(rows, "doc_id long, text binary").coalesce(1)
+    result = replace_personal_data(docs.withColumn("text", docs.text.cast("string")), KEY)
+    assert rows_of(result.select("doc_id", result.text.cast("binary"))) == rows
+
+
 def test_surrogates_follow_the_key_and_without_one_the_corpus(spark):
     def rewritten(key, partitions=1):
         docs = documents(spark, {1: "jo@example.org", 2: "192.0.2.17"}, partitions)

pseudonymised_texts: shuffle only texts that may hold personal data

Symptom: Replacing personal data shuffled the whole corpus, 1.12 times the input, although most texts come out unchanged.
Evidence: On 0.51 GB, the documents' side of the join with their edits wrote 566 of 573 shuffled MB: 256,410 texts moved to meet 31,191 mentions.
Fix: One cheap pattern match, which every mention satisfies, picks the documents to set aside, search and join. The others go straight to the result, and no table is broadcast.
Effect: at 0.6 GB of input CPU 310 -> 280 s, shuffle 0.70 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.29 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1408 -> 1096 s, shuffle 6.99 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 12.18 -> 12.93 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 101 -> 102 MB; with hot keys, at 0.6 GB of input CPU 228 -> 192 s, shuffle 0.21 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.39 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -1,4 +1,4 @@
-"""Detecting personal data and secrets in one text."""
+"""Detecting personal data and secrets in one text, and ruling them out in many at once."""
 
 import ipaddress
 import re
@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterator
 from itertools import chain
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 # Common given names by script and gender. Those that are also ordinary words are left out.
@@ -40,8 +42,9 @@ _NAME_GAP = regex.compile(r" (?:\p{Lu}\. )?")
 _EMAIL_LOCAL = re.compile(r"\w[\w.%+-]*\Z")
 _EMAIL_DOMAIN = re.compile(r"@(?:[^\W_][\w-]{0,62}\.){1,8}[^\W\d_]{2,24}")
 _ASSIGNED = re.compile(r"[=:] ?[\"']?([A-Za-z0-9][\w+/-]{7,})", re.ASCII)
+_SECRET_WORDS = "token|secret|password|passwd|pwd"
 _SECRET_NAME = re.compile(
-    r"(?:token|secret|password|passwd|pwd|(?:api|access|private|secret)[ _-]?key)\W{0,6}\Z",
+    rf"(?:{_SECRET_WORDS}|(?:api|access|private|secret)[ _-]?key)\W{{0,6}}\Z",
     re.IGNORECASE,
 )
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
@@ -117,6 +120,26 @@ _PATTERNS = {
 GROUPED_KINDS = frozenset({"phone", "card", "ssn", "iban"})
 
 
+def _loosened(expression: str) -> str:
+    """The expression without what RE2 lacks: lookarounds, and references to a separator."""
+    return re.sub(r"\(\?<?![^()]*\)", "", expression).replace(r"\2", ".")
+
+
+# Every mention comes with one of these RE2 expressions. A text that has none of them is never
+# searched, so whatever ``find_mentions`` learns to find has to match here too.
+_SIGNS = [
+    r"\S@\S+\.\S",
+    *(_loosened(pattern.expression) for pattern in chain.from_iterable(_PATTERNS.values())),
+    rf"(?i:{_SECRET_WORDS}|key)\W{{0,6}}{_ASSIGNED.pattern}",
+    rf"(?:^|\W)(?i:{'|'.join([*_TITLES, *_GENDERS])})\.? [A-Z[:^ascii:]]",
+]
+
+
+def may_have_mentions(texts: pa.Array) -> pa.Array:
+    """True for every text with a mention and for some without, at a fraction of a search's cost."""
+    return pc.match_substring_regex(texts, "|".join(f"(?:{sign})" for sign in _SIGNS))
+
+
 def find_mentions(text: str) -> list[Mention]:
     """The mentions in a text, in order. Of those that overlap, the first and longest is taken."""
     found = [*_emails(text), *_patterned(text), *_assigned_secrets(text), *_names(text)]

@@ -22,7 +22,7 @@ from ticketlake.llm.corpus import (
     valid_text,
     with_results,
 )
-from ticketlake.llm.entities import find_mentions
+from ticketlake.llm.entities import find_mentions, may_have_mentions
 from ticketlake.llm.surrogates import draw_surrogate, render
 from ticketlake.llm.texts import text_udf
 from ticketlake.operators.skew import salted_join
@@ -44,7 +44,16 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFram
     The same ``key`` gives the same surrogates in another corpus, unless they collide there. Without
     one the key is a digest of all values found: reruns agree, and only who knows every value can
     compute it. Pass a key for a corpus with so few entities that they could be guessed.
+
+    Only the documents with a sign of an entity are set aside, searched and shuffled.
     """
+    is_suspect = text_udf(may_have_mentions, pa.bool_())(valid_text())
+    suspects = materialize(docs.where(is_suspect))
+    others = docs.where(~is_suspect).withColumn("entities", F.array())
+    return _replace_mentions(suspects, key).unionByName(others)
+
+
+def _replace_mentions(docs: DataFrame, key: bytes | None) -> DataFrame:
     detect = text_udf(_detect, _MENTIONS)
     found = docs.select(*named(identity()), detect(valid_text()).alias("mentions"))
     mentions = found.select(*IDENTITY, F.inline_outer("mentions")).dropna(subset="kind")
